@@ -1,0 +1,146 @@
+"""The linear solver for weights that are small enough to broadcast.
+
+The examples stay cached on the executors. Each pass sends the weights out and sums the tasks' gradients; only
+the choice of the next weights (L-BFGS; Liu and Nocedal, 1989) is made centrally. Several objectives share
+their passes.
+"""
+
+from collections import deque
+from collections.abc import Generator, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmood.learning.objective import MAX_ITERATIONS, NotConverged, Objective
+
+STEPS_REMEMBERED = 10
+SUFFICIENT_DECREASE = 1e-4
+# Sums over many examples are not exact, so a step may seem to raise the value by this share and still be good.
+ROUNDING_SLACK = 1e-12
+# Up to this many partial sums are fetched as they are. More are first added up in a shuffle.
+MAX_FETCHED_SUMS = 4_000_000
+
+BLOCK_SCHEMA = "targets binary, sizes binary, slots binary, values binary"
+BLOCK_TYPES = (np.float64, np.int32, np.int32, np.float64)
+
+Evaluation = tuple[float, np.ndarray]
+
+
+def solve(examples: DataFrame, features: DataFrame, objectives: Sequence[Objective]) -> DataFrame:
+    """The ``weights`` of each ``feature``; see ``linear.fit_linear``."""
+    spark = examples.sparkSession
+    table = features.toArrow().sort_by("feature")
+    sums_of_squares = table["sum_of_squares"].to_numpy()
+    searches = {goal: _search(goal, goal.step_scale(sums_of_squares)) for goal in objectives}
+    weights = {goal: next(search) for goal, search in searches.items()}
+    blocks = _packed(examples, spark.sparkContext.broadcast(table["feature"])).persist()
+    try:
+        block_count = blocks.count()
+        while searches:
+            evaluations = _evaluate(blocks, block_count, {goal: weights[goal] for goal in searches})
+            for goal, evaluation in evaluations.items():
+                try:
+                    weights[goal] = searches[goal].send(evaluation)
+                except StopIteration:
+                    del searches[goal]
+    finally:
+        blocks.unpersist()
+    columns = {f"weight_{index}": weights[goal] for index, goal in enumerate(objectives)}
+    fitted = spark.createDataFrame(pa.table({"feature": table["feature"], **columns}))
+    return fitted.select("feature", F.array(*columns).alias("weights"))
+
+
+def _packed(examples: DataFrame, names: Broadcast) -> DataFrame:
+    """One row per batch of examples, as flat arrays that a pass can use without decoding anything."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = {
+                "targets": batch["target"],
+                "sizes": pc.list_value_length(batch["features"]),
+                "slots": pc.index_in(batch["features"].flatten(), value_set=names.value),
+                "values": batch["values"].flatten(),
+            }
+            packed = [[np.asarray(array, kind).tobytes()] for array, kind in zip(arrays.values(), BLOCK_TYPES)]
+            yield pa.record_batch(packed, list(arrays))
+
+    return examples.mapInArrow(pack, BLOCK_SCHEMA)
+
+
+def _evaluate(
+    blocks: DataFrame, block_count: int, weights: dict[Objective, np.ndarray]
+) -> dict[Objective, Evaluation]:
+    """One pass over the examples: the value and the gradient of each objective at its weights."""
+    # Each objective has a row of sums: one per feature for the gradient, then the squared residuals.
+    shape = (len(weights), len(next(iter(weights.values()))) + 1)
+    trials = blocks.sparkSession.sparkContext.broadcast([(goal.hinge, point) for goal, point in weights.items()])
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for block in (block for batch in batches for block in zip(*batch.columns)):
+            targets, sizes, slots, values = map(np.frombuffer, (part.as_buffer() for part in block), BLOCK_TYPES)
+            owners = np.repeat(np.arange(len(targets)), sizes)
+            for row, (hinge, point) in zip(sums, trials.value):
+                residuals = np.bincount(owners, values * point[slots], len(targets)) - targets
+                if hinge:
+                    residuals[residuals * targets > 0] = 0
+                np.add.at(row, slots, values * residuals[owners])
+                row[-1] += np.square(residuals).sum()
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
+
+    partial = blocks.mapInArrow(partial_sums, "cell bigint, total double")
+    if block_count * shape[0] * shape[1] > MAX_FETCHED_SUMS:
+        partial = partial.groupBy("cell").agg(F.sum("total").alias("total"))
+    fetched = partial.toArrow()
+    trials.destroy()
+    sums = np.bincount(fetched["cell"].to_numpy(), fetched["total"].to_numpy(), shape[0] * shape[1])
+    return {
+        goal: (_dot(point, point) / 2 + goal.c * row[-1], point + 2 * goal.c * row[:-1])
+        for (goal, point), row in zip(weights.items(), sums.reshape(shape))
+    }
+
+
+def _search(goal: Objective, step_scale: np.ndarray) -> Generator[np.ndarray, Evaluation, None]:
+    """Yield the weights to try next and receive their evaluation. The last weights yielded meet the goal."""
+    point = np.zeros(len(step_scale))
+    value, gradient = yield point
+    history = deque(maxlen=STEPS_REMEMBERED)
+    for _ in range(MAX_ITERATIONS):
+        if goal.is_met(value, _dot(gradient, gradient)):
+            return
+        direction = -_newton_estimate(gradient, history, step_scale)
+        slope = _dot(gradient, direction)
+        length = min(1.0, value / -slope)
+        while True:
+            new_value, new_gradient = yield point + length * direction
+            if not new_value > value * (1 + ROUNDING_SLACK) + SUFFICIENT_DECREASE * length * slope:
+                break
+            length *= np.clip(slope / (slope - _dot(new_gradient, direction)), 0.1, 0.5)
+        history.append((length * direction, new_gradient - gradient))
+        point, value, gradient = point + length * direction, new_value, new_gradient
+    raise NotConverged(goal)
+
+
+def _newton_estimate(gradient: np.ndarray, history: deque, step_scale: np.ndarray) -> np.ndarray:
+    """The gradient times the inverse curvature that the remembered steps and gradient changes suggest."""
+    estimate, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(_dot(step, estimate) / _dot(step, change))
+        estimate -= shares[-1] * change
+    estimate *= step_scale
+    if history:
+        step, change = history[-1]
+        estimate *= _dot(step, change) / _dot(change, change * step_scale)
+    for step, change in history:
+        estimate += (shares.pop() - _dot(change, estimate) / _dot(step, change)) * step
+    return estimate
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    # The @ operator would start BLAS threads, which keep spinning on cores that Spark needs for the next pass.
+    return float(np.einsum("i,i", left, right))

@@ -1,0 +1,98 @@
+"""The linear solver for weights that are too many to broadcast.
+
+Weights, gradients and residuals are all tables, and only a few sums per iteration leave the executors. The
+method is preconditioned conjugate gradients (Polak and Ribière, 1969), which needs no history of earlier steps.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmood.learning.objective import MAX_ITERATIONS, NotConverged, Objective
+from reelmood.operators.joins import lookup
+from reelmood.workspace import cut_lineage
+
+MAX_LINE_STEPS = 30
+# A line search ends once the slope has shrunk to this share of what it was at the start.
+FLAT_SLOPE_SHARE = 0.01
+
+
+def feature_uses(examples: DataFrame) -> DataFrame:
+    """The examples in long form: one row per ``example``, ``feature`` and ``value``."""
+    return examples.select("example", F.inline(F.arrays_zip("features", "values")).alias("feature", "value"))
+
+
+def solve(examples: DataFrame, features: DataFrame, objectives: Sequence[Objective]) -> DataFrame:
+    """The ``weights`` of each ``feature``; see ``linear.fit_linear``."""
+    fitted = features.select("feature", F.array().cast("array<double>").alias("weights"))
+    for goal in objectives:
+        joined = fitted.join(_minimise(examples, features, goal), "feature")
+        fitted = joined.select("feature", F.array_append("weights", F.col("weight")).alias("weights"))
+    return fitted
+
+
+def _minimise(examples: DataFrame, features: DataFrame, goal: Objective) -> DataFrame:
+    weight, gradient, direction, scale = map(F.col, ("weight", "gradient", "direction", "scale"))
+    uses = feature_uses(examples)
+    margins = examples.select("example", "target", F.lit(0.0).alias("margin"))
+    state = features.select("feature", goal.step_scale(F.col("sum_of_squares")).alias("scale"))
+    state = state.withColumns({name: F.lit(0.0) for name in ("weight", "gradient", "direction")})
+    for _ in range(MAX_ITERATIONS):
+        residuals = margins.select("example", _residual(F.col("margin"), goal).alias("residual")).dropna()
+        pulls = uses.join(residuals, "example").groupBy("feature")
+        pulls = pulls.agg(F.sum(F.col("value") * F.col("residual")).alias("pull"))
+        new_gradient = weight + 2 * goal.c * F.zeroifnull("pull")
+        state = state.join(pulls, "feature", "left").withColumns({"before": gradient, "gradient": new_gradient})
+        state = cut_lineage(state.drop("pull"))
+        sums = _sums(
+            state,
+            squared_weights=weight**2,
+            squared_gradient=gradient**2,
+            novelty=scale * gradient * (gradient - F.col("before")),
+            earlier=scale * F.col("before") ** 2,
+        )
+        loss = _sums(residuals, loss=F.col("residual") ** 2)["loss"]
+        if goal.is_met(sums["squared_weights"] / 2 + goal.c * loss, sums["squared_gradient"]):
+            return state.select("feature", "weight")
+
+        momentum = max(0.0, sums["novelty"] / sums["earlier"]) if sums["earlier"] else 0.0
+        state = state.withColumn("direction", momentum * direction - scale * gradient)
+        drifts = lookup(uses, state.select("feature", "direction"), "feature").groupBy("example")
+        drifts = drifts.agg(F.sum(F.col("value") * direction).alias("drift"))
+        moving = cut_lineage(margins.join(drifts, "example", "left").fillna({"drift": 0.0}))
+        length = _line_search(state, moving, goal)
+        state = state.withColumn("weight", weight + length * direction)
+        margins = moving.select("example", "target", (F.col("margin") + length * F.col("drift")).alias("margin"))
+    raise NotConverged(goal)
+
+
+def _line_search(state: DataFrame, moving: DataFrame, goal: Objective) -> float:
+    """How far to go along the direction: Newton's method on the slope, kept inside a shrinking bracket."""
+    penalty = _sums(state, slope=F.col("weight") * F.col("direction"), curvature=F.col("direction") ** 2)
+    length, low, high, first_slope = 0.0, -float("inf"), float("inf"), None
+    for _ in range(MAX_LINE_STEPS):
+        drift = F.col("drift")
+        residual = _residual(F.col("margin") + length * drift, goal)
+        loss = _sums(moving, slope=residual * drift, curvature=F.when(residual.isNotNull(), drift**2))
+        slope = penalty["slope"] + length * penalty["curvature"] + 2 * goal.c * loss["slope"]
+        first_slope = first_slope or slope
+        if abs(slope) <= FLAT_SLOPE_SHARE * abs(first_slope):
+            break
+        low, high = (length, high) if slope < 0 else (low, length)
+        length -= slope / (penalty["curvature"] + 2 * goal.c * loss["curvature"])
+        if not goal.hinge:
+            break
+        if not low < length < high:
+            length = (low + high) / 2
+    return length
+
+
+def _residual(margin: Column, goal: Objective) -> Column:
+    """How far a margin misses its target; null where the hinge forgives it."""
+    miss = margin - F.col("target")
+    return F.when(miss * F.col("target") <= 0, miss) if goal.hinge else miss
+
+
+def _sums(rows: DataFrame, **terms: Column) -> dict[str, float]:
+    return rows.agg(*(F.zeroifnull(F.sum(term)).alias(name) for name, term in terms.items())).first().asDict()

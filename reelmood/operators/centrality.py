@@ -1,0 +1,113 @@
+"""PageRank in the network where two actors are linked if they ever shared a cast.
+
+The links themselves are never built, since a cast of n people has n² of them. What an actor receives from one
+cast is the sum over that cast, less their own part. So the network is kept as weighted *circles* of actors,
+and an actor's inflow is the weighted sum of their circles' totals:
+
+* every distinct cast is a circle of weight 1;
+* two actors who share m > 1 casts are a circle of weight 1 - m, which leaves their link counted once;
+* every actor is a circle of one, weighted to cancel their own part in all their other circles.
+"""
+
+from collections.abc import Iterator
+from itertools import islice
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmood.functions.movie import known_names
+from reelmood.operators.joins import lookup
+from reelmood.workspace import cut_lineage
+
+DAMPING = 0.85
+STEPS_PER_CHECKPOINT = 4
+MAX_CHECKPOINTS = 100
+
+
+def cast_centrality(movies: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Each linked ``actor`` with their number of ``co_stars`` and their ``centrality``, which averages 1.
+
+    Every centrality is within the relative ``tolerance`` of its exact value: that holds as soon as one more
+    plain step would move no value by more than ``tolerance * (1 - DAMPING)``.
+    """
+    circles = cut_lineage(_circles(movies))
+    ranks = circles.where("is_own").select(
+        "actor", "co_stars", F.lit(1.0).alias("centrality"), F.lit(1.0).alias("before")
+    )
+    boosts = _chebyshev_boosts()
+    for _ in range(MAX_CHECKPOINTS):
+        for boost in islice(boosts, STEPS_PER_CHECKPOINT):
+            ranks = _step(ranks, circles, boost)
+        ranks = cut_lineage(ranks)
+        if ranks.where(F.abs(F.col("plain") - F.col("before")) > tolerance * (1 - DAMPING)).isEmpty():
+            return ranks.select("actor", "co_stars", F.col("plain").alias("centrality"))
+    raise RuntimeError(f"Centrality did not reach a tolerance of {tolerance}")
+
+
+def _circles(movies: DataFrame) -> DataFrame:
+    """One row per ``circle`` and ``actor`` in it. An actor's own circle also has their ``co_stars``."""
+    names = F.sort_array(known_names(F.col("actors")))
+    casts = movies.select(names.alias("names")).where(F.size("names") > 1).distinct()
+    weighted = casts.withColumn("weight", F.lit(1)).unionByName(_reunions(casts))
+    shared = weighted.select(
+        _circle_id(F.col("names")), "weight", F.size("names").alias("size"), F.explode("names").alias("actor")
+    )
+    own = shared.groupBy("actor").agg(
+        (-F.sum("weight")).alias("weight"), F.sum(F.col("weight") * (F.col("size") - 1)).alias("co_stars")
+    )
+    own = own.select("*", _circle_id(F.array("actor")))
+    members = shared.drop("size").unionByName(own, allowMissingColumns=True)
+    return members.withColumn("is_own", F.col("co_stars").isNotNull())
+
+
+def _reunions(casts: DataFrame) -> DataFrame:
+    """The ``names`` of each two actors who share several casts, with the ``weight`` that cancels the repeats."""
+    members = casts.select(_circle_id(F.col("names")), F.explode("names").alias("actor"))
+    recurring = members.groupBy("actor").count().where(F.col("count") > 1)
+    regulars = lookup(members, recurring, "actor", "left_semi").groupBy("circle")
+    regulars = regulars.agg(F.sort_array(F.collect_list("actor")).alias("names"))
+    later = F.slice("names", F.col("billing") + 2, F.size("names"))
+    meetings = regulars.select("names", F.posexplode("names").alias("billing", "actor"))
+    meetings = meetings.select("actor", F.explode(later).alias("partner")).groupBy("actor", "partner").count()
+    return meetings.where(F.col("count") > 1).select(
+        F.array("actor", "partner").alias("names"), (1 - F.col("count")).alias("weight")
+    )
+
+
+def _circle_id(names):
+    return F.unhex(F.md5(F.to_json(names))).alias("circle")
+
+
+def _step(ranks: DataFrame, circles: DataFrame, boost: float) -> DataFrame:
+    """Move every centrality on by one step.
+
+    An actor's old values travel through their own circle, so ``ranks`` enters the plan once and several steps
+    can be chained between two checkpoints.
+    """
+    totals = (
+        lookup(circles.select("circle", "actor"), ranks, "actor")
+        .groupBy("circle")
+        .agg(F.sum(F.col("centrality") / F.col("co_stars")).alias("share"), F.sum("before").alias("before"))
+    )
+    is_own = F.col("is_own")
+    gathered = (
+        circles.join(totals, "circle")
+        .groupBy("actor")
+        .agg(
+            F.max("co_stars").alias("co_stars"),
+            (1 - DAMPING + DAMPING * F.sum(F.col("weight") * F.col("share"))).alias("plain"),
+            F.max(F.col("share") * F.col("co_stars")).alias("current"),
+            F.max(F.when(is_own, F.col("before"))).alias("before"),
+        )
+    )
+    boosted = boost * F.col("plain") + (1 - boost) * F.col("before")
+    return gathered.select("actor", "co_stars", "plain", boosted.alias("centrality"), F.col("current").alias("before"))
+
+
+def _chebyshev_boosts() -> Iterator[float]:
+    """Step weights that shrink the error by 0.56 per step instead of 0.85 (Golub and Varga, 1961)."""
+    yield 1.0
+    boost = 2 / (2 - DAMPING**2)
+    while True:
+        yield boost
+        boost = 4 / (4 - DAMPING**2 * boost)
