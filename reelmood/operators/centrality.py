@@ -1,7 +1,7 @@
 """PageRank in the network where two actors are linked if they ever shared a cast.
 
-The links themselves are never built, since a cast of n people has n² of them. What an actor receives from one
-cast is the sum over that cast, less their own part. So the network is kept as weighted *circles* of actors,
+A cast of n people has n² links, so the iteration does not run over links. What an actor receives from one cast
+is the sum over that cast, less their own part. The network is therefore kept as weighted *circles* of actors,
 and an actor's inflow is the weighted sum of their circles' totals:
 
 * every distinct cast is a circle of weight 1;
@@ -20,88 +20,107 @@ from reelmood.operators.joins import lookup
 from reelmood.workspace import cut_lineage
 
 DAMPING = 0.85
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 3
 MAX_CHECKPOINTS = 100
+# The circles of a very busy actor are split into shards of this size, which go to different tasks.
+CIRCLES_PER_SHARD = 100_000
 
 
 def cast_centrality(movies: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each linked ``actor`` with their number of ``co_stars`` and their ``centrality``, which averages 1.
 
-    Every centrality is within the relative ``tolerance`` of its exact value: that holds as soon as one more
-    plain step would move no value by more than ``tolerance * (1 - DAMPING)``.
+    Every centrality is proven to lie within the relative ``tolerance`` of its exact value.
     """
-    circles = cut_lineage(_circles(movies))
-    ranks = circles.where("is_own").select(
-        "actor", "co_stars", F.lit(1.0).alias("centrality"), F.lit(1.0).alias("before")
-    )
+    circles = cut_lineage(_shared_circles(movies))
+    actors = cut_lineage(_own_circles(circles))
+    members = cut_lineage(_memberships(circles, actors))
+    ranks = actors.select("actor", "co_stars", "shards", F.lit(1.0).alias("value"), F.lit(1.0).alias("before"))
     boosts = _chebyshev_boosts()
     for _ in range(MAX_CHECKPOINTS):
         for boost in islice(boosts, STEPS_PER_CHECKPOINT):
-            ranks = _step(ranks, circles, boost)
+            ranks = _step(ranks, members, boost)
         ranks = cut_lineage(ranks)
-        if ranks.where(F.abs(F.col("plain") - F.col("before")) > tolerance * (1 - DAMPING)).isEmpty():
-            return ranks.select("actor", "co_stars", F.col("plain").alias("centrality"))
+        if _error_bound(ranks) <= tolerance:
+            return ranks.select("actor", "co_stars", "centrality")
     raise RuntimeError(f"Centrality did not reach a tolerance of {tolerance}")
 
 
-def _circles(movies: DataFrame) -> DataFrame:
-    """One row per ``circle`` and ``actor`` in it. An actor's own circle also has their ``co_stars``."""
-    names = F.sort_array(known_names(F.col("actors")))
-    casts = movies.select(names.alias("names")).where(F.size("names") > 1).distinct()
-    weighted = casts.withColumn("weight", F.lit(1)).unionByName(_reunions(casts))
-    shared = weighted.select(
-        _circle_id(F.col("names")), "weight", F.size("names").alias("size"), F.explode("names").alias("actor")
-    )
-    own = shared.groupBy("actor").agg(
-        (-F.sum("weight")).alias("weight"), F.sum(F.col("weight") * (F.col("size") - 1)).alias("co_stars")
+def _shared_circles(movies: DataFrame) -> DataFrame:
+    """The ``names`` and ``weight`` of each distinct cast, and of each two actors who share several casts."""
+    casts = movies.select(F.sort_array(known_names(F.col("actors"))).alias("names")).where(F.size("names") > 1)
+    casts = cut_lineage(casts.distinct().withColumn("cast", F.monotonically_increasing_id()))
+    # Only actors who are in several different casts can meet twice, so only they are compared.
+    roles = casts.select("cast", F.explode("names").alias("actor"))
+    recurring = roles.groupBy("actor").count().where(F.col("count") > 1)
+    regulars = lookup(roles, recurring, "actor", "left_semi").groupBy("cast")
+    regulars = regulars.agg(F.sort_array(F.collect_list("actor")).alias("names"))
+    later_names = F.slice("names", F.col("position") + 2, F.size("names"))
+    reunions = (
+        regulars.select("names", F.posexplode("names").alias("position", "actor"))
+        .select("actor", F.explode(later_names).alias("partner"))
+        .groupBy("actor", "partner")
+        .agg((1 - F.count("*")).alias("weight"))
+        .where(F.col("weight") < 0)
+        .select(F.array("actor", "partner").alias("names"), "weight")
     )
-    own = own.select("*", _circle_id(F.array("actor")))
-    members = shared.drop("size").unionByName(own, allowMissingColumns=True)
-    return members.withColumn("is_own", F.col("co_stars").isNotNull())
+    return casts.select("names", F.lit(1).alias("weight")).unionByName(reunions)
 
 
-def _reunions(casts: DataFrame) -> DataFrame:
-    """The ``names`` of each two actors who share several casts, with the ``weight`` that cancels the repeats."""
-    members = casts.select(_circle_id(F.col("names")), F.explode("names").alias("actor"))
-    recurring = members.groupBy("actor").count().where(F.col("count") > 1)
-    regulars = lookup(members, recurring, "actor", "left_semi").groupBy("circle")
-    regulars = regulars.agg(F.sort_array(F.collect_list("actor")).alias("names"))
-    later = F.slice("names", F.col("billing") + 2, F.size("names"))
-    meetings = regulars.select("names", F.posexplode("names").alias("billing", "actor"))
-    meetings = meetings.select("actor", F.explode(later).alias("partner")).groupBy("actor", "partner").count()
-    return meetings.where(F.col("count") > 1).select(
-        F.array("actor", "partner").alias("names"), (1 - F.col("count")).alias("weight")
+def _own_circles(circles: DataFrame) -> DataFrame:
+    """Per ``actor``: the ``weight`` of their own circle, their ``co_stars`` and their number of ``shards``."""
+    seats = circles.select("weight", F.size("names").alias("size"), F.explode("names").alias("actor"))
+    return seats.groupBy("actor").agg(
+        (-F.sum("weight")).alias("weight"),
+        F.sum(F.col("weight") * (F.col("size") - 1)).alias("co_stars"),
+        F.ceil(F.count("*") / CIRCLES_PER_SHARD).alias("shards"),
     )
 
 
-def _circle_id(names):
-    return F.unhex(F.md5(F.to_json(names))).alias("circle")
+def _memberships(circles: DataFrame, actors: DataFrame) -> DataFrame:
+    """One row per numbered ``circle`` and ``actor`` in it."""
+    every_circle = circles.unionByName(actors.select(F.array("actor").alias("names"), "weight"))
+    # The numbers are stored before a circle is taken apart; a recomputed task might number differently.
+    numbered = cut_lineage(every_circle.withColumn("circle", F.monotonically_increasing_id()))
+    seats = numbered.select("circle", "weight", (F.size("names") == 1).alias("is_own"), F.explode("names").alias("actor"))
+    sharded = lookup(seats, actors.select("actor", "shards"), "actor")
+    return sharded.withColumn("shard", F.pmod(F.xxhash64("circle"), "shards")).drop("shards")
 
 
-def _step(ranks: DataFrame, circles: DataFrame, boost: float) -> DataFrame:
-    """Move every centrality on by one step.
+def _step(ranks: DataFrame, members: DataFrame, boost: float) -> DataFrame:
+    """From each actor's ``value``, get the next plain ``centrality`` and the next, boosted ``value``.
 
-    An actor's old values travel through their own circle, so ``ranks`` enters the plan once and several steps
-    can be chained between two checkpoints.
+    An actor's old row travels through their own circle, so ``ranks`` enters the plan only once and several
+    steps can be chained between two checkpoints.
     """
+    carried = ("co_stars", "shards", "value", "before")
+    copies = ranks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     totals = (
-        lookup(circles.select("circle", "actor"), ranks, "actor")
+        members.join(copies.hint("shuffle_hash"), ["actor", "shard"])
         .groupBy("circle")
-        .agg(F.sum(F.col("centrality") / F.col("co_stars")).alias("share"), F.sum("before").alias("before"))
+        .agg(
+            F.collect_list("actor").alias("names"),
+            F.sum(F.col("weight") * F.col("value") / F.col("co_stars")).alias("flow"),
+            *(F.max(F.when(F.col("is_own"), F.col(name))).alias(name) for name in carried),
+        )
     )
-    is_own = F.col("is_own")
     gathered = (
-        circles.join(totals, "circle")
+        totals.select(F.explode("names").alias("actor"), "flow", *carried)
         .groupBy("actor")
-        .agg(
-            F.max("co_stars").alias("co_stars"),
-            (1 - DAMPING + DAMPING * F.sum(F.col("weight") * F.col("share"))).alias("plain"),
-            F.max(F.col("share") * F.col("co_stars")).alias("current"),
-            F.max(F.when(is_own, F.col("before"))).alias("before"),
-        )
+        .agg((1 - DAMPING + DAMPING * F.sum("flow")).alias("centrality"), *(F.max(name).alias(name) for name in carried))
     )
-    boosted = boost * F.col("plain") + (1 - boost) * F.col("before")
-    return gathered.select("actor", "co_stars", "plain", boosted.alias("centrality"), F.col("current").alias("before"))
+    boosted = boost * F.col("centrality") + (1 - boost) * F.col("before")
+    return gathered.withColumns({"value": boosted, "before": F.col("value")})
+
+
+def _error_bound(ranks: DataFrame) -> float:
+    """A bound on the relative error of all centralities, from how far the last plain step moved them.
+
+    Errors spread like centrality itself, so the largest move bounds them. They also never grow per link, which
+    gives a second bound that is much tighter where there are hubs.
+    """
+    move, links = F.abs(F.col("centrality") - F.col("before")), F.col("co_stars")
+    by_link = F.max(move / links) * F.max(links / F.greatest("centrality", F.lit(1 - DAMPING)))
+    return ranks.agg(F.zeroifnull(F.least(F.max(move), by_link))).first()[0] / (1 - DAMPING)
 
 
 def _chebyshev_boosts() -> Iterator[float]:
