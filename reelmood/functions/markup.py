@@ -2,113 +2,95 @@
 
 This is the only step of extraction that Spark's built-ins cannot do: its XPath functions reject ordinary
 HTML. Trimming, typing, fallbacks and filters are left to ``operators.extraction``.
+
+Reading pages is the largest cost of every crawl job. One pattern that cuts a page into tokens, with entities
+and attributes decoded only on demand, does it in less than half the time of ``html.parser``.
 """
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 TEXT = "#text"
 COMMENT = "#comment"
 
-# A character reference this long can make the standard parser raise. Browsers show a replacement character.
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+TOKEN = re.compile(
+    rf"""( (?: [^<]++ | <(?![a-z/!?]) )++ )                          # a run of text
+       | <( (script|style)(?=[\s/>]) | /?[a-z][^\s/>]*+ )            # a start or end tag ...
+         ({_TAG_REST}) >? (?(3) (.*?) (?=</\3[\s/>]|\Z) )            # ... its attributes, and a script's code
+       | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[^>]*+>?                     # a comment or a declaration""",
+    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+# A character reference this long can make ``unescape`` raise. Browsers show a replacement character.
 OVERSIZED_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-REPLACEMENT_CHARACTER = "�"
-
-
-@dataclass(slots=True)
-class Node:
-    """An element, comment or run of text. Its descendants are the nodes after ``start`` and before ``end``."""
-
-    tag: str
-    parent: "Node | None"
-    start: int
-    end: int
-    attributes: list[tuple[str, str | None]] | tuple = ()
-    data: str = ""
 
-    def get(self, name: str) -> str | None:
-        """The value of an attribute, or None if the node does not have it."""
-        for key, value in self.attributes:
-            if key == name:
-                return value or ""
-        return None
 
+class Page:
+    """The elements, comments and runs of text of a page. A node is its number in document order.
 
-class Page(HTMLParser):
-    """The nodes of a page as a flat list in document order, so that no depth of nesting needs recursion."""
+    Node 0 is the page itself. An end tag closes the nearest open element of its name and all inside it.
+    """
 
     def __init__(self, html: str | None):
-        super().__init__()
-        self.root = self._open = Node("#document", None, 0, 1)
-        self.nodes = [self.root]
-        self.feed(OVERSIZED_REFERENCE.sub(REPLACEMENT_CHARACTER, html or ""))
-        self.close()
-        self._close_up_to(None)
-
-    def find(self, tag: str, inside: Node | None = None) -> Iterator[Node]:
+        self._nodes = nodes = [("#page", "", None)]
+        self._ends = ends = {}
+        open_nodes, open_tags = [0], ["#page"]
+        for text, tag, _, attributes, code in TOKEN.findall(OVERSIZED_REFERENCE.sub("&#xFFFD;", html or "")):
+            parent, tag = open_nodes[-1], tag.lower()
+            if not tag:
+                if text and nodes[-1][0] == TEXT and nodes[-1][2] == parent:
+                    text = nodes.pop()[1] + text
+                nodes.append((TEXT if text else COMMENT, text, parent))
+            elif tag[0] != "/":
+                if tag not in VOID_TAGS:
+                    open_nodes.append(len(nodes))
+                    open_tags.append(tag)
+                nodes.append((tag, attributes, parent))
+                if code:
+                    nodes.append((TEXT, code.replace("&", "&amp;"), open_nodes[-1]))
+            elif (closed := tag[1:]) == open_tags[-1] or closed in open_tags:
+                ends[open_nodes.pop()] = len(nodes)
+                while open_tags.pop() != closed:
+                    ends[open_nodes.pop()] = len(nodes)
+        ends.update(dict.fromkeys(open_nodes, len(nodes)))
+
+    def find(self, tag: str, inside: int = 0) -> list[int]:
         """The elements with this tag, on the whole page or inside one element."""
-        scope = inside or self.root
-        return (node for node in self.nodes[scope.start + 1 : scope.end] if node.tag == tag)
+        descendants = enumerate(self._nodes[inside + 1 : self._end(inside)], inside + 1)
+        return [node for node, (found, _, _) in descendants if found == tag]
 
-    def text(self, node: Node) -> str:
+    def is_element(self, node: int | None) -> bool:
+        """Whether the node exists and is neither text nor a comment."""
+        return node is not None and node < len(self._nodes) and self._nodes[node][0] not in (TEXT, COMMENT)
+
+    def text(self, element: int) -> str:
         """All text inside an element, joined with nothing added."""
-        return "".join([inner.data for inner in self.nodes[node.start : node.end]])
+        inside = self._nodes[element : self._end(element)]
+        return "".join([unescape(source) for tag, source, _ in inside if tag == TEXT])
+
+    def attributes(self, node: int) -> dict[str, str]:
+        """An element's attributes by lower-case name; of two equal names the first counts. Others have none."""
+        found = ATTRIBUTE.findall(self._nodes[node][1]) if self.is_element(node) else []
+        return {name.lower(): unescape(double or single or bare) for name, double, single, bare in reversed(found)}
 
-    def following(self, node: Node, steps: int) -> Node | None:
-        """The node so many places later in document order."""
-        position = node.start + steps
-        return self.nodes[position] if position < len(self.nodes) else None
+    def parent(self, node: int) -> int | None:
+        """The element around a node."""
+        return self._nodes[node][2]
 
-    def sibling(self, node: Node, steps: int) -> Node | None:
+    def sibling(self, node: int, steps: int) -> int | None:
         """The node so many places later among the children of the same parent."""
+        parent = self.parent(node)
         for _ in range(steps):
-            if node.parent is None or node.end == node.parent.end:
+            node = self._end(node)
+            if parent is None or node == self._end(parent):
                 return None
-            node = self.nodes[node.end]
-        return node
-
-    def handle_starttag(self, tag, attrs):
-        node = self._add(tag, attrs)
-        if tag not in VOID_TAGS:
-            self._open = node
-
-    def handle_endtag(self, tag):
-        element = self._open
-        while element is not None and element.tag != tag:
-            element = element.parent
-        if element is not None:
-            self._close_up_to(element.parent)
-
-    def handle_data(self, data):
-        last = self.nodes[-1]
-        if last.tag == TEXT and last.parent is self._open:
-            last.data += data
-        else:
-            self._add(TEXT, (), data)
-
-    def handle_comment(self, data):
-        self._add(COMMENT)
-
-    handle_pi = handle_comment
-
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...>`` as a comment, as browsers do. The standard parser raises on most of them."""
-        return self.parse_bogus_comment(i, report)
-
-    def _add(self, tag, attributes=(), data="") -> Node:
-        position = len(self.nodes)
-        node = Node(tag, self._open, position, position + 1, attributes, data)
-        self.nodes.append(node)
         return node
 
-    def _close_up_to(self, ancestor: Node | None) -> None:
-        while self._open is not ancestor:
-            self._open.end = len(self.nodes)
-            self._open = self._open.parent
+    def _end(self, node: int) -> int:
+        return self._ends.get(node, node + 1)
 
 
 def pick_cells(page: Page) -> dict:
@@ -118,27 +100,28 @@ def pick_cells(page: Page) -> dict:
 
 def pick_first_hit(page: Page) -> dict:
     """The target of the first link in the first result cell. Later cells and links are never tried."""
-    cell = next((cell for cell in page.find("td") if "result_text" in (cell.get("class") or "").split()), None)
-    link = cell and next(page.find("a", inside=cell), None)
-    return {"href": link and link.get("href")}
+    for cell in page.find("td"):
+        if "result_text" in page.attributes(cell).get("class", "").split():
+            links = page.find("a", inside=cell)
+            return {"href": page.attributes(links[0]).get("href") if links else None}
+    return {"href": None}
 
 
 def pick_marked_spans(page: Page) -> dict:
     """The page's title, and the text of each span that has an ``itemprop`` or an ``id``."""
-    title = next(page.find("title"), None)
-    marks = ((span, span.get("itemprop"), span.get("id")) for span in page.find("span"))
-    return {
-        "page_title": title and page.text(title),
-        "spans": [(prop, name, page.text(span)) for span, prop, name in marks if prop or name],
-    }
+    spans = []
+    for span in page.find("span"):
+        marks = page.attributes(span)
+        if "itemprop" in marks or "id" in marks:
+            spans.append((marks.get("itemprop"), marks.get("id"), page.text(span)))
+    return {"page_title": next(map(page.text, page.find("title")), None), "spans": spans}
 
 
 def pick_headings(page: Page) -> dict:
     """For each ``h2``: its text, and what stands where a review has its star image and its body."""
     headings = []
     for heading in page.find("h2"):
-        stars = page.following(heading, 3)
-        body = page.sibling(heading.parent, 2)
-        content = page.text(body) if body and body.tag not in (TEXT, COMMENT) else None
-        headings.append((page.text(heading), stars and stars.get("alt"), content))
+        stars = page.attributes(heading + 3).get("alt")
+        body = page.sibling(page.parent(heading), 2)
+        headings.append((page.text(heading), stars, page.text(body) if page.is_element(body) else None))
     return {"headings": headings}

@@ -23,8 +23,9 @@ def positive_count(sentiments: Column | str = "reviews.sentiment") -> Column:
 
 def sentiment_score(sentiments: Column | str = "reviews.sentiment") -> Column:
     """Positive reviews per ten, rounded down: two of three give 6. Null for a movie without reviews."""
-    reviews = F.nullif(F.array_size(sentiments), F.lit(0))
-    return F.call_function("div", positive_count(sentiments).cast("bigint") * 10, reviews).cast("int")
+    reviews = F.array_size(sentiments)
+    # Not nullif: Spark rewrites that into an extra projection, which makes the scan read whole reviews.
+    return F.when(reviews > 0, truncated_mean(positive_count(sentiments) * 10, reviews))
 
 
 def truncated_mean(total: Column, count: Column) -> Column:

@@ -8,38 +8,14 @@ checked against a schema.
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 
-def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, for a value too costly to compute twice.
-
-    Catalyst copies a column's expression into every filter that it pushes below it. It cannot push a filter
-    below the generator that makes the column.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the variant column ``name``; it is SQL null unless ``text`` is exactly one JSON value.
-
-    Of two equal names in an object the last counts. Spark offers that only as a session setting, which this
-    function turns on.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser stops after the first value. Parsing [text, hash of text] instead shows whether anything
-    # followed it: the hash is the second element only if the text was one whole value.
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    whole_value = F.when(F.try_variant_get(name, "$[1]", "string") == seal, _at(F.col(name), "$[0]"))
-    return with_evaluated(rows.withColumn(name, sealed), name, whole_value)
-
-
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    first = F.left(F.to_json(value), F.lit(1))
+    first = F.when(is_object(value), "{").otherwise(F.left(F.to_json(value), F.lit(1)))
     names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
     by_first_character = F.create_map(*(F.lit(part) for entry in names.items() for part in entry))
     return F.coalesce(F.try_element_at(by_first_character, first), F.lit("number"))
@@ -52,7 +28,8 @@ def member_text(value: Column, as_read: Column) -> Column:
     the quotes off a string.
     """
     printed = F.to_json(value)
-    return F.when(as_read.isNull() | printed.startswith('"'), printed).otherwise(as_read)
+    is_string = ~is_object(value) & printed.startswith('"')
+    return F.when(as_read.isNull() | is_string, printed).otherwise(as_read)
 
 
 def read_as(value: Column, data_type: DataType) -> Column:

@@ -17,15 +17,17 @@ from pyspark.sql import functions as F
 
 from reelmood.learning.objective import MAX_ITERATIONS, NotConverged, Objective
 
-STEPS_REMEMBERED = 10
+# Remembering more steps saves passes. The searches remember as many as fit in this memory, within these bounds.
+HISTORY_BYTES = 512 * 2**20
+HISTORY_STEPS = (5, 30)
 SUFFICIENT_DECREASE = 1e-4
 # Sums over many examples are not exact, so a step may seem to raise the value by this share and still be good.
 ROUNDING_SLACK = 1e-12
 # Up to this many partial sums are fetched as they are. More are first added up in a shuffle.
 MAX_FETCHED_SUMS = 4_000_000
 
-BLOCK_SCHEMA = "targets binary, sizes binary, slots binary, values binary"
-BLOCK_TYPES = (np.float64, np.int32, np.int32, np.float64)
+BLOCK_SCHEMA = "targets binary, importances binary, sizes binary, slots binary, values binary"
+BLOCK_TYPES = (np.float64, np.float64, np.int32, np.int32, np.float64)
 
 Evaluation = tuple[float, np.ndarray]
 
@@ -35,7 +37,8 @@ def solve(examples: DataFrame, features: DataFrame, objectives: Sequence[Objecti
     spark = examples.sparkSession
     table = features.toArrow().sort_by("feature")
     sums_of_squares = table["sum_of_squares"].to_numpy()
-    searches = {goal: _search(goal, goal.step_scale(sums_of_squares)) for goal in objectives}
+    memory = int(np.clip(HISTORY_BYTES // (1 + 2 * sums_of_squares.nbytes * len(objectives)), *HISTORY_STEPS))
+    searches = {goal: _search(goal, goal.step_scale(sums_of_squares), memory) for goal in objectives}
     weights = {goal: next(search) for goal, search in searches.items()}
     blocks = _packed(examples, spark.sparkContext.broadcast(table["feature"])).persist()
     try:
@@ -61,6 +64,7 @@ def _packed(examples: DataFrame, names: Broadcast) -> DataFrame:
         for batch in batches:
             arrays = {
                 "targets": batch["target"],
+                "importances": batch["importance"],
                 "sizes": pc.list_value_length(batch["features"]),
                 "slots": pc.index_in(batch["features"].flatten(), value_set=names.value),
                 "values": batch["values"].flatten(),
@@ -82,14 +86,16 @@ def _evaluate(
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for block in (block for batch in batches for block in zip(*batch.columns)):
-            targets, sizes, slots, values = map(np.frombuffer, (part.as_buffer() for part in block), BLOCK_TYPES)
+            buffers = (part.as_buffer() for part in block)
+            targets, importances, sizes, slots, values = map(np.frombuffer, buffers, BLOCK_TYPES)
             owners = np.repeat(np.arange(len(targets)), sizes)
             for row, (hinge, point) in zip(sums, trials.value):
                 residuals = np.bincount(owners, values * point[slots], len(targets)) - targets
                 if hinge:
                     residuals[residuals * targets > 0] = 0
-                np.add.at(row, slots, values * residuals[owners])
-                row[-1] += np.square(residuals).sum()
+                pulls = importances * residuals
+                np.add.at(row, slots, values * pulls[owners])
+                row[-1] += _dot(pulls, residuals)
         cells = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cells, "total": sums.ravel()[cells]})
 
@@ -105,11 +111,11 @@ def _evaluate(
     }
 
 
-def _search(goal: Objective, step_scale: np.ndarray) -> Generator[np.ndarray, Evaluation, None]:
+def _search(goal: Objective, step_scale: np.ndarray, memory: int) -> Generator[np.ndarray, Evaluation, None]:
     """Yield the weights to try next and receive their evaluation. The last weights yielded meet the goal."""
     point = np.zeros(len(step_scale))
     value, gradient = yield point
-    history = deque(maxlen=STEPS_REMEMBERED)
+    history = deque(maxlen=memory)
     for _ in range(MAX_ITERATIONS):
         if goal.is_met(value, _dot(gradient, gradient)):
             return

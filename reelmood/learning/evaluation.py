@@ -1,16 +1,13 @@
-"""Reports on how saved models behave: against labels, stars and each other, and word by word."""
+"""Reports on how saved models behave: against labels, against stars and against each other."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.movie import POSITIVE, sentiment_of_margin, sentiment_score
-from reelmood.functions.text import terms
 from reelmood.learning.model import Model
 from reelmood.learning.scoring import predicted_sentiments, with_scores
-from reelmood.operators.joins import lookup
-from reelmood.operators.ranking import top_k_per_group
 from reelmood.operators.results import genre_credits
 from reelmood.operators.reviews import with_reviews
 
@@ -97,26 +94,3 @@ def margin_quantiles_by_genre(movies: DataFrame, model: Model) -> DataFrame:
             *(quantiles[index].alias(name) for index, name in enumerate(("p05", "p50", "p95"))),
         )
     )
-
-
-def decisive_terms(movies: DataFrame, model: Model, size: int = 3) -> DataFrame:
-    """Per movie, the terms with the largest ``contribution`` to the mean margin of its reviews, ranked.
-
-    With a small model there is a single shuffle, of whole movies; all the work on terms is local after it.
-    """
-    contents = with_reviews(movies).select("movie_id", F.col("reviews.content").alias("contents"))
-    if model.is_small:
-        contents = contents.repartition("movie_id")
-    reviews = contents.select(
-        "movie_id", F.size("contents").alias("reviews"), F.posexplode("contents").alias("review_pos", "content")
-    )
-    uses = reviews.withColumn("term", F.explode(terms(F.col("content"))))
-    counts = uses.groupBy("movie_id", "reviews", "review_pos", "term").count()
-    known = counts.join(F.broadcast(model.terms), "term") if model.is_small else lookup(counts, model.terms, "term")
-    entry = F.col("count") * F.col("idf")
-    length = F.sqrt(F.sum(entry**2).over(Window.partitionBy("movie_id", "review_pos")))
-    parts = known.withColumn("part", entry / length * F.col("weight") / F.col("reviews"))
-    contributions = parts.groupBy("movie_id", "term").agg(F.sum("part").alias("contribution"))
-    # Rounding keeps the order of summation from deciding between terms that weigh the same.
-    order = [F.round(F.abs("contribution"), 9).desc(), "term"]
-    return top_k_per_group(contributions, ["movie_id"], order, size).select("movie_id", "rank", "term", "contribution")

@@ -19,8 +19,9 @@ FLAT_SLOPE_SHARE = 0.01
 
 
 def feature_uses(examples: DataFrame) -> DataFrame:
-    """The examples in long form: one row per ``example``, ``feature`` and ``value``."""
-    return examples.select("example", F.inline(F.arrays_zip("features", "values")).alias("feature", "value"))
+    """The examples in long form: one row per ``feature`` and ``value``, next to the example's other columns."""
+    pairs = F.inline(F.arrays_zip("features", "values")).alias("feature", "value")
+    return examples.select("*", pairs).drop("features", "values")
 
 
 def solve(examples: DataFrame, features: DataFrame, objectives: Sequence[Objective]) -> DataFrame:
@@ -34,14 +35,14 @@ def solve(examples: DataFrame, features: DataFrame, objectives: Sequence[Objecti
 
 def _minimise(examples: DataFrame, features: DataFrame, goal: Objective) -> DataFrame:
     weight, gradient, direction, scale = map(F.col, ("weight", "gradient", "direction", "scale"))
-    uses = feature_uses(examples)
-    margins = examples.select("example", "target", F.lit(0.0).alias("margin"))
+    vectors = examples.select("example", "features", "values")
+    margins = examples.select("example", "target", "importance", F.lit(0.0).alias("margin"))
     state = features.select("feature", goal.step_scale(F.col("sum_of_squares")).alias("scale"))
     state = state.withColumns({name: F.lit(0.0) for name in ("weight", "gradient", "direction")})
     for _ in range(MAX_ITERATIONS):
-        residuals = margins.select("example", _residual(F.col("margin"), goal).alias("residual")).dropna()
-        pulls = uses.join(residuals, "example").groupBy("feature")
-        pulls = pulls.agg(F.sum(F.col("value") * F.col("residual")).alias("pull"))
+        residuals = margins.withColumn("residual", _residual(F.col("margin"), goal)).dropna()
+        pulls = feature_uses(vectors.join(residuals, "example")).groupBy("feature")
+        pulls = pulls.agg(F.sum(F.col("value") * F.col("importance") * F.col("residual")).alias("pull"))
         new_gradient = weight + 2 * goal.c * F.zeroifnull("pull")
         state = state.join(pulls, "feature", "left").withColumns({"before": gradient, "gradient": new_gradient})
         state = cut_lineage(state.drop("pull"))
@@ -52,18 +53,18 @@ def _minimise(examples: DataFrame, features: DataFrame, goal: Objective) -> Data
             novelty=scale * gradient * (gradient - F.col("before")),
             earlier=scale * F.col("before") ** 2,
         )
-        loss = _sums(residuals, loss=F.col("residual") ** 2)["loss"]
+        loss = _sums(residuals, loss=F.col("importance") * F.col("residual") ** 2)["loss"]
         if goal.is_met(sums["squared_weights"] / 2 + goal.c * loss, sums["squared_gradient"]):
             return state.select("feature", "weight")
 
         momentum = max(0.0, sums["novelty"] / sums["earlier"]) if sums["earlier"] else 0.0
         state = state.withColumn("direction", momentum * direction - scale * gradient)
-        drifts = lookup(uses, state.select("feature", "direction"), "feature").groupBy("example")
+        drifts = lookup(feature_uses(vectors), state.select("feature", "direction"), "feature").groupBy("example")
         drifts = drifts.agg(F.sum(F.col("value") * direction).alias("drift"))
         moving = cut_lineage(margins.join(drifts, "example", "left").fillna({"drift": 0.0}))
         length = _line_search(state, moving, goal)
         state = state.withColumn("weight", weight + length * direction)
-        margins = moving.select("example", "target", (F.col("margin") + length * F.col("drift")).alias("margin"))
+        margins = moving.withColumn("margin", F.col("margin") + length * F.col("drift")).drop("drift")
     raise NotConverged(goal)
 
 
@@ -71,10 +72,11 @@ def _line_search(state: DataFrame, moving: DataFrame, goal: Objective) -> float:
     """How far to go along the direction: Newton's method on the slope, kept inside a shrinking bracket."""
     penalty = _sums(state, slope=F.col("weight") * F.col("direction"), curvature=F.col("direction") ** 2)
     length, low, high, first_slope = 0.0, -float("inf"), float("inf"), None
+    drift = F.col("drift")
+    pull = F.col("importance") * drift
     for _ in range(MAX_LINE_STEPS):
-        drift = F.col("drift")
         residual = _residual(F.col("margin") + length * drift, goal)
-        loss = _sums(moving, slope=residual * drift, curvature=F.when(residual.isNotNull(), drift**2))
+        loss = _sums(moving, slope=pull * residual, curvature=F.when(residual.isNotNull(), pull * drift))
         slope = penalty["slope"] + length * penalty["curvature"] + 2 * goal.c * loss["slope"]
         first_slope = first_slope or slope
         if abs(slope) <= FLAT_SLOPE_SHARE * abs(first_slope):

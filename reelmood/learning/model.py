@@ -1,55 +1,18 @@
-"""The sentiment classifier as a value: a table of weighted terms and an intercept."""
+"""The sentiment classifier as a value."""
 
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BROADCAST_LIMIT_SETTING = "spark.reelmood.maxBroadcastBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-# What one term needs in memory besides its letters: two doubles and an offset, rounded up.
-BYTES_PER_TERM = 24
-
-
-def term_bytes(term: Column | str) -> Column:
-    """The memory that one entry of a vocabulary takes."""
-    return F.octet_length(term).cast("bigint") + BYTES_PER_TERM
-
-
-def fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
-    """Whether a vocabulary of this measured size may be copied to every executor.
-
-    Vocabularies are not capped, so they grow with the data. Whatever uses one works by joins beyond the limit.
-    """
-    return size_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+from reelmood.learning.term_table import TermTable
 
 
 @dataclass(frozen=True, eq=False)
-class Model:
-    """A linear classifier over unit-length TF-IDF vectors.
+class Model(TermTable):
+    """A linear classifier over unit-length TF-IDF vectors: an ``idf`` and a ``weight`` per term, and an intercept.
 
-    ``terms`` has one row per ``term`` with its ``idf`` and ``weight``, and takes ``size_bytes`` of memory.
     A model has an id and a time once it is saved.
     """
 
-    terms: DataFrame
     intercept: float
-    size_bytes: int
     model_id: int | None = None
     saved_at: datetime | None = None
-
-    @property
-    def is_small(self) -> bool:
-        """Whether the terms may be broadcast."""
-        return fits_broadcast(self.terms.sparkSession, self.size_bytes)
-
-    @cached_property
-    def broadcast_terms(self) -> Broadcast:
-        """The terms of a small model as an Arrow table on every executor. It is sent once per model."""
-        if not self.is_small:
-            raise ValueError(f"A model of {self.size_bytes} bytes is beyond {BROADCAST_LIMIT_SETTING}")
-        table = self.terms.select("term", "idf", "weight").toArrow().sort_by("term").combine_chunks()
-        return self.terms.sparkSession.sparkContext.broadcast(table)

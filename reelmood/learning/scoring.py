@@ -8,14 +8,14 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.movie import label_of_margin, sentiment_of_margin
 from reelmood.functions.text import terms
+from reelmood.learning.batch_vectors import lists_by_owner, owners_of, unit_vectors
 from reelmood.learning.model import Model
-from reelmood.operators.joins import lookup
+from reelmood.operators.costly import spread, with_evaluated
 from reelmood.workspace import cut_lineage
 
 SCORES_TYPE = "array<struct<margin:double,known_terms:int>>"
@@ -27,11 +27,12 @@ def with_scores(rows: DataFrame, texts: Column | str, models: Mapping[str, Model
     Adds one column per key of ``models``: the list of each text's ``margin`` and number of ``known_terms``.
     A small model is broadcast and scores the rows where they are, with no shuffle. A large one is joined.
     """
-    scored = rows.withColumn("term_lists", F.transform(texts, lambda text: terms(text)))
+    scored = spread(rows).withColumn("term_lists", F.transform(texts, lambda text: terms(text)))
+    in_place = [_scores_in_place(model).alias(name) for name, model in models.items() if model.is_small]
+    if in_place:
+        scored = with_evaluated(scored, "in_place", F.struct(*in_place)).select(*scored.columns, "in_place.*")
     for name, model in models.items():
-        if model.is_small:
-            scored = scored.withColumn(name, _scores_in_place(F.col("term_lists"), model))
-        else:
+        if not model.is_small:
             scored = _with_joined_scores(scored, name, model)
     return scored.drop("term_lists")
 
@@ -58,32 +59,19 @@ def with_prediction(texts: DataFrame, model: Model, column: str = "text") -> Dat
     )
 
 
-def _scores_in_place(term_lists: Column, model: Model) -> Column:
-    # Spark looks a key up in a map column by scanning it, so the lookup is done in Arrow, a batch at a time.
-    shared_terms, intercept = model.broadcast_terms, model.intercept
+def _scores_in_place(model: Model) -> Column:
+    shared, intercept = model.broadcast, model.intercept
 
     @F.arrow_udf(SCORES_TYPE)
     def score_texts(rows: pa.Array) -> pa.Array:
-        margins, known_terms = _score_texts(rows.flatten(), shared_terms.value)
-        scores = pa.StructArray.from_arrays([margins + intercept, known_terms], ["margin", "known_terms"])
-        ends = np.cumsum(pc.list_value_length(rows).fill_null(0).to_numpy())
-        return pa.ListArray.from_arrays(np.append(0, ends), scores, mask=rows.is_null())
+        texts = rows.flatten()
+        entries = unit_vectors(texts, shared.value)
+        products = entries.value * shared.value["weight"].to_numpy()[entries.slot]
+        margins = intercept + np.bincount(entries.text, products, len(texts))
+        known_terms = np.bincount(entries.text, minlength=len(texts)).astype(np.int32)
+        return lists_by_owner(owners_of(rows), len(rows), margin=margins, known_terms=known_terms)
 
-    return score_texts(term_lists)
-
-
-def _score_texts(texts: pa.ListArray, vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each list of terms: its unit vector times the weights, and its number of distinct known terms."""
-    slots = pc.index_in(texts.flatten(), value_set=vocabulary["term"]).fill_null(-1).to_numpy()
-    owners = pc.list_parent_indices(texts).to_numpy()
-    width = max(1, len(vocabulary))
-    cells, counts = np.unique((owners * width + slots)[slots >= 0], return_counts=True)
-    text, term = np.divmod(cells, width)
-    entries = counts * vocabulary["idf"].to_numpy()[term]
-    lengths = np.sqrt(np.bincount(text, entries**2, len(texts)))
-    products = np.bincount(text, entries * vocabulary["weight"].to_numpy()[term], len(texts))
-    margins = np.divide(products, lengths, out=np.zeros(len(texts)), where=lengths > 0)
-    return margins, np.bincount(text, minlength=len(texts)).astype(np.int32)
+    return score_texts("term_lists")
 
 
 def _with_joined_scores(rows: DataFrame, name: str, model: Model) -> DataFrame:
@@ -93,8 +81,7 @@ def _with_joined_scores(rows: DataFrame, name: str, model: Model) -> DataFrame:
     entry = F.col("count") * F.col("idf")
     margin = F.zeroifnull(F.sum(entry * F.col("weight")) / F.sqrt(F.sum(entry**2))) + model.intercept
     score = F.struct(margin.alias("margin"), F.count("idf").cast("int").alias("known_terms"))
-    scores = lookup(counts, model.terms, "term", "left").groupBy("row_id", "position").agg(score.alias("score"))
+    scores = model.joined_to(counts, "left").groupBy("row_id", "position").agg(score.alias("score"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "score")))["score"]
     joined = numbered.join(scores.groupBy("row_id").agg(in_order.alias(name)), "row_id", "left")
-    no_texts = F.when(F.col("term_lists").isNotNull(), F.array().cast(SCORES_TYPE))
-    return joined.select(*rows.columns, F.coalesce(name, no_texts).alias(name))
+    return joined.select(*rows.columns, F.coalesce(name, F.array().cast(SCORES_TYPE)).alias(name))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import terms
+from reelmood.operators.costly import spread
 from reelmood.operators.ranking import top_k_per_group
 from reelmood.workspace import cut_lineage
 
@@ -21,7 +22,7 @@ NO_THEME = 0
 
 def assign_themes(reviews: DataFrame, stop_words: Collection[str], themes: int = 8) -> DataFrame:
     """Replace each review's ``content`` by its ``terms`` and a ``theme`` from 1, or ``NO_THEME`` if it has none."""
-    tokenized = cut_lineage(reviews.withColumn("terms", terms(F.col("content"), stop_words)).drop("content"))
+    tokenized = cut_lineage(spread(reviews).withColumn("terms", terms(F.col("content"), stop_words)).drop("content"))
     has_terms = F.size("terms") > 0
     wordless = tokenized.where(~has_terms).withColumn("theme", F.lit(NO_THEME))
     if tokenized.where(has_terms).isEmpty():

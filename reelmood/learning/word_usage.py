@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.text import terms
 from reelmood.learning.model import Model
+from reelmood.operators.costly import spread
 
 # A frequent-items sketch with room for this many terms is off by less than 0.03% of all uses.
 TERMS_TRACKED = 10_000
@@ -17,22 +18,17 @@ MERGE_GROUPS = 256
 def unknown_terms(movies: DataFrame, model: Model, stop_words: Collection[str]) -> DataFrame:
     """Each review term that is neither in the model nor a stop word: its occurrences, reviews and movies.
 
-    Repeats within a review and within a movie are removed inside the movie's row, so all three counts are
-    plain sums and the shuffle carries one row per term and task.
+    Known terms, which are nearly all uses, are dropped before anything is counted.
     """
-    term_lists = F.transform("reviews.content", lambda content: terms(content))
-    tokenized = movies.select(term_lists.alias("term_lists"))
-    by_unit = {
-        "occurrences": F.flatten("term_lists"),
-        "reviews": F.flatten(F.transform("term_lists", lambda found: F.array_distinct(found))),
-        "movies": F.array_distinct(F.flatten("term_lists")),
-    }
-    units = tokenized.select(F.posexplode(F.array(*by_unit.values())).alias("unit", "terms"))
-    uses = units.select("unit", F.explode("terms").alias("term"))
-    counts = uses.groupBy("term").agg(
-        *(F.count_if(F.col("unit") == index).alias(name) for index, name in enumerate(by_unit))
+    reviews = spread(movies).select("movie_id", F.posexplode("reviews.content").alias("review_pos", "text"))
+    uses = reviews.select("movie_id", "review_pos", F.explode(terms(F.col("text"))).alias("term"))
+    unknown = model.joined_to(uses.where(~F.col("term").isin(list(stop_words))), "left_anti")
+    per_movie = unknown.groupBy("term", "movie_id").agg(
+        F.count("*").alias("occurrences"), F.size(F.collect_set("review_pos")).alias("reviews")
+    )
+    return per_movie.groupBy("term").agg(
+        F.sum("occurrences").alias("occurrences"), F.sum("reviews").alias("reviews"), F.count("*").alias("movies")
     )
-    return counts.where(~F.col("term").isin(list(stop_words))).join(model.terms, "term", "left_anti")
 
 
 def frequent_terms(movies: DataFrame, stop_words: Collection[str], min_share: float = 0.0045) -> DataFrame:
@@ -40,7 +36,7 @@ def frequent_terms(movies: DataFrame, stop_words: Collection[str], min_share: fl
 
     Each task sends on a sketch of fixed size instead of its whole vocabulary.
     """
-    reviews = movies.select(
+    reviews = spread(movies).select(
         F.inline(F.arrays_zip(F.col("reviews.sentiment").alias("sentiment"), F.col("reviews.content").alias("text")))
     )
     uses = reviews.select(

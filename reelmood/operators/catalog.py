@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions import strict_json
+from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.operators.messages import check_documents
 from reelmood.schemas import RAW_MOVIE
 
@@ -14,7 +15,7 @@ def check_catalogs(files: DataFrame) -> DataFrame:
     An entry has its file's ``path``, its ``entry_name``, its JSON text as ``msg_value``, and either the raw
     ``movie`` or the ``reason`` why it is none. An unreadable file has only its ``path`` and a ``reason``.
     """
-    parsed = strict_json.with_parsed_json(files, "parsed", F.col("content"))
+    parsed = with_parsed_json(files, "parsed", F.col("content"))
     listed = parsed.select(
         "path",
         "parsed",

@@ -15,6 +15,7 @@ from reelmood.functions import markup
 from reelmood.functions.text import read_decimal, read_dollars, read_integer, trimmed
 from reelmood.functions.times import utc_day
 from reelmood.functions.urls import BUDGETS, DEFAULT_SITES, DETAIL, REVIEWS, SEARCH, Sites
+from reelmood.operators.costly import spread
 from reelmood.operators.ranking import latest_per_key
 
 STATUS_OK = 200
@@ -137,4 +138,4 @@ def _pick(pages: DataFrame, picker: Callable[[markup.Page], dict], picked: str)
             kept, found = batch.drop_columns("html"), pa.RecordBatch.from_pylist(rows, arrow_schema)
             yield pa.record_batch([*kept.columns, *found.columns], [*kept.column_names, *found.column_names])
 
-    return pages.mapInArrow(pick_batches, StructType([*kept_schema, *picked_schema]))
+    return spread(pages).mapInArrow(pick_batches, StructType([*kept_schema, *picked_schema]))

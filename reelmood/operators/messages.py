@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from reelmood.functions import strict_json
 from reelmood.functions.times import utc_hour
+from reelmood.operators.costly import with_evaluated
+from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.schemas import CLASSIFIED_MOVIE, MOVIE_FIELDS, RAW_MOVIE
 
 INVALID_JSON = "invalid_json"
@@ -67,15 +69,15 @@ def check_raw_messages(messages: DataFrame) -> DataFrame:
 
 def check_classified(rows: DataFrame, text: str = "msg_value") -> DataFrame:
     """Add either the classified ``movie`` that the column ``text`` holds, or a ``reason``."""
-    return check_documents(strict_json.with_parsed_json(rows, "document", F.col(text)), CLASSIFIED_MOVIE)
+    return check_documents(with_parsed_json(rows, "document", F.col(text)), CLASSIFIED_MOVIE)
 
 
 def check_documents(documents: DataFrame, schema: StructType) -> DataFrame:
     """Replace the variant column ``document`` by either a ``movie`` of this schema or a ``reason``."""
     document = F.col("document")
-    checked = strict_json.with_evaluated(documents, "reason", _reason(document, schema))
+    checked = with_evaluated(documents, "reason", _reason(document, schema))
     movie = F.when(F.col("reason").isNull(), strict_json.read_as(document, schema))
-    return strict_json.with_evaluated(checked, "movie", movie).drop("document")
+    return with_evaluated(checked, "movie", movie).drop("document")
 
 
 def valid_movies(checked: DataFrame, *keep: Column | str) -> DataFrame:
@@ -110,7 +112,7 @@ def hourly_funnel(checked: DataFrame) -> DataFrame:
 
 
 def _with_documents(messages: DataFrame) -> DataFrame:
-    parsed = strict_json.with_parsed_json(messages, "parsed", F.col("msg_value"))
+    parsed = with_parsed_json(messages, "parsed", F.col("msg_value"))
     elements = F.col("elements")
     single = F.when(F.col("parsed").isNotNull(), F.array("parsed"))
     return parsed.withColumn("elements", F.col("parsed").try_cast("array<variant>")).select(

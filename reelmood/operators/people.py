@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.movie import known_names, people, with_total_marker
+from reelmood.functions.movie import known_names, people
+from reelmood.operators.joins import lookup
 from reelmood.operators.ranking import top_k_per_group
 from reelmood.operators.results import BOARD_SIZE, with_known_year
 
@@ -39,21 +40,19 @@ def career_trends(scored: DataFrame) -> DataFrame:
         (F.sum("total").over(earlier) / F.sum("movies").over(earlier)).alias("earlier_mean"),
         F.max("best").over(earlier).alias("earlier_best"),
     )
-    trends = movies.join(careers, ["director", "year"])
+    trends = lookup(movies, careers, ["director", "year"])
     return trends.select(*movies.columns, "earlier_movies", "earlier_mean", "earlier_best")
 
 
 def partnerships(scored: DataFrame, min_movies: int = 2) -> DataFrame:
     """Directors and actors who worked together repeatedly: their mean score, and the director's overall."""
     credited = scored.where(F.col("director") != "")
-    credits = credited.withColumn("actor", F.explode(with_total_marker(known_names(F.col("actors")))))
-    means = credits.groupBy("director", "actor").agg(
+    credits = credited.withColumn("actor", F.explode(known_names(F.col("actors"))))
+    pairs = credits.groupBy("director", "actor").agg(
         F.count("*").alias("movies"), F.avg("sentiment_score").alias("pair_mean")
     )
-    repeated = means.where(F.col("movies") >= min_movies)
-    is_total = F.col("actor").isNull()
-    directors = repeated.where(is_total).select("director", F.col("pair_mean").alias("director_mean"))
-    return repeated.where(~is_total).join(directors, "director")
+    directors = credited.groupBy("director").agg(F.avg("sentiment_score").alias("director_mean"))
+    return lookup(pairs.where(F.col("movies") >= min_movies), directors, "director")
 
 
 def distinct_people_per_genre(movies: DataFrame) -> DataFrame:

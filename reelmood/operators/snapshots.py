@@ -10,9 +10,12 @@ from pyspark.sql.types import IntegerType
 from reelmood.functions import strict_json
 from reelmood.functions.text import read_integer
 from reelmood.functions.times import utc_day
+from reelmood.operators.costly import with_evaluated
+from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.operators.ordering import with_previous
 from reelmood.operators.ranking import latest_per_key
 from reelmood.operators.results import YEARS
+from reelmood.workspace import cut_lineage
 
 SNAPSHOT_ORDER = ("sent_at", "message_id")
 
@@ -33,11 +36,11 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
 
     A snapshot has at least one entry and only 32-bit integers as values; one other value spoils the message.
     """
-    parsed = strict_json.with_parsed_json(messages, "parsed", F.col("msg_value"))
+    parsed = with_parsed_json(messages, "parsed", F.col("msg_value"))
     values = F.map_values(F.col("parsed").try_cast("map<string,variant>"))
     all_integers = F.forall(values, lambda value: strict_json.conforms(value, IntegerType()))
     entries = F.when(all_integers, F.col("parsed").try_cast("map<string,int>"))
-    decoded = strict_json.with_evaluated(parsed, "entries", entries)
+    decoded = with_evaluated(parsed, "entries", entries)
     return decoded.where(F.size("entries") > 0).drop("parsed", "msg_value")
 
 
@@ -74,7 +77,8 @@ def daily_year_chart(snapshots: DataFrame) -> DataFrame:
 
 def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     """One row per name that entered, left or changed its value from one snapshot of a topic to the next."""
-    ordered = snapshots.select("topic", *SNAPSHOT_ORDER, "entries")
+    # Sorting reads its input twice, and the snapshots should be parsed once.
+    ordered = cut_lineage(snapshots.select("topic", *SNAPSHOT_ORDER, "entries"))
     paired = with_previous(ordered, ["topic"], SNAPSHOT_ORDER, "entries")
     before = F.coalesce("previous", F.create_map().cast("map<string,int>"))
     compared = F.explode(F.map_zip_with(before, "entries", _old_and_new)).alias("name", "values")

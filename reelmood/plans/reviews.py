@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.jobs import rescoring
-from reelmood.learning import evaluation, themes, word_usage
+from reelmood.learning import evaluation, explanation, themes, word_usage
 from reelmood.learning.scoring import with_prediction
 from reelmood.operators.reviews import review_rows
 from reelmood.plans import inputs
@@ -70,7 +70,7 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_movie_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three terms that sway the newest model most for each movie."""
-    return evaluation.decisive_terms(inputs.movies(spark, data_dir), inputs.models(spark, data_dir).newest())
+    return explanation.decisive_terms(inputs.movies(spark, data_dir), inputs.models(spark, data_dir).newest())
 
 
 def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

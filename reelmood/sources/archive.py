@@ -34,7 +34,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         return no_rows(spark, "msg_value string")
     line = F.col("value")
     value = F.when(line.startswith(ESCAPE_MARKER), F.url_decode(F.substr(line, F.lit(2)))).otherwise(line)
-    return spark.read.text(folder).select(value.alias("msg_value"))
+    return spark.read.text(str(folder)).select(value.alias("msg_value"))
 
 
 def read_old_archive(spark: SparkSession, folder: str) -> DataFrame:

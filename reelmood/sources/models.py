@@ -11,7 +11,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.learning.model import Model, term_bytes
+from reelmood.learning.model import Model
+from reelmood.learning.term_table import term_bytes
 from reelmood.sources.tables import AppendTable
 
 MODEL_SCHEMA = (
@@ -70,8 +71,8 @@ def _models_in(rows: DataFrame) -> list[Model]:
     return [
         Model(
             rows.where(F.col("model_id") == model_id).select(F.inline("terms")),
-            intercept,
             size_bytes,
+            intercept,
             model_id,
             EPOCH + timedelta(microseconds=saved_micros),
         )

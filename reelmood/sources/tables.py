@@ -139,9 +139,13 @@ class KeyedTable:
         self.order = order
         self._base = SnapshotTable(spark, path, schema)
 
+    def versions(self) -> list[str]:
+        """The names of the bases, oldest first. The first load and every compaction add one."""
+        return self._base.versions()
+
     def exists(self) -> bool:
         """Whether any load has been merged in."""
-        return bool(self._base.versions())
+        return bool(self.versions())
 
     def upsert(self, load: DataFrame, delivery: str | None = None) -> None:
         """Insert the load's new keys, and update the others where the load has the greater row."""
@@ -175,7 +179,7 @@ class KeyedTable:
         return latest_per_key(stored.unionByName(changes), self.keys, self.order)
 
     def _current_version(self) -> Folder:
-        return self._base.folder / self._base.versions()[-1]
+        return self._base.folder / self.versions()[-1]
 
     def _pending(self) -> AppendTable:
         return AppendTable(self._base.spark, f"{self._current_version().path}/_pending/loads", self._base.schema)

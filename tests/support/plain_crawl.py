@@ -1,8 +1,8 @@
 """The crawl rules in plain Python over a real document tree, one film at a time."""
 
-import html
 import re
 from collections.abc import Iterator
+from html.parser import HTMLParser
 from xml.dom import minidom
 
 FILMS = "http://films.example"
@@ -12,28 +12,39 @@ KINDS = {
     "detail": r"http://films\.example/title/([^/]+)/(?:\?.*)?",
     "reviews": r"http://films\.example/title/([^/]+)/reviews",
 }
-TOKEN = re.compile(r"(<!--.*?-->|<!.*?>)|<script>.*?</script>|<(/?)(\w+)([^>]*)>|([^<]+)", re.DOTALL)
-ATTRIBUTE = re.compile(r"""(\w+)=(?:"([^"]*)"|'([^']*)')""")
+
+
+class TreeBuilder(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.document = minidom.Document()
+        self.stack = [self.document.createElement("page")]
+
+    def handle_starttag(self, tag, attrs):
+        element = self.stack[-1].appendChild(self.document.createElement(tag))
+        for name, value in reversed(attrs):
+            element.setAttribute(name, value or "")
+        if tag not in ("br", "hr", "img", "meta"):
+            self.stack.append(element)
+
+    def handle_endtag(self, tag):
+        depths = [depth for depth, element in enumerate(self.stack) if element.tagName == tag]
+        if depths:
+            del self.stack[depths[-1] :]
+
+    def handle_data(self, data):
+        self.stack[-1].appendChild(self.document.createTextNode(data))
+
+    def handle_comment(self, data):
+        self.stack[-1].appendChild(self.document.createComment(data))
 
 
 def parse(source: str | None) -> minidom.Element:
-    document = minidom.Document()
-    stack = [document.createElement("page")]
-    for comment, closing, tag, attributes, words in TOKEN.findall(source or ""):
-        open_tags = [element.tagName for element in stack]
-        if words:
-            stack[-1].appendChild(document.createTextNode(html.unescape(words)))
-        elif comment or not tag:
-            stack[-1].appendChild(document.createComment(""))
-        elif closing and tag.lower() in open_tags:
-            del stack[len(stack) - 1 - open_tags[::-1].index(tag.lower()) :]
-        elif not closing:
-            element = stack[-1].appendChild(document.createElement(tag.lower()))
-            for name, double, single in ATTRIBUTE.findall(attributes):
-                element.setAttribute(name, html.unescape(double or single))
-            if element.tagName not in ("br", "hr", "img", "meta"):
-                stack.append(element)
-    return stack[0]
+    builder = TreeBuilder()
+    builder.feed(source or "")
+    builder.close()
+    builder.stack[0].normalize()
+    return builder.stack[0]
 
 
 def walk(node) -> Iterator:

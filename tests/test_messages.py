@@ -6,16 +6,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from reelmood.functions import strict_json, text
+from reelmood.functions import text
 from reelmood.jobs import catalog, messaging
 from reelmood.operators import messages as codec
 from reelmood.operators import snapshots
+from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.plans import messages as queries
 from reelmood.plans import messages_sql
 from reelmood.sources.tables import read_table
 from reelmood.sources.text_files import read_text_files
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.tables import arrow_table, load, messages, movie, run_sql
+from tests.support.tables import arrow_table, load, messages, movie, run_sql, write_files
 
 NOT_JSON = object()
 TYPE_NAMES = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
@@ -46,7 +47,7 @@ def test_json_is_exactly_one_strict_value(spark):
     texts = {"".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(20_000)}
     texts |= {'{"a":1,"a":2}', "[1,]", "1],[2", '"\t"', "-Infinity", '{"a":1} {"a":1}'}
     rows = spark.createDataFrame([(value,) for value in texts], "text string")
-    accepted = strict_json.with_parsed_json(rows, "json", F.col("text")).where("json IS NOT NULL")
+    accepted = with_parsed_json(rows, "json", F.col("text")).where("json IS NOT NULL")
     expected = {value for value in texts if strict_loads(value) is not NOT_JSON}
     assert len(expected) > 50
     assert {value for (value,) in tuples_of(accepted, "text")} == expected
@@ -130,9 +131,7 @@ def test_a_folder_of_dumps_is_replayed_unchanged(spark, broker, tmp_path):
     entries = {"z": movie(budget=1.0, more={"a": [None]}), "": "text", "n": None, "f": 9.0, "t": True, "a": [1, "x"]}
     dumps = {"good.json": json.dumps(entries, indent=2), "_twice.json": '{"k": 1, "j": 2, "k": 3}', "none.json": "{}"}
     dumps |= {"empty.json": "", "cut.json": '{"a": {', "list.json": "[{}]"}
-    (tmp_path / "dumps").mkdir()
-    for name, content in dumps.items():
-        (tmp_path / "dumps" / name).write_text(content)
+    write_files(tmp_path / "dumps", dumps)
     report = catalog.unreadable_report(spark, tmp_path / "report")
     catalog.replay_catalogs(read_text_files(spark, tmp_path / "dumps"), broker, report)
     published = [canonical(json.loads(value)) for (value,) in tuples_of(broker.read("raw"), "msg_value")]

@@ -5,7 +5,7 @@ import pytest
 
 from reelmood.jobs import rescoring
 from reelmood.learning import themes
-from reelmood.learning.model import BROADCAST_LIMIT_SETTING
+from reelmood.learning.term_table import BROADCAST_LIMIT_SETTING
 from reelmood.operators.reviews import apply_labels
 from reelmood.plans import inputs, reviews, reviews_sql
 from reelmood.sources.tables import read_table
