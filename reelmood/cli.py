@@ -5,7 +5,6 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmood.functions.urls import DEFAULT_SITES, Sites
 from reelmood.jobs import archive, catalog, crawl, messaging, rescoring, training
@@ -234,7 +233,7 @@ def _sites(args: argparse.Namespace) -> Sites:
     return Sites(args.budget_site, args.film_site)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace, *jobs: DataStreamWriter) -> None:
+def _run(spark: SparkSession, args: argparse.Namespace, *jobs: runner.StreamJob) -> None:
     if args.drain:
         runner.drain(*jobs)
     else:

@@ -58,11 +58,6 @@ def known_names(names: Column) -> Column:
     return F.array_except(names, F.array(F.lit(""), F.lit(None)))
 
 
-def with_total_marker(names: Column) -> Column:
-    """A list followed by a null. Exploded, the null row counts the movie once towards a total."""
-    return F.concat(names, F.array(F.lit(None).cast("string")))
-
-
 def people() -> Column:
     """A map from role (``director``, ``actor``) to the movie's known, distinct names in that role."""
     return F.create_map(

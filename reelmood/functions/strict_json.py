@@ -88,7 +88,7 @@ def _scalar_conforms(value: Column, data_type: DataType, path: str) -> Column:
         case LongType():
             return found == "BIGINT"
         case IntegerType():
-            return (found == "BIGINT") & _at(value, path, "int").isNotNull()
+            return (found == "BIGINT") & _at(value, path, "bigint").try_cast("int").isNotNull()
         case DoubleType():
             return F.substring_index(found, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
     raise TypeError(f"JSON values cannot be checked against {data_type.simpleString()}")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space. Spark's own trim removes only the plain space.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"\A[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?\z"

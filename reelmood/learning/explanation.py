@@ -20,7 +20,8 @@ def decisive_terms(movies: DataFrame, model: Model, size: int = 3) -> DataFrame:
 
     They are ranked from 1, and ties go to the smaller term. With a small model nothing is shuffled.
     """
-    contents = spread(movies).select("movie_id", F.transform("reviews.content", lambda text: terms(text)).alias("reviews"))
+    term_lists = F.transform("reviews.content", lambda text: terms(text))
+    contents = spread(movies).select("movie_id", term_lists.alias("reviews"))
     rank = _ranked_in_place if model.is_small else _ranked_by_joins
     return rank(contents, model, size).select("movie_id", "rank", "term", "contribution")
 
@@ -47,7 +48,8 @@ def _ranked_in_place(contents: DataFrame, model: Model, size: int) -> DataFrame:
 
 
 def _ranked_by_joins(contents: DataFrame, model: Model, size: int) -> DataFrame:
-    reviews = contents.select("movie_id", F.size("reviews").alias("size"), F.posexplode("reviews").alias("pos", "terms"))
+    sized = contents.withColumn("size", F.size("reviews"))
+    reviews = sized.select("movie_id", "size", F.posexplode("reviews").alias("pos", "terms"))
     counts = reviews.withColumn("term", F.explode("terms")).groupBy("movie_id", "size", "pos", "term").count()
     entry = F.col("count") * F.col("idf")
     length = F.sqrt(F.sum(entry**2).over(Window.partitionBy("movie_id", "pos")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmood.learning.objective import MAX_ITERATIONS, NotConverged, Objective
 from reelmood.operators.joins import lookup
-from reelmood.workspace import cut_lineage
+from reelmood.workspace import IterationStore
 
 MAX_LINE_STEPS = 30
 # A line search ends once the slope has shrunk to this share of what it was at the start.
@@ -39,13 +39,14 @@ def _minimise(examples: DataFrame, features: DataFrame, goal: Objective) -> Data
     margins = examples.select("example", "target", "importance", F.lit(0.0).alias("margin"))
     state = features.select("feature", goal.step_scale(F.col("sum_of_squares")).alias("scale"))
     state = state.withColumns({name: F.lit(0.0) for name in ("weight", "gradient", "direction")})
+    feature_store, example_store = IterationStore(), IterationStore()
     for _ in range(MAX_ITERATIONS):
         residuals = margins.withColumn("residual", _residual(F.col("margin"), goal)).dropna()
         pulls = feature_uses(vectors.join(residuals, "example")).groupBy("feature")
         pulls = pulls.agg(F.sum(F.col("value") * F.col("importance") * F.col("residual")).alias("pull"))
         new_gradient = weight + 2 * goal.c * F.zeroifnull("pull")
         state = state.join(pulls, "feature", "left").withColumns({"before": gradient, "gradient": new_gradient})
-        state = cut_lineage(state.drop("pull"))
+        state = feature_store.advance(state.drop("pull"))
         sums = _sums(
             state,
             squared_weights=weight**2,
@@ -61,7 +62,7 @@ def _minimise(examples: DataFrame, features: DataFrame, goal: Objective) -> Data
         state = state.withColumn("direction", momentum * direction - scale * gradient)
         drifts = lookup(feature_uses(vectors), state.select("feature", "direction"), "feature").groupBy("example")
         drifts = drifts.agg(F.sum(F.col("value") * direction).alias("drift"))
-        moving = cut_lineage(margins.join(drifts, "example", "left").fillna({"drift": 0.0}))
+        moving = example_store.advance(margins.join(drifts, "example", "left").fillna({"drift": 0.0}))
         length = _line_search(state, moving, goal)
         state = state.withColumn("weight", weight + length * direction)
         margins = moving.withColumn("margin", F.col("margin") + length * F.col("drift")).drop("drift")

@@ -8,8 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.text import terms
-from reelmood.operators.costly import spread
+from reelmood.learning.tfidf import with_terms
 from reelmood.operators.ranking import top_k_per_group
 from reelmood.workspace import cut_lineage
 
@@ -21,16 +20,13 @@ NO_THEME = 0
 
 
 def assign_themes(reviews: DataFrame, stop_words: Collection[str], themes: int = 8) -> DataFrame:
-    """Replace each review's ``content`` by its ``terms`` and a ``theme`` from 1, or ``NO_THEME`` if it has none."""
-    tokenized = cut_lineage(spread(reviews).withColumn("terms", terms(F.col("content"), stop_words)).drop("content"))
-    has_terms = F.size("terms") > 0
-    wordless = tokenized.where(~has_terms).withColumn("theme", F.lit(NO_THEME))
-    if tokenized.where(has_terms).isEmpty():
+    """Replace each review's ``content`` by its ``terms`` and a ``theme`` from 1, or ``NO_THEME`` without terms."""
+    tokenized = cut_lineage(with_terms(reviews.withColumnRenamed("content", "text"), stop_words))
+    worded = tokenized.where(F.size("terms") > 0)
+    wordless = tokenized.where(F.size("terms") == 0).withColumn("theme", F.lit(NO_THEME))
+    if worded.isEmpty():
         return wordless
-    counts = HashingTF(numFeatures=DIMENSIONS, inputCol="terms", outputCol="counts").transform(tokenized.where(has_terms))
-    # Adding 1 gives the classifier's idf, under which no review with terms has a zero vector.
-    idf = Vectors.dense(IDF(inputCol="counts").fit(counts).idf.toArray() + 1)
-    vectors = ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features").transform(counts)
+    vectors = _with_features(worded)
     clustering = KMeans(k=themes, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors)
     themed = clustering.transform(vectors).select(*tokenized.columns, (F.col("prediction") + 1).alias("theme"))
     return cut_lineage(themed.unionByName(wordless))
@@ -41,9 +37,11 @@ def describe_themes(themed: DataFrame, words: int = 10) -> DataFrame:
 
     A word tells much about a theme if many of its reviews use the word and few reviews elsewhere do.
     """
-    holders = themed.select("theme", F.explode(F.array_distinct("terms")).alias("term")).groupBy("theme", "term").count()
-    # The window sees one row per theme for each term.
-    telling = holders.withColumn("telling", F.col("count") ** 2 / F.sum("count").over(Window.partitionBy("term")))
+    holders = themed.select("theme", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = holders.groupBy("theme", "term").count()
+    # For each term, the window sees one row per theme.
+    share_of_term = F.col("count") / F.sum("count").over(Window.partitionBy("term"))
+    telling = counts.withColumn("telling", F.col("count") * share_of_term)
     leaders = top_k_per_group(telling, ["theme"], [F.desc("telling"), "term"], words)
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     summaries = themed.groupBy("theme").agg(
@@ -53,3 +51,10 @@ def describe_themes(themed: DataFrame, words: int = 10) -> DataFrame:
     return described.select(
         "theme", "reviews", F.coalesce("words", F.array()).alias("words"), "positive_share", "mean_stars"
     )
+
+
+def _with_features(reviews: DataFrame) -> DataFrame:
+    counts = HashingTF(numFeatures=DIMENSIONS, inputCol="terms", outputCol="counts").transform(reviews)
+    # Adding 1 gives the classifier's idf, under which no review with terms has a zero vector.
+    idf = Vectors.dense(IDF(inputCol="counts").fit(counts).idf.toArray() + 1)
+    return ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features").transform(counts)

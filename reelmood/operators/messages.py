@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from reelmood.functions import strict_json
 from reelmood.functions.times import utc_hour
-from reelmood.operators.costly import with_evaluated
 from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.schemas import CLASSIFIED_MOVIE, MOVIE_FIELDS, RAW_MOVIE
 
@@ -55,15 +54,18 @@ def check_raw_messages(messages: DataFrame) -> DataFrame:
     A message without documents keeps one row with ``doc_pos`` 0: it has the reason ``invalid_json`` or, for an
     empty array, neither movie nor reason. Only rejected rows keep their ``msg_value``.
     """
-    documents = _with_documents(messages).select(
-        *messages.columns, "is_array", F.posexplode_outer("documents").alias("doc_pos", "document")
+    verdicts = F.transform("documents", lambda document: _verdict_list(document, RAW_MOVIE)[0])
+    checked = _with_documents(messages).select(
+        *messages.columns, F.col("documents").isNull().alias("is_unreadable"), verdicts.alias("verdicts")
     )
-    checked = check_documents(documents, RAW_MOVIE)
-    is_empty_array = F.col("is_array") & F.col("doc_pos").isNull()
-    reason = F.when(~is_empty_array, F.col("reason"))
-    original = F.when(reason.isNotNull(), F.col("msg_value"))
-    return checked.withColumns({"doc_pos": F.zeroifnull("doc_pos"), "reason": reason, "msg_value": original}).drop(
-        "is_array"
+    rows = checked.select("*", F.posexplode_outer("verdicts").alias("doc_pos", "verdict"))
+    reason = F.when(F.col("is_unreadable"), INVALID_JSON).otherwise(F.col("verdict.reason"))
+    return rows.select(
+        *messages.drop("msg_value").columns,
+        F.when(reason.isNotNull(), F.col("msg_value")).alias("msg_value"),
+        F.zeroifnull("doc_pos").alias("doc_pos"),
+        reason.alias("reason"),
+        "verdict.movie",
     )
 
 
@@ -74,10 +76,7 @@ def check_classified(rows: DataFrame, text: str = "msg_value") -> DataFrame:
 
 def check_documents(documents: DataFrame, schema: StructType) -> DataFrame:
     """Replace the variant column ``document`` by either a ``movie`` of this schema or a ``reason``."""
-    document = F.col("document")
-    checked = with_evaluated(documents, "reason", _reason(document, schema))
-    movie = F.when(F.col("reason").isNull(), strict_json.read_as(document, schema))
-    return with_evaluated(checked, "movie", movie).drop("document")
+    return documents.select("*", F.inline(_verdict_list(F.col("document"), schema))).drop("document")
 
 
 def valid_movies(checked: DataFrame, *keep: Column | str) -> DataFrame:
@@ -120,15 +119,21 @@ def _with_documents(messages: DataFrame) -> DataFrame:
     )
 
 
-def _reason(document: Column, schema: StructType) -> Column:
-    when_typed = F.lit(None)
-    if schema == CLASSIFIED_MOVIE:
-        sentiments = F.try_variant_get(document, "$.reviews", "array<struct<sentiment:int>>")["sentiment"]
-        when_typed = F.when((F.array_min(sentiments) < 0) | (F.array_max(sentiments) > 1), BAD_SENTIMENT)
-    return (
+def _verdict_list(document: Column, schema: StructType) -> Column:
+    """A list of one ``reason`` and ``movie``. Mapping over a list lets the typed movie be computed only once."""
+    why_untyped = (
         F.when(document.isNull(), INVALID_JSON)
-        .when(strict_json.conforms(document, schema), when_typed)
         .when(~strict_json.is_object(document), NOT_OBJECT)
         .when(strict_json.lacks_field(document, schema), MISSING_FIELD)
         .otherwise(WRONG_TYPE)
     )
+
+    def verdict(typed: Column) -> Column:
+        is_valid = typed.isNotNull()
+        if schema == CLASSIFIED_MOVIE:
+            is_valid &= F.forall(typed["reviews"], lambda review: review["sentiment"].isin(0, 1))
+        reason = F.when(typed.isNull(), why_untyped).when(~is_valid, BAD_SENTIMENT)
+        return F.struct(reason.alias("reason"), F.when(is_valid, typed).alias("movie"))
+
+    movie = F.when(strict_json.conforms(document, schema), strict_json.read_as(document, schema))
+    return F.transform(F.array(movie), verdict)

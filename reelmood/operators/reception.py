@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions.movie import review_count, with_total_marker
+from reelmood.functions.movie import review_count, sentiment_score
 from reelmood.operators.ranking import top_k
 from reelmood.operators.results import with_known_year
 
@@ -14,7 +14,7 @@ def by_genre_and_year(scored: DataFrame) -> DataFrame:
     A cube over the exploded genres would count a movie once per genre in the totals. So the totals come from
     one extra row per movie, whose genre is null.
     """
-    genres = with_total_marker(F.array_distinct(F.array_compact("genres")))
+    genres = F.array_union("genres", F.array(F.lit(None)))
     entries = with_known_year(scored).withColumn("genre", F.explode(genres))
     groups = entries.groupingSets([["genre", "year"], ["genre"]], "genre", "year").agg(
         F.count("*").alias("movies"),
@@ -26,14 +26,11 @@ def by_genre_and_year(scored: DataFrame) -> DataFrame:
     return groups.select(level.otherwise("all").alias("level"), "*")
 
 
-def widest_rating_gaps(scored: DataFrame, min_reviews: int = 5, size: int = 100) -> DataFrame:
+def widest_rating_gaps(movies: DataFrame, min_reviews: int = 5, size: int = 100) -> DataFrame:
     """The rated, well-reviewed movies with the largest ``gap`` between site rating and sentiment score."""
-    candidates = scored.where((F.col("score") > 0) & (review_count() >= min_reviews)).select(
-        "movie_id",
-        "title",
-        review_count().alias("review_count"),
-        "score",
-        "sentiment_score",
-        F.round(F.col("score") - F.col("sentiment_score"), 6).alias("gap"),
+    counted = movies.select(
+        "movie_id", "title", review_count().alias("review_count"), "score", sentiment_score().alias("sentiment_score")
     )
-    return top_k(candidates, [F.abs("gap").desc(), F.desc("review_count"), "movie_id"], size)
+    candidates = counted.where((F.col("score") > 0) & (F.col("review_count") >= max(1, min_reviews)))
+    gaps = candidates.withColumn("gap", F.round(F.col("score") - F.col("sentiment_score"), 6))
+    return top_k(gaps, [F.abs("gap").desc(), F.desc("review_count"), "movie_id"], size)

@@ -39,7 +39,7 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
     parsed = with_parsed_json(messages, "parsed", F.col("msg_value"))
     values = F.map_values(F.col("parsed").try_cast("map<string,variant>"))
     all_integers = F.forall(values, lambda value: strict_json.conforms(value, IntegerType()))
-    entries = F.when(all_integers, F.col("parsed").try_cast("map<string,int>"))
+    entries = F.when(all_integers, F.col("parsed").try_cast("map<string,bigint>").cast("map<string,int>"))
     decoded = with_evaluated(parsed, "entries", entries)
     return decoded.where(F.size("entries") > 0).drop("parsed", "msg_value")
 

@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.plans import charts, crawl, messages, reports, results, reviews, streams, training
+from reelmood.plans import charts, crawl, messages, reports, results, reviews, steps, streams, training
 
 Query = Callable[[SparkSession, str], DataFrame]
-AREAS = (crawl, messages, training, reviews, results, reports, streams, charts)
+AREAS = (crawl, messages, training, reviews, results, reports, streams, charts, steps)
 
 
 def ready_made_queries() -> dict[str, Query]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmood.jobs import rescoring
 from reelmood.learning import evaluation, explanation, themes, word_usage
 from reelmood.learning.scoring import with_prediction
-from reelmood.operators.reviews import review_rows
+from reelmood.operators.reviews import hand_labelled, review_rows
 from reelmood.plans import inputs
 from reelmood.sources.corpus import TEST, labelled_texts
 from reelmood.sources.tables import SnapshotTable, no_rows, read_table
@@ -49,6 +49,12 @@ def evaluate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_counts(texts, inputs.models(spark, data_dir).models())
 
 
+def hand_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model's hits, misses and accuracy on the hand-labelled reviews, the texts it meets in service."""
+    labelled = hand_labelled(explode_reviews(spark, data_dir), read_table(spark, data_dir, "review_labels"))
+    return evaluation.confusion_counts(labelled, inputs.models(spark, data_dir).models())
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest model changes in each genre against the one before it; nothing if it is the only one."""
     models = inputs.models(spark, data_dir).models()

@@ -69,9 +69,8 @@ PREDICT_SENTIMENT = f"""
     SELECT path, CAST(known_terms AS INTEGER) AS known_terms, margin, if(margin > 0, 'pos', 'neg') AS predicted
     FROM corpus_files JOIN margins USING (content) WHERE age = 1"""
 
-EVALUATE_ACCURACY = f"""
-    WITH tests AS (SELECT label, text AS content FROM ({READ_LABELED_TEXTS}) WHERE split = 'test'),
-    {margins("tests")}
+# Every model measured on the relation ``tests``, which has a ``label`` and a ``content``.
+measured = f"""{margins("tests")}
     SELECT model_id, count(label) AS texts,
            count(*) FILTER (label = 'pos' AND predicted = 1) AS true_pos,
            count(*) FILTER (label = 'pos' AND predicted = 0) AS false_neg,
@@ -81,6 +80,19 @@ EVALUATE_ACCURACY = f"""
     FROM models LEFT JOIN (SELECT * FROM tests JOIN margins USING (content)) USING (model_id)
     GROUP BY model_id"""
 
+EVALUATE_ACCURACY = f"""
+    WITH tests AS (SELECT label, text AS content FROM ({READ_LABELED_TEXTS}) WHERE split = 'test'),
+    {measured}"""
+
+HAND_LABEL_ACCURACY = f"""
+    WITH {review_rows},
+    tests AS (
+        SELECT label, content FROM review_labels JOIN review_rows USING (movie_id, review_pos)
+        WHERE label IN ('pos', 'neg')
+        QUALIFY row_number() OVER (PARTITION BY movie_id, review_pos ORDER BY labelled_at DESC, label_id DESC) = 1
+    ),
+    {measured}"""
+
 COMPARE_MODELS = f"""
     WITH {judged_reviews},
     per_movie AS (

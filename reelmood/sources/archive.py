@@ -15,7 +15,7 @@ from reelmood.sources.tables import no_rows
 # A message that would not survive as a line (it has a line break, or starts with a byte order mark or with
 # this marker) is written as the marker and its URL encoding. JSON never starts with a backslash.
 ESCAPE_MARKER = "\\"
-NEEDS_ESCAPE = r"\A[\\﻿]|[\r\n]"
+NEEDS_ESCAPE = r"\A[\\\ufeff]|[\r\n]"
 
 FINISHED_FILE = r"\Asave-([0-9]{1,14})\.txt/[^/]+\z"
 PAIR_START = "(null,"

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each job function returns a writer that is configured but not started. Hand it to ``runner.start`` to run it
+Each job function returns a ``StreamJob`` that is not yet started. Hand it to ``runner.start`` to run it
 continuously, or to ``runner.drain`` to process what has arrived and stop. Both resume from the job's
 checkpoint.
 """

@@ -1,10 +1,9 @@
 """The whole processing application: raw topic, classified topic, five results."""
 
-from pyspark.sql.streaming import DataStreamWriter
-
 from reelmood.sources.models import ModelStore
 from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, Broker
 from reelmood.streaming.classification import ModelChoice, classify_topic, newest_model
+from reelmood.streaming.runner import StreamJob
 from reelmood.streaming.running_results import publish_five_results
 
 
@@ -15,7 +14,7 @@ def process_movies(
     raw_topic: str = RAW_TOPIC,
     classified_topic: str = CLASSIFIED_TOPIC,
     choose: ModelChoice = newest_model,
-) -> list[DataStreamWriter]:
+) -> list[StreamJob]:
     """The classifying job and the results job, in the order in which data flows through them.
 
     They meet only at the classified topic, so each review is classified once however many jobs read that

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmood.operators import films
 from reelmood.operators.messages import decode_classified
@@ -10,19 +9,16 @@ from reelmood.schemas import MOVIE_COLUMNS
 from reelmood.sources.archive import archive_line
 from reelmood.sources.tables import KeyedTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, Broker
-from reelmood.streaming.runner import each_batch
+from reelmood.streaming.runner import StreamJob, append_files, each_batch
 
 FILM_SCHEMA = f"source string, source_id bigint, updated_at timestamp, {MOVIE_COLUMNS}"
 
 
-def archive_topic(broker: Broker, folder: str, checkpoint: str, topic: str = CLASSIFIED_TOPIC) -> DataStreamWriter:
-    """Copy every non-null message to text files in ``folder``, one per line, whether it is valid or not.
-
-    Spark's file sink logs the files of each finished batch, so a restart neither loses nor repeats a line.
-    """
+def archive_topic(broker: Broker, folder: str, checkpoint: str, topic: str = CLASSIFIED_TOPIC) -> StreamJob:
+    """Copy every non-null message to text files in ``folder``, one per line, whether it is valid or not."""
     value = F.col("msg_value")
     lines = broker.stream(topic).where(value.isNotNull()).select(archive_line(value).alias("value"))
-    return lines.writeStream.format("text").options(path=str(folder), checkpointLocation=str(checkpoint))
+    return append_files(lines, "text", folder, checkpoint)
 
 
 def film_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -32,7 +28,7 @@ def film_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def merge_films(
     stored: DataFrame, broker: Broker, table: KeyedTable, checkpoint: str, topic: str = CLASSIFIED_TOPIC
-) -> DataStreamWriter:
+) -> StreamJob:
     """Create the film table from ``stored`` movies if it is missing, then upsert the classified topic into it."""
     if not table.exists():
         table.upsert(films.stored_versions(stored))

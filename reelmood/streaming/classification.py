@@ -5,7 +5,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmood.functions.movie import reviews_with
 from reelmood.learning.model import Model
@@ -15,7 +14,7 @@ from reelmood.operators.reviews import with_reviews
 from reelmood.sources.models import ModelStore
 from reelmood.sources.tables import AppendTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, Broker, header, headers
-from reelmood.streaming.runner import Batch, each_batch
+from reelmood.streaming.runner import Batch, StreamJob, each_batch
 
 # Shares a batch of movies out among the saved models, which come oldest first.
 ModelChoice = Callable[[DataFrame, Sequence[Model]], list[tuple[DataFrame, Model]]]
@@ -45,7 +44,7 @@ def classify_topic(
     raw_topic: str = RAW_TOPIC,
     classified_topic: str = CLASSIFIED_TOPIC,
     choose: ModelChoice = newest_model,
-) -> DataStreamWriter:
+) -> StreamJob:
     """Classify the reviews of arriving raw movies and publish each movie as one classified message.
 
     Movies without reviews are dropped, and rejected input goes to the quarantine table with its reason. The

@@ -1,13 +1,12 @@
 """The readers of the five result topics: the data behind the live charts, and their history."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmood.operators import snapshots
 from reelmood.operators.results import RESULT_TOPICS
 from reelmood.sources.tables import SnapshotTable
 from reelmood.sources.topics import Broker, header
-from reelmood.streaming.runner import keep_table
+from reelmood.streaming.runner import StreamJob, append_files, keep_table
 
 CHART_SCHEMA = "topic string, name string, value int, year int, sent_at timestamp"
 HISTORY_SCHEMA = "message_id bigint, name string, topic string, sent_at timestamp, value int, batch bigint"
@@ -18,18 +17,18 @@ def chart_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, CHART_SCHEMA)
 
 
-def feed_charts(broker: Broker, table: SnapshotTable, checkpoint: str) -> DataStreamWriter:
+def feed_charts(broker: Broker, table: SnapshotTable, checkpoint: str) -> StreamJob:
     """Keep each chart at its topic's last snapshot. One that arrives late does not displace a newer one."""
     latest = snapshots.last_snapshots(snapshots.decode_snapshots(broker.stream(*RESULT_TOPICS)))
     points = snapshots.chart_points(latest).select("topic", "name", "value", "year", "sent_at")
     return keep_table(points, table, checkpoint)
 
 
-def record_history(broker: Broker, folder: str, checkpoint: str) -> DataStreamWriter:
+def record_history(broker: Broker, folder: str, checkpoint: str) -> StreamJob:
     """Append every entry of every snapshot to a Parquet table, with the ``batch`` that made it, if known."""
     entries = snapshots.snapshot_entries(snapshots.decode_snapshots(broker.stream(*RESULT_TOPICS)))
     history = entries.select("message_id", "name", "topic", "sent_at", "value", header("batch", "bigint"))
-    return history.writeStream.format("parquet").options(path=str(folder), checkpointLocation=str(checkpoint))
+    return append_files(history, "parquet", folder, checkpoint)
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

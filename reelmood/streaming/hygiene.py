@@ -6,12 +6,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmood.operators.messages import check_raw_messages, hourly_funnel
 from reelmood.sources.tables import SnapshotTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, Broker
-from reelmood.streaming.runner import each_batch, keep_state_on_disk, keep_table
+from reelmood.streaming.runner import Batch, StreamJob, each_batch, keep_table
 
 HEALTH_SCHEMA = (
     "hour_start timestamp, messages bigint, unreadable bigint, documents bigint, invalid bigint, "
@@ -19,7 +18,7 @@ HEALTH_SCHEMA = (
 )
 
 
-def drop_retries(broker: Broker, clean_topic: str, checkpoint: str, topic: str = CLASSIFIED_TOPIC) -> DataStreamWriter:
+def drop_retries(broker: Broker, clean_topic: str, checkpoint: str, topic: str = CLASSIFIED_TOPIC) -> StreamJob:
     """Forward one message of each delivery, that is of each ``sent_at`` and non-null value, to ``clean_topic``.
 
     A retry may come at any distance, so every delivery is remembered for good, as a digest of 32 bytes.
@@ -27,8 +26,12 @@ def drop_retries(broker: Broker, clean_topic: str, checkpoint: str, topic: str =
     messages = broker.stream(topic).where(F.col("msg_value").isNotNull())
     digest = F.unhex(F.sha2(F.concat_ws(" ", F.unix_micros("sent_at"), "msg_value"), 256))
     marked = messages.select("message_id", "sent_at", "msg_value", "headers", digest.alias("delivery"))
-    deliveries = keep_state_on_disk(marked.mapInArrow(_thin_out, marked.schema).dropDuplicates(["delivery"]))
-    return each_batch(deliveries, lambda batch: broker.publish(clean_topic, batch.rows, batch.name), checkpoint)
+    deliveries = marked.mapInArrow(_thin_out, marked.schema).dropDuplicates(["delivery"])
+
+    def forward(batch: Batch) -> None:
+        broker.publish(clean_topic, batch.rows, batch.name)
+
+    return each_batch(deliveries, forward, checkpoint, large_state=True)
 
 
 def health_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -36,7 +39,7 @@ def health_table(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, HEALTH_SCHEMA)
 
 
-def watch_raw_topic(broker: Broker, table: SnapshotTable, checkpoint: str, topic: str = RAW_TOPIC) -> DataStreamWriter:
+def watch_raw_topic(broker: Broker, table: SnapshotTable, checkpoint: str, topic: str = RAW_TOPIC) -> StreamJob:
     """Count per hour of ``sent_at`` how much of the raw topic reaches the classifier, and why the rest does not."""
     arrivals = broker.stream(topic).select("sent_at", "msg_value")
     return keep_table(hourly_funnel(check_raw_messages(arrivals)), table, checkpoint)

@@ -1,16 +1,21 @@
 """Starts streaming jobs, and gives them batches that they can recognise after a restart."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmood.sources.tables import SnapshotTable
 
 DEFAULT_INTERVAL = "2 seconds"
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# For state that grows with the data, and so must not live on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -22,9 +27,34 @@ class Batch:
     name: str
 
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A streaming query that can be started, stopped and started again from its checkpoint."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the query. Its ``settings`` apply to it alone, and only where the session has none of its own."""
+        context, session_settings = self.spark.sparkContext, self.spark.conf
+        wanted = dict(self.settings)
+        if context.master.startswith("local"):
+            # Every batch visits every state partition, and Spark's default of 200 is meant for a cluster.
+            wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        added = [name for name in wanted if session_settings.get(name, None) is None]
+        for name in added:
+            session_settings.set(name, wanted[name])
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            for name in added:
+                session_settings.unset(name)
+
+
 def each_batch(
-    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, mode: str = "append"
-) -> DataStreamWriter:
+    stream: DataFrame, handle: Callable[[Batch], None], checkpoint: str, mode: str = "append", large_state: bool = False
+) -> StreamJob:
     """A job that calls ``handle`` with every batch of ``stream``."""
 
     def run(rows: DataFrame, number: int) -> None:
@@ -32,31 +62,30 @@ def each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, f"{query_id}-{number:010d}"))
 
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).foreachBatch(run)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", str(checkpoint)).foreachBatch(run)
+    return StreamJob(stream.sparkSession, writer, STATE_ON_DISK if large_state else {})
 
 
-def keep_table(aggregate: DataFrame, table: SnapshotTable, checkpoint: str) -> DataStreamWriter:
+def keep_table(aggregate: DataFrame, table: SnapshotTable, checkpoint: str) -> StreamJob:
     """A job that replaces ``table`` by the whole of a small streaming aggregate after every batch."""
     return each_batch(aggregate, lambda batch: table.replace(batch.rows), checkpoint, "complete")
 
 
-def keep_state_on_disk(stream: DataFrame) -> DataFrame:
-    """For state that grows with the data: keep it in RocksDB, unless the session names a state store itself."""
-    settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE_SETTING, None) is None:
-        settings.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    return stream
+def append_files(stream: DataFrame, file_format: str, folder: str, checkpoint: str) -> StreamJob:
+    """A job that adds every batch to a folder of files. Spark logs the files, so each row is in it once."""
+    writer = stream.writeStream.format(file_format).options(path=str(folder), checkpointLocation=str(checkpoint))
+    return StreamJob(stream.sparkSession, writer)
 
 
-def start(*jobs: DataStreamWriter, interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
+def start(*jobs: StreamJob, interval: str = DEFAULT_INTERVAL) -> list[StreamingQuery]:
     """Run jobs side by side until they are stopped, looking for new input at every ``interval``."""
-    return [job.trigger(processingTime=interval).start() for job in jobs]
+    return [job.start(processingTime=interval) for job in jobs]
 
 
-def drain(*jobs: DataStreamWriter) -> None:
+def drain(*jobs: StreamJob) -> None:
     """Run jobs one after the other, each until it has processed all that had arrived when it began."""
     for job in jobs:
-        query = job.trigger(availableNow=True).start()
+        query = job.start(availableNow=True)
         try:
             query.awaitTermination()
         finally:

@@ -5,7 +5,6 @@ There are no watermarks: a movie counts however late it comes, so no key can eve
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmood.functions.movie import truncated_mean
 from reelmood.functions.times import utc_day
@@ -15,7 +14,7 @@ from reelmood.operators.snapshots import encode_snapshots
 from reelmood.sources.folders import Folder
 from reelmood.sources.tables import AppendTable, SnapshotTable, no_rows
 from reelmood.sources.topics import CLASSIFIED_TOPIC, Broker, headers
-from reelmood.streaming.runner import Batch, each_batch, keep_state_on_disk, keep_table
+from reelmood.streaming.runner import Batch, StreamJob, each_batch, keep_table
 
 TOTALS_KEY_SCHEMA = "topic string, name string"
 TOTALS_SUMS_SCHEMA = "movies bigint, score_sum bigint, rating_sum decimal(34,6)"
@@ -28,7 +27,7 @@ def scored_stream(broker: Broker, topic: str = CLASSIFIED_TOPIC) -> DataFrame:
     return results.scored_movies(decode_classified(broker.stream(topic)))
 
 
-def publish_five_results(broker: Broker, checkpoint: str, topic: str = CLASSIFIED_TOPIC) -> DataStreamWriter:
+def publish_five_results(broker: Broker, checkpoint: str, topic: str = CLASSIFIED_TOPIC) -> StreamJob:
     """Keep the five all-time results, and after each batch publish every non-empty one to its own topic.
 
     One query holds them all, so each message is parsed once. The whole state is ranked each time, because a
@@ -39,8 +38,8 @@ def publish_five_results(broker: Broker, checkpoint: str, topic: str = CLASSIFIE
         snapshots = encode_snapshots(results.results_of(batch.rows))
         broker.route(snapshots.select("*", headers(batch=F.lit(batch.number))), batch.name)
 
-    totals = keep_state_on_disk(results.result_totals(scored_stream(broker, topic)))
-    return each_batch(totals, publish, checkpoint, "complete")
+    totals = results.result_totals(scored_stream(broker, topic))
+    return each_batch(totals, publish, checkpoint, "complete", large_state=True)
 
 
 def read_result_state(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -61,7 +60,7 @@ def leaderboard_table(spark: SparkSession, path: str, key: str, key_type: str =
 
 def publish_leaderboard(
     credits: DataFrame, key: str, broker: Broker, topic: str, table: SnapshotTable, checkpoint: str
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep a top ten by any ``key`` of a stream of scored movies, in ``table`` and as snapshots on ``topic``.
 
     Each partition of the state hands in only its own ten best, so the key may have any number of values.
@@ -72,7 +71,7 @@ def publish_leaderboard(
         board = table.read().select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("name"), "value")
         broker.route(encode_snapshots(board), batch.name)
 
-    return each_batch(keep_state_on_disk(results.sentiment_by(credits, key)), publish, checkpoint, "complete")
+    return each_batch(results.sentiment_by(credits, key), publish, checkpoint, "complete", large_state=True)
 
 
 def genre_totals_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -82,7 +81,7 @@ def genre_totals_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def continue_genre_result(
     history: DataFrame, broker: Broker, table: SnapshotTable, checkpoint: str, topic: str = CLASSIFIED_TOPIC
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep the genre result over a ``history`` of stored movies and everything on the classified topic.
 
     The history is summed once, at the first start. Its sums then enter the stream as a second source, so the
@@ -110,7 +109,7 @@ def rolling_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def follow_rolling_genres(
     broker: Broker, table: SnapshotTable, checkpoint: str, topic: str = CLASSIFIED_TOPIC, days: int = 7
-) -> DataStreamWriter:
+) -> StreamJob:
     """Keep each genre's mean score in windows of ``days`` days that start at every UTC midnight.
 
     The state has one row per day and genre. Windows are put together from those, so a movie is added up once

@@ -1,6 +1,7 @@
 """Intermediate data in the cluster's shared folder, where it outlives any executor."""
 
 import tempfile
+from collections import deque
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +19,42 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="reelmood-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, so that every later use sees the same rows."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
     folder = Folder(spark, shared_folder(spark)) / f"reelmood-{uuid4().hex}"
     folder.create_until_exit()
     return folder.path
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder, so that every later use sees the same rows.
+
+    They are kept in Parquet. Unlike ``checkpoint()``, that lets later steps skip columns, and gives the planner
+    their real size instead of an estimate that compounds with every join of an iterative job.
+    """
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+class IterationStore:
+    """Cuts the lineage of a table at every iteration, and removes the copies that are no longer needed."""
+
+    def __init__(self):
+        self._copies: deque[Folder] = deque()
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next version of the table. From here on only it and the one before can be read."""
+        spark = rows.sparkSession
+        self._copies.append(Folder(spark, scratch_folder(spark)))
+        stored = _stored(rows, self._copies[-1].path)
+        if len(self._copies) > 2:
+            self._copies.popleft().discard()
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -125,8 +125,9 @@ REVIEWS_PAGE = "".join(
         '<h2>No parent</h2> <img alt="5/10"> <p>dropped</p>',
     ]
 )
-LISTED = ["Alpha", " Alpha&nbsp;", "<b>R&amp;B + 100% #1</b>&amp;s=tt", "", "Never searched", "Failed search", "No link"]
-LISTED += ["Short link", "Help link", "Other help link", "Trivia link", "No reviews", "Empty pages", "Twin", "Alpha"]
+LISTED = ["Alpha", " Alpha&nbsp;", "<b>R&amp;B + 100% #1</b>&amp;s=tt", "", "Never searched", "Failed search"]
+LISTED += ["No link", "Short link", "Help link", "Other help link", "Trivia link"]
+LISTED += ["No reviews", "Empty pages", "Twin", "Alpha"]
 PAGES = [
     ("http://ledger.example/budgets/2", 1, 200, "<tr>" + "".join(map(_cells, LISTED)) + "<td>footer</td>" * 5),
     ("http://ledger.example/budgets/2", 0, 200, _cells("Outdated")),
@@ -189,7 +190,9 @@ CATALOGS = [
 ]
 
 TABLES = {
-    "movies": [{**_movie(), "movie_id": number, "received_at": at(_random.choice([0, 24, 50]))} for number in range(150)],
+    "movies": [
+        {**_movie(), "movie_id": number, "received_at": at(_random.choice([0, 24, 50]))} for number in range(150)
+    ],
     "review_labels": [
         {
             "label_id": number,

@@ -32,7 +32,8 @@ def test_from_texts_and_dumps_to_charts(spark, run, broker, tmp_path, awkward_di
     assert "3 entries; unreadable files: 1" in run("replay-catalog --dumps @dumps --broker @topics --rejects @unread")
     run("process --broker @topics --models @models --state @state/process --drain")
     run("dashboard --broker @topics --output @charts --state @state/charts --drain")
-    assert ("genre", "Drama", 8) in tuples_of(dashboard.chart_table(spark, tmp_path / "charts").read(), "topic", "name", "value")
+    charts = dashboard.chart_table(spark, tmp_path / "charts").read()
+    assert ("genre", "Drama", 8) in tuples_of(charts, "topic", "name", "value")
 
     run("archive --broker @topics --archive @archive --state @state/archive --drain")
     run("replay-archive --broker @topics --archive @archive --classified-topic again")
@@ -40,7 +41,8 @@ def test_from_texts_and_dumps_to_charts(spark, run, broker, tmp_path, awkward_di
     run("decode --broker @topics --classified-topic clean --output @decoded --rejects @undecoded")
     assert tuples_of(messaging.decoded_table(spark, tmp_path / "decoded").read(), "title") == [("Alpha",), ("Beta",)]
 
-    run(f"merge-films --broker @topics --movies {awkward_dir}/movies.parquet --output @films --state @state/films --drain")
+    stored = f"{awkward_dir}/movies.parquet"
+    run(f"merge-films --broker @topics --movies {stored} --output @films --state @state/films --drain")
     assert ("Beta", "message") in tuples_of(archiving.film_table(spark, tmp_path / "films").read(), "title", "source")
     run("watch-raw --broker @topics --output @health --state @state/health --drain")
     assert tuples_of(hygiene.health_table(spark, tmp_path / "health").read(), "invalid", "passed") == [(1, 2)]
@@ -51,7 +53,8 @@ def test_from_texts_and_dumps_to_charts(spark, run, broker, tmp_path, awkward_di
 def test_commands_over_a_crawl(spark, run, tmp_path, awkward_dir):
     pages = f"--crawl {awkward_dir}/crawl_pages.parquet"
     assert run(f"fetch {pages} --broker @other --limit 3") == "Published 3 movies\n"
-    assert "Dee" in run(f"run-all {pages} --broker @topics --models {awkward_dir}/sentiment_models.parquet --state @state")
+    models = f"{awkward_dir}/sentiment_models.parquet"
+    assert "Dee" in run(f"run-all {pages} --broker @topics --models {models} --state @state")
     run(f"merge-pages {pages} --output @pages")
     assert crawl.page_table(spark, tmp_path / "pages").read().where("kind = 'budgets'").count() == 3
 

@@ -6,7 +6,11 @@ from reelmood.plans.directory import ready_made_queries
 from tests.support.compare import tuples_of
 from tests.support.tables import model, write_tables
 
-ROWS_WITHOUT_DATA = {"evaluate_accuracy": [(1, 0, 0, 0, 0, 0, None)]}
+ROWS_WITHOUT_DATA = {
+    "evaluate_accuracy": [(1, 0, 0, 0, 0, 0, None)],
+    "hand_label_accuracy": [(1, 0, 0, 0, 0, 0, None)],
+    "model_roundtrip": [("great", 1 + 5 / 7, 1.0, 0.5)],
+}
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,7 @@ from reelmood.operators import messages as codec
 from reelmood.operators import snapshots
 from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.plans import messages as queries
-from reelmood.plans import messages_sql
+from reelmood.plans import messages_sql, steps
 from reelmood.sources.tables import read_table
 from reelmood.sources.text_files import read_text_files
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -42,7 +42,8 @@ def topic(spark, *values):
 
 
 def test_json_is_exactly_one_strict_value(spark):
-    pieces = [*'{}[],:" \n\\', '"a"', '"a":', "1", "01", "-", ".5", "e2", "null", "NaN", "'a'", "/**/", "﻿", "\xa0"]
+    pieces = [*'{}[],:" \n\\', '"a"', '"a":', "1", "01", "-", ".5", "e2", "null"]
+    pieces += ["NaN", "'a'", "/**/", "\ufeff", "\xa0"]
     draw = random.Random(1)
     texts = {"".join(draw.choices(pieces, k=draw.randint(0, 5))) for _ in range(20_000)}
     texts |= {'{"a":1,"a":2}', "[1,]", "1],[2", '"\t"', "-Infinity", '{"a":1} {"a":1}'}
@@ -61,8 +62,8 @@ def test_messages_split_into_unchanged_documents(spark, data_dir):
         if value is not NOT_JSON
         for position, document in enumerate(value if isinstance(value, list) else [value])
     ]
-    found = [(*row, canonical(json.loads(document))) for *row, document in tuples_of(queries.split_messages(spark, data_dir))]
-    assert found == sorted(expected)
+    found = tuples_of(queries.split_messages(spark, data_dir))
+    assert [(*row, canonical(json.loads(document))) for *row, document in found] == sorted(expected)
 
 
 def test_the_last_of_two_equal_names_counts(spark):
@@ -143,6 +144,23 @@ def test_a_folder_of_dumps_is_replayed_unchanged(spark, broker, tmp_path):
     }
 
 
+def test_a_dry_run_lists_entries_and_unreadable_files(spark, data_dir):
+    expected = {}
+    for file in load(data_dir, "catalog_files"):
+        dump = strict_loads(file["content"])
+        entries = {name: canonical(value) for name, value in dump.items()} if isinstance(dump, dict) else {None: None}
+        expected |= {(file["path"], name): value for name, value in entries.items()}
+    found = tuples_of(steps.read_catalog(spark, data_dir), "path", "entry_name", "msg_value")
+    assert len(found) == len(expected)
+    assert {(path, name): value and canonical(json.loads(value)) for path, name, value in found} == expected
+
+
+def test_a_message_with_very_many_movies_is_read_whole(spark):
+    checked = codec.check_raw_messages(topic(spark, [*(movie(year=year) for year in range(20_000)), 7]))
+    sizes = checked.agg(F.count_distinct("movie.year"), F.count("reason"), F.count("msg_value"))
+    assert tuples_of(sizes) == [(20_000, 1, 1)]
+
+
 def test_numbers_are_read_strictly(spark):
     cases = {
         "\xa0+007\n": (7, 7.0),

@@ -7,7 +7,7 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.tables import run_sql
 
-AREAS = ("results", "reports", "training", "reviews", "messages", "crawl", "streams", "charts")
+AREAS = ("results", "reports", "training", "reviews", "messages", "crawl", "streams", "charts", "steps")
 STATED_QUERIES = [
     pytest.param(getattr(import_module(f"reelmood.plans.{area}"), name.lower()), sql, id=name.lower())
     for area in AREAS

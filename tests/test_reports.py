@@ -12,7 +12,8 @@ from tests.support.tables import load, movie, run_sql, write_tables
 
 def scored(data_dir: str) -> list[tuple[dict, int]]:
     reviewed = (row for row in load(data_dir, "movies") if row["reviews"])
-    return [(row, 10 * sum(review["sentiment"] for review in row["reviews"]) // len(row["reviews"])) for row in reviewed]
+    judged = ((row, [review["sentiment"] for review in row["reviews"]]) for row in reviewed)
+    return [(row, 10 * sum(sentiments) // len(sentiments)) for row, sentiments in judged]
 
 
 def test_snapshots_hold_the_five_results(spark, data_dir):
@@ -27,7 +28,9 @@ def test_snapshots_hold_the_five_results(spark, data_dir):
     assert_same_rows(entries, expected.to_pylist())
 
 
-@pytest.mark.parametrize(("ratings", "mean"), [([6.7, 9.4, 7.9], 8), ([7.9999996], 8), ([7.999999], 7), ([-1.5, -2.0], -1)])
+@pytest.mark.parametrize(
+    ("ratings", "mean"), [([6.7, 9.4, 7.9], 8), ([7.9999996], 8), ([7.999999], 7), ([-1.5, -2.0], -1)]
+)
 def test_the_mean_rating_is_exact_and_truncated(spark, tmp_path, ratings, mean):
     data_dir = write_tables(tmp_path, movies=[movie([1, 1, 0], score=rating) for rating in ratings])
     assert tuples_of(results.score_vs_sentiment(spark, data_dir)) == [(len(ratings), mean, 6)]

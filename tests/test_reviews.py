@@ -19,7 +19,9 @@ def without_verdicts(movie: dict) -> dict:
     return {**kept, "reviews": [{**review, "sentiment": None} for review in movie["reviews"]]}
 
 
-@pytest.mark.parametrize("name", ["predict_sentiment", "compare_models", "review_star_agreement", "explain_movie_sentiment"])
+@pytest.mark.parametrize(
+    "name", ["predict_sentiment", "compare_models", "review_star_agreement", "explain_movie_sentiment"]
+)
 def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, awkward_dir, configure, name):
     configure({BROADCAST_LIMIT_SETTING: "0"})
     expected = run_sql(awkward_dir, getattr(reviews_sql, name.upper())).to_pylist()

@@ -77,7 +77,9 @@ def test_a_small_model_needs_no_shuffle(spark, awkward_dir, query):
     assert "Exchange" not in plan_of(query(spark, awkward_dir))
 
 
-@pytest.mark.parametrize("query", [reviews.compare_models, reviews.approx_margin_quantiles, reviews.review_star_agreement])
+@pytest.mark.parametrize(
+    "query", [reviews.compare_models, reviews.approx_margin_quantiles, reviews.review_star_agreement]
+)
 def test_texts_are_scored_once(spark, awkward_dir, query):
     assert plan_of(query(spark, awkward_dir)).count("ArrowEvalPython") == 1
 

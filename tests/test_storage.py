@@ -60,7 +60,8 @@ def test_compaction_replaces_only_the_days_it_writes(spark, tmp_path):
     files |= {f"{first_day}/_temporary/0/part-0": line("Unfinished"), f"{second_day}/part-0": line("Two") + "(null,{\n"}
     write_files(tmp_path / "old", files)
     write_files(tmp_path / "redone", {f"{second_day}/part-0": line("Redone")})
-    movies, damaged = archive.daily_movie_table(spark, tmp_path / "m"), archive.damaged_line_table(spark, tmp_path / "d")
+    movies = archive.daily_movie_table(spark, tmp_path / "movies")
+    damaged = archive.damaged_line_table(spark, tmp_path / "damaged")
     for folder in ("old", "old", "redone"):
         archive.compact_old_archive(read_old_archive(spark, tmp_path / folder), movies, damaged)
     assert tuples_of(movies.read(), "day", "title") == [(date(2024, 1, 1), "One")] * 5 + [(date(2024, 1, 2), "Redone")]

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -176,9 +177,10 @@ def test_classification_refuses_to_start_without_a_model(spark, broker, tmp_path
 
 def test_the_archive_is_exact_after_a_crash_and_can_be_replayed(spark, broker, checkpoint, tmp_path):
     # Made-up values that do not fit on a line, or look as if they were escaped.
-    values = ["﻿mark", "", " ", "two\nlines", "cr\r", "\\n", "\\a%20+", "\0", "😀 ", "same", "same", "{"]
+    values = ["\ufeffmark", "", " ", "two\nlines", "cr\r", "\\n", "\\a%20+", "\0", "😀 ", "same", "same", "{"]
     log = spark.createDataFrame(arrow_table("raw_messages", messages(*values, None)))
-    run_with_a_crash(lambda: archiving.archive_topic(broker, tmp_path / "a", checkpoint), checkpoint, broker, "save", log)
+    job = partial(archiving.archive_topic, broker, tmp_path / "a", checkpoint)
+    run_with_a_crash(job, checkpoint, broker, "save", log)
     assert tuples_of(read_archive(spark, tmp_path / "a")) == sorted(zip(values))
     replay_archive(tmp_path / "a", broker, "again")
     assert tuples_of(broker.read("again"), "msg_value") == sorted(zip(values))
@@ -194,7 +196,7 @@ def test_films_merge_the_same_after_a_crash(spark, awkward_dir, broker, checkpoi
     expect(films.selectExpr("*", "size(reviews) AS review_count"), streams_sql.UPSERT_MOVIES)
 
 
-def test_history_is_added_once_and_never_read_again(spark, awkward_dir, broker, checkpoint, classified_log, expect, tmp_path):
+def test_history_is_read_and_added_once(spark, awkward_dir, broker, checkpoint, classified_log, expect, tmp_path):
     table = running_results.genre_totals_table(spark, tmp_path / "genres")
     stored = inputs.movies(spark, awkward_dir)
     histories = iter([stored, stored.where("assert_true(movie_id < 0) IS NULL")])
@@ -241,15 +243,16 @@ def test_retries_are_dropped(spark, data_dir):
 
 
 def test_retries_are_dropped_across_batches_and_crashes(awkward_dir, broker, checkpoint, classified_log):
-    run_with_a_crash(lambda: hygiene.drop_retries(broker, "clean", checkpoint), checkpoint, broker, "save", classified_log)
+    job = partial(hygiene.drop_retries, broker, "clean", checkpoint)
+    run_with_a_crash(job, checkpoint, broker, "save", classified_log)
     assert_each_delivery_once(broker.read("clean"), awkward_dir)
 
 
-def test_the_history_of_snapshots_ends_in_the_final_results(spark, awkward_dir, expect):
+def test_the_history_of_snapshots_ends_in_the_final_results(spark, awkward_dir, classified_log, expect):
     history = streams.stream_snapshot_history(spark, awkward_dir)
     charts = {(batch, topic) for batch in range(streams.HISTORY_LOADS) for topic in results.RESULT_TOPICS}
     assert set(tuples_of(history, "batch", "topic")) == charts
     expect(history.where(history.batch == streams.HISTORY_LOADS - 1), streams_sql.STREAM_ALL_RESULTS)
-    first_load = inputs.loads(read_table(spark, awkward_dir, "classified_messages"), "message_id", streams.HISTORY_LOADS)[0]
+    first_load = inputs.loads(classified_log, "message_id", streams.HISTORY_LOADS)[0]
     first_messages = f"(FROM classified_messages WHERE message_id <= {first_load.groupBy().max().first()[0]})"
     expect(history.where("batch = 0"), streams_sql.STREAM_ALL_RESULTS.replace("classified_messages", first_messages))
