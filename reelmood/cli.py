@@ -12,10 +12,9 @@ from reelmood.operators.results import RESULT_TOPICS
 from reelmood.operators.snapshots import current_results
 from reelmood.plans.directory import ready_made_queries
 from reelmood.session import build_session
-from reelmood.sources import corpus
 from reelmood.sources.archive import read_old_archive
+from reelmood.sources.corpus import stop_word_list
 from reelmood.sources.models import ModelStore
-from reelmood.sources.text_files import read_text_files
 from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, open_broker
 from reelmood.streaming import archiving, classification, dashboard, hygiene, runner
 from reelmood.streaming.application import process_movies
@@ -83,8 +82,8 @@ def _merge_pages(spark, args):
 @command("replay-catalog", "dumps", "broker", "raw-topic", "rejects")
 def _replay_catalog(spark, args):
     """Publish every entry of a folder of JSON dumps."""
-    files, report = read_text_files(spark, args.dumps), catalog.unreadable_report(spark, args.rejects)
-    entries = catalog.replay_catalogs(files, open_broker(spark, args.broker), report, args.raw_topic)
+    report = catalog.unreadable_report(spark, args.rejects)
+    entries = catalog.replay_folder(args.dumps, open_broker(spark, args.broker), report, args.raw_topic)
     print(f"Published {entries.count()} entries; unreadable files: {report.read().count()}")
 
 
@@ -98,9 +97,8 @@ def _export_catalog(spark, args):
 @command("train", "train", "test", "models", "stop-words", "penalty")
 def _train(spark, args):
     """Train and save a classifier, and print its accuracy on the test texts."""
-    words = corpus.stop_word_list(spark.read.text(args.stop_words)) if args.stop_words else corpus.english_stop_words()
-    files = corpus.read_corpus(spark, args.train, args.test)
-    tested = training.train_and_test(files, words, ModelStore(spark, args.models), args.penalty).first()
+    words = stop_word_list(spark.read.text(args.stop_words)) if args.stop_words else None
+    tested = training.train_from_folders(spark, args.train, args.test, args.models, words, args.penalty).first()
     if tested is None:
         raise SystemExit("No accuracy: there must be pos and neg training texts, and at least one test text")
     print(f"Accuracy: {tested.accuracy:.4f}")

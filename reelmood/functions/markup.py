@@ -24,8 +24,8 @@ TOKEN = re.compile(
     re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-# A character reference this long can make ``unescape`` raise. Browsers show a replacement character.
-OVERSIZED_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# A numeric entity this long can make ``unescape`` raise. Browsers show a replacement character.
+OVERSIZED_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 class Page:
@@ -38,7 +38,7 @@ class Page:
         self._nodes = nodes = [("#page", "", None)]
         self._ends = ends = {}
         open_nodes, open_tags = [0], ["#page"]
-        for text, tag, _, attributes, code in TOKEN.findall(OVERSIZED_REFERENCE.sub("&#xFFFD;", html or "")):
+        for text, tag, _, attributes, code in TOKEN.findall(OVERSIZED_ENTITY.sub("&#xFFFD;", html or "")):
             parent, tag = open_nodes[-1], tag.lower()
             if not tag:
                 if text and nodes[-1][0] == TEXT and nodes[-1][2] == parent:

@@ -9,6 +9,7 @@ from reelmood.schemas import MOVIE_COLUMNS
 from reelmood.sources.archive import check_old_lines, read_archive
 from reelmood.sources.tables import PartitionedTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, Broker
+from reelmood.workspace import cached
 
 
 def daily_movie_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -22,13 +23,14 @@ def damaged_line_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 
 def compact_old_archive(lines: DataFrame, movies: PartitionedTable, damaged: PartitionedTable) -> None:
-    """Rewrite the many tiny files of an old archive as a few per day. A rerun replaces the days it writes."""
-    checked = check_old_lines(lines).withColumn("line", F.when(F.col("movie").isNull(), F.col("line"))).persist()
-    try:
+    """Rewrite the many tiny files of an old archive as a few per day.
+
+    In each of the two tables, a rerun replaces the days for which it has rows and leaves the others.
+    """
+    damaged_line = F.when(F.col("movie").isNull(), F.col("line"))
+    with cached(check_old_lines(lines).withColumn("line", damaged_line)) as checked:
         movies.replace_partitions(valid_movies(checked, "day", "batch_at"))
         damaged.replace_partitions(checked.where(F.col("movie").isNull()).select("day", "path", "line", "reason"))
-    finally:
-        checked.unpersist()
 
 
 def rebuild_results(lines: DataFrame, broker: Broker) -> None:

@@ -6,6 +6,7 @@ from reelmood.operators import catalog
 from reelmood.operators.messages import check_raw_messages, valid_movies
 from reelmood.schemas import RAW_MOVIE
 from reelmood.sources.tables import SnapshotTable
+from reelmood.sources.text_files import read_text_files
 from reelmood.sources.topics import RAW_TOPIC, Broker
 from reelmood.workspace import cut_lineage
 
@@ -15,11 +16,16 @@ def unreadable_report(spark: SparkSession, path: str) -> SnapshotTable:
     return SnapshotTable(spark, path, "path string, reason string")
 
 
+def replay_folder(folder: str, broker: Broker, report: SnapshotTable, topic: str = RAW_TOPIC) -> DataFrame:
+    """Replay every file below ``folder``, each read as one JSON document; see ``replay_catalogs``."""
+    return replay_catalogs(read_text_files(broker.spark, folder), broker, report, topic)
+
+
 def replay_catalogs(files: DataFrame, broker: Broker, report: SnapshotTable, topic: str = RAW_TOPIC) -> DataFrame:
     """Publish the value of every entry of the dumps, unchanged and valid or not, and return the entries.
 
-    ``files`` has the ``path`` and ``content`` of each dump, as ``read_text_files`` gives them for a folder.
-    Files that are no JSON object go to ``report`` and do not stop the job.
+    ``files`` has the ``path`` and ``content`` of each dump. Files that are no JSON object go to ``report`` and
+    do not stop the job.
     """
     checked = cut_lineage(catalog.check_catalogs(files))
     entries = catalog.catalog_entries(checked)

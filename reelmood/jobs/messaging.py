@@ -9,6 +9,7 @@ from reelmood.operators.snapshots import encode_snapshots
 from reelmood.schemas import MOVIE_COLUMNS
 from reelmood.sources.tables import SnapshotTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, Broker, headers
+from reelmood.workspace import cached
 
 
 def quarantine_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -29,12 +30,10 @@ def audit_raw_messages(messages: DataFrame, quarantine: SnapshotTable) -> None:
 def store_classified_messages(messages: DataFrame, movies: SnapshotTable, quarantine: SnapshotTable) -> None:
     """Parse classified messages once, and store each either as a typed movie or as a reject."""
     checked = codec.check_classified(messages.select("message_id", "sent_at", "msg_value"))
-    checked = checked.withColumn("msg_value", F.when(F.col("movie").isNull(), F.col("msg_value"))).persist()
-    try:
+    rejected_value = F.when(F.col("movie").isNull(), F.col("msg_value"))
+    with cached(checked.withColumn("msg_value", rejected_value)) as checked:
         movies.replace(codec.valid_movies(checked, "message_id", "sent_at"))
         quarantine.replace(codec.rejected_messages(checked))
-    finally:
-        checked.unpersist()
 
 
 def publish_movies(movies: DataFrame, broker: Broker, topic: str = CLASSIFIED_TOPIC) -> None:

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from reelmood.learning.scoring import with_review_sentiments
 from reelmood.operators import reviews
 from reelmood.operators.results import with_sentiment_score
-from reelmood.schemas import MOVIE_COLUMNS
+from reelmood.schemas import INPUT_TABLES
 from reelmood.sources.models import ModelStore
 from reelmood.sources.tables import SnapshotTable
 
-RESCORED_SCHEMA = f"movie_id bigint, received_at timestamp, {MOVIE_COLUMNS}, changed int, sentiment_score int"
+RESCORED_SCHEMA = f"{INPUT_TABLES['movies']}, changed int, sentiment_score int"
 
 
 def rescored_table(spark: SparkSession, path: str) -> SnapshotTable:

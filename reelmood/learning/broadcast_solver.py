@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.learning.objective import MAX_ITERATIONS, NotConverged, Objective
+from reelmood.workspace import cached
 
 # Remembering more steps saves passes. The searches remember as many as fit in this memory, within these bounds.
 HISTORY_BYTES = 512 * 2**20
@@ -40,8 +41,7 @@ def solve(examples: DataFrame, features: DataFrame, objectives: Sequence[Objecti
     memory = int(np.clip(HISTORY_BYTES // (1 + 2 * sums_of_squares.nbytes * len(objectives)), *HISTORY_STEPS))
     searches = {goal: _search(goal, goal.step_scale(sums_of_squares), memory) for goal in objectives}
     weights = {goal: next(search) for goal, search in searches.items()}
-    blocks = _packed(examples, spark.sparkContext.broadcast(table["feature"])).persist()
-    try:
+    with cached(_packed(examples, spark.sparkContext.broadcast(table["feature"]))) as blocks:
         block_count = blocks.count()
         while searches:
             evaluations = _evaluate(blocks, block_count, {goal: weights[goal] for goal in searches})
@@ -50,8 +50,6 @@ def solve(examples: DataFrame, features: DataFrame, objectives: Sequence[Objecti
                     weights[goal] = searches[goal].send(evaluation)
                 except StopIteration:
                     del searches[goal]
-    finally:
-        blocks.unpersist()
     columns = {f"weight_{index}": weights[goal] for index, goal in enumerate(objectives)}
     fitted = spark.createDataFrame(pa.table({"feature": table["feature"], **columns}))
     return fitted.select("feature", F.array(*columns).alias("weights"))

@@ -60,7 +60,7 @@ def model_changes_by_genre(movies: DataFrame, old: Model, new: Model) -> DataFra
 
 
 def agreement_by_stars(movies: DataFrame, model: Model) -> DataFrame:
-    """Per whole number of reviewer's stars, what the stored sentiments and the model say and how they agree."""
+    """Per whole number of stars, what the stored sentiments and the model say and how they agree."""
     scored = with_scores(movies, "reviews.content", {"scores": model})
     reviews = scored.select(
         F.inline(

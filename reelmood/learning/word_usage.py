@@ -1,4 +1,4 @@
-"""Which words reviewers use."""
+"""Which words the reviews use."""
 
 from collections.abc import Collection
 

@@ -23,7 +23,7 @@ def check_catalogs(files: DataFrame) -> DataFrame:
         _entries_by_name(F.from_json("content", "map<string,string>")).alias("texts"),
     )
     entries = F.zip_with(
-        "members",
+        _last_of_each_name(F.col("members")),
         _last_of_each_name(F.col("texts")),
         lambda member, text: _entry(
             member["key"], strict_json.member_text(member["value"], text["value"]), member["value"]

@@ -64,7 +64,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored and the newest model's verdicts at each number of reviewer's stars."""
+    """The stored and the newest model's verdicts on the reviews with each number of stars."""
     return evaluation.agreement_by_stars(inputs.movies(spark, data_dir), inputs.models(spark, data_dir).newest())
 
 

@@ -1,4 +1,4 @@
-"""The shapes of a movie. A field that is not nullable is required in a message."""
+"""The shapes of a movie and of the input tables. A movie's field that is not nullable is required in a message."""
 
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -33,3 +33,21 @@ CLASSIFIED_MOVIE = _movie_of(CLASSIFIED_REVIEW)
 MOVIE_FIELDS = tuple(RAW_MOVIE.fieldNames())
 # The fields of a classified movie in DDL, for the schemas of tables that add columns of their own.
 MOVIE_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in CLASSIFIED_MOVIE)
+
+_LOG_COLUMNS = "message_id bigint, sent_at timestamp, msg_key string, msg_value string"
+INPUT_TABLES = {
+    "movies": f"movie_id bigint, received_at timestamp, {MOVIE_COLUMNS}",
+    "review_labels": "label_id bigint, movie_id bigint, review_pos int, label string, labelled_at timestamp",
+    "raw_messages": _LOG_COLUMNS,
+    "classified_messages": _LOG_COLUMNS,
+    "result_messages": f"topic string, {_LOG_COLUMNS}",
+    "archive_lines": "path string, line string",
+    "catalog_files": "path string, content string",
+    "crawl_pages": "fetch_id bigint, url string, fetched_at timestamp, status int, html string",
+    "corpus_files": "path string, content string",
+    "sentiment_models": (
+        "model_id bigint, saved_at timestamp, intercept double, "
+        "terms array<struct<term:string,idf:double,weight:double>>"
+    ),
+    "stop_words": "word string",
+}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.movie import NEGATIVE, POSITIVE
 from reelmood.sources.text_files import read_text_files
+from reelmood.workspace import cut_lineage
 
 TRAIN = "train"
 TEST = "test"
@@ -27,12 +28,15 @@ def labelled_texts(files: DataFrame, split: str | None = None) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, training_folder: str, test_folder: str) -> DataFrame:
-    """The files of a training and a test folder as one table, under ``train/`` and ``test/``."""
+    """The files of a training and a test folder as one table, under ``train/`` and ``test/``.
+
+    The table is stored, so that the many small files are opened only once.
+    """
     training, test = (
         read_text_files(spark, folder).withColumn("path", F.concat(F.lit(f"{split}/"), "path"))
         for split, folder in ((TRAIN, training_folder), (TEST, test_folder))
     )
-    return training.unionByName(test)
+    return cut_lineage(training.unionByName(test))
 
 
 def stop_word_list(words: DataFrame) -> list[str]:

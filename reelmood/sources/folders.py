@@ -52,11 +52,11 @@ class Folder:
         self.create()
         self._file_system.deleteOnExit(self._location)
 
-    def add(self, name: str, writer: DataFrameWriter) -> None:
-        """Write the subfolder ``name`` so that readers see all of it or none. An existing one is kept."""
+    def add(self, name: str, writer: DataFrameWriter) -> bool:
+        """Write the subfolder ``name`` so that readers see all of it or none. False if it exists, and is kept."""
         with self.staging() as staged:
             writer.save(staged.path)
-            staged.commit_as(self / name)
+            return staged.commit_as(self / name)
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
@@ -67,17 +67,19 @@ class Folder:
         finally:
             staged.discard()
 
-    def commit_as(self, target: "Folder") -> None:
-        """Rename this folder to ``target``, unless an earlier attempt got there first."""
+    def commit_as(self, target: "Folder") -> bool:
+        """Rename this folder to ``target``. False if an earlier attempt got there first."""
         if target.exists():
-            return
+            return False
         self._file_system.mkdirs(target._location.getParent())
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}")
+        return True
 
     def discard(self) -> None:
         """Remove a folder that the caller itself has made in this run."""
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     @cached_property
     def _location(self):

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from reelmood.learning.model import Model
 from reelmood.learning.term_table import term_bytes
+from reelmood.schemas import INPUT_TABLES
 from reelmood.sources.tables import AppendTable
 
-MODEL_SCHEMA = (
-    "model_id bigint, saved_at timestamp, intercept double, "
-    "terms array<struct<term:string,idf:double,weight:double>>"
-)
+MODEL_SCHEMA = INPUT_TABLES["sentiment_models"]
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 

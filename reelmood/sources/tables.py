@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from reelmood.operators.ranking import latest_per_key
+from reelmood.schemas import INPUT_TABLES
 from reelmood.sources.folders import Folder
 
 Schema = StructType | str
@@ -26,7 +27,7 @@ MAX_PENDING_LOADS = 1000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -73,7 +74,8 @@ class _VersionedTable:
     def _add_version(self, writer: DataFrameWriter) -> Folder:
         last = max((int(name.removeprefix(VERSION_PREFIX)) for name in self.versions()), default=0)
         name = f"{VERSION_PREFIX}{last + 1:010d}"
-        self.folder.add(name, writer)
+        if not self.folder.add(name, writer):
+            raise FileExistsError(f"Another job is writing to {self.folder.path}")
         return self.folder / name
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmood.sources.folders import Folder
 
 FILE_SCHEMA = "path string, content string"
-TASKS_PER_CORE = 4
 BATCH_CHARACTERS = 16 * 2**20
 
 
@@ -44,7 +43,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows)
 
     paths = spark.range(1, numPartitions=1).mapInArrow(list_files, "path string")
-    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = spark.sparkContext.defaultParallelism
     return paths.repartition(tasks, "path").mapInArrow(read_files, FILE_SCHEMA)
 
 

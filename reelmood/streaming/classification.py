@@ -11,10 +11,12 @@ from reelmood.learning.model import Model
 from reelmood.learning.scoring import with_review_sentiments
 from reelmood.operators import messages
 from reelmood.operators.reviews import with_reviews
+from reelmood.schemas import CLASSIFIED_MOVIE
 from reelmood.sources.models import ModelStore
 from reelmood.sources.tables import AppendTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, Broker, header, headers
 from reelmood.streaming.runner import Batch, StreamJob, each_batch
+from reelmood.workspace import cached, scratch_scope
 
 # Shares a batch of movies out among the saved models, which come oldest first.
 ModelChoice = Callable[[DataFrame, Sequence[Model]], list[tuple[DataFrame, Model]]]
@@ -48,21 +50,21 @@ def classify_topic(
     """Classify the reviews of arriving raw movies and publish each movie as one classified message.
 
     Movies without reviews are dropped, and rejected input goes to the quarantine table with its reason. The
-    store is consulted for every batch, so a newly saved model is taken into use without a restart.
+    store is consulted for every batch, so a newly saved model is taken into use without a restart. It must
+    hold a model from the beginning.
     """
     store.newest()
     quarantine = AppendTable(broker.spark, quarantine_path, messages.REJECT_SCHEMA)
 
     def classify(batch: Batch) -> None:
-        checked = batch.rows.persist()
-        try:
-            quarantine.append(messages.rejected_messages(checked), batch.name)
-            movies = with_reviews(messages.valid_movies(checked, "message_id", "doc_pos", "sent_at"))
-            parts = [_classified_messages(share, model) for share, model in choose(movies, store.models())]
-            if parts:
+        with cached(batch.rows) as checked, scratch_scope():
+            rejected, reviewed = checked.agg(F.count("reason"), F.count_if(F.size("movie.reviews") > 0)).first()
+            if rejected:
+                quarantine.append(messages.rejected_messages(checked), batch.name)
+            if reviewed:
+                movies = with_reviews(messages.valid_movies(checked, "message_id", "doc_pos", "sent_at"))
+                parts = (_classified_messages(share, model) for share, model in choose(movies, store.models()))
                 broker.publish(classified_topic, reduce(DataFrame.unionByName, parts), batch.name)
-        finally:
-            checked.unpersist()
 
     arrivals = broker.stream(raw_topic).select("message_id", "sent_at", "msg_value")
     return each_batch(messages.check_raw_messages(arrivals), classify, checkpoint)
@@ -71,7 +73,8 @@ def classify_topic(
 def read_classified(broker: Broker, topic: str = CLASSIFIED_TOPIC) -> DataFrame:
     """The movies that ``classify_topic`` published, with the ``message_id``, ``doc_pos`` and ``model_id`` used."""
     origin = header("message_id", "bigint"), header("doc_pos", "int"), header("model_id", "bigint")
-    return messages.valid_movies(messages.check_classified(broker.read(topic)), *origin)
+    published = broker.read(topic).select(*origin, F.from_json("msg_value", CLASSIFIED_MOVIE).alias("movie"))
+    return published.where(F.col("model_id").isNotNull()).select("*", "movie.*").drop("movie")
 
 
 def _classified_messages(movies: DataFrame, model: Model) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Intermediate data in the cluster's shared folder, where it outlives any executor."""
+"""Intermediate data, kept so that the loss of an executor cannot harm it."""
 
 import tempfile
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from reelmood.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -24,12 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It lasts until the application ends."""
+    """Make a new folder inside the shared one. It lasts until the application, or its ``scratch_scope``, ends."""
     folder = Folder(spark, shared_folder(spark)) / f"reelmood-{uuid4().hex}"
     folder.create_until_exit()
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block when it ends, for work that a stream repeats forever."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, so that every later use sees the same rows.
 
@@ -39,6 +58,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return _stored(rows, scratch_folder(rows.sparkSession))
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while a block writes them to several places. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 class IterationStore:
     """Cuts the lineage of a table at every iteration, and removes the copies that are no longer needed."""
 

@@ -9,6 +9,7 @@ from reelmood import workspace
 from reelmood.jobs import archive
 from reelmood.sources import corpus, tables, topics
 from reelmood.sources.archive import read_old_archive
+from reelmood.sources.folders import Folder
 from tests.support.compare import tuples_of
 from tests.support.tables import at, movie, write_files
 
@@ -122,3 +123,17 @@ def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors"):
         workspace.shared_folder(spark)
+
+
+def test_intermediate_tables_do_not_pile_up(spark):
+    def exists(rows) -> bool:
+        return Folder(spark, rows.inputFiles()[0]).exists()
+
+    outside = workspace.cut_lineage(spark.range(3))
+    with workspace.scratch_scope():
+        store, steps = workspace.IterationStore(), [outside]
+        for _ in range(3):
+            steps.append(store.advance(steps[-1].selectExpr("2 * id AS id")))
+        assert tuples_of(steps[-1]) == [(0,), (8,), (16,)]
+        assert list(map(exists, steps)) == [True, False, True, True]
+    assert list(map(exists, steps)) == [True, False, False, False]
