@@ -18,7 +18,7 @@ def review_count() -> Column:
 
 def positive_count(sentiments: Column | str = "reviews.sentiment") -> Column:
     """The number of ones in a list of sentiments, by default the stored ones."""
-    return F.array_size(F.array_remove(sentiments, 0))
+    return F.array_size(sentiments) - F.array_size(F.array_remove(sentiments, 1))
 
 
 def sentiment_score(sentiments: Column | str = "reviews.sentiment") -> Column:

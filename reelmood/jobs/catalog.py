@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.operators import catalog
-from reelmood.operators.messages import check_raw_messages, valid_movies
+from reelmood.operators.messages import judge_raw_messages, raw_documents, valid_movies
 from reelmood.schemas import RAW_MOVIE
 from reelmood.sources.tables import SnapshotTable
 from reelmood.sources.text_files import read_text_files
@@ -41,4 +41,4 @@ def export_folder(spark: SparkSession, path: str) -> SnapshotTable:
 
 def export_raw_movies(messages: DataFrame, export: SnapshotTable) -> None:
     """Replace the export by the valid raw movies among ``messages``, with or without reviews."""
-    export.replace(valid_movies(check_raw_messages(messages.select("msg_value"))))
+    export.replace(valid_movies(raw_documents(judge_raw_messages(messages))))

@@ -13,8 +13,8 @@ from reelmood.workspace import cached
 
 
 def quarantine_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """A table of rejected input, with the reason and the original message."""
-    return SnapshotTable(spark, path, codec.REJECT_SCHEMA)
+    """A table of original messages with the reasons for rejecting them; ``each_reject`` flattens it."""
+    return SnapshotTable(spark, path, codec.QUARANTINE_SCHEMA)
 
 
 def decoded_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -24,7 +24,7 @@ def decoded_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def audit_raw_messages(messages: DataFrame, quarantine: SnapshotTable) -> None:
     """Store everything among raw messages that the classifier would reject."""
-    quarantine.replace(codec.rejected_messages(codec.check_raw_messages(messages)))
+    quarantine.replace(codec.rejected_raw(codec.judge_raw_messages(messages)))
 
 
 def store_classified_messages(messages: DataFrame, movies: SnapshotTable, quarantine: SnapshotTable) -> None:
@@ -33,7 +33,7 @@ def store_classified_messages(messages: DataFrame, movies: SnapshotTable, quaran
     rejected_value = F.when(F.col("movie").isNull(), F.col("msg_value"))
     with cached(checked.withColumn("msg_value", rejected_value)) as checked:
         movies.replace(codec.valid_movies(checked, "message_id", "sent_at"))
-        quarantine.replace(codec.rejected_messages(checked))
+        quarantine.replace(codec.rejected_classified(checked))
 
 
 def publish_movies(movies: DataFrame, broker: Broker, topic: str = CLASSIFIED_TOPIC) -> None:

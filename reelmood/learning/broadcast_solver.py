@@ -119,12 +119,16 @@ def _search(goal: Objective, step_scale: np.ndarray, memory: int) -> Generator[n
             return
         direction = -_newton_estimate(gradient, history, step_scale)
         slope = _dot(gradient, direction)
-        length = min(1.0, value / -slope)
+        length = 1.0 if history else min(1.0, abs(value / slope))
         while True:
             new_value, new_gradient = yield point + length * direction
-            if not new_value > value * (1 + ROUNDING_SLACK) + SUFFICIENT_DECREASE * length * slope:
+            new_slope = _dot(new_gradient, direction)
+            good_value = value * (1 + ROUNDING_SLACK) + SUFFICIENT_DECREASE * length * slope
+            # The objective is convex, so a slope that still falls proves a gain even where rounding hides it.
+            went_too_far = new_slope > 0 and new_value > good_value
+            if not went_too_far:
                 break
-            length *= np.clip(slope / (slope - _dot(new_gradient, direction)), 0.1, 0.5)
+            length *= np.clip(slope / (slope - new_slope), 0.1, 0.5)
         history.append((length * direction, new_gradient - gradient))
         point, value, gradient = point + length * direction, new_value, new_gradient
     raise NotConverged(goal)

@@ -1,4 +1,4 @@
-"""Movies to and from JSON messages. All of it is stateless, free of shuffles and works on streams.
+"""Movies to and from JSON messages. Each message is handled in its own row, on tables and streams alike.
 
 Bad input never raises. It is marked with the first ``reason`` that applies, and valid rows have none:
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelmood.functions import strict_json
 from reelmood.functions.times import utc_hour
+from reelmood.operators.costly import with_evaluated
 from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.schemas import CLASSIFIED_MOVIE, MOVIE_FIELDS, RAW_MOVIE
 
@@ -24,7 +25,10 @@ MISSING_FIELD = "missing_field"
 WRONG_TYPE = "wrong_type"
 BAD_SENTIMENT = "bad_sentiment"
 
-REJECT_SCHEMA = "message_id bigint, doc_pos int, sent_at timestamp, reason string, msg_value string"
+# A quarantine keeps each message once, with all its rejects, since a message may hold any number of them.
+QUARANTINE_SCHEMA = (
+    "message_id bigint, sent_at timestamp, msg_value string, rejects array<struct<doc_pos:int,reason:string>>"
+)
 
 
 def movie_message() -> Column:
@@ -40,7 +44,8 @@ def split_documents(messages: DataFrame) -> DataFrame:
     parsed = _with_documents(messages)
     as_read = F.when(F.col("is_array"), F.from_json("msg_value", "array<string>")).otherwise(F.array("msg_value"))
     pairs = F.arrays_zip(F.col("documents").alias("parsed"), as_read.alias("as_read"))
-    return parsed.select(*messages.columns, F.posexplode(pairs).alias("doc_pos", "pair")).select(
+    documents = parsed.select(*messages.columns, F.posexplode(pairs).alias("doc_pos", "pair"))
+    return documents.where(F.col("pair.parsed").isNotNull()).select(
         *messages.columns,
         "doc_pos",
         strict_json.json_type(F.col("pair.parsed")).alias("json_type"),
@@ -48,25 +53,22 @@ def split_documents(messages: DataFrame) -> DataFrame:
     )
 
 
-def check_raw_messages(messages: DataFrame) -> DataFrame:
-    """One row per document, with ``doc_pos`` and either a raw ``movie`` or a ``reason``.
+def judge_raw_messages(messages: DataFrame) -> DataFrame:
+    """Add ``verdicts``: for each document of the message, its ``doc_pos`` and a raw ``movie`` or a ``reason``.
 
-    A message without documents keeps one row with ``doc_pos`` 0: it has the reason ``invalid_json`` or, for an
-    empty array, neither movie nor reason. Only rejected rows keep their ``msg_value``.
+    A message that is not JSON has the one verdict ``invalid_json``. An empty array has none.
     """
-    verdicts = F.transform("documents", lambda document: _verdict_list(document, RAW_MOVIE)[0])
-    checked = _with_documents(messages).select(
-        *messages.columns, F.col("documents").isNull().alias("is_unreadable"), verdicts.alias("verdicts")
-    )
-    rows = checked.select("*", F.posexplode_outer("verdicts").alias("doc_pos", "verdict"))
-    reason = F.when(F.col("is_unreadable"), INVALID_JSON).otherwise(F.col("verdict.reason"))
-    return rows.select(
-        *messages.drop("msg_value").columns,
-        F.when(reason.isNotNull(), F.col("msg_value")).alias("msg_value"),
-        F.zeroifnull("doc_pos").alias("doc_pos"),
-        reason.alias("reason"),
-        "verdict.movie",
-    )
+
+    def verdict(document: Column, position: Column) -> Column:
+        return _verdict_list(document, RAW_MOVIE)[0].withField("doc_pos", position)
+
+    judged = with_evaluated(_with_documents(messages), "verdicts", F.transform("documents", verdict))
+    return judged.select(*messages.columns, "verdicts")
+
+
+def raw_documents(judged: DataFrame) -> DataFrame:
+    """One checked row per verdict of ``judge_raw_messages``."""
+    return judged.select(*judged.drop("msg_value", "verdicts").columns, F.inline("verdicts"))
 
 
 def check_classified(rows: DataFrame, text: str = "msg_value") -> DataFrame:
@@ -84,11 +86,24 @@ def valid_movies(checked: DataFrame, *keep: Column | str) -> DataFrame:
     return checked.where(F.col("movie").isNotNull()).select(*keep, "movie.*")
 
 
-def rejected_messages(checked: DataFrame) -> DataFrame:
-    """The checked messages that have a reason, as rows for a quarantine table (``REJECT_SCHEMA``)."""
-    position = F.col("doc_pos") if "doc_pos" in checked.columns else F.lit(0).alias("doc_pos")
-    rejects = checked.where(F.col("reason").isNotNull())
-    return rejects.select("message_id", position, "sent_at", "reason", "msg_value")
+def rejected_raw(judged: DataFrame) -> DataFrame:
+    """The messages from ``judge_raw_messages`` that have any rejects, as rows for a quarantine."""
+    refused = F.filter("verdicts", lambda verdict: verdict["reason"].isNotNull())
+    rejects = F.transform(refused, lambda verdict: _reject(verdict["doc_pos"], verdict["reason"]))
+    return judged.select("message_id", "sent_at", "msg_value", rejects.alias("rejects")).where(F.size("rejects") > 0)
+
+
+def rejected_classified(checked: DataFrame) -> DataFrame:
+    """The messages from ``check_classified`` that have a reason, as rows for a quarantine."""
+    rejects = F.array(_reject(F.lit(0), F.col("reason")))
+    refused = checked.where(F.col("reason").isNotNull())
+    return refused.select("message_id", "sent_at", "msg_value", rejects.alias("rejects"))
+
+
+def each_reject(quarantined: DataFrame) -> DataFrame:
+    """The rows of a quarantine as one row per reject, with its ``reason`` and its original message."""
+    rejects = quarantined.select("*", F.inline("rejects"))
+    return rejects.select("message_id", "doc_pos", "sent_at", "reason", "msg_value")
 
 
 def decode_classified(messages: DataFrame) -> DataFrame:
@@ -96,11 +111,12 @@ def decode_classified(messages: DataFrame) -> DataFrame:
     return valid_movies(check_classified(messages), "message_id", "sent_at")
 
 
-def hourly_funnel(checked: DataFrame) -> DataFrame:
-    """Per UTC hour, what became of the rows of ``check_raw_messages`` on their way to the classifier."""
+def hourly_funnel(judged: DataFrame) -> DataFrame:
+    """Per UTC hour, what became of the messages from ``judge_raw_messages`` on their way to the classifier."""
     reason, reviews = F.col("reason"), F.array_size("movie.reviews")
-    counts = checked.groupBy(utc_hour(F.col("sent_at")).alias("hour_start")).agg(
-        F.count_if(F.col("doc_pos") == 0).alias("messages"),
+    verdicts = judged.select(utc_hour(F.col("sent_at")).alias("hour_start"), F.inline_outer("verdicts"))
+    counts = verdicts.groupBy("hour_start").agg(
+        F.count_if(F.zeroifnull("doc_pos") == 0).alias("messages"),
         F.count_if(reason == INVALID_JSON).alias("unreadable"),
         F.count_if(reason != INVALID_JSON).alias("invalid"),
         F.count_if(reviews == 0).alias("unreviewed"),
@@ -111,14 +127,18 @@ def hourly_funnel(checked: DataFrame) -> DataFrame:
 
 
 def _with_documents(messages: DataFrame) -> DataFrame:
+    """Add ``is_array`` and the variants ``documents``. Text that is not JSON gives one document, SQL null."""
     parsed = with_parsed_json(messages, "parsed", F.col("msg_value"))
-    elements = F.col("elements")
-    single = F.when(F.col("parsed").isNotNull(), F.array("parsed"))
+    documents = F.coalesce("elements", F.array("parsed"))
     return parsed.withColumn("elements", F.col("parsed").try_cast("array<variant>")).select(
-        *messages.columns, elements.isNotNull().alias("is_array"), F.coalesce(elements, single).alias("documents")
+        *messages.columns, F.col("elements").isNotNull().alias("is_array"), documents.alias("documents")
     )
 
 
+def _reject(position: Column, reason: Column) -> Column:
+    return F.struct(position.alias("doc_pos"), reason.alias("reason"))
+
+
 def _verdict_list(document: Column, schema: StructType) -> Column:
     """A list of one ``reason`` and ``movie``. Mapping over a list lets the typed movie be computed only once."""
     why_untyped = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.jobs import archive, catalog, messaging
-from reelmood.operators.messages import split_documents
+from reelmood.operators.messages import each_reject, split_documents
 from reelmood.operators.results import RESULT_TOPICS
 from reelmood.operators.snapshots import current_results
 from reelmood.plans import inputs
@@ -23,7 +23,7 @@ def quarantine_raw_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what the raw topic holds besides valid movies, with the reason."""
     quarantine = messaging.quarantine_table(spark, scratch_folder(spark))
     messaging.audit_raw_messages(read_table(spark, data_dir, "raw_messages"), quarantine)
-    return quarantine.read().drop("msg_value")
+    return each_reject(quarantine.read()).drop("msg_value")
 
 
 def decode_movies(spark: SparkSession, data_dir: str) -> DataFrame:

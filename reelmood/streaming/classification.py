@@ -54,20 +54,21 @@ def classify_topic(
     hold a model from the beginning.
     """
     store.newest()
-    quarantine = AppendTable(broker.spark, quarantine_path, messages.REJECT_SCHEMA)
+    quarantine = AppendTable(broker.spark, quarantine_path, messages.QUARANTINE_SCHEMA)
 
     def classify(batch: Batch) -> None:
-        with cached(batch.rows) as checked, scratch_scope():
+        with cached(batch.rows) as judged, scratch_scope():
+            checked = messages.raw_documents(judged)
             rejected, reviewed = checked.agg(F.count("reason"), F.count_if(F.size("movie.reviews") > 0)).first()
             if rejected:
-                quarantine.append(messages.rejected_messages(checked), batch.name)
+                quarantine.append(messages.rejected_raw(judged), batch.name)
             if reviewed:
                 movies = with_reviews(messages.valid_movies(checked, "message_id", "doc_pos", "sent_at"))
                 parts = (_classified_messages(share, model) for share, model in choose(movies, store.models()))
                 broker.publish(classified_topic, reduce(DataFrame.unionByName, parts), batch.name)
 
     arrivals = broker.stream(raw_topic).select("message_id", "sent_at", "msg_value")
-    return each_batch(messages.check_raw_messages(arrivals), classify, checkpoint)
+    return each_batch(messages.judge_raw_messages(arrivals), classify, checkpoint)
 
 
 def read_classified(broker: Broker, topic: str = CLASSIFIED_TOPIC) -> DataFrame:

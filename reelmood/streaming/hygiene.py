@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.operators.messages import check_raw_messages, hourly_funnel
+from reelmood.operators.messages import hourly_funnel, judge_raw_messages
 from reelmood.sources.tables import SnapshotTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, Broker
 from reelmood.streaming.runner import Batch, StreamJob, each_batch, keep_table
@@ -42,7 +42,7 @@ def health_table(spark: SparkSession, path: str) -> SnapshotTable:
 def watch_raw_topic(broker: Broker, table: SnapshotTable, checkpoint: str, topic: str = RAW_TOPIC) -> StreamJob:
     """Count per hour of ``sent_at`` how much of the raw topic reaches the classifier, and why the rest does not."""
     arrivals = broker.stream(topic).select("sent_at", "msg_value")
-    return keep_table(hourly_funnel(check_raw_messages(arrivals)), table, checkpoint)
+    return keep_table(hourly_funnel(judge_raw_messages(arrivals)), table, checkpoint)
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

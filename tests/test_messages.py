@@ -110,14 +110,14 @@ def test_every_classified_message_is_stored_or_quarantined(spark, awkward_dir, t
     messaging.store_classified_messages(log, movies, rejects)
     others = log.join(movies.read(), "message_id", "left_anti")
     assert tuples_of(rejects.read(), "message_id", "msg_value") == tuples_of(others, "message_id", "msg_value")
-    assert len({row["reason"] for row in rows_of(rejects.read())} - {None}) == 5
+    assert len({row["reason"] for row in rows_of(codec.each_reject(rejects.read()))} - {None}) == 5
 
 
 def test_raw_rejects_keep_their_original_message(spark, tmp_path):
     quarantine = messaging.quarantine_table(spark, tmp_path)
     mixed = json.dumps([movie(), {"budget": 1}])
     messaging.audit_raw_messages(topic(spark, mixed, "{", "[]"), quarantine)
-    found = tuples_of(quarantine.read(), "message_id", "doc_pos", "reason", "msg_value")
+    found = tuples_of(codec.each_reject(quarantine.read()), "message_id", "doc_pos", "reason", "msg_value")
     assert found == [(1, 1, "missing_field", mixed), (2, 0, "invalid_json", "{")]
 
 
@@ -155,10 +155,11 @@ def test_a_dry_run_lists_entries_and_unreadable_files(spark, data_dir):
     assert {(path, name): value and canonical(json.loads(value)) for path, name, value in found} == expected
 
 
-def test_a_message_with_very_many_movies_is_read_whole(spark):
-    checked = codec.check_raw_messages(topic(spark, [*(movie(year=year) for year in range(20_000)), 7]))
-    sizes = checked.agg(F.count_distinct("movie.year"), F.count("reason"), F.count("msg_value"))
-    assert tuples_of(sizes) == [(20_000, 1, 1)]
+def test_a_message_with_very_many_documents_is_read_whole_and_quarantined_once(spark):
+    judged = codec.judge_raw_messages(topic(spark, [*(movie(year=year) for year in range(20_000)), *range(20_000)]))
+    sizes = codec.raw_documents(judged).agg(F.count_distinct("movie.year"), F.count("reason"))
+    assert tuples_of(sizes) == [(20_000, 20_000)]
+    assert tuples_of(codec.rejected_raw(judged).select(F.size("rejects"))) == [(20_000,)]
 
 
 def test_numbers_are_read_strictly(spark):

@@ -95,6 +95,15 @@ def test_centrality_with_a_hub_a_chain_and_overlapping_crowds(spark, tmp_path):
     assert tuples_of(reports.actor_centrality(spark, data_dir)) == expected_centrality(data_dir)
 
 
+def test_centrality_copes_with_a_cast_too_large_to_pair_up(spark, tmp_path):
+    crowd = [f"extra {number}" for number in range(100_000)]
+    data_dir = write_tables(tmp_path, movies=[movie(actors=[*crowd, "Ann"]), movie(actors=["Ann", "Bob"])])
+    ann, bob, *extras = tuples_of(reports.actor_centrality(spark, data_dir))
+    assert (ann[1:], bob[1:]) == ((100_001, pytest.approx(1.1275, rel=0.005)), (1, pytest.approx(0.15, rel=0.005)))
+    assert [extra[1] for extra in extras] == [100_000] * len(crowd)
+    assert max(abs(extra[2] - 1) for extra in extras) <= 0.005
+
+
 def test_gross_model_is_the_least_squares_fit(spark, data_dir):
     used = [(row, score) for row, score in scored(data_dir) if min(row["budget"], row["gross"], row["score"]) > 0]
     design = np.array([[1, np.log(row["budget"]), row["score"], score] for row, score in used])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators import costly, ordering, people
 from reelmood.operators.joins import lookup
-from reelmood.operators.messages import check_raw_messages, valid_movies
+from reelmood.operators.messages import judge_raw_messages, raw_documents, valid_movies
 from reelmood.operators.reviews import with_reviews
 from reelmood.plans import crawl, reports, results, reviews
 from reelmood.sources.tables import read_table
@@ -85,7 +85,8 @@ def test_texts_are_scored_once(spark, awkward_dir, query):
 
 
 def test_messages_are_parsed_once_whatever_is_filtered(spark, awkward_dir):
-    movies = with_reviews(valid_movies(check_raw_messages(read_table(spark, awkward_dir, "raw_messages"))))
+    judged = judge_raw_messages(read_table(spark, awkward_dir, "raw_messages"))
+    movies = with_reviews(valid_movies(raw_documents(judged)))
     plan = plan_of(movies.where("year > 0"))
     assert (plan.count("parseJson"), plan.count("Exchange")) == (1, 0)
 

@@ -12,7 +12,7 @@ from reelmood.jobs.archive import replay_archive
 from reelmood.learning.model import Model
 from reelmood.learning.term_table import BROADCAST_LIMIT_SETTING
 from reelmood.operators import results
-from reelmood.operators.messages import REJECT_SCHEMA
+from reelmood.operators.messages import QUARANTINE_SCHEMA, each_reject
 from reelmood.operators.snapshots import current_results
 from reelmood.plans import charts_sql, inputs, messages_sql, streams, streams_sql
 from reelmood.sources.archive import read_archive
@@ -143,7 +143,8 @@ def test_classification_survives_a_crash(
     run_with_a_crash(job, checkpoint, broker, "raw", raw_log)
     published = classification.read_classified(broker).selectExpr("*", "reviews.sentiment AS sentiments")
     expect(published, streams_sql.STREAM_CLASSIFY)
-    expect(AppendTable(spark, tmp_path / "bad", REJECT_SCHEMA).read(), messages_sql.QUARANTINE_RAW_MOVIES)
+    quarantined = AppendTable(spark, tmp_path / "bad", QUARANTINE_SCHEMA).read()
+    expect(each_reject(quarantined), messages_sql.QUARANTINE_RAW_MOVIES)
 
 
 def test_a_running_application_takes_up_a_new_model(spark, broker, tmp_path):
