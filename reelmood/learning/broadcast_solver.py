@@ -129,23 +129,24 @@ def _search(goal: Objective, step_scale: np.ndarray, memory: int) -> Generator[n
             if not went_too_far:
                 break
             length *= np.clip(slope / (slope - new_slope), 0.1, 0.5)
-        history.append((length * direction, new_gradient - gradient))
-        point, value, gradient = point + length * direction, new_value, new_gradient
+        step, change = length * direction, new_gradient - gradient
+        history.append((step, change, _dot(step, change)))
+        point, value, gradient = point + step, new_value, new_gradient
     raise NotConverged(goal)
 
 
 def _newton_estimate(gradient: np.ndarray, history: deque, step_scale: np.ndarray) -> np.ndarray:
     """The gradient times the inverse curvature that the remembered steps and gradient changes suggest."""
     estimate, shares = gradient.copy(), []
-    for step, change in reversed(history):
-        shares.append(_dot(step, estimate) / _dot(step, change))
+    for step, change, curvature in reversed(history):
+        shares.append(_dot(step, estimate) / curvature)
         estimate -= shares[-1] * change
     estimate *= step_scale
     if history:
-        step, change = history[-1]
-        estimate *= _dot(step, change) / _dot(change, change * step_scale)
-    for step, change in history:
-        estimate += (shares.pop() - _dot(change, estimate) / _dot(step, change)) * step
+        _, change, curvature = history[-1]
+        estimate *= curvature / _dot(change, change * step_scale)
+    for step, change, curvature in history:
+        estimate += (shares.pop() - _dot(change, estimate) / curvature) * step
     return estimate
 
 
