@@ -3,6 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# What a row costs in a broadcast hash table, beyond its values.
+ROW_OVERHEAD_BYTES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,3 +17,9 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     table just aggregated by the key does not. Rebalancing it first makes sure of that.
     """
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def broadcast_if_small(table: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
+    """Measure ``table`` and mark it for broadcasting if it fits. A larger one is joined by a shuffle."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + ROW_OVERHEAD_BYTES)).first()[0]
+    return F.broadcast(table) if (size or 0) <= max_bytes else table.hint("rebalance")

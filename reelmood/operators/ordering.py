@@ -17,7 +17,7 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``: how many rows of the group come earlier, or the sum of their ``weight``."""
     weight = F.lit(1) if weight is None else weight
-    sliced = _sorted_slices(rows, [*groups, *order])
+    sliced = sorted_slices(rows, [*groups, *order])
     earlier_slices = Window.partitionBy(*groups).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = (
         Window.partitionBy(*groups, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -33,7 +33,7 @@ def with_position(
 
 def with_previous(rows: DataFrame, groups: Sequence[str], order: Sequence[str], column: str) -> DataFrame:
     """Add ``previous``: the value of ``column`` in the group's row before, and null in its first row."""
-    sliced = _sorted_slices(rows, [*groups, *order])
+    sliced = sorted_slices(rows, [*groups, *order])
     slices = Window.partitionBy(*groups).orderBy("slice")
     inside_slice = Window.partitionBy(*groups, "slice").orderBy(*order)
     handovers = (
@@ -57,6 +57,7 @@ def exact_median(rows: DataFrame, groups: Sequence[str], value: Column) -> DataF
     return middle.groupBy(*groups).agg(F.avg("value").alias("median"))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``slice``, which rises with ``order`` and cuts the rows into parts of about equal size."""
     # The slice bounds are drawn at random, so the slices are stored: a recomputation would draw others.
     return cut_lineage(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
