@@ -7,16 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.functions.urls import DEFAULT_SITES, Sites
-from reelmood.jobs import archive, catalog, crawl, messaging, rescoring, training
+from reelmood.jobs import archive, catalog, crawl, crawl_changes, film_history, messaging, rescoring, training
+from reelmood.learning.stop_words import read_stop_words
 from reelmood.operators.results import RESULT_TOPICS
 from reelmood.operators.snapshots import current_results
 from reelmood.plans.directory import ready_made_queries
 from reelmood.session import build_session
 from reelmood.sources.archive import read_old_archive
-from reelmood.sources.corpus import stop_word_list
 from reelmood.sources.models import ModelStore
-from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, open_broker
-from reelmood.streaming import archiving, classification, dashboard, hygiene, runner
+from reelmood.sources.topics import CLASSIFIED_TOPIC, EARLIEST, LATEST, RAW_TOPIC, open_broker
+from reelmood.streaming import annotation, archiving, classification, dashboard, hygiene, runner, running_results
 from reelmood.streaming.application import process_movies
 
 # Every option that some command takes. One without a default is required.
@@ -29,6 +29,8 @@ OPTIONS = {
     "limit": {"default": None, "type": int, "help": "use only the first so many listed films"},
     "budget-site": {"default": DEFAULT_SITES.budget_lists, "help": "how the URLs of budget lists start"},
     "film-site": {"default": DEFAULT_SITES.films, "help": "scheme and host of the film database"},
+    "search-url": {"default": DEFAULT_SITES.search, "help": "a search URL after the host, with {} for the name"},
+    "reviews-url": {"default": DEFAULT_SITES.reviews, "help": "a reviews URL after the host, with {} for the id"},
     "dumps": {"help": "a folder of JSON catalog dumps"},
     "train": {"help": "a folder with pos/ and neg/ training texts"},
     "test": {"help": "a folder with pos/ and neg/ test texts"},
@@ -41,13 +43,15 @@ OPTIONS = {
     "output": {"help": "the folder of the table to write"},
     "rejects": {"help": "the folder of the table of rejected input"},
     "state": {"help": "a shared folder for this job's checkpoints; name it again to resume"},
+    "archive-state": {"help": "the --state of the command that writes the archive"},
+    "start": {"default": EARLIEST, "choices": (EARLIEST, LATEST), "help": "where a new job begins in the topic"},
     "interval": {"default": runner.DEFAULT_INTERVAL, "help": "how often to look for new messages"},
     "drain": {"default": False, "action": "store_true", "help": "process what has arrived, then stop"},
     "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
     "data": {"help": "the data folder, with one NAME.parquet per table"},
     "save-as": {"default": None, "help": "a new folder for the whole result in Parquet, instead of a preview"},
 }
-CRAWL_OPTIONS = ("crawl", "budget-site", "film-site")
+CRAWL_OPTIONS = ("crawl", "budget-site", "film-site", "search-url", "reviews-url")
 STREAM_OPTIONS = ("broker", "state", "interval", "drain")
 PREVIEW_ROWS = 100
 
@@ -79,6 +83,14 @@ def _merge_pages(spark, args):
     crawl.merge_fetches(spark.read.parquet(args.crawl), crawl.page_table(spark, args.output), _sites(args))
 
 
+@command("publish-changes", *CRAWL_OPTIONS, "broker", "raw-topic", "output")
+def _publish_changes(spark, args):
+    """Merge one load of the fetch log into a catalog, and publish the films that it adds or changes."""
+    load, stored = spark.read.parquet(args.crawl), crawl_changes.CrawlCatalog(spark, args.output)
+    changes = crawl_changes.publish_changes(load, stored, open_broker(spark, args.broker), args.raw_topic, _sites(args))
+    print(f"Changed places: {changes.count()}")
+
+
 @command("replay-catalog", "dumps", "broker", "raw-topic", "rejects")
 def _replay_catalog(spark, args):
     """Publish every entry of a folder of JSON dumps."""
@@ -97,7 +109,7 @@ def _export_catalog(spark, args):
 @command("train", "train", "test", "models", "stop-words", "penalty")
 def _train(spark, args):
     """Train and save a classifier, and print its accuracy on the test texts."""
-    words = stop_word_list(spark.read.text(args.stop_words)) if args.stop_words else None
+    words = read_stop_words(spark.read.text(args.stop_words)) if args.stop_words else None
     tested = training.train_from_folders(spark, args.train, args.test, args.models, words, args.penalty).first()
     if tested is None:
         raise SystemExit("No accuracy: there must be pos and neg training texts, and at least one test text")
@@ -112,6 +124,27 @@ def _process(spark, args):
     _run(spark, args, *process_movies(broker, store, args.state, args.raw_topic, args.classified_topic, choose))
 
 
+@command("annotate", *STREAM_OPTIONS, "models", "raw-topic", "classified-topic")
+def _annotate(spark, args):
+    """Write sentiments into raw movies as they arrive, and pass all their other fields on."""
+    broker, store = open_broker(spark, args.broker), ModelStore(spark, args.models)
+    _run(spark, args, annotation.annotate_topic(broker, store, args.state, args.raw_topic, args.classified_topic))
+
+
+@command("aggregate", *STREAM_OPTIONS, "classified-topic", "start")
+def _aggregate(spark, args):
+    """Keep the five results current, from the beginning or from the end of the classified topic."""
+    broker = open_broker(spark, args.broker)
+    _run(spark, args, running_results.publish_five_results(broker, args.state, args.classified_topic, args.start))
+
+
+@command("recover", *STREAM_OPTIONS, "classified-topic", "archive", "archive-state", "output")
+def _recover(spark, args):
+    """Restore the five results from the archive into a new state, and carry on with the topic."""
+    broker, compacted = open_broker(spark, args.broker), archive.CompactedArchive(spark, args.archive, args.output)
+    _run(spark, args, archive.recover_results(compacted, args.archive_state, broker, args.state, args.classified_topic))
+
+
 @command("run-all", *CRAWL_OPTIONS, "broker", "models", "state", "limit")
 def _run_all(spark, args):
     """Fetch, then process all there is, and print the five results."""
@@ -183,6 +216,18 @@ def _replay_archive(spark, args):
     archive.replay_archive(args.archive, open_broker(spark, args.broker), args.classified_topic)
 
 
+@command("merge-history", "movies", "output")
+def _merge_history(spark, args):
+    """Merge one load of stored movies into the history of each film's versions."""
+    film_history.merge_deliveries(spark.read.parquet(args.movies), film_history.history_table(spark, args.output))
+
+
+@command("compact-archive", "archive", "output")
+def _compact_archive(spark, args):
+    """Rewrite the text archive as tables of typed movies and of rejected lines."""
+    archive.CompactedArchive(spark, args.archive, args.output).compact()
+
+
 @command("compact-old-archive", "archive", "output", "rejects")
 def _compact_old_archive(spark, args):
     """Rewrite an archive in the old format as a table partitioned by day."""
@@ -228,7 +273,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _sites(args: argparse.Namespace) -> Sites:
-    return Sites(args.budget_site, args.film_site)
+    return Sites(args.budget_site, args.film_site, args.search_url, args.reviews_url)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, *jobs: runner.StreamJob) -> None:

@@ -12,6 +12,8 @@ from html import unescape
 
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# The parts of a table, each with the open parts that it ends, innermost first, if their end tags were left out.
+IMPLIED_ENDS = {"table": (), "tr": ("td", "th", "tr"), "td": ("td", "th"), "th": ("td", "th")}
 TEXT = "#text"
 COMMENT = "#comment"
 
@@ -31,13 +33,22 @@ OVERSIZED_ENTITY = re.compile(r"&#[0-9]{100,};?")
 class Page:
     """The elements, comments and runs of text of a page. A node is its number in document order.
 
-    Node 0 is the page itself. An end tag closes the nearest open element of its name and all inside it.
+    Node 0 is the page itself. An end tag closes the nearest open element of its name and all inside it. A new
+    cell or row closes the open one of the same table.
     """
 
     def __init__(self, html: str | None):
         self._nodes = nodes = [("#page", "", None)]
         self._ends = ends = {}
-        open_nodes, open_tags = [0], ["#page"]
+        open_nodes, open_tags, open_table_parts = [0], ["#page"], ["#page"]
+
+        def close(wanted: str) -> None:
+            closed = None
+            while closed != wanted:
+                closed, ends[open_nodes.pop()] = open_tags.pop(), len(nodes)
+                if closed in IMPLIED_ENDS:
+                    open_table_parts.pop()
+
         for text, tag, _, attributes, code in TOKEN.findall(OVERSIZED_ENTITY.sub("&#xFFFD;", html or "")):
             parent, tag = open_nodes[-1], tag.lower()
             if not tag:
@@ -45,16 +56,19 @@ class Page:
                     text = nodes.pop()[1] + text
                 nodes.append((TEXT if text else COMMENT, text, parent))
             elif tag[0] != "/":
+                if tag in IMPLIED_ENDS:
+                    while open_table_parts[-1] in IMPLIED_ENDS[tag]:
+                        close(open_table_parts[-1])
+                    open_table_parts.append(tag)
+                    parent = open_nodes[-1]
                 if tag not in VOID_TAGS:
                     open_nodes.append(len(nodes))
                     open_tags.append(tag)
                 nodes.append((tag, attributes, parent))
                 if code:
                     nodes.append((TEXT, code.replace("&", "&amp;"), open_nodes[-1]))
-            elif (closed := tag[1:]) == open_tags[-1] or closed in open_tags:
-                ends[open_nodes.pop()] = len(nodes)
-                while open_tags.pop() != closed:
-                    ends[open_nodes.pop()] = len(nodes)
+            elif tag[1:] == open_tags[-1] or tag[1:] in open_tags:
+                close(tag[1:])
         ends.update(dict.fromkeys(open_nodes, len(nodes)))
 
     def find(self, tag: str, inside: int = 0) -> list[int]:

@@ -13,23 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 
-def json_type(value: Column) -> Column:
-    """``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
-    first = F.when(is_object(value), "{").otherwise(F.left(F.to_json(value), F.lit(1)))
+def json_type(text: Column) -> Column:
+    """Whether a JSON text is an ``object``, ``array``, ``string``, ``number``, ``boolean`` or ``null``."""
     names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
     by_first_character = F.create_map(*(F.lit(part) for entry in names.items() for part in entry))
-    return F.coalesce(F.try_element_at(by_first_character, first), F.lit("number"))
-
-
-def member_text(value: Column, as_read: Column) -> Column:
-    """The JSON text of an element or entry, given as a variant and as ``from_json`` reads it into a string.
-
-    Each form alone loses something: the variant prints ``9.0`` as the integer ``9``, and ``from_json`` takes
-    the quotes off a string.
-    """
-    printed = F.to_json(value)
-    is_string = ~is_object(value) & printed.startswith('"')
-    return F.when(as_read.isNull() | is_string, printed).otherwise(as_read)
+    return F.coalesce(F.try_element_at(by_first_character, F.regexp_extract(text, r"\S", 0)), F.lit("number"))
 
 
 def read_as(value: Column, data_type: DataType) -> Column:

@@ -1,7 +1,5 @@
 """Trimming, strict number reading and the classifier's notion of a term."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,9 +33,6 @@ def read_dollars(text: Column) -> Column:
     return read_integer(F.translate(text, "$,", ""), "bigint")
 
 
-def terms(text: Column, stop_words: Collection[str] = ()) -> Column:
+def terms(text: Column) -> Column:
     """The runs of two or more letters, numbers or underscores in the lower-cased text, in order."""
-    found = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)
-    if not stop_words:
-        return found
-    return F.filter(found, lambda term: ~term.isin(*stop_words))
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TERM_PATTERN), 0)

@@ -15,10 +15,16 @@ OTHER = "other"
 
 @dataclass(frozen=True)
 class Sites:
-    """Where the budget lists and the film database live. Names in search URLs are not escaped."""
+    """Where the budget lists and the film database live.
+
+    ``search`` and ``reviews`` are the shapes of those URLs after the host, with any further query parameters. In
+    them ``{}`` stands for the name, which is not escaped, and for the title id.
+    """
 
     budget_lists: str = "http://ledger.example/budgets/"
     films: str = "http://films.example"
+    search: str = "/find?q={}&s=tt"
+    reviews: str = "/title/{}/reviews"
 
     def is_kind(self, url: Column, kind: str) -> Column:
         """Whether ``url`` is a page of this kind. The prefix test is there to reach the Parquet scan."""
@@ -36,7 +42,7 @@ class Sites:
 
     def search_url(self, name: Column) -> Column:
         """The URL that searches for a film's name."""
-        return F.concat(F.lit(f"{self.films}/find?q="), name, F.lit("&s=tt"))
+        return self._filled(self.search, name)
 
     def link_url(self, href: Column) -> Column:
         """The URL that a link on the film site leads to."""
@@ -44,14 +50,22 @@ class Sites:
 
     def reviews_url(self, title_id: Column) -> Column:
         """The URL of a title's reviews."""
-        return F.concat(F.lit(f"{self.films}/title/"), title_id, F.lit("/reviews"))
+        return self._filled(self.reviews, title_id)
+
+    def _filled(self, shape: str, subject: Column) -> Column:
+        before, after = shape.split("{}")
+        return F.concat(F.lit(self.films + before), subject, F.lit(after))
+
+    def _around(self, shape: str, subject: str) -> tuple[str, str]:
+        before, after = shape.split("{}")
+        return self.films + before, subject + re.escape(after)
 
     def _shape(self, kind: str) -> tuple[str, str]:
         prefix, rest = {
             BUDGETS: (self.budget_lists, "(.*)"),
-            SEARCH: (f"{self.films}/find?q=", "(.*)&s=tt"),
+            SEARCH: self._around(self.search, "(.*)"),
             DETAIL: (f"{self.films}/title/", r"([^/]+)/(?:\?.*)?"),
-            REVIEWS: (f"{self.films}/title/", "([^/]+)/reviews"),
+            REVIEWS: self._around(self.reviews, "([^/]+)"),
         }[kind]
         return prefix, rf"(?s)\A{re.escape(prefix)}{rest}\z"
 

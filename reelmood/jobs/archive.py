@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.jobs.messaging import publish_results
-from reelmood.operators.messages import valid_movies
+from reelmood.operators.messages import check_classified, valid_movies
 from reelmood.schemas import MOVIE_COLUMNS
-from reelmood.sources.archive import check_old_lines, read_archive
-from reelmood.sources.tables import PartitionedTable
-from reelmood.sources.topics import CLASSIFIED_TOPIC, Broker
+from reelmood.sources.archive import check_old_lines, last_archived_batch, read_archive
+from reelmood.sources.tables import PartitionedTable, SnapshotTable
+from reelmood.sources.topics import CLASSIFIED_TOPIC, EARLIEST, Broker
+from reelmood.streaming.runner import StreamJob
+from reelmood.streaming.running_results import publish_five_results
 from reelmood.workspace import cached
 
 
@@ -25,12 +27,49 @@ def damaged_line_table(spark: SparkSession, path: str) -> PartitionedTable:
 def compact_old_archive(lines: DataFrame, movies: PartitionedTable, damaged: PartitionedTable) -> None:
     """Rewrite the many tiny files of an old archive as a few per day.
 
-    In each of the two tables, a rerun replaces the days for which it has rows and leaves the others.
+    A rerun replaces, in both tables, every day of which it has a finished line, and leaves the others.
     """
     damaged_line = F.when(F.col("movie").isNull(), F.col("line"))
     with cached(check_old_lines(lines).withColumn("line", damaged_line)) as checked:
-        movies.replace_partitions(valid_movies(checked, "day", "batch_at"))
-        damaged.replace_partitions(checked.where(F.col("movie").isNull()).select("day", "path", "line", "reason"))
+        days = [day for (day,) in checked.select("day").distinct().collect()]
+        movies.replace_partitions(valid_movies(checked, "day", "batch_at"), days)
+        damaged.replace_partitions(checked.where(F.col("movie").isNull()).select("day", "path", "line", "reason"), days)
+
+
+class CompactedArchive:
+    """An archive that ``archive_topic`` writes, and its contents as typed ``movies`` and ``rejects`` at ``path``."""
+
+    def __init__(self, spark: SparkSession, folder: str, path: str):
+        self.spark, self.folder = spark, folder
+        self.movies = SnapshotTable(spark, f"{path}/movies", MOVIE_COLUMNS)
+        self.rejects = SnapshotTable(spark, f"{path}/rejects", "msg_value string, reason string")
+
+    def compact(self) -> int | None:
+        """Replace both tables, in few files, by all finished lines. Returns the last batch among them."""
+        while True:
+            batch, lines = last_archived_batch(self.spark, self.folder), read_archive(self.spark, self.folder)
+            # The archive may be growing, and the batch must be that of exactly these lines.
+            if batch == last_archived_batch(self.spark, self.folder):
+                break
+        rejected = F.col("movie").isNull()
+        checked = check_classified(lines).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
+        with cached(checked):
+            self.movies.replace(valid_movies(checked).hint("rebalance"))
+            self.rejects.replace(checked.where(rejected).select("msg_value", "reason").hint("rebalance"))
+        return batch
+
+
+def recover_results(
+    archive: CompactedArchive, archive_checkpoint: str, broker: Broker, checkpoint: str, topic: str = CLASSIFIED_TOPIC
+) -> StreamJob:
+    """The job of the five running results, for when its state is lost and the topic no longer has all messages.
+
+    The archive is compacted, the totals of every name are restored from its movies into the new ``checkpoint``, and
+    the topic is read from where the archive ends, which the checkpoint of the archiving job says.
+    """
+    batch = archive.compact()
+    start = EARLIEST if batch is None else broker.position_after(archive_checkpoint, batch)
+    return publish_five_results(broker, checkpoint, topic, start, archive.movies.read())
 
 
 def rebuild_results(lines: DataFrame, broker: Broker) -> None:

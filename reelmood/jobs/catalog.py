@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmood.operators import catalog
 from reelmood.operators.messages import judge_raw_messages, raw_documents, valid_movies
 from reelmood.schemas import RAW_MOVIE
-from reelmood.sources.tables import SnapshotTable
+from reelmood.sources.tables import PublishedTable, SnapshotTable
 from reelmood.sources.text_files import read_text_files
 from reelmood.sources.topics import RAW_TOPIC, Broker
 from reelmood.workspace import cut_lineage
@@ -36,7 +36,7 @@ def replay_catalogs(files: DataFrame, broker: Broker, report: SnapshotTable, top
 
 def export_folder(spark: SparkSession, path: str) -> SnapshotTable:
     """An export of raw movies. It is in JSON Lines, which any number of tasks can write and read."""
-    return SnapshotTable(spark, path, RAW_MOVIE, "json")
+    return PublishedTable(spark, path, RAW_MOVIE, "json")
 
 
 def export_raw_movies(messages: DataFrame, export: SnapshotTable) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelmood.functions.urls import DEFAULT_SITES, Sites
 from reelmood.operators import enrichment, extraction
 from reelmood.operators.messages import movie_message
+from reelmood.sources.keyed_table import KeyedTable
 from reelmood.sources.models import ModelStore
-from reelmood.sources.tables import KeyedTable
 from reelmood.sources.topics import RAW_TOPIC, Broker
 from reelmood.streaming.application import process_movies
 from reelmood.streaming.runner import drain
@@ -20,10 +20,11 @@ def publish_listed_films(
     fetches: DataFrame, broker: Broker, topic: str = RAW_TOPIC, limit: int | None = None, sites: Sites = DEFAULT_SITES
 ) -> DataFrame:
     """Publish one raw movie per film on the budget lists, or for the first ``limit``, and return the movies."""
-    listed = extraction.budget_rows(fetches, sites)
+    pages = cut_lineage(extraction.read_pages(fetches, sites))
+    listed = extraction.budget_rows(pages, sites)
     if limit is not None:
         listed = enrichment.first_listed(listed, limit)
-    movies = cut_lineage(enrichment.raw_movies(listed, fetches, sites))
+    movies = cut_lineage(enrichment.raw_movies(listed, pages, sites))
     broker.publish(topic, movies.select(movie_message()))
     return movies
 

@@ -7,10 +7,25 @@ in place with built-ins. These helpers do it for a whole batch at once, without
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class TermIndex:
+    """A vocabulary's ``columns``, with a hash table over its terms that is built only once."""
+
+    def __init__(self, columns: pa.RecordBatch):
+        self.columns = columns
+        self._terms = pd.Index(columns["term"].to_numpy(zero_copy_only=False), dtype=object)
+
+    def slots(self, terms: pa.Array) -> np.ndarray:
+        """The row of each term, and -1 for an unknown one."""
+        numbered = terms.dictionary_encode()
+        distinct = pd.Index(numbered.dictionary.to_numpy(zero_copy_only=False), dtype=object)
+        return self._terms.get_indexer(distinct)[numbered.indices.to_numpy()]
+
+
 class Entries(NamedTuple):
     """The non-zero entries of unit-length vectors, sorted by ``text`` and by ``slot`` in the vocabulary."""
 
@@ -20,13 +35,13 @@ class Entries(NamedTuple):
     value: np.ndarray
 
 
-def unit_vectors(texts: pa.Array, vocabulary: pa.RecordBatch) -> Entries:
+def unit_vectors(texts: pa.Array, vocabulary: TermIndex) -> Entries:
     """Count times idf for the known terms in each list of terms, scaled to length 1 per list."""
-    slots = pc.index_in(texts.flatten(), value_set=vocabulary["term"]).fill_null(-1).to_numpy()
-    width = max(1, len(vocabulary))
+    slots = vocabulary.slots(texts.flatten())
+    width = max(1, len(vocabulary.columns))
     cells, uses = np.unique((owners_of(texts) * width + slots)[slots >= 0], return_counts=True)
     text, slot = np.divmod(cells, width)
-    unscaled = uses * vocabulary["idf"].to_numpy()[slot]
+    unscaled = uses * vocabulary.columns["idf"].to_numpy()[slot]
     lengths = np.sqrt(np.bincount(text, unscaled**2))
     return Entries(text, slot, uses.astype(np.int32), unscaled / lengths[text])
 

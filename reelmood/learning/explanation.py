@@ -31,8 +31,8 @@ def _ranked_in_place(contents: DataFrame, model: Model, size: int) -> DataFrame:
 
     @F.arrow_udf("array<struct<rank:int,term:string,contribution:double>>")
     def leading_terms(movies: pa.Array) -> pa.Array:
-        vocabulary, movie_of_review = shared.value, owners_of(movies)
-        entries, width = unit_vectors(movies.flatten(), vocabulary), max(1, len(vocabulary))
+        vocabulary, movie_of_review = shared.get().columns, owners_of(movies)
+        entries, width = unit_vectors(movies.flatten(), shared.get()), max(1, len(vocabulary))
         cells, cell_of_entry = np.unique(movie_of_review[entries.text] * width + entries.slot, return_inverse=True)
         movie, slot = np.divmod(cells, width)
         totals = np.bincount(cell_of_entry, entries.value) * vocabulary["weight"].to_numpy()[slot]

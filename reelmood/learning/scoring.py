@@ -5,6 +5,7 @@ Terms that the model does not know are ignored, so a text without known terms ha
 """
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,9 @@ from reelmood.functions.movie import label_of_margin, sentiment_of_margin
 from reelmood.functions.text import terms
 from reelmood.learning.batch_vectors import lists_by_owner, owners_of, unit_vectors
 from reelmood.learning.model import Model
+from reelmood.learning.term_table import fits_broadcast
 from reelmood.operators.costly import spread, with_evaluated
+from reelmood.operators.joins import lookup
 from reelmood.workspace import cut_lineage
 
 SCORES_TYPE = "array<struct<margin:double,known_terms:int>>"
@@ -25,15 +28,17 @@ def with_scores(rows: DataFrame, texts: Column | str, models: Mapping[str, Model
     """Score the list of ``texts`` in each row with several models, splitting each text into terms once.
 
     Adds one column per key of ``models``: the list of each text's ``margin`` and number of ``known_terms``.
-    A small model is broadcast and scores the rows where they are, with no shuffle. A large one is joined.
+    Models are broadcast, and score the rows where they are, while their sizes together stay within the limit.
+    The others are joined.
     """
     scored = spread(rows).withColumn("term_lists", F.transform(texts, lambda text: terms(text)))
-    in_place = [_scores_in_place(model).alias(name) for name, model in models.items() if model.is_small]
-    if in_place:
+    names = sorted(models, key=lambda name: models[name].size_bytes)
+    totals = accumulate(models[name].size_bytes for name in names)
+    small = sum(fits_broadcast(rows.sparkSession, total) for total in totals)
+    if in_place := [_scores_in_place(models[name]).alias(name) for name in names[:small]]:
         scored = with_evaluated(scored, "in_place", F.struct(*in_place)).select(*scored.columns, "in_place.*")
-    for name, model in models.items():
-        if not model.is_small:
-            scored = _with_joined_scores(scored, name, model)
+    for name in names[small:]:
+        scored = _with_joined_scores(scored, name, models[name])
     return scored.drop("term_lists")
 
 
@@ -65,8 +70,8 @@ def _scores_in_place(model: Model) -> Column:
     @F.arrow_udf(SCORES_TYPE)
     def score_texts(rows: pa.Array) -> pa.Array:
         texts = rows.flatten()
-        entries = unit_vectors(texts, shared.value)
-        products = entries.value * shared.value["weight"].to_numpy()[entries.slot]
+        entries = unit_vectors(texts, shared.get())
+        products = entries.value * shared.get().columns["weight"].to_numpy()[entries.slot]
         margins = intercept + np.bincount(entries.text, products, len(texts))
         known_terms = np.bincount(entries.text, minlength=len(texts)).astype(np.int32)
         return lists_by_owner(owners_of(rows), len(rows), margin=margins, known_terms=known_terms)
@@ -81,7 +86,7 @@ def _with_joined_scores(rows: DataFrame, name: str, model: Model) -> DataFrame:
     entry = F.col("count") * F.col("idf")
     margin = F.zeroifnull(F.sum(entry * F.col("weight")) / F.sqrt(F.sum(entry**2))) + model.intercept
     score = F.struct(margin.alias("margin"), F.count("idf").cast("int").alias("known_terms"))
-    scores = model.joined_to(counts, "left").groupBy("row_id", "position").agg(score.alias("score"))
+    scores = lookup(counts, model.terms, "term", "left").groupBy("row_id", "position").agg(score.alias("score"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "score")))["score"]
     joined = numbered.join(scores.groupBy("row_id").agg(in_order.alias(name)), "row_id", "left")
     return joined.select(*rows.columns, F.coalesce(name, F.array().cast(SCORES_TYPE)).alias(name))

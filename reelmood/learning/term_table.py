@@ -4,11 +4,12 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.learning.batch_vectors import TermIndex
 from reelmood.operators.joins import lookup
+from reelmood.workers import PerWorker
 
 BROADCAST_LIMIT_SETTING = "spark.reelmood.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 128 * 2**20
@@ -39,13 +40,13 @@ class TermTable:
         return fits_broadcast(self.terms.sparkSession, self.size_bytes)
 
     @cached_property
-    def broadcast(self) -> Broadcast:
-        """A small table as one Arrow batch, sorted by term, on every executor. It is sent only once."""
+    def broadcast(self) -> PerWorker:
+        """A small table as a ``TermIndex``, sorted by term, in every worker. It is sent only once."""
         if not self.is_small:
             raise ValueError(f"Terms of {self.size_bytes} bytes are beyond {BROADCAST_LIMIT_SETTING}")
         table = self.terms.toArrow().sort_by("term")
         batch = pa.record_batch([column.combine_chunks() for column in table.columns], table.column_names)
-        return self.terms.sparkSession.sparkContext.broadcast(batch)
+        return PerWorker(self.terms.sparkSession, batch, TermIndex)
 
     def joined_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join the table to rows that have a ``term``, however common some terms are."""

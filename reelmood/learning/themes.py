@@ -1,34 +1,38 @@
 """Groups reviews into themes by spherical k-means on their TF-IDF vectors."""
 
-from collections.abc import Collection
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmood.learning.stop_words import StopWords
 from reelmood.learning.tfidf import with_terms
 from reelmood.operators.ranking import top_k_per_group
 from reelmood.workspace import cut_lineage
 
-# Terms are hashed into this many dimensions, which fixes the size of the centres whatever the vocabulary.
-DIMENSIONS = 2**16
-MAX_ITERATIONS = 10
+# Terms are hashed into this many dimensions for each distinct one, so few share theirs, whatever the vocabulary.
+DIMENSIONS_PER_TERM = 8
+# MLlib wants a number of iterations. This one is never reached, as every iteration lowers the cost.
+UNTIL_SETTLED = 2**31 - 1
 SEED = 7
 NO_THEME = 0
 
 
-def assign_themes(reviews: DataFrame, stop_words: Collection[str], themes: int = 8) -> DataFrame:
-    """Replace each review's ``content`` by its ``terms`` and a ``theme`` from 1, or ``NO_THEME`` without terms."""
+def assign_themes(reviews: DataFrame, stop_words: StopWords, themes: int = 8, tolerance: float = 1e-4) -> DataFrame:
+    """Replace each review's ``content`` by its ``terms`` and a ``theme`` from 1, or ``NO_THEME`` without terms.
+
+    The themes are refined until no centre moves by a cosine distance of more than ``tolerance``.
+    """
     tokenized = cut_lineage(with_terms(reviews.withColumnRenamed("content", "text"), stop_words))
     worded = tokenized.where(F.size("terms") > 0)
     wordless = tokenized.where(F.size("terms") == 0).withColumn("theme", F.lit(NO_THEME))
     if worded.isEmpty():
         return wordless
     vectors = _with_features(worded)
-    clustering = KMeans(k=themes, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors)
-    themed = clustering.transform(vectors).select(*tokenized.columns, (F.col("prediction") + 1).alias("theme"))
+    clustering = KMeans(k=themes, distanceMeasure="cosine", maxIter=UNTIL_SETTLED, tol=tolerance, seed=SEED)
+    assigned = clustering.fit(vectors).transform(vectors)
+    themed = assigned.select(*tokenized.columns, (F.col("prediction") + 1).alias("theme"))
     return cut_lineage(themed.unionByName(wordless))
 
 
@@ -54,7 +58,8 @@ def describe_themes(themed: DataFrame, words: int = 10) -> DataFrame:
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
-    counts = HashingTF(numFeatures=DIMENSIONS, inputCol="terms", outputCol="counts").transform(reviews)
+    width = DIMENSIONS_PER_TERM * reviews.select(F.explode("terms")).distinct().count()
+    counts = HashingTF(numFeatures=width, inputCol="terms", outputCol="counts").transform(reviews)
     # Adding 1 gives the classifier's idf, under which no review with terms has a zero vector.
     idf = Vectors.dense(IDF(inputCol="counts").fit(counts).idf.toArray() + 1)
     return ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features").transform(counts)

@@ -1,12 +1,11 @@
 """Which words the reviews use."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.text import terms
 from reelmood.learning.model import Model
+from reelmood.learning.stop_words import StopWords, without_stop_words
 from reelmood.operators.costly import spread
 
 # A frequent-items sketch with room for this many terms is off by less than 0.03% of all uses.
@@ -15,14 +14,14 @@ TERMS_TRACKED = 10_000
 MERGE_GROUPS = 256
 
 
-def unknown_terms(movies: DataFrame, model: Model, stop_words: Collection[str]) -> DataFrame:
+def unknown_terms(movies: DataFrame, model: Model, stop_words: StopWords) -> DataFrame:
     """Each review term that is neither in the model nor a stop word: its occurrences, reviews and movies.
 
     Known terms, which are nearly all uses, are dropped before anything is counted.
     """
     reviews = spread(movies).select("movie_id", F.posexplode("reviews.content").alias("review_pos", "text"))
     uses = reviews.select("movie_id", "review_pos", F.explode(terms(F.col("text"))).alias("term"))
-    unknown = model.joined_to(uses.where(~F.col("term").isin(list(stop_words))), "left_anti")
+    unknown = model.joined_to(without_stop_words(uses, stop_words), "left_anti")
     per_movie = unknown.groupBy("term", "movie_id").agg(
         F.count("*").alias("occurrences"), F.size(F.collect_set("review_pos")).alias("reviews")
     )
@@ -31,7 +30,7 @@ def unknown_terms(movies: DataFrame, model: Model, stop_words: Collection[str])
     )
 
 
-def frequent_terms(movies: DataFrame, stop_words: Collection[str], min_share: float = 0.0045) -> DataFrame:
+def frequent_terms(movies: DataFrame, stop_words: StopWords, min_share: float = 0.0045) -> DataFrame:
     """Per stored ``sentiment``, the terms estimated to make up at least ``min_share`` of its ``total`` uses.
 
     Each task sends on a sketch of fixed size instead of its whole vocabulary.
@@ -43,7 +42,8 @@ def frequent_terms(movies: DataFrame, stop_words: Collection[str], min_share: fl
         "sentiment",
         (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"),
         F.explode(terms(F.col("text"))).alias("term"),
-    ).where(~F.col("term").isin(list(stop_words)))
+    )
+    uses = without_stop_words(uses, stop_words)
     tracked = F.lit(TERMS_TRACKED)
     groups = uses.groupBy("sentiment", "merge_group").agg(
         F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"),

@@ -1,36 +1,30 @@
 """Catalog dumps: files that each hold one JSON object from arbitrary names to raw movies."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.functions import strict_json
-from reelmood.operators.json_parsing import with_parsed_json
-from reelmood.operators.messages import check_documents
+from reelmood.functions import json_text
+from reelmood.operators.costly import spread
+from reelmood.operators.messages import INVALID_JSON, NOT_OBJECT, check_documents
 from reelmood.schemas import RAW_MOVIE
 
+ENTRY_COLUMNS = ("path", "entry_name", "msg_value", "unreadable")
+ENTRIES_AT_ONCE = 2000
+
 
 def check_catalogs(files: DataFrame) -> DataFrame:
     """One row per entry of the files (``path``, ``content``), and one per file that is no JSON object.
 
-    An entry has its file's ``path``, its ``entry_name``, its JSON text as ``msg_value``, and either the raw
-    ``movie`` or the ``reason`` why it is none. An unreadable file has only its ``path`` and a ``reason``.
+    An entry has its file's ``path``, its ``entry_name``, its JSON text as written as ``msg_value``, and either the
+    raw ``movie`` or the ``reason`` why it is none. An unreadable file has only its ``path`` and a ``reason``.
     """
-    parsed = with_parsed_json(files, "parsed", F.col("content"))
-    listed = parsed.select(
-        "path",
-        "parsed",
-        _entries_by_name(F.col("parsed").try_cast("map<string,variant>")).alias("members"),
-        _entries_by_name(F.from_json("content", "map<string,string>")).alias("texts"),
-    )
-    entries = F.zip_with(
-        _last_of_each_name(F.col("members")),
-        _last_of_each_name(F.col("texts")),
-        lambda member, text: _entry(
-            member["key"], strict_json.member_text(member["value"], text["value"]), member["value"]
-        ),
-    )
-    whole_file = F.array(_entry(F.lit(None), F.lit(None), F.col("parsed")))
-    return check_documents(listed.select("path", F.inline(F.coalesce(entries, whole_file))), RAW_MOVIE)
+    schema = ", ".join(f"{name} string" for name in ENTRY_COLUMNS)
+    entries = spread(files.select("path", "content")).mapInArrow(_cut_entries, schema)
+    checked = check_documents(entries, F.col("msg_value"), RAW_MOVIE)
+    return checked.withColumn("reason", F.coalesce("unreadable", "reason")).drop("unreadable")
 
 
 def catalog_entries(checked: DataFrame) -> DataFrame:
@@ -43,16 +37,18 @@ def unreadable_catalogs(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("entry_name").isNull()).select("path", "reason")
 
 
-def _entry(name: Column, text: Column, document: Column) -> Column:
-    return F.struct(name.alias("entry_name"), text.alias("msg_value"), document.alias("document"))
-
-
-def _entries_by_name(mapping: Column) -> Column:
-    """The sort is stable, so entries with equal names stay in the order of the file."""
-    return F.array_sort(
-        F.map_entries(mapping), lambda a, b: (a["key"] > b["key"]).cast("int") - (a["key"] < b["key"]).cast("int")
-    )
+def _cut_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            rows = [(path, *entry) for entry in _entries(content.as_py() or "")]
+            for start in range(0, len(rows), ENTRIES_AT_ONCE):
+                columns = zip(*rows[start : start + ENTRIES_AT_ONCE])
+                yield pa.record_batch([pa.array(column, pa.string()) for column in columns], list(ENTRY_COLUMNS))
 
 
-def _last_of_each_name(entries: Column) -> Column:
-    return F.filter(entries, lambda entry, index: ~entry["key"].eqNullSafe(F.get(entries, index + 1)["key"]))
+def _entries(content: str) -> list[tuple]:
+    try:
+        last_of_each_name = {entry.name: entry.value for entry in json_text.members(content, "{}")}
+    except ValueError:
+        return [(None, None, INVALID_JSON if json_text.documents(content) is None else NOT_OBJECT)]
+    return [(name, value, None) for name, value in last_of_each_name.items()]

@@ -1,9 +1,12 @@
 """From a crawler's fetch log to typed rows: budgets, search hits, movie details and reviews.
 
-The log has one row per fetch: ``fetch_id``, ``url``, ``fetched_at``, ``status`` and ``html``.
+The log has one row per fetch: ``fetch_id``, ``url``, ``fetched_at``, ``status`` and ``html``. A job that needs
+several kinds of page stores the result of ``read_pages``, and hands that to the extractors in place of the log.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +28,16 @@ DETAIL_FIELDS = ("title", "genres", "score", "year", "director", "actors")
 BUDGET_CELLS = ("rank", "date", "name", "budget", "home_gross", "world_gross")
 # A detail page's title ends in the site's name: " - " and four letters.
 SITE_SUFFIX_LENGTH = 7
+# For each kind of page, what picks its raw strings, and the columns that they go into.
+PICKERS = {
+    BUDGETS: (markup.pick_cells, "cells array<string>"),
+    SEARCH: (markup.pick_first_hit, "href string"),
+    DETAIL: (markup.pick_marked_spans, "page_title string, spans array<struct<itemprop:string,id:string,text:string>>"),
+    REVIEWS: (markup.pick_headings, "headings array<struct<title:string,stars:string,content:string>>"),
+}
+READ_PAGE_SCHEMA = ", ".join(
+    ["url string, fetch_id bigint, fetched_at timestamp, kind string", *(picked for _, picked in PICKERS.values())]
+)
 
 
 def successful_fetches(fetches: DataFrame) -> DataFrame:
@@ -32,10 +45,15 @@ def successful_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.where(F.col("status") == STATUS_OK).select("url", "fetch_id", "fetched_at", "html")
 
 
-def current_pages(fetches: DataFrame, kind: str, sites: Sites = DEFAULT_SITES) -> DataFrame:
-    """The latest successful fetch of each URL of one kind. Choosing comes first, as parsing costs far more."""
-    of_kind = successful_fetches(fetches).where(sites.is_kind(F.col("url"), kind))
-    return latest_per_key(of_kind, ["url"], FETCH_ORDER).select("url", "html")
+def read_pages(fetches: DataFrame, sites: Sites = DEFAULT_SITES, kinds: Sequence[str] = tuple(PICKERS)) -> DataFrame:
+    """The latest successful fetch of each URL of these kinds, with its ``kind`` and raw strings instead of HTML.
+
+    Choosing comes first, as parsing costs far more.
+    """
+    url = F.col("url")
+    wanted = successful_fetches(fetches).where(reduce(or_, (sites.is_kind(url, kind) for kind in kinds)))
+    kind = F.coalesce(*(F.when(sites.is_kind(url, kind), kind) for kind in kinds))
+    return _pick(latest_per_key(wanted, ["url"], FETCH_ORDER).withColumn("kind", kind), kinds)
 
 
 def budget_rows(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
@@ -44,7 +62,7 @@ def budget_rows(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     Cells are counted off in sixes across the page, because the lists' row tags are unreliable. An incomplete
     last group is dropped, and an amount that is no integer is null.
     """
-    pages = _pick(current_pages(fetches, BUDGETS, sites), markup.pick_cells, "cells array<string>")
+    pages = _pages(fetches, BUDGETS, sites)
 
     def column(name: str) -> Column:
         offset = BUDGET_CELLS.index(name)
@@ -63,21 +81,20 @@ def budget_rows(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
 
 def search_hits(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """One row per searched ``name``, with the ``href`` and ``title_id`` of its first hit, or nulls."""
-    pages = _pick(current_pages(fetches, SEARCH, sites), markup.pick_first_hit, "href string")
+    pages = _pages(fetches, SEARCH, sites)
     name = sites.subject(F.col("url"), SEARCH)
     return pages.select(name.alias("name"), "href", F.get(F.split("href", "/"), 2).alias("title_id"))
 
 
 def movie_details(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """One row per detail page: ``url``, ``title_id`` and the ``DETAIL_FIELDS``."""
-    details = _read_details(current_pages(fetches, DETAIL, sites))
+    details = _read_details(_pages(fetches, DETAIL, sites))
     return details.select("url", sites.subject(F.col("url"), DETAIL).alias("title_id"), *DETAIL_FIELDS)
 
 
 def review_lists(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """One row per reviews page: ``title_id`` and its ``reviews`` that have a rating and a body, in order."""
-    picked = "headings array<struct<title:string,stars:string,content:string>>"
-    pages = _pick(current_pages(fetches, REVIEWS, sites), markup.pick_headings, picked)
+    pages = _pages(fetches, REVIEWS, sites)
 
     def review(heading: Column) -> Column:
         score = read_decimal(F.substring_index(heading["stars"], "/", 1))
@@ -92,7 +109,8 @@ def review_lists(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
 def daily_fallbacks(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFrame:
     """Per UTC day, the detail ``pages`` fetched and how many of them fell back to the default of each field."""
     pages = successful_fetches(fetches).where(sites.is_kind(F.col("url"), DETAIL)).dropDuplicates(["fetch_id"])
-    details = _read_details(pages.select(utc_day(F.col("fetched_at")).alias("day"), "html"))
+    dated = pages.select(utc_day(F.col("fetched_at")).alias("day"), F.lit(DETAIL).alias("kind"), "html")
+    details = _read_details(_pick(dated, [DETAIL]))
     return details.groupBy("day").agg(
         F.count("*").alias("pages"),
         F.count_if(F.col("title") == "").alias("no_title"),
@@ -104,9 +122,13 @@ def daily_fallbacks(fetches: DataFrame, sites: Sites = DEFAULT_SITES) -> DataFra
     )
 
 
+def _pages(fetches: DataFrame, kind: str, sites: Sites) -> DataFrame:
+    is_log = "html" in fetches.columns
+    return read_pages(fetches, sites, [kind]) if is_log else fetches.where(F.col("kind") == kind)
+
+
 def _read_details(pages: DataFrame) -> DataFrame:
-    """Replace ``html`` by the detail fields. Each falls back on its own to ``''``, 0 or an empty list."""
-    picked = "page_title string, spans array<struct<itemprop:string,id:string,text:string>>"
+    """Add the detail fields. Each falls back on its own to ``''``, 0 or an empty list."""
 
     def texts(attribute: str, value: str) -> Column:
         return F.filter("spans", lambda span: span[attribute] == value)["text"]
@@ -124,17 +146,19 @@ def _read_details(pages: DataFrame) -> DataFrame:
         "director": F.coalesce(trimmed(first("itemprop", "director")), F.lit("")),
         "actors": F.transform(texts("itemprop", "actors"), lambda name: F.replace(trimmed(name), F.lit(","))),
     }
-    return _pick(pages, markup.pick_marked_spans, picked).withColumns(fields).drop("page_title", "spans")
+    return pages.withColumns(fields)
 
 
-def _pick(pages: DataFrame, picker: Callable[[markup.Page], dict], picked: str) -> DataFrame:
-    """Parse every page once, and replace its ``html`` by the columns ``picked`` that ``picker`` fills."""
+def _pick(pages: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Parse every page once, and replace its ``html`` by the raw strings that pages of its ``kind`` have."""
+    picked = ", ".join(PICKERS[kind][1] for kind in kinds)
     kept_schema, picked_schema = pages.drop("html").schema, StructType.fromDDL(picked)
     arrow_schema = to_arrow_schema(picked_schema)
 
     def pick_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [picker(markup.Page(html.as_py())) for html in batch["html"]]
+            sources = zip(batch["kind"].to_pylist(), batch["html"])
+            rows = [PICKERS[kind][0](markup.Page(html.as_py())) for kind, html in sources]
             kept, found = batch.drop_columns("html"), pa.RecordBatch.from_pylist(rows, arrow_schema)
             yield pa.record_batch([*kept.columns, *found.columns], [*kept.column_names, *found.column_names])
 

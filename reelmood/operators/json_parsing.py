@@ -1,14 +1,24 @@
 """Parses a text column as strict JSON. ``functions.strict_json`` inspects the result."""
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from reelmood.operators.costly import with_evaluated
 
-from reelmood.operators.costly import spread, with_evaluated
+# No shorter text can exceed a limit of Spark's parser, of which the lowest is 1000 digits in a number.
+SHORTEST_OVERSIZED_TEXT = 1000
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant column ``name``; it is SQL null unless ``text`` is exactly one JSON value.
 
+    It is also null for a text beyond the parser's limits; see ``second_reading``.
+
     Of two equal names in an object the last counts. Spark offers that only as a session setting, which this
     function turns on.
     """
@@ -19,4 +29,25 @@ def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get(name, "$[1]", "string") == seal
     whole_value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    return with_evaluated(spread(rows).withColumn(name, sealed), name, whole_value)
+    return with_evaluated(rows.withColumn(name, sealed), name, whole_value)
+
+
+def second_reading(text: Column, parsed: Column, read: Callable[[str], object], result_type: str) -> Column:
+    """``read(text)`` for the texts that Spark's parser may have refused for their size alone, and else null.
+
+    Only those texts leave the JVM.
+    """
+    refused = F.when(parsed.isNull() & (F.octet_length(text) >= SHORTEST_OVERSIZED_TEXT), text)
+    return apply_to_texts(read, result_type, refused)
+
+
+def apply_to_texts(function: Callable, result_type: str, text: Column, *more: Column) -> Column:
+    """A function of ``functions.json_text`` on Arrow batches. A null text gives null."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def apply(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns))
+        return pa.array([None if row[0] is None else function(*row) for row in rows], arrow_type)
+
+    return apply(text, *more)

@@ -9,14 +9,16 @@ Bad input never raises. It is marked with the first ``reason`` that applies, and
 ``bad_sentiment``  a review of a classified movie has a sentiment other than 0 or 1
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmood.functions import strict_json
+from reelmood.functions import json_text, strict_json
 from reelmood.functions.times import utc_hour
-from reelmood.operators.costly import with_evaluated
-from reelmood.operators.json_parsing import with_parsed_json
+from reelmood.operators.costly import spread, with_evaluated
+from reelmood.operators.json_parsing import apply_to_texts, second_reading, with_parsed_json
 from reelmood.schemas import CLASSIFIED_MOVIE, MOVIE_FIELDS, RAW_MOVIE
 
 INVALID_JSON = "invalid_json"
@@ -39,18 +41,16 @@ def movie_message() -> Column:
 def split_documents(messages: DataFrame) -> DataFrame:
     """One row per document of a message, with its ``doc_pos``, ``json_type`` and JSON text ``document``.
 
-    The documents of a JSON array are its elements. Any other JSON value is one document.
+    The documents of a JSON array are its elements, cut out as they were written. Any other JSON value is one
+    document.
     """
-    parsed = _with_documents(messages)
-    as_read = F.when(F.col("is_array"), F.from_json("msg_value", "array<string>")).otherwise(F.array("msg_value"))
-    pairs = F.arrays_zip(F.col("documents").alias("parsed"), as_read.alias("as_read"))
-    documents = parsed.select(*messages.columns, F.posexplode(pairs).alias("doc_pos", "pair"))
-    return documents.where(F.col("pair.parsed").isNotNull()).select(
-        *messages.columns,
-        "doc_pos",
-        strict_json.json_type(F.col("pair.parsed")).alias("json_type"),
-        strict_json.member_text(F.col("pair.parsed"), F.col("pair.as_read")).alias("document"),
-    )
+    is_single = strict_json.is_object(F.col("parsed"))
+    cut = apply_to_texts(json_text.documents, "array<string>", F.when(~is_single, F.col("msg_value")))
+    texts = F.when(is_single, F.array("msg_value")).otherwise(cut)
+    parsed = with_parsed_json(spread(messages), "parsed", F.col("msg_value"))
+    documents = parsed.select(*messages.columns, F.posexplode(texts).alias("doc_pos", "document"))
+    json_type = strict_json.json_type(F.col("document")).alias("json_type")
+    return documents.select(*messages.columns, "doc_pos", json_type, "document")
 
 
 def judge_raw_messages(messages: DataFrame) -> DataFrame:
@@ -58,12 +58,8 @@ def judge_raw_messages(messages: DataFrame) -> DataFrame:
 
     A message that is not JSON has the one verdict ``invalid_json``. An empty array has none.
     """
-
-    def verdict(document: Column, position: Column) -> Column:
-        return _verdict_list(document, RAW_MOVIE)[0].withField("doc_pos", position)
-
-    judged = with_evaluated(_with_documents(messages), "verdicts", F.transform("documents", verdict))
-    return judged.select(*messages.columns, "verdicts")
+    parsed = with_parsed_json(spread(messages), "parsed", F.col("msg_value"))
+    return with_evaluated(parsed, "verdicts", _verdicts(F.col("msg_value"), RAW_MOVIE, split=True)).drop("parsed")
 
 
 def raw_documents(judged: DataFrame) -> DataFrame:
@@ -73,12 +69,13 @@ def raw_documents(judged: DataFrame) -> DataFrame:
 
 def check_classified(rows: DataFrame, text: str = "msg_value") -> DataFrame:
     """Add either the classified ``movie`` that the column ``text`` holds, or a ``reason``."""
-    return check_documents(with_parsed_json(rows, "document", F.col(text)), CLASSIFIED_MOVIE)
+    return check_documents(spread(rows), F.col(text), CLASSIFIED_MOVIE)
 
 
-def check_documents(documents: DataFrame, schema: StructType) -> DataFrame:
-    """Replace the variant column ``document`` by either a ``movie`` of this schema or a ``reason``."""
-    return documents.select("*", F.inline(_verdict_list(F.col("document"), schema))).drop("document")
+def check_documents(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+    """Add either the ``movie`` of this schema that ``text`` holds, or a ``reason``."""
+    checked = with_parsed_json(rows, "parsed", text).withColumn("verdict", F.explode(_verdicts(text, schema)))
+    return checked.select(*rows.columns, "verdict.reason", "verdict.movie")
 
 
 def valid_movies(checked: DataFrame, *keep: Column | str) -> DataFrame:
@@ -126,13 +123,35 @@ def hourly_funnel(judged: DataFrame) -> DataFrame:
     return counts.select("hour_start", "messages", "unreadable", documents, "invalid", "unreviewed", "passed")
 
 
-def _with_documents(messages: DataFrame) -> DataFrame:
-    """Add ``is_array`` and the variants ``documents``. Text that is not JSON gives one document, SQL null."""
-    parsed = with_parsed_json(messages, "parsed", F.col("msg_value"))
-    documents = F.coalesce("elements", F.array("parsed"))
-    return parsed.withColumn("elements", F.col("parsed").try_cast("array<variant>")).select(
-        *messages.columns, F.col("elements").isNotNull().alias("is_array"), documents.alias("documents")
-    )
+def _verdicts(text: Column, schema: StructType, split: bool = False) -> Column:
+    """The ``reason``, ``movie`` and ``doc_pos`` of each document of a text whose variant is the column ``parsed``."""
+    parsed = F.col("parsed")
+    documents = F.coalesce(parsed.try_cast("array<variant>"), F.array(parsed)) if split else F.array(parsed)
+    first = F.transform(documents, lambda document, at: _verdict_list(document, schema)[0].withField("doc_pos", at))
+    verdicts_type = f"array<struct<reason:string,movie:{schema.simpleString()},doc_pos:int>>"
+    second = second_reading(text, parsed, partial(_judge_text, schema=schema, split=split), verdicts_type)
+    return F.coalesce(second, first)
+
+
+def _judge_text(text: str, schema: StructType, split: bool) -> list[tuple] | None:
+    """The same verdicts without Spark's parser, and None for a text that is indeed not JSON."""
+
+    def verdict(document: object) -> tuple:
+        if not isinstance(document, dict):
+            return NOT_OBJECT, None
+        try:
+            movie = json_text.read_as(document, schema)
+        except TypeError:
+            return MISSING_FIELD if json_text.lacks_field(document, schema) else WRONG_TYPE, None
+        is_valid = all(review.get("sentiment", 0) in (0, 1) for review in movie["reviews"])
+        return (None, movie) if is_valid else (BAD_SENTIMENT, None)
+
+    try:
+        value = json_text.parse(text)
+    except ValueError:
+        return None
+    documents = value if split and isinstance(value, list) else [value]
+    return [(*verdict(document), position) for position, document in enumerate(documents)]
 
 
 def _reject(position: Column, reason: Column) -> Column:

@@ -5,10 +5,11 @@ again, and ``''`` is a name like any other. Means are truncated before they are
 they go to the smaller name.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.movie import review_count, sentiment_score, truncated_mean
+from reelmood.functions.ratings import PART_TYPE, PLACES, mean_rating, rating_parts
 from reelmood.operators.ranking import top_k, top_k_per_group
 
 GENRE = "genre"
@@ -79,61 +80,73 @@ def best_of(means: DataFrame, key: str, size: int = BOARD_SIZE) -> DataFrame:
 def rating_against_sentiment(scored: DataFrame) -> DataFrame:
     """The truncated means of site rating and sentiment score over all movies; no row if there are none."""
     movies = F.count("*")
-    return scored.agg(
+    sums = F.array(*(F.sum(F.get("parts", place)) for place in range(PLACES)))
+    totals = scored.withColumn("parts", rating_parts(F.col("score"))).agg(
         movies.alias("movies"),
-        truncated_mean(F.sum(_exact_rating()), movies).alias("score"),
+        mean_rating(sums, movies).alias("score"),
         truncated_mean(F.sum("sentiment_score"), movies).alias("sentiment"),
-    ).where(F.col("movies") > 0)
+    )
+    return totals.where(F.col("movies") > 0)
 
 
-def result_totals(scored: DataFrame) -> DataFrame:
+def result_totals(scored: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The sums behind all five results, by ``topic`` and ``name``, from one pass and one shuffle.
 
-    On a stream this is the whole state, so the five results always reflect the same movies.
+    ``earlier`` totals are added in. On a stream this is the whole state, so the five results always reflect the
+    same movies. The names of the topic ``score`` are the places of the ratings' parts, of which every movie has 0.
     """
     names_by_topic = F.create_map(
         *(F.lit(GENRE), F.col("genres")),
         *(F.lit(DIRECTOR), F.array("director")),
         *(F.lit(ACTORS), F.col("actors")),
         *(F.lit(YEARS), F.array(F.when(F.col("year") > 0, F.col("year").cast("string")))),
-        *(F.lit(SCORE), F.array(F.lit("sentiment"))),
+        *(F.lit(SCORE), rating_parts(F.col("score")).cast("array<string>")),
     )
-    return (
-        scored.select("sentiment_score", "score", F.explode(names_by_topic).alias("topic", "names"))
-        .select("sentiment_score", "score", "topic", F.explode("names").alias("name"))
+    is_rating = F.col("topic") == SCORE
+    credits = (
+        scored.select("sentiment_score", F.explode(names_by_topic).alias("topic", "names"))
+        .select("sentiment_score", "topic", F.posexplode("names").alias("place", "name"))
         .where(F.col("name").isNotNull())
-        .groupBy("topic", "name")
-        .agg(
-            F.count("*").alias("movies"),
-            F.sum("sentiment_score").alias("score_sum"),
-            F.sum(F.when(F.col("topic") == SCORE, _exact_rating())).alias("rating_sum"),
+        .select(
+            "topic",
+            F.when(is_rating, F.col("place").cast("string")).otherwise(F.col("name")).alias("name"),
+            F.lit(1).cast("bigint").alias("movies"),
+            F.col("sentiment_score").cast("bigint").alias("score_sum"),
+            F.when(is_rating, F.col("name").cast(PART_TYPE)).cast("decimal(38,6)").alias("rating_sum"),
         )
     )
+    sums = (F.sum(name).alias(name) for name in ("movies", "score_sum", "rating_sum"))
+    return (credits if earlier is None else credits.unionByName(earlier)).groupBy("topic", "name").agg(*sums)
+
+
+def board_groups() -> list[Column]:
+    """Which totals compete with each other. Every genre is a group of its own, and so is always kept."""
+    return [F.col("topic"), F.when(~F.col("topic").isin(*RANKED_TOPICS), F.col("name"))]
+
+
+def board_order() -> list[Column]:
+    """The order of totals on a board."""
+    mean, name = truncated_mean(F.col("score_sum"), F.col("movies")), F.col("name")
+    return [mean.desc(), F.when(F.col("topic") == YEARS, name.try_cast("int")), name]
 
 
-def results_of(totals: DataFrame, board_size: int = BOARD_SIZE) -> DataFrame:
-    """The published ``topic``, ``name`` and ``value`` rows, from the rows of ``result_totals``."""
+def published_entries(boards: DataFrame) -> DataFrame:
+    """The ``topic``, ``name`` and ``value`` rows for those totals that are on a board."""
     topic, name, movies = F.col("topic"), F.col("name"), F.col("movies")
-    means = totals.withColumn("mean", truncated_mean(F.col("score_sum"), movies))
-    # Outside the ranked topics every name is a group of its own, and so is always kept.
-    groups = [topic, F.when(~topic.isin(*RANKED_TOPICS), name)]
-    order = [F.desc("mean"), F.when(topic == YEARS, name.try_cast("int")), name]
-    entries = F.array(
-        F.struct(name, F.col("mean").alias("value")),
-        F.struct(
-            F.lit("score").alias("name"),
-            F.when(topic == SCORE, truncated_mean(F.col("rating_sum"), movies)).alias("value"),
-        ),
-    )
-    kept = top_k_per_group(means, groups, order, board_size)
-    return kept.select("topic", F.inline(entries)).where(F.col("value").isNotNull())
+    mean = truncated_mean(F.col("score_sum"), movies)
+    parts = F.collect_list(F.when(topic == SCORE, F.struct(name.try_cast("int"), "rating_sum")))
+    rating = mean_rating(F.sort_array(F.col("parts"))["rating_sum"], movies)
+    overall = F.create_map(F.lit("sentiment"), mean, F.lit("score"), rating)
+    entries = F.when(topic != SCORE, F.create_map(name, mean)).when(name == "0", overall)
+    gathered = boards.withColumn("parts", parts.over(Window.partitionBy(topic)))
+    return gathered.select("topic", F.explode(entries).alias("name", "value")).where(F.col("value").isNotNull())
 
 
-def five_results(scored: DataFrame) -> DataFrame:
-    """The five results of a table of scored movies, as ``topic``, ``name`` and ``value``."""
-    return results_of(result_totals(scored))
+def counted_movies(totals: DataFrame) -> int:
+    """The number of movies behind the rows of ``result_totals``."""
+    return totals.where(F.col("topic") == SCORE).agg(F.zeroifnull(F.max("movies"))).first()[0]
 
 
-def _exact_rating() -> Column:
-    # Summed as floats, 6.7, 9.4 and 7.9 can average just under 8, and truncation would then give 7.
-    return F.col("score").try_cast("decimal(24,6)")
+def five_results(scored: DataFrame) -> DataFrame:
+    """The five results of a table of scored movies, as ``topic``, ``name`` and ``value``."""
+    return published_entries(top_k_per_group(result_totals(scored), board_groups(), board_order(), BOARD_SIZE))

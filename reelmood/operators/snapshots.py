@@ -5,13 +5,13 @@ The snapshots of a topic are ordered by ``sent_at`` and then ``message_id``, nev
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, MapType, StringType
 
-from reelmood.functions import strict_json
+from reelmood.functions import json_text, strict_json
 from reelmood.functions.text import read_integer
 from reelmood.functions.times import utc_day
-from reelmood.operators.costly import with_evaluated
-from reelmood.operators.json_parsing import with_parsed_json
+from reelmood.operators.costly import spread, with_evaluated
+from reelmood.operators.json_parsing import second_reading, with_parsed_json
 from reelmood.operators.ordering import with_previous
 from reelmood.operators.ranking import latest_per_key
 from reelmood.operators.results import YEARS
@@ -36,11 +36,12 @@ def decode_snapshots(messages: DataFrame) -> DataFrame:
 
     A snapshot has at least one entry and only 32-bit integers as values; one other value spoils the message.
     """
-    parsed = with_parsed_json(messages, "parsed", F.col("msg_value"))
+    parsed = with_parsed_json(spread(messages), "parsed", F.col("msg_value"))
     values = F.map_values(F.col("parsed").try_cast("map<string,variant>"))
     all_integers = F.forall(values, lambda value: strict_json.conforms(value, IntegerType()))
     entries = F.when(all_integers, F.col("parsed").try_cast("map<string,bigint>").cast("map<string,int>"))
-    decoded = with_evaluated(parsed, "entries", entries)
+    oversized = second_reading(F.col("msg_value"), F.col("parsed"), _read_entries, "map<string,int>")
+    decoded = with_evaluated(parsed, "entries", F.coalesce(entries, oversized))
     return decoded.where(F.size("entries") > 0).drop("parsed", "msg_value")
 
 
@@ -88,3 +89,10 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
 
 def _old_and_new(_name: Column, old: Column, new: Column) -> Column:
     return F.struct(old.alias("old_value"), new.alias("new_value"))
+
+
+def _read_entries(text: str) -> dict[str, int] | None:
+    try:
+        return json_text.read_as(json_text.parse(text), MapType(StringType(), IntegerType()))
+    except (TypeError, ValueError):
+        return None

@@ -1,9 +1,13 @@
 """From the crawler's fetch log to movies."""
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.jobs import crawl
+from reelmood.functions.times import utc_day
+from reelmood.jobs import crawl, crawl_changes
 from reelmood.operators import enrichment, extraction
 from reelmood.operators.results import RESULT_TOPICS
 from reelmood.operators.snapshots import current_results
@@ -12,6 +16,8 @@ from reelmood.sources.topics import FolderBroker
 from reelmood.workspace import scratch_folder
 
 CRAWL_LOADS = 3
+# The UTC days on which the second and the third load of a growing crawl begin.
+LOAD_STARTS = (date(2024, 2, 10), date(2024, 3, 10))
 
 
 def upsert_current_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +86,16 @@ def crawl_to_results(spark: SparkSession, data_dir: str) -> DataFrame:
     broker = inputs.broker(spark, data_dir, work)
     crawl.fetch_and_process(inputs.fetches(spark, data_dir), broker, inputs.models(spark, data_dir), work)
     return current_results(broker.read(*RESULT_TOPICS))
+
+
+def publish_crawl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the crawl in three loads, publish the films that each adds or changes, and return every change."""
+    work = scratch_folder(spark)
+    catalog, broker = crawl_changes.CrawlCatalog(spark, f"{work}/catalog"), inputs.broker(spark, data_dir, work)
+    load_no = sum(((utc_day(F.col("fetched_at")) >= start).cast("int") for start in LOAD_STARTS), F.lit(1))
+
+    def changes_of(number: int) -> DataFrame:
+        load = inputs.fetches(spark, data_dir).where(load_no == number)
+        return crawl_changes.publish_changes(load, catalog, broker).select(F.lit(number).alias("load_no"), "*")
+
+    return reduce(DataFrame.unionByName, map(changes_of, range(1, len(LOAD_STARTS) + 2)))

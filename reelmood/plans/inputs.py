@@ -5,8 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.learning.stop_words import StopWords, read_stop_words
 from reelmood.operators.results import RESULT_TOPICS, scored_movies
-from reelmood.sources import corpus
 from reelmood.sources.models import ModelStore
 from reelmood.sources.tables import read_table, table_path
 from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, FolderBroker
@@ -38,9 +38,9 @@ def corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_files")
 
 
-def stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+def stop_words(spark: SparkSession, data_dir: str) -> StopWords:
     """The words that training leaves out."""
-    return corpus.stop_word_list(read_table(spark, data_dir, "stop_words"))
+    return read_stop_words(read_table(spark, data_dir, "stop_words"))
 
 
 def models(spark: SparkSession, data_dir: str) -> ModelStore:
@@ -58,5 +58,5 @@ def loads(log: DataFrame, id_column: str, count: int) -> list[DataFrame]:
     """A whole log as consecutive loads of about equal size, in the order in which its rows were logged."""
     row_id = F.col(id_column)
     cuts = log.agg(F.percentile_approx(row_id, [index / count for index in range(1, count)])).first()[0]
-    past_cut = [F.lit(True), *(row_id > cut for cut in cuts or []), F.lit(False)]
+    past_cut = [F.lit(True), *(row_id > cut for cut in cuts or [0] * (count - 1)), F.lit(False)]
     return [log.where(past_start & ~past_end) for past_start, past_end in pairwise(past_cut)]

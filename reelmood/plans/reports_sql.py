@@ -1,6 +1,6 @@
 """The exact queries of ``reports`` in DuckDB's SQL."""
 
-from reelmood.plans.results_sql import scored
+from reelmood.plans.results_sql import score, scored
 
 ESTABLISHED_LEADERBOARDS = f"""
     WITH {scored("movies")},
@@ -77,3 +77,17 @@ BOX_OFFICE_BY_SENTIMENT = f"""
            CAST(sum(gross) AS DECIMAL(38, 0)) AS total_gross, count(*) FILTER (gross > budget) AS profitable,
            median(gross / budget) AS median_return
     FROM scored WHERE budget > 0 AND gross > 0 GROUP BY sentiment_score"""
+
+FILM_HISTORY = f"""
+    WITH moments AS (
+        SELECT title, year, received_at,
+               {{'gross': gross, 'score': score, 'review_count': CAST(len(reviews) AS INTEGER),
+                'sentiment_score': {score}}} AS state
+        FROM movies WHERE title <> ''
+        QUALIFY row_number() OVER (PARTITION BY title, year, received_at ORDER BY movie_id DESC) = 1
+    ), changes AS (
+        FROM moments QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY title, year ORDER BY received_at)
+    )
+    SELECT title, year, CAST(row_number() OVER film AS INTEGER) AS version, received_at AS valid_from,
+           lead(received_at) OVER film AS valid_to, state.*
+    FROM changes WINDOW film AS (PARTITION BY title, year ORDER BY received_at)"""

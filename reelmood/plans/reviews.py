@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.jobs import rescoring
-from reelmood.learning import evaluation, explanation, themes, word_usage
+from reelmood.learning import aspects, calibration, evaluation, explanation, themes, word_usage
 from reelmood.learning.scoring import with_prediction
 from reelmood.operators.reviews import hand_labelled, review_rows
 from reelmood.plans import inputs
@@ -96,6 +96,20 @@ def review_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.describe_themes(themes.assign_themes(reviews, inputs.stop_words(spark, data_dir)))
 
 
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sentences on each movie's acting, plot, music and other aspects are judged by the newest model."""
+    return aspects.sentiment_by_aspect(inputs.movies(spark, data_dir), inputs.models(spark, data_dir).newest())
+
+
+def calibrate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each movie's expected score, from probabilities that the hand labels give the newest model's margins."""
+    model = inputs.models(spark, data_dir).newest()
+    labelled = hand_labelled(explode_reviews(spark, data_dir), read_table(spark, data_dir, "review_labels"))
+    if (sigmoid := calibration.fit_sigmoid(labelled, model)) is None:
+        return no_rows(spark, "movie_id bigint, review_count int, expected_score double")
+    return calibration.expected_scores(inputs.movies(spark, data_dir), model, sigmoid)
+
+
 def _new_sentiments(table: SnapshotTable) -> DataFrame:
     sentiments = F.col("reviews.sentiment").alias("sentiments")
     return table.read().select("movie_id", sentiments, "changed", "sentiment_score")

@@ -136,3 +136,16 @@ VOCABULARY_GAPS = f"""
     FROM (SELECT movie_id, review_pos, unnest({terms("content")}) AS term FROM review_rows)
     WHERE term NOT IN (SELECT term FROM model_terms WHERE age = 1 UNION ALL SELECT word FROM stop_words)
     GROUP BY term"""
+
+ASPECT_SENTIMENT = rf"""
+    WITH {review_rows},
+    sentences AS (SELECT movie_id, unnest(regexp_split_to_array(content, '[.!?\n]')) AS content FROM review_rows),
+    mentions AS (
+        FROM (SELECT *, unnest(list_distinct({terms("content")})) AS aspect FROM sentences)
+        WHERE aspect IN (
+            'acting', 'cast', 'dialogue', 'effects', 'ending', 'music', 'pacing', 'plot', 'script', 'story'
+        )
+    ), {margins("mentions")}
+    SELECT movie_id, aspect, count(*) AS mentions, CAST(sum(predicted) AS BIGINT) AS positive,
+           CAST(10 * sum(predicted) // count(*) AS INTEGER) AS aspect_score
+    FROM mentions JOIN margins USING (content) WHERE age = 1 GROUP BY movie_id, aspect"""

@@ -3,19 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmood.functions import json_text
 from reelmood.functions.movie import review_count, truncated_mean
+from reelmood.jobs import archive, messaging
 from reelmood.operators import results
+from reelmood.operators.json_parsing import apply_to_texts
+from reelmood.operators.messages import check_classified
 from reelmood.operators.snapshots import current_results
 from reelmood.plans import inputs
+from reelmood.schemas import MOVIE_FIELDS
 from reelmood.sources.archive import read_archive
 from reelmood.sources.tables import read_table
-from reelmood.sources.topics import CLASSIFIED_TOPIC, RAW_TOPIC, Broker
-from reelmood.streaming import archiving, classification, dashboard, hygiene, running_results
+from reelmood.sources.topics import CLASSIFIED_TOPIC, LATEST, RAW_TOPIC, Broker, header
+from reelmood.streaming import annotation, archiving, classification, dashboard, hygiene, running_results
 from reelmood.streaming.application import process_movies
 from reelmood.streaming.runner import drain
 from reelmood.workspace import scratch_folder
 
 CLEAN_TOPIC = "clean"
+REPLAY_TOPIC = "replayed"
 HISTORY_LOADS = 3
 
 
@@ -129,6 +135,58 @@ def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.read()
 
 
+def stream_annotate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write sentiments into the raw topic's documents, and return them with the undeclared fields that they kept."""
+    work = scratch_folder(spark)
+    broker = inputs.broker(spark, data_dir, work, RAW_TOPIC)
+    drain(annotation.annotate_topic(broker, inputs.models(spark, data_dir), f"{work}/checkpoint"))
+    names = apply_to_texts(json_text.names, "array<string>", F.col("msg_value"))
+    return check_classified(broker.read(CLASSIFIED_TOPIC)).select(
+        header("message_id", "bigint"),
+        header("doc_pos", "int"),
+        "msg_value",
+        F.col("movie.reviews.sentiment").alias("sentiments"),
+        F.sort_array(F.array_except(names, F.lit(list(MOVIE_FIELDS)))).alias("extra_fields"),
+    )
+
+
+def stream_results_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the five results to the end of a topic full of stored movies, and return those of the later messages."""
+    work = scratch_folder(spark)
+    broker, checkpoint = inputs.broker(spark, data_dir, work), f"{work}/checkpoint"
+    messaging.publish_movies(inputs.movies(spark, data_dir), broker)
+    drain(running_results.publish_five_results(broker, checkpoint, start=LATEST))
+    broker.publish(CLASSIFIED_TOPIC, read_table(spark, data_dir, "classified_messages"))
+    drain(running_results.publish_five_results(broker, checkpoint, start=LATEST))
+    counted = results.counted_movies(running_results.read_result_state(spark, checkpoint))
+    return _published_results(broker).withColumn("counted_movies", F.lit(counted).cast("bigint"))
+
+
+def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the classified topic, publish the archive to an empty topic, and return that topic."""
+    work = scratch_folder(spark)
+    broker = inputs.broker(spark, data_dir, work, CLASSIFIED_TOPIC)
+    drain(archiving.archive_topic(broker, f"{work}/archive", f"{work}/checkpoint"))
+    archive.replay_archive(f"{work}/archive", broker, REPLAY_TOPIC)
+    return broker.read(REPLAY_TOPIC).select("msg_value")
+
+
+def recover_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the five results from the archive of half the classified topic, carry on, and return them."""
+    work = scratch_folder(spark)
+    broker = inputs.broker(spark, data_dir, work)
+    archiver = archiving.archive_topic(broker, f"{work}/archive", f"{work}/archiver")
+    compacted = archive.CompactedArchive(spark, f"{work}/archive", f"{work}/compacted")
+    before_loss, after_loss = inputs.loads(read_table(spark, data_dir, "classified_messages"), "message_id", 2)
+    broker.publish(CLASSIFIED_TOPIC, before_loss)
+    drain(archiver)
+    broker.publish(CLASSIFIED_TOPIC, after_loss)
+    drain(archive.recover_results(compacted, f"{work}/archiver", broker, f"{work}/results"), archiver)
+    compacted.compact()
+    counts = {"stored_movies": compacted.movies.read().count(), "rejected_lines": compacted.rejects.read().count()}
+    return _published_results(broker).withColumns({name: F.lit(rows).cast("bigint") for name, rows in counts.items()})
+
+
 def _classify_raw_log(spark: SparkSession, data_dir: str, choose: classification.ModelChoice) -> DataFrame:
     work = scratch_folder(spark)
     broker, store = inputs.broker(spark, data_dir, work, RAW_TOPIC), inputs.models(spark, data_dir)

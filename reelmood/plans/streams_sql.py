@@ -85,3 +85,12 @@ STREAM_TOPIC_HEALTH = f"""
            count(doc_pos) AS documents, count(*) FILTER (NOT valid) AS invalid,
            count(*) FILTER (len(movie.reviews) = 0) AS unreviewed, count(*) FILTER (len(movie.reviews) > 0) AS passed
     FROM raw LEFT JOIN checked USING (message_id, sent_at) GROUP BY hour_start"""
+
+REPLAY_ARCHIVE = ARCHIVE_STREAM
+STREAM_RESULTS_FROM_LATEST = f"""
+    WITH {scored_messages} SELECT *, (SELECT count(*) FROM scored) AS counted_movies FROM ({five_results})"""
+RECOVER_FROM_ARCHIVE = f"""
+    WITH {scored_messages}
+    SELECT *, (SELECT count(*) FROM classified) AS stored_movies,
+           (SELECT count(msg_value) FROM checked WHERE NOT valid) AS rejected_lines
+    FROM ({five_results})"""

@@ -37,6 +37,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(str(folder)).select(value.alias("msg_value"))
 
 
+def last_archived_batch(spark: SparkSession, folder: str) -> int | None:
+    """The number of the last batch whose files the archive has finished."""
+    finished = (Folder(spark, folder) / "_spark_metadata").names()
+    return max((int(name.removesuffix(".compact")) for name in finished), default=None)
+
+
 def read_old_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``line`` of an old archive's batch folders, with the ``path`` of its file inside the archive."""
     path = F.regexp_extract(F.col("_metadata.file_path"), r".*/(save-[^/]*/.*)", 1)

@@ -11,7 +11,8 @@ from reelmood.workspace import cut_lineage
 TRAIN = "train"
 TEST = "test"
 LABELLED_PATH = rf"\A({TRAIN}|{TEST})/({POSITIVE}|{NEGATIVE})/[^./][^/]*\.txt\z"
-MAX_STOP_WORDS = 10_000
+# Inside the folder of a split: the two subfolders, and the texts in them.
+LABELLED_ENTRY = rf"\A(?:{POSITIVE}|{NEGATIVE})(?:/[^/]+\.txt)?\z"
 
 
 def labelled_texts(files: DataFrame, split: str | None = None) -> DataFrame:
@@ -28,25 +29,17 @@ def labelled_texts(files: DataFrame, split: str | None = None) -> DataFrame:
 
 
 def read_corpus(spark: SparkSession, training_folder: str, test_folder: str) -> DataFrame:
-    """The files of a training and a test folder as one table, under ``train/`` and ``test/``.
+    """The labelled files of a training and a test folder as one table, under ``train/`` and ``test/``.
 
     The table is stored, so that the many small files are opened only once.
     """
     training, test = (
-        read_text_files(spark, folder).withColumn("path", F.concat(F.lit(f"{split}/"), "path"))
+        read_text_files(spark, folder, LABELLED_ENTRY).withColumn("path", F.concat(F.lit(f"{split}/"), "path"))
         for split, folder in ((TRAIN, training_folder), (TEST, test_folder))
     )
     return cut_lineage(training.unionByName(test))
 
 
-def stop_word_list(words: DataFrame) -> list[str]:
-    """The words in a table's one column. They become part of query plans, so a huge list is refused."""
-    rows = words.limit(MAX_STOP_WORDS + 1).collect()
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"A list of stop words may have {MAX_STOP_WORDS} entries at most")
-    return sorted({word for (word,) in rows if word})
-
-
 def english_stop_words() -> list[str]:
     """The English stop words that come with Spark."""
     return StopWordsRemover.loadDefaultStopWords("english")

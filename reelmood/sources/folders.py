@@ -1,6 +1,6 @@
 """Folder operations on any file system that Spark itself can write to."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from uuid import uuid4
@@ -30,9 +30,24 @@ class Folder:
         """Whether the path is a single file."""
         return self._file_system.isFile(self._location)
 
-    def size(self) -> int:
-        """The bytes in all files below this folder."""
-        return self._file_system.getContentSummary(self._location).getLength()
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Make a small file, which readers see whole or not at all. It must not exist yet."""
+        with Folder(self.spark, self.path.rpartition("/")[0]).staging() as staged:
+            stream = self._file_system.create(staged._location)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            if not staged.commit_as(self):
+                raise FileExistsError(self.path)
 
     def names(self) -> list[str]:
         """The entries that Spark does not treat as hidden, sorted. A missing folder has none."""
@@ -52,10 +67,15 @@ class Folder:
         self.create()
         self._file_system.deleteOnExit(self._location)
 
-    def add(self, name: str, writer: DataFrameWriter) -> bool:
-        """Write the subfolder ``name`` so that readers see all of it or none. False if it exists, and is kept."""
+    def add(self, name: str, writer: DataFrameWriter, subfolders: Iterable[str] = ()) -> bool:
+        """Write the subfolder ``name`` so that readers see all of it or none. False if it exists, and is kept.
+
+        It has the given ``subfolders`` even if the writer puts nothing into them.
+        """
         with self.staging() as staged:
             writer.save(staged.path)
+            for subfolder in subfolders:
+                (staged / subfolder).create()
             return staged.commit_as(self / name)
 
     @contextmanager

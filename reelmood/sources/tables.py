@@ -5,13 +5,12 @@ failed job leaves the table as it was and a running reader keeps its files. Each
 time. Readers pass the schema, so a table that nothing was written to yet is simply empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmood.operators.ranking import latest_per_key
 from reelmood.schemas import INPUT_TABLES
 from reelmood.sources.folders import Folder
 
@@ -20,9 +19,6 @@ Schema = StructType | str
 VERSION_PREFIX = "version="
 # How many of its own versions a long-running writer leaves for readers that are still busy with them.
 VERSIONS_KEPT = 10
-# A keyed table is compacted once its pending loads are this large next to its base, or this many.
-MAX_PENDING_SHARE = 0.5
-MAX_PENDING_LOADS = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,10 +67,10 @@ class _VersionedTable:
         """The names of the version folders, oldest first."""
         return [name for name in self.folder.names() if name.startswith(VERSION_PREFIX)]
 
-    def _add_version(self, writer: DataFrameWriter) -> Folder:
+    def _add_version(self, writer: DataFrameWriter, subfolders: Iterable[str] = ()) -> Folder:
         last = max((int(name.removeprefix(VERSION_PREFIX)) for name in self.versions()), default=0)
         name = f"{VERSION_PREFIX}{last + 1:010d}"
-        if not self.folder.add(name, writer):
+        if not self.folder.add(name, writer, subfolders):
             raise FileExistsError(f"Another job is writing to {self.folder.path}")
         return self.folder / name
 
@@ -101,6 +97,16 @@ class SnapshotTable(_VersionedTable):
         return self.spark.read.load((self.folder / versions[-1]).path, self.file_format, self.schema)
 
 
+class PublishedTable(SnapshotTable):
+    """A table for readers that know nothing of versions. Earlier ones are hidden, so its folder reads as the table."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table. What it held before is kept in the subfolder ``_superseded``."""
+        self._add_version(rows.write.format(self.file_format))
+        for version in self.versions()[:-1]:
+            (self.folder / version).commit_as(self.folder / "_superseded" / version)
+
+
 class PartitionedTable(_VersionedTable):
     """A Parquet table that is replaced partition by partition: of each, the newest version counts."""
 
@@ -108,9 +114,10 @@ class PartitionedTable(_VersionedTable):
         super().__init__(spark, path, schema)
         self.column = column
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``: one file for a small one, several for a large one."""
-        self._add_version(rows.hint("rebalance", self.column).write.format("parquet").partitionBy(self.column))
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Replace the partitions of these ``values`` by their ``rows``, also by none. A small one gets one file."""
+        writer = rows.hint("rebalance", self.column).write.format("parquet").partitionBy(self.column)
+        self._add_version(writer, (f"{self.column}={value}" for value in values))
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the partition column skips the other folders."""
@@ -124,64 +131,3 @@ class PartitionedTable(_VersionedTable):
             return empty
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*current.values()).select(*empty.columns)
-
-
-class KeyedTable:
-    """A table with one row per key: of all rows ever merged in, the one that is greatest in ``order``.
-
-    An upsert costs as much as its load, not as much as the table. Loads wait next to the base and readers see
-    both merged; once the loads have grown large, they are compacted into a new base. Because the greatest row
-    wins, neither the order of the loads nor merging one twice matters.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, keys: Sequence[str], order: Sequence[Column | str]
-    ):
-        self.keys = list(keys)
-        self.order = order
-        self._base = SnapshotTable(spark, path, schema)
-
-    def versions(self) -> list[str]:
-        """The names of the bases, oldest first. The first load and every compaction add one."""
-        return self._base.versions()
-
-    def exists(self) -> bool:
-        """Whether any load has been merged in."""
-        return bool(self.versions())
-
-    def upsert(self, load: DataFrame, delivery: str | None = None) -> None:
-        """Insert the load's new keys, and update the others where the load has the greater row."""
-        changes = latest_per_key(load, self.keys, self.order)
-        if not self.exists():
-            self._base.replace(changes)
-            return
-        pending = self._pending()
-        pending.append(changes, delivery)
-        pending_bytes = pending.folder.size()
-        base_bytes = self._current_version().size() - pending_bytes
-        if pending_bytes > MAX_PENDING_SHARE * base_bytes or len(pending.folder.names()) >= MAX_PENDING_LOADS:
-            self.compact()
-
-    def compact(self) -> None:
-        """Merge the pending loads into a new base."""
-        self._base.replace(self._merged(self._base.read(), self._pending().read()))
-
-    def read(self) -> DataFrame:
-        """The current row of every key. Base rows that no pending load touches are passed straight on."""
-        base = self._base.read()
-        if not self.exists() or not self._pending().folder.names():
-            return base
-        changes = self._pending().read()
-        changed_keys = changes.select(*self.keys)
-        untouched = base.join(changed_keys, self.keys, "left_anti")
-        contested = base.join(changed_keys, self.keys, "left_semi")
-        return untouched.unionByName(self._merged(contested, changes)).select(*base.columns)
-
-    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_per_key(stored.unionByName(changes), self.keys, self.order)
-
-    def _current_version(self) -> Folder:
-        return self._base.folder / self.versions()[-1]
-
-    def _pending(self) -> AppendTable:
-        return AppendTable(self._base.spark, f"{self._current_version().path}/_pending/loads", self._base.schema)

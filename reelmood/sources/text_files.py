@@ -6,45 +6,69 @@ any file system that Arrow knows (local or mounted, ``hdfs://``, ``s3://``, ``gs
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmood.sources.folders import Folder
+from reelmood.workspace import cut_lineage
 
 FILE_SCHEMA = "path string, content string"
+ENTRY_SCHEMA = "path string, is_file boolean, size bigint"
 BATCH_CHARACTERS = 16 * 2**20
+TASK_BYTES = 128 * 2**20
+# Opening a file takes about as long as reading this much of it.
+OPENING_BYTES = 64 * 2**10
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_text_files(spark: SparkSession, folder: str, wanted: str = "") -> DataFrame:
     """The ``path``, relative to ``folder``, and the UTF-8 ``content`` of every file below it.
 
-    Names that start with a dot are hidden. Bytes that are no UTF-8 become replacement characters.
+    Only the files and subfolders whose path has a match of the pattern ``wanted`` are opened. Names that start
+    with a dot are hidden. Bytes that are no UTF-8 become replacement characters. The subfolders of each depth
+    are listed in parallel, and the number of reading tasks follows the size of the files.
     """
     address = re.sub(r"\As3[an]:", "s3:", Folder(spark, folder).uri())
+    cores = spark.sparkContext.defaultParallelism
+    levels, folders, folder_count, size = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path")), 1, 0
+    while folder_count:
+        listing = folders.repartition(min(cores, folder_count), "path")
+        entries = listing.mapInArrow(partial(_list_folders, address), ENTRY_SCHEMA)
+        entries = cut_lineage(entries.where(F.col("path").rlike(wanted)))
+        folder_count, more = entries.agg(F.count_if(~F.col("is_file")), F.sum(F.col("size") + OPENING_BYTES)).first()
+        folders, size = entries.where(~F.col("is_file")).select("path"), size + (more or 0)
+        levels.append(entries.where("is_file").select("path"))
+    paths = reduce(DataFrame.union, levels).repartition(max(cores, size // TASK_BYTES), "path")
+    return paths.mapInArrow(partial(_read_files, address), FILE_SCHEMA)
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = _open(address).get_file_info(fs.FileSelector("", recursive=True))
-        paths = [entry.path for entry in entries if entry.is_file and "/." not in f"/{entry.path}"]
-        yield from pa.table({"path": pa.array(paths, pa.string())}).to_batches()
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        root, rows, characters = _open(address), [], 0
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with root.open_input_stream(path, compression=None) as file:
-                rows.append({"path": path, "content": file.read().decode("utf-8", "replace")})
-            characters += len(rows[-1]["content"])
-            if characters >= BATCH_CHARACTERS:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, characters = [], 0
-        if rows:
+
+def _list_folders(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    root = _open(address)
+    for path in _paths(batches):
+        visible = (entry for entry in root.get_file_info(fs.FileSelector(path)) if not entry.base_name.startswith("."))
+        if rows := [{"path": entry.path, "is_file": entry.is_file, "size": entry.size or 0} for entry in visible]:
             yield pa.RecordBatch.from_pylist(rows)
 
-    paths = spark.range(1, numPartitions=1).mapInArrow(list_files, "path string")
-    tasks = spark.sparkContext.defaultParallelism
-    return paths.repartition(tasks, "path").mapInArrow(read_files, FILE_SCHEMA)
+
+def _read_files(address: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    root, rows, characters = _open(address), [], 0
+    for path in _paths(batches):
+        with root.open_input_stream(path, compression=None) as file:
+            rows.append({"path": path, "content": file.read().decode("utf-8", "replace")})
+        characters += len(rows[-1]["content"])
+        if characters >= BATCH_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(rows)
+            rows, characters = [], 0
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
 
 
 def _open(address: str) -> fs.FileSystem:

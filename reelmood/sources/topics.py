@@ -1,13 +1,17 @@
 """Topics: logs of messages, kept in Kafka or in folders.
 
-Both transports hand out the same rows (``MESSAGE_SCHEMA``) and read a topic from its beginning. To publish,
-only ``msg_value`` is needed; ``headers`` can say where a message came from. Messages never have a key.
+Both transports hand out the same rows (``MESSAGE_SCHEMA``). To publish, only ``msg_value`` is needed;
+``headers`` can say where a message came from. Messages never have a key. A stream starts at a position, which is
+``earliest`` or a text that only the transport that made it understands.
 """
 
+import json
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from hashlib import md5
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +22,8 @@ from reelmood.sources.tables import AppendTable
 
 RAW_TOPIC = "raw"
 CLASSIFIED_TOPIC = "save"
+EARLIEST = "earliest"
+LATEST = "latest"
 
 MESSAGE_SCHEMA = (
     "topic string, message_id bigint, sent_at timestamp, msg_key string, msg_value string, "
@@ -40,8 +46,16 @@ class Broker(ABC):
         """The messages that these topics hold now."""
 
     @abstractmethod
-    def stream(self, *topics: str) -> DataFrame:
-        """The messages of these topics as a streaming DataFrame."""
+    def stream(self, *topics: str, start: str = EARLIEST) -> DataFrame:
+        """The messages of these topics from the position ``start`` on, as a streaming DataFrame."""
+
+    def position(self, topic: str, start: str) -> str:
+        """The position that ``start``, which may also be ``latest``, stands for at this moment."""
+        return start
+
+    @abstractmethod
+    def position_after(self, checkpoint: str, batch: int) -> str:
+        """How far a job that reads one topic had come with this batch, according to its checkpoint."""
 
     @abstractmethod
     def route(self, messages: DataFrame, delivery: str | None = None) -> None:
@@ -88,8 +102,17 @@ class FolderBroker(Broker):
     def read(self, *topics: str) -> DataFrame:
         return self._gather(topics, lambda path: AppendTable(self.spark, path, MESSAGE_SCHEMA).read())
 
-    def stream(self, *topics: str) -> DataFrame:
-        return self._gather(topics, self._follow)
+    def stream(self, *topics: str, start: str = EARLIEST) -> DataFrame:
+        return self._gather(topics, lambda path: self._follow(path, start))
+
+    def position(self, topic: str, start: str) -> str:
+        return _position_past(self.read(topic).inputFiles()) if start == LATEST else start
+
+    def position_after(self, checkpoint: str, batch: int) -> str:
+        last = json.loads(_offset(self.spark, checkpoint, batch))["logOffset"]
+        seen = self.spark.read.json(f"{checkpoint}/sources/0", "path string, batchId bigint")
+        files = seen.where(F.col("batchId") <= last).select("path").distinct()
+        return _position_past(path for (path,) in files.collect())
 
     def publish(self, topic: str, messages: DataFrame, delivery: str | None = None) -> None:
         log = AppendTable(self.spark, self._own_folder(topic).path, MESSAGE_SCHEMA)
@@ -117,7 +140,7 @@ class FolderBroker(Broker):
         )
         return reduce(DataFrame.unionByName, logs)
 
-    def _follow(self, path: str) -> DataFrame:
+    def _follow(self, path: str, start: str) -> DataFrame:
         folder = Folder(self.spark, path)
         if folder.is_file():
             # Spark streams folders and patterns but not single files, so name the file by a pattern.
@@ -126,7 +149,9 @@ class FolderBroker(Broker):
             folder.create()
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
-        return reader.parquet(path, recursiveFileLookup=True)
+        messages = reader.parquet(path, recursiveFileLookup=True)
+        # A filter on the file's name skips the file without opening it.
+        return messages if start == EARLIEST else messages.where(f"md5(_metadata.file_name) NOT IN ({start})")
 
 
 class KafkaBroker(Broker):
@@ -142,20 +167,23 @@ class KafkaBroker(Broker):
     def read(self, *topics: str) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", **self.source_options(topics)))
 
-    def stream(self, *topics: str) -> DataFrame:
+    def stream(self, *topics: str, start: str = EARLIEST) -> DataFrame:
         batch_messages = BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
         reader = self.spark.readStream.option("maxOffsetsPerTrigger", batch_messages)
-        return from_kafka_records(reader.load(format="kafka", **self.source_options(topics)))
+        return from_kafka_records(reader.load(format="kafka", **self.source_options(topics, start)))
+
+    def position_after(self, checkpoint: str, batch: int) -> str:
+        return _offset(self.spark, checkpoint, batch)
 
     def route(self, messages: DataFrame, delivery: str | None = None) -> None:
         to_kafka_records(messages).write.save(format="kafka", mode="append", **self.sink_options())
 
-    def source_options(self, topics: Sequence[str]) -> dict[str, str]:
-        """The connector's options for reading."""
+    def source_options(self, topics: Sequence[str], start: str = EARLIEST) -> dict[str, str]:
+        """The connector's options for reading. It saves the offsets behind ``latest`` in the checkpoint itself."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": ",".join(topics),
-            "startingOffsets": "earliest",
+            "startingOffsets": start,
             "includeHeaders": "true",
         }
 
@@ -189,6 +217,16 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def _offset(spark: SparkSession, checkpoint: str, batch: int) -> str:
+    return Folder(spark, f"{checkpoint}/offsets/{batch}").read_text().splitlines()[-1]
+
+
+def _position_past(files: Iterable[str]) -> str:
+    """A position in a folder topic lists the files before it, by digests of their names, which are unique."""
+    names = {unquote(file.rpartition("/")[2]) for file in files}
+    return ",".join(sorted(f"'{md5(name.encode()).hexdigest()}'" for name in names)) or EARLIEST
+
+
 def _stamped(messages: DataFrame) -> DataFrame:
     """Complete outgoing rows to whole messages. Forwarded messages keep their id and time."""
     # Ids count up from a random 62-bit start, which keeps deliveries apart without any coordination.

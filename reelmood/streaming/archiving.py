@@ -7,7 +7,7 @@ from reelmood.operators import films
 from reelmood.operators.messages import decode_classified
 from reelmood.schemas import MOVIE_COLUMNS
 from reelmood.sources.archive import archive_line
-from reelmood.sources.tables import KeyedTable
+from reelmood.sources.keyed_table import KeyedTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, Broker
 from reelmood.streaming.runner import StreamJob, append_files, each_batch
 

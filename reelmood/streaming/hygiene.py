@@ -1,7 +1,6 @@
 """Jobs that look after topics: removing the senders' retries, and measuring what gets lost."""
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
@@ -26,7 +25,8 @@ def drop_retries(broker: Broker, clean_topic: str, checkpoint: str, topic: str =
     messages = broker.stream(topic).where(F.col("msg_value").isNotNull())
     digest = F.unhex(F.sha2(F.concat_ws(" ", F.unix_micros("sent_at"), "msg_value"), 256))
     marked = messages.select("message_id", "sent_at", "msg_value", "headers", digest.alias("delivery"))
-    deliveries = marked.mapInArrow(_thin_out, marked.schema).dropDuplicates(["delivery"])
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    deliveries = marked.where(is_first("delivery")).dropDuplicates(["delivery"])
 
     def forward(batch: Batch) -> None:
         broker.publish(clean_topic, batch.rows, batch.name)
@@ -45,12 +45,10 @@ def watch_raw_topic(broker: Broker, table: SnapshotTable, checkpoint: str, topic
     return keep_table(hourly_funnel(judge_raw_messages(arrivals)), table, checkpoint)
 
 
-def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the repeats within each Arrow batch.
+def _is_first_in_batch(deliveries: pa.Array) -> pa.Array:
+    """Tells the repeats within each Arrow batch by their digests alone.
 
     Streaming de-duplication does nothing before its shuffle, so a storm of retries of one message would
     otherwise all go to one task.
     """
-    for batch in batches:
-        deliveries = batch["delivery"]
-        yield batch.take(pc.index_in(pc.unique(deliveries), value_set=deliveries))
+    return pc.equal(pc.index_in(deliveries, value_set=deliveries), np.arange(len(deliveries)))

@@ -13,44 +13,55 @@ from reelmood.operators.messages import decode_classified
 from reelmood.operators.snapshots import encode_snapshots
 from reelmood.sources.folders import Folder
 from reelmood.sources.tables import AppendTable, SnapshotTable, no_rows
-from reelmood.sources.topics import CLASSIFIED_TOPIC, Broker, headers
+from reelmood.sources.topics import CLASSIFIED_TOPIC, EARLIEST, Broker, headers
 from reelmood.streaming.runner import Batch, StreamJob, each_batch, keep_table
+from reelmood.streaming.shortlist import Ranking, Shortlist, read_state
 
-TOTALS_KEY_SCHEMA = "topic string, name string"
-TOTALS_SUMS_SCHEMA = "movies bigint, score_sum bigint, rating_sum decimal(34,6)"
+TOTALS_SCHEMA = "topic string, name string, movies bigint, score_sum bigint, rating_sum decimal(38,6)"
 GENRE_SUMS_SCHEMA = "genre string, history_movies bigint, stream_movies bigint, score_sum bigint"
 ROLLING_SCHEMA = "window_start date, genre string, movies bigint, mean_sentiment double"
 
 
-def scored_stream(broker: Broker, topic: str = CLASSIFIED_TOPIC) -> DataFrame:
+def scored_stream(broker: Broker, topic: str = CLASSIFIED_TOPIC, start: str = EARLIEST) -> DataFrame:
     """The valid, reviewed movies on a classified topic, with their ``sentiment_score``."""
-    return results.scored_movies(decode_classified(broker.stream(topic)))
+    return results.scored_movies(decode_classified(broker.stream(topic, start=start)))
 
 
-def publish_five_results(broker: Broker, checkpoint: str, topic: str = CLASSIFIED_TOPIC) -> StreamJob:
+def publish_five_results(
+    broker: Broker,
+    checkpoint: str,
+    topic: str = CLASSIFIED_TOPIC,
+    start: str = EARLIEST,
+    history: DataFrame | None = None,
+) -> StreamJob:
     """Keep the five all-time results, and after each batch publish every non-empty one to its own topic.
 
-    One query holds them all, so each message is parsed once. The whole state is ranked each time, because a
-    falling mean can let a name into the top ten that the batch never touched.
+    One query holds them all, so each message is parsed once, and a batch costs what it touches. ``start`` is
+    where to begin in the topic: ``earliest``, ``latest`` or a position. The totals begin with the classified movies
+    of ``history``. Both count only for a new checkpoint; a restart carries on from what is saved there.
     """
+    seed, saved_start = Folder(broker.spark, checkpoint) / "history", Folder(broker.spark, checkpoint) / "start"
+    if not saved_start.exists():
+        if history is not None:
+            restored = results.result_totals(results.scored_movies(history))
+            SnapshotTable(broker.spark, seed.path, TOTALS_SCHEMA).replace(restored)
+        saved_start.write_text(broker.position(topic, start))
+    # The earlier totals enter as a second source, so the checkpoint sees to it that they are added exactly once.
+    earlier = [broker.spark.readStream.schema(TOTALS_SCHEMA).parquet((seed / name).path) for name in seed.names()[-1:]]
+    totals = results.result_totals(scored_stream(broker, topic, saved_start.read_text()), *earlier)
+    leaders = Shortlist(totals, Ranking(["topic", "name"], results.board_groups(), results.board_order()), checkpoint)
 
     def publish(batch: Batch) -> None:
-        snapshots = encode_snapshots(results.results_of(batch.rows))
+        snapshots = encode_snapshots(results.published_entries(leaders.after(batch)))
         broker.route(snapshots.select("*", headers(batch=F.lit(batch.number))), batch.name)
 
-    totals = results.result_totals(scored_stream(broker, topic))
-    return each_batch(totals, publish, checkpoint, "complete", large_state=True)
+    return each_batch(totals, publish, checkpoint, "update", large_state=True)
 
 
 def read_result_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The totals of every name, as the checkpoint of ``publish_five_results`` holds them."""
-    totals = no_rows(spark, f"{TOTALS_KEY_SCHEMA}, {TOTALS_SUMS_SCHEMA}")
-    if not (Folder(spark, checkpoint) / "commits").names():
-        return totals
-    state = spark.read.format("statestore").load(str(checkpoint))
-    # The state names its columns after the aggregate functions, and keeps a flag next to a decimal sum.
-    sums = F.col("value").cast(f"struct<{TOTALS_SUMS_SCHEMA}, no_ratings boolean>")
-    return state.select("key", sums.alias("sums")).select("key.*", "sums.*").select(*totals.columns)
+    totals = no_rows(spark, TOTALS_SCHEMA)
+    return read_state(spark, checkpoint, totals.columns) if (Folder(spark, checkpoint) / "commits").names() else totals
 
 
 def leaderboard_table(spark: SparkSession, path: str, key: str, key_type: str = "string") -> SnapshotTable:
@@ -63,15 +74,19 @@ def publish_leaderboard(
 ) -> StreamJob:
     """Keep a top ten by any ``key`` of a stream of scored movies, in ``table`` and as snapshots on ``topic``.
 
-    Each partition of the state hands in only its own ten best, so the key may have any number of values.
+    The key may have any number of values, and a batch costs what it touches.
     """
+    sums = F.count("*").alias("movies"), F.sum("sentiment_score").alias("score_sum")
+    totals = credits.groupBy(key).agg(*sums)
+    value = truncated_mean(F.col("score_sum"), F.col("movies"))
+    leaders = Shortlist(totals, Ranking([key], [], [value.desc(), key]), checkpoint)
 
     def publish(batch: Batch) -> None:
-        table.replace(results.best_of(batch.rows, key))
+        table.replace(results.best_of(leaders.after(batch).select(key, "movies", value.alias("value")), key))
         board = table.read().select(F.lit(topic).alias("topic"), F.col(key).cast("string").alias("name"), "value")
         broker.route(encode_snapshots(board), batch.name)
 
-    return each_batch(results.sentiment_by(credits, key), publish, checkpoint, "complete", large_state=True)
+    return each_batch(totals, publish, checkpoint, "update", large_state=True)
 
 
 def genre_totals_table(spark: SparkSession, path: str) -> SnapshotTable:

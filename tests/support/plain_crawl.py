@@ -21,6 +21,10 @@ class TreeBuilder(HTMLParser):
         self.stack = [self.document.createElement("page")]
 
     def handle_starttag(self, tag, attrs):
+        for ended in {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}.get(tag, ()):
+            around = [element.tagName for element in self.stack if element.tagName in ("table", ended)]
+            if around[-1:] == [ended]:
+                self.handle_endtag(ended)
         element = self.stack[-1].appendChild(self.document.createElement(tag))
         for name, value in reversed(attrs):
             element.setAttribute(name, value or "")

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from reelmood import cli
-from reelmood.jobs import archive, catalog, crawl, messaging, rescoring
+from reelmood.jobs import archive, catalog, crawl, film_history, messaging, rescoring
 from reelmood.streaming import archiving, dashboard, hygiene
 from tests.support.compare import tuples_of
 from tests.support.tables import movie, write_files
@@ -41,6 +41,13 @@ def test_from_texts_and_dumps_to_charts(spark, run, broker, tmp_path, awkward_di
     run("decode --broker @topics --classified-topic clean --output @decoded --rejects @undecoded")
     assert tuples_of(messaging.decoded_table(spark, tmp_path / "decoded").read(), "title") == [("Alpha",), ("Beta",)]
 
+    run("annotate --broker @topics --classified-topic edited --models @models --state @state/edit --drain")
+    assert broker.read("edited").count() == 2
+    run("aggregate --broker @topics --classified-topic edited --start latest --state @state/late --drain")
+    run("compact-archive --archive @archive --output @typed")
+    run("recover --broker @topics --archive @archive --archive-state @state/archive --output @typed --state @new --drain")
+    assert tuples_of(broker.read("genre"), "msg_value") == [('{"Drama":8}',)] * 2
+
     stored = f"{awkward_dir}/movies.parquet"
     run(f"merge-films --broker @topics --movies {stored} --output @films --state @state/films --drain")
     assert ("Beta", "message") in tuples_of(archiving.film_table(spark, tmp_path / "films").read(), "title", "source")
@@ -55,6 +62,7 @@ def test_commands_over_a_crawl(spark, run, tmp_path, awkward_dir):
     assert run(f"fetch {pages} --broker @other --limit 3") == "Published 3 movies\n"
     models = f"{awkward_dir}/sentiment_models.parquet"
     assert "Dee" in run(f"run-all {pages} --broker @topics --models {models} --state @state")
+    assert "Changed places" in run(f"publish-changes {pages} --broker @changes --output @catalog")
     run(f"merge-pages {pages} --output @pages")
     assert crawl.page_table(spark, tmp_path / "pages").read().where("kind = 'budgets'").count() == 3
 
@@ -70,6 +78,8 @@ def test_commands_over_an_old_archive(spark, run, tmp_path):
 def test_commands_over_stored_tables(spark, run, tmp_path, awkward_dir):
     run(f"rescore --movies {awkward_dir}/movies.parquet --models {awkward_dir}/sentiment_models.parquet --output @new")
     assert not rescoring.rescored_table(spark, tmp_path / "new").read().isEmpty()
+    run(f"merge-history --movies {awkward_dir}/movies.parquet --output @history")
+    assert film_history.history_table(spark, tmp_path / "history").exists()
     assert "genre_sentiment: The truncated mean" in run("queries")
     assert "Comédie" in run(f"query --name genre_sentiment --data {awkward_dir}")
     run(f"query --name top_years --data {awkward_dir} --save-as @years")

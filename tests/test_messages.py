@@ -2,14 +2,16 @@
 
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelmood.functions import text
+from reelmood.functions import json_text, text
 from reelmood.jobs import catalog, messaging
 from reelmood.operators import messages as codec
 from reelmood.operators import snapshots
+from reelmood.operators.catalog import check_catalogs
 from reelmood.operators.json_parsing import with_parsed_json
 from reelmood.plans import messages as queries
 from reelmood.plans import messages_sql, steps
@@ -52,6 +54,7 @@ def test_json_is_exactly_one_strict_value(spark):
     expected = {value for value in texts if strict_loads(value) is not NOT_JSON}
     assert len(expected) > 50
     assert {value for (value,) in tuples_of(accepted, "text")} == expected
+    assert {value for value in texts if json_text.documents(value) is not None} == expected
 
 
 def test_messages_split_into_unchanged_documents(spark, data_dir):
@@ -172,3 +175,45 @@ def test_numbers_are_read_strictly(spark):
     rows = spark.createDataFrame([(value,) for value in cases], "value string")
     read = rows.select("value", text.read_integer(rows.value), text.read_decimal(rows.value))
     assert {value: tuple(numbers) for value, *numbers in tuples_of(read)} == cases
+
+
+def with_extra(document: dict, extra: str) -> str:
+    return f"{json.dumps(document)[:-1]}, {extra}}}"
+
+
+def test_members_keep_every_digit(spark):
+    numbers = ["0.12345678901234567890123", "9007199254740993.0", "1e400", '{"n": [1e-400]}']
+    exact = [json.loads(number, parse_float=Decimal) for number in numbers]
+    split = codec.split_documents(topic(spark, f"[{', '.join(numbers)}]")).select("doc_pos", "document")
+    dump = "{" + ", ".join(f'"{name}": {number}' for name, number in enumerate(numbers)) + "}"
+    entries = check_catalogs(spark.createDataFrame([("dump", dump)], "path string, content string"))
+    for found in (split, entries.select("entry_name", "msg_value")):
+        assert [json.loads(value, parse_float=Decimal) for _, value in tuples_of(found)] == exact
+
+
+def test_valid_json_of_any_size_or_depth_is_accepted(spark):
+    extras = [f'"long": "{"x" * 21_000_000}"', f'"{"n" * 60_000}": 1', f'"digits": {"7" * 5000}']
+    extras += [f'"deep": {"[" * depth}{"]" * depth}' for depth in (1100, 100_000)]
+    values = [with_extra(movie(), extra) for extra in extras]
+    broken = with_extra(movie(), f'"deep": {"[" * 100_000}1 2{"]" * 100_000}')
+    checked = codec.check_classified(topic(spark, *values, broken))
+    assert tuples_of(checked, "reason", "movie.year") == [(None, 1994)] * len(values) + [("invalid_json", None)]
+    judged = codec.raw_documents(codec.judge_raw_messages(topic(spark, f"[1, {values[-1]}, {json.dumps(movie())}]")))
+    assert tuples_of(judged, "doc_pos", "reason") == [(0, "not_object"), (1, None), (2, None)]
+    snapshot = snapshots.decode_snapshots(topic(spark, {"n" * 60_000: 7}))
+    assert tuples_of(snapshot, "entries") == [([("n" * 60_000, 7)],)]
+
+
+def test_the_second_reading_gives_the_same_verdicts(spark, awkward_dir):
+    too_long_name = F.lit(f'{{"{"n" * 60_000}": 1, "')
+    for table, judge in (("raw_messages", codec.judge_raw_messages), ("classified_messages", codec.check_classified)):
+        log = read_table(spark, awkward_dir, table)
+        oversized = log.withColumn("msg_value", F.regexp_replace("msg_value", r'(?<=\A|\A\[)\{\s*"', too_long_name))
+        assert_same_rows(judge(oversized).drop("msg_value"), rows_of(judge(log).drop("msg_value")))
+
+
+def test_a_dump_beyond_the_size_of_a_variant_gives_every_entry(spark, tmp_path):
+    entry = movie(contents=["word " * 20_000])
+    write_files(tmp_path, {"large.json": json.dumps(dict.fromkeys(range(1400), entry))})
+    assert (tmp_path / "large.json").stat().st_size > 128 * 2**20
+    assert tuples_of(check_catalogs(read_text_files(spark, tmp_path)).groupBy("reason").count()) == [(None, 1400)]

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from reelmood.learning import people_effects
+from reelmood.jobs import film_history
+from reelmood.learning.term_table import BROADCAST_LIMIT_SETTING
 from reelmood.plans import reports, results, results_sql
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.tables import load, movie, run_sql, write_tables
+from tests.support.tables import arrow_table, at, load, movie, run_sql, write_tables
 
 
 def scored(data_dir: str) -> list[tuple[dict, int]]:
@@ -29,7 +30,16 @@ def test_snapshots_hold_the_five_results(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("ratings", "mean"), [([6.7, 9.4, 7.9], 8), ([7.9999996], 8), ([7.999999], 7), ([-1.5, -2.0], -1)]
+    ("ratings", "mean"),
+    [
+        ([6.7, 9.4, 7.9], 8),
+        ([7.9999996], 8),
+        ([7.999999], 7),
+        ([-1.5, -2.0], -1),
+        ([1e18, -5e17, -5e17, 8.0], 2),
+        ([1.5e308, -1e308, -5e307, 1e36, -1e36, 30.5], 5),
+        ([1e18, 8.0, 8.0], None),
+    ],
 )
 def test_the_mean_rating_is_exact_and_truncated(spark, tmp_path, ratings, mean):
     data_dir = write_tables(tmp_path, movies=[movie([1, 1, 0], score=rating) for rating in ratings])
@@ -58,17 +68,28 @@ def test_a_genre_without_names_has_no_people(spark, tmp_path):
     assert tuples_of(reports.approx_distinct_people(spark, data_dir)) == [("Drama", 2, 0, 0)]
 
 
-def test_adjusted_scores_solve_the_ridge_regression(spark, data_dir):
+def expected_adjusted_scores(data_dir: str) -> list[tuple]:
     rows, scores = zip(*scored(data_dir))
     crews = [{("director", row["director"]), *(("actor", actor) for actor in row["actors"])} for row in rows]
     careers = Counter(person for crew in crews for person in crew if person[1])
     design = np.array([[person in crew for person in careers] for crew in crews], float)
     effects = np.linalg.solve(design.T @ design + 5 * np.eye(len(careers)), design.T @ (scores - np.mean(scores)))
-    expected = [
-        (*person, careers[person], pytest.approx(np.mean(scores) + effect, abs=people_effects.MAX_ERROR))
-        for person, effect in sorted(zip(careers, effects))
+    return [
+        (*person, careers[person], pytest.approx(adjusted, abs=min(0.002, 0.01 * abs(adjusted))))
+        for person, adjusted in sorted(zip(careers, np.mean(scores) + effects))
     ]
-    assert tuples_of(reports.adjusted_people_sentiment(spark, data_dir)) == expected
+
+
+def test_adjusted_scores_solve_the_ridge_regression(spark, data_dir):
+    assert tuples_of(reports.adjusted_people_sentiment(spark, data_dir)) == expected_adjusted_scores(data_dir)
+
+
+def test_adjusted_scores_near_zero_are_relatively_exact(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    crews = [list(map(str, draw.choice(100, 5, replace=False))) for _ in range(600)]
+    movies = [movie([int(draw.random() < 0.01)], director=crew[0], actors=crew[1:]) for crew in crews]
+    data_dir = write_tables(tmp_path, movies=movies)
+    assert tuples_of(reports.adjusted_people_sentiment(spark, data_dir)) == expected_adjusted_scores(data_dir)
 
 
 def expected_centrality(data_dir: str) -> list[tuple]:
@@ -104,6 +125,33 @@ def test_centrality_copes_with_a_cast_too_large_to_pair_up(spark, tmp_path):
     assert max(abs(extra[2] - 1) for extra in extras) <= 0.005
 
 
+def test_centrality_of_two_huge_casts_that_differ_by_one_name(spark, tmp_path):
+    crowd = [f"extra {number}" for number in range(100_000)]
+    data_dir = write_tables(tmp_path, movies=[movie(actors=crowd), movie(actors=[*crowd, "Ann"])])
+    found = reports.actor_centrality(spark, data_dir).selectExpr("co_stars", "abs(centrality - 1) < 0.005 AS is_close")
+    assert tuples_of(found.groupBy(*found.columns).count()) == [(100_000, True, 100_001)]
+
+
+def test_people_too_many_to_broadcast_get_the_same_scores(spark, tmp_path, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0"})
+    casts = [["Ann", "Bob", "Cy"], ["Ann", "Bob"], ["Cy", "Dan"]]
+    data_dir = write_tables(tmp_path, movies=[movie([len(cast) % 2, 1], actors=cast) for cast in casts])
+    assert tuples_of(reports.actor_centrality(spark, data_dir)) == expected_centrality(data_dir)
+    assert tuples_of(reports.adjusted_people_sentiment(spark, data_dir)) == expected_adjusted_scores(data_dir)
+
+
+def test_a_late_delivery_splits_a_period_and_a_repeated_load_changes_nothing(spark, tmp_path):
+    def deliveries(*rows: tuple):
+        movies = [movie(movie_id=movie_id, received_at=at(hour), gross=gross) for movie_id, hour, gross in rows]
+        return spark.createDataFrame(arrow_table("movies", movies))
+
+    table, first = film_history.history_table(spark, tmp_path), deliveries((1, 0, 5), (2, 4, 5), (3, 6, 9))
+    for movies in (first, deliveries((4, 2, 7), (5, 6, 5)), first):
+        film_history.merge_deliveries(movies, table)
+    periods = tuples_of(film_history.read_periods(table), "version", "valid_from", "valid_to", "gross")
+    assert periods == [(1, at(0), at(2), 5), (2, at(2), at(4), 7), (3, at(4), None, 5)]
+
+
 def test_gross_model_is_the_least_squares_fit(spark, data_dir):
     used = [(row, score) for row, score in scored(data_dir) if min(row["budget"], row["gross"], row["score"]) > 0]
     design = np.array([[1, np.log(row["budget"]), row["score"], score] for row, score in used])

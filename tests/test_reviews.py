@@ -4,14 +4,15 @@ import numpy as np
 import pytest
 
 from reelmood.jobs import rescoring
-from reelmood.learning import themes
+from reelmood.learning import evaluation, themes
 from reelmood.learning.term_table import BROADCAST_LIMIT_SETTING
 from reelmood.operators.reviews import apply_labels
 from reelmood.plans import inputs, reviews, reviews_sql
+from reelmood.sources.corpus import labelled_texts
 from reelmood.sources.tables import read_table
 from tests.support import awkward, plain_learning
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tests.support.tables import load, run_sql, write_tables
+from tests.support.tables import at, load, model, movie, run_sql, write_tables
 
 
 def without_verdicts(movie: dict) -> dict:
@@ -101,3 +102,42 @@ def test_planted_themes_are_recovered(spark):
     described = themes.describe_themes(themes.assign_themes(texts.coalesce(2), ["the"], themes=3), words=3)
     found = {tuple(sorted(row["words"])): (row["reviews"], row["positive_share"]) for row in rows_of(described)}
     assert found == {(): (1, 0.0), **{tuple(words): (12, float(words is subjects[0])) for words in subjects}}
+
+
+def test_models_are_broadcast_only_while_they_fit_together(spark, awkward_dir, configure):
+    models = inputs.models(spark, awkward_dir).models()
+    limit = max(saved.size_bytes for saved in models)
+    configure({BROADCAST_LIMIT_SETTING: str(limit)})
+    counts = evaluation.confusion_counts(labelled_texts(inputs.corpus_files(spark, awkward_dir), "test"), models)
+    assert_same_rows(counts, run_sql(awkward_dir, reviews_sql.EVALUATE_ACCURACY).to_pylist())
+    assert 0 < sum(saved.size_bytes for saved in models if "broadcast" in vars(saved)) <= limit
+
+
+def test_calibrated_scores_match_a_plain_logistic_fit(spark, data_dir):
+    margin = plain_learning.newest_margin(data_dir)
+    margins = {row["movie_id"]: [margin(own["content"]) for own in row["reviews"]] for row in load(data_dir, "movies")}
+    labels = sorted(load(data_dir, "review_labels"), key=lambda label: (label["labelled_at"], label["label_id"]))
+    by_hand = {(row["movie_id"], row["review_pos"]): row["label"] for row in labels if row["label"] in ("pos", "neg")}
+    pairs = [(margins[i][n], label == "pos") for (i, n), label in by_hand.items() if 0 <= n < len(margins.get(i, []))]
+    design, positive = np.array([(own, 1) for own, _ in pairs]), np.array([own for _, own in pairs])
+    targets = np.where(positive, (positive.sum() + 1) / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
+    fit = np.zeros(2)
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-design @ fit))
+        fit -= np.linalg.solve(design.T * p * (1 - p) @ design, design.T @ (p - targets))
+    expected = [
+        (movie_id, len(own), pytest.approx(np.mean(10 / (1 + np.exp(-np.polyval(fit, own)))), rel=1e-3))
+        for movie_id, own in sorted(margins.items())
+        if own
+    ]
+    assert tuples_of(reviews.calibrate_sentiment(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize(("sentiments", "given"), [([1, 0], ["pos", "pos"]), ([1, 1], ["pos", "neg"])])
+def test_one_label_or_one_margin_calibrates_nothing(spark, tmp_path, sentiments, given):
+    labels = [
+        {"label_id": number, "movie_id": 1, "review_pos": number, "label": label, "labelled_at": at(0)}
+        for number, label in enumerate(given)
+    ]
+    tables = {"movies": [movie(sentiments, movie_id=1)], "sentiment_models": [model(1, 0, 0.0, great=1.0)]}
+    assert reviews.calibrate_sentiment(spark, write_tables(tmp_path, review_labels=labels, **tables)).isEmpty()

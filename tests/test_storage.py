@@ -10,6 +10,8 @@ from reelmood.jobs import archive
 from reelmood.sources import corpus, tables, topics
 from reelmood.sources.archive import read_old_archive
 from reelmood.sources.folders import Folder
+from reelmood.sources.keyed_table import LOADS_PER_TIER, KeyedTable
+from reelmood.sources.text_files import read_text_files
 from tests.support.compare import tuples_of
 from tests.support.tables import at, movie, write_files
 
@@ -36,21 +38,36 @@ def test_a_writer_removes_only_its_own_old_versions(spark, tmp_path, monkeypatch
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_a_small_upsert_does_not_rewrite_the_table(spark, tmp_path):
+def test_upserts_rewrite_only_the_buckets_that_they_fill(spark, tmp_path):
     def rows(start: int, end: int, version: int):
         return spark.range(start, end, numPartitions=1).select("id", F.lit(version).alias("revision"))
 
-    table = tables.KeyedTable(spark, tmp_path, "id bigint, revision int", ["id"], ["revision"])
-    for load in (rows(0, 20_000, 5), rows(19_999, 20_001, 6), rows(19_998, 20_002, 4)):
-        table.upsert(load)
+    def files(kind: str) -> set[str]:
+        return {file for file in table.read().inputFiles() if f"/{kind}-" in file}
+
+    table = KeyedTable(spark, tmp_path, "id bigint, revision int", ["id"], ["revision"], buckets=4)
+    table.upsert(rows(0, 20_000, 5))
+    first_bases = files("base")
+    for number in range(LOADS_PER_TIER + 4):
+        table.upsert(rows(19_999, 20_001, 6) if number == 0 else rows(19_998, 20_002, 4), f"load {number}")
     expected = [(19_997, 5), (19_998, 5), (19_999, 6), (20_000, 6), (20_001, 4)]
-    assert len(table.versions()) == 1
+    assert files("base") == first_bases and len(files("pending")) < LOADS_PER_TIER
     assert (table.read().count(), tuples_of(table.read().where("id > 19996"))) == (20_002, expected)
-    table.upsert(rows(0, 19_000, 1))
-    assert len(table.versions()) == 2
+
+    before_replay = table.versions()
+    table.upsert(rows(19_998, 20_002, 4), f"load {number}")
+    assert table.versions() == before_replay
+    table.upsert(rows(0, 19_000, 1).where("pmod(xxhash64(id), 4) = 1"))
+    assert {file.split("/")[-2] for file in first_bases - files("base")} == {"bucket=1"}
     assert (table.read().count(), tuples_of(table.read().where("id > 19996"))) == (20_002, expected)
 
 
+def test_a_plain_reader_sees_only_the_last_export(spark, tmp_path):
+    for size in (3, 2, 2):
+        tables.PublishedTable(spark, tmp_path, "id bigint", "json").replace(spark.range(size))
+    assert tuples_of(spark.read.json(str(tmp_path)), "id") == [(0,), (1,)]
+
+
 def test_compaction_replaces_only_the_days_it_writes(spark, tmp_path):
     def line(title: str) -> str:
         return f"(null,{json.dumps(movie(title=title))})\n"
@@ -63,11 +80,22 @@ def test_compaction_replaces_only_the_days_it_writes(spark, tmp_path):
     write_files(tmp_path / "redone", {f"{second_day}/part-0": line("Redone")})
     movies = archive.daily_movie_table(spark, tmp_path / "movies")
     damaged = archive.damaged_line_table(spark, tmp_path / "damaged")
-    for folder in ("old", "old", "redone"):
+    write_files(tmp_path / "ruined", {f"{first_day}/part-0": "(null,{\n"})
+    for folder in ("old", "old"):
         archive.compact_old_archive(read_old_archive(spark, tmp_path / folder), movies, damaged)
+    assert tuples_of(damaged.read(), "path", "line", "reason") == [(f"{second_day}/part-0", "(null,{", "not_a_pair")]
+    archive.compact_old_archive(read_old_archive(spark, tmp_path / "redone"), movies, damaged)
     assert tuples_of(movies.read(), "day", "title") == [(date(2024, 1, 1), "One")] * 5 + [(date(2024, 1, 2), "Redone")]
     assert len(movies.read().inputFiles()) == 2
-    assert tuples_of(damaged.read(), "path", "line", "reason") == [(f"{second_day}/part-0", "(null,{", "not_a_pair")]
+    assert damaged.read().isEmpty()
+    archive.compact_old_archive(read_old_archive(spark, tmp_path / "ruined"), movies, damaged)
+    assert (tuples_of(movies.read(), "title"), damaged.read().count()) == ([("Redone",)], 1)
+
+
+def test_nested_folders_are_read_to_any_depth(spark, tmp_path):
+    files = {"top": "0", "a/one": "1", "a/b/c/three": "3", "d/one": "2"}
+    write_files(tmp_path, files | {".hidden/skipped": ""})
+    assert dict(read_text_files(spark, tmp_path).collect()) == files
 
 
 def test_a_corpus_is_read_whole_from_its_folders(spark, tmp_path):
@@ -75,7 +103,9 @@ def test_a_corpus_is_read_whole_from_its_folders(spark, tmp_path):
     others = dict.fromkeys(["pos/.hidden.txt", "pos/deep/a.txt", "pos/a.TXT", "unsup/a.txt"], "skipped")
     write_files(tmp_path / "my texts é", texts | others)
     write_files(tmp_path / "held-out", {"neg/1.txt": "held out"})
-    found = corpus.labelled_texts(corpus.read_corpus(spark, tmp_path / "my texts é", tmp_path / "held-out"))
+    opened = corpus.read_corpus(spark, tmp_path / "my texts é", tmp_path / "held-out")
+    found = corpus.labelled_texts(opened)
+    assert opened.count() == found.count()
     expected = [(f"train/{name}", "train", name[:3], text) for name, text in texts.items()]
     assert tuples_of(found) == sorted([*expected, ("test/neg/1.txt", "test", "neg", "held out")])
 

@@ -3,12 +3,13 @@
 import json
 from collections import Counter
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
 import pytest
 
-from reelmood.jobs.archive import replay_archive
+from reelmood.jobs.archive import CompactedArchive, recover_results, replay_archive
 from reelmood.learning.model import Model
 from reelmood.learning.term_table import BROADCAST_LIMIT_SETTING
 from reelmood.operators import results
@@ -18,7 +19,7 @@ from reelmood.plans import charts_sql, inputs, messages_sql, streams, streams_sq
 from reelmood.sources.archive import read_archive
 from reelmood.sources.models import ModelStore
 from reelmood.sources.tables import AppendTable, no_rows, read_table
-from reelmood.streaming import archiving, classification, dashboard, hygiene, running_results
+from reelmood.streaming import annotation, archiving, classification, dashboard, hygiene, running_results, shortlist
 from reelmood.streaming.application import process_movies
 from reelmood.streaming.runner import drain, start
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -112,6 +113,67 @@ def test_an_absurd_rating_does_not_stop_the_results(broker, checkpoint):
     assert snapshots_on(broker, "score") == [{"sentiment": 10}]
 
 
+def test_huge_ratings_that_cancel_are_summed_exactly(broker, checkpoint):
+    for ratings in ([1e18, -5e17], [-5e17, 8]):
+        send(broker, "save", *(movie(score=rating) for rating in ratings))
+        drain(running_results.publish_five_results(broker, checkpoint))
+    assert snapshots_on(broker, "score")[-1] == {"score": 2, "sentiment": 10}
+
+
+def test_the_whole_state_is_read_only_when_the_shortlist_runs_out(broker, checkpoint, monkeypatch):
+    scans, read_state = [], shortlist.read_state
+    monkeypatch.setattr(shortlist, "SHORTLIST_SIZE", 13)
+    monkeypatch.setattr(shortlist, "read_state", lambda *arguments: scans.append(arguments[-1]) or read_state(*arguments))
+    job = running_results.publish_five_results(broker, checkpoint)
+    for sentiment, actors in ((1, "abcdefghijklmnopqrst"), (0, "ab"), (0, "cz")):
+        send(broker, "save", movie([sentiment], actors=list(actors)))
+        drain(job)
+    forget_last_commit(checkpoint)
+    drain(job)
+    assert ["".join(board) for board in snapshots_on(broker, "actors")] == ["abcdefghij", "cdefghijkl", "defghijklm"]
+    assert scans == [1]
+
+
+def test_a_job_that_starts_at_the_end_keeps_its_position_across_restarts(broker, checkpoint):
+    send(broker, "save", movie(genres=["Backlog"]))
+    for arrivals in ([], ["First"], ["Second"]):
+        for genre in arrivals:
+            send(broker, "save", movie(genres=[genre]), hours=-99)
+        drain(running_results.publish_five_results(broker, checkpoint, start="latest"))
+    assert snapshots_on(broker, "genre") == [{"First": 10}, {"First": 10, "Second": 10}]
+
+
+def test_recovery_needs_no_archived_message_from_the_topic(spark, broker, checkpoint, tmp_path):
+    send(broker, "save", movie([1], actors=list("abcdefghijk")), movie([]), "", None)
+    drain(archiving.archive_topic(broker, tmp_path / "archive", tmp_path / "archiver"))
+    for expired in (tmp_path / "topics").rglob("*.parquet"):
+        expired.write_bytes(b"no longer readable")
+    archive = CompactedArchive(spark, tmp_path / "archive", tmp_path / "compacted")
+    for actor in "ab":
+        send(broker, "save", movie([0], actors=[actor]))
+        drain(recover_results(archive, tmp_path / "archiver", broker, checkpoint))
+    assert snapshots_on(broker, "actors")[-1] == {"a": 5, **dict.fromkeys("cdefghijk", 10)}
+    assert (archive.movies.read().count(), tuples_of(archive.rejects.read())) == (2, [("", "invalid_json")])
+
+
+def test_annotation_changes_nothing_but_the_sentiments(spark):
+    known = json.dumps(movie([0], director=None), indent=1).replace('"sentiment": 0', '"sentiment": [], "by": {"a": null}')
+    source = '{"reviews": 1, "exact": [0.12345678901234567890123, 1e400], "\\u00e9": "a\u2028b",' + known[1:]
+    log = spark.createDataFrame(arrow_table("raw_messages", messages(f"[7, {source}]", movie([]), "{")))
+    ((published,),) = tuples_of(annotation.annotated_messages(log, constant_model(spark, 1)), "msg_value")
+    expected = json.loads(source, parse_float=Decimal)
+    expected["reviews"][0]["sentiment"] = 1
+    assert (json.loads(published, parse_float=Decimal), len(published.splitlines())) == (expected, 1)
+
+
+def test_annotated_documents_get_the_verdicts_of_classification(spark, data_dir):
+    expected = run_sql(data_dir, streams_sql.STREAM_CLASSIFY).select(["message_id", "doc_pos", "sentiments"])
+    annotated = streams.stream_annotate_documents(spark, data_dir)
+    assert_same_rows(annotated.select(expected.column_names), expected.to_pylist())
+    for value, extra_fields in tuples_of(annotated, "msg_value", "extra_fields"):
+        assert extra_fields == sorted(json.loads(value).keys() - movie().keys())
+
+
 def test_results_survive_a_crash(broker, checkpoint, classified_log, expect):
     def job():
         return running_results.publish_five_results(broker, checkpoint)
