@@ -70,7 +70,8 @@ def _turns(log: DataFrame) -> DataFrame:
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.md5(or_empty("text")).alias("digest"),
     )
-    return log.where(F.col("conv_id").isNotNull()).select("conv_id", place.alias("place"), or_empty("text").alias("text"))
+    attributed = log.where(F.col("conv_id").isNotNull())
+    return attributed.select("conv_id", place.alias("place"), or_empty("text").alias("text"))
 
 
 def _rolling_hashes(turns: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ A passage's cosine is at most the length of the part of the template's unit vect
 passage has. That bound is checked in the file's row, so only passages that can match are ever shuffled.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import accumulate
@@ -48,7 +49,7 @@ def match_templates(files: DataFrame, templates: Sequence[Template], min_similar
     ]
 
     passages = _promising_passages(texts, list(vectors.values()), min_similarity)
-    counts = passages.select("file", "passage", F.explode("terms").alias("term")).groupBy("file", "passage", "term").count()
+    counts = passages.withColumn("term", F.explode("terms")).groupBy("file", "passage", "term").count()
     weight = (F.col("count") * idf).alias("weight")
     weights = cut_lineage(lookup(counts, frequencies, "term", "left").select("file", "passage", "term", weight))
     lengths = weights.groupBy("file", "passage").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
@@ -72,7 +73,8 @@ def _template_vectors(frequencies: DataFrame, idf: Column, templates: Sequence[T
     terms = frequencies.sparkSession.createDataFrame(listed).select("template", F.explode(_terms("text")).alias("term"))
     known = frequencies.join(F.broadcast(terms), "term", "left_semi")
     vectors = defaultdict(lambda: defaultdict(float))
-    for template, term, weight in terms.join(F.broadcast(known), "term", "left").select("template", "term", idf).collect():
+    weighted = terms.join(F.broadcast(known), "term", "left").select("template", "term", idf)
+    for template, term, weight in weighted.collect():
         vectors[template][term] += weight
     lengths = {template: hypot(*vector.values()) for template, vector in vectors.items()}
     return {at: {term: weight / lengths[at] for term, weight in vector.items()} for at, vector in vectors.items()}
@@ -86,7 +88,7 @@ def _promising_passages(texts: DataFrame, vectors: Sequence[Vector], min_similar
     for vector in vectors:
         for term, weight in vector.items():
             mass[term] = max(mass[term], weight**2)
-    mass_of = F.str_to_map(F.lit(",".join(f"{term}:{value}" for term, value in mass.items()))).cast("map<string, double>")
+    mass_of = F.from_json(F.lit(json.dumps(mass)), "map<string, double>")
 
     def has_key_term(terms: Column) -> Column:
         return F.exists(terms, lambda term: term.isin(key_terms))
@@ -97,8 +99,8 @@ def _promising_passages(texts: DataFrame, vectors: Sequence[Vector], min_similar
 
     pieces = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", BLANK_LINE), F.array("text")))
     passages = texts.where(has_key_term(_terms("text"))).select("file", F.posexplode(pieces).alias("passage", "text"))
-    terms = F.col("terms")
-    return with_evaluated(passages, "terms", _terms("text")).where(has_key_term(terms) & (greatest_mass(terms) >= needed))
+    promising = has_key_term(F.col("terms")) & (greatest_mass(F.col("terms")) >= needed)
+    return with_evaluated(passages, "terms", _terms("text")).where(promising)
 
 
 def _indispensable(vector: Vector, needed: float) -> list[str]:

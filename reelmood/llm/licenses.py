@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.columns import let, matches
 from reelmood.llm.license_matching import match_templates
 from reelmood.llm.license_templates import ALL_RIGHTS_RESERVED, COMMON_LICENSES, Template
 from reelmood.operators.joins import lookup
@@ -15,7 +14,9 @@ LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][a-z0-9-]+(?:\.[
 UNRECOGNISED = "NOASSERTION"
 
 
-def scan_licenses(files: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, min_similarity: float = 0.75) -> DataFrame:
+def scan_licenses(
+    files: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, min_similarity: float = 0.75
+) -> DataFrame:
     """Give each of ``files``, which have ``doc_id``, ``path`` and ``text``, its licence.
 
     Returns a row per input row: ``doc_id``, ``path``, ``license``, ``similarity``, ``license_path`` (the file that
@@ -64,7 +65,8 @@ def _statement(identifier: Column, similarity: Column) -> Column:
 
 
 def _folder(path: Column) -> Column:
-    return F.when(path.isNotNull(), let(matches(path, "[^/]+"), lambda names: F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))))
+    names = F.array_remove(F.split(path, "/"), "")
+    return F.slice(names, 1, F.greatest(F.array_size(names) - 1, F.lit(0)))
 
 
 def _nearest(folders: DataFrame, declared: DataFrame) -> DataFrame:

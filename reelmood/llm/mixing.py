@@ -70,10 +70,12 @@ class Mix:
 def plan_mix(items: DataFrame, recipe: Recipe) -> Mix:
     """Choose among ``items``, which have a ``key`` of any type, a ``size`` and a list of ``sources``."""
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
-    units = cut_lineage(items.groupBy("key", size, _pattern(F.col("sources")).alias("pattern")).agg(F.count("*").alias("rows")))
+    pattern = _pattern(F.col("sources")).alias("pattern")
+    units = cut_lineage(items.groupBy("key", size, pattern).agg(F.count("*").alias("rows")))
     words = F.col("size") * F.col("rows")
     # One row for each combination of sources that occurs.
-    tapes, quotas = _route(items.sparkSession, dict(sorted(units.groupBy("pattern").agg(F.sum(words)).collect())), recipe)
+    totals = dict(sorted(units.groupBy("pattern").agg(F.sum(words)).collect()))
+    tapes, quotas = _route(items.sparkSession, totals, recipe)
     shuffled = units.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key"))
     placed = lookup(with_position(shuffled, ["pattern"], ["lot", "key", "size"], words), tapes, "pattern")
 
@@ -126,5 +128,6 @@ def _route(spark: SparkSession, totals: Mapping[str, int], recipe: Recipe) -> tu
             stretches[supplier].append((source, filled[supplier], filled[supplier] + words))
             filled[supplier] += words
     tapes = [list(totals), list(totals.values()), [stretches[members[pattern]] for pattern in totals]]
-    quotas = [list(targets), list(source_sizes.values()), list(targets.values()), [own.total() for own in drawn.values()]]
+    routed = [suppliers.total() for suppliers in drawn.values()]
+    quotas = [list(targets), list(source_sizes.values()), list(targets.values()), routed]
     return spark.createDataFrame(pa.table(tapes, schema=TAPES)), spark.createDataFrame(pa.table(quotas, schema=QUOTAS))

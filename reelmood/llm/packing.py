@@ -21,7 +21,7 @@ from reelmood.llm.tokenizing import ID_BYTES, token_pieces
 from reelmood.operators.ordering import with_position
 from reelmood.workspace import cut_lineage
 
-SLOTS = pa.schema(dict.fromkeys(["width", "first_rank", "end_rank", "per_sequence", "first_sequence"], pa.int64()))
+SLOTS = pa.schema(dict.fromkeys(["width", "first_rank", "pieces", "first_sequence", "sequences"], pa.int64()))
 
 
 @dataclass(frozen=True)
@@ -83,10 +83,10 @@ class Packer:
         plan = cutting_plan(np.array([histogram.get(width, 0) for width in range(widths + 1)]))
         # A few rows per pattern, and the number of patterns is bounded by that of the widths.
         slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
-        rank, taken = F.col("position") - F.col("first_rank"), F.col("end_rank") - F.col("first_rank")
-        sequences = F.call_function("div", taken, F.col("per_sequence"))
-        placed = with_position(sized, ["width"], ["lot", "piece"]).join(slots, "width").where((rank >= 0) & (rank < taken))
-        placed = placed.select(F.col("piece").alias(piece), (F.col("first_sequence") + rank % sequences).alias("sequence_id"))
+        ranked = with_position(sized, ["width"], ["lot", "piece"]).join(slots, "width")
+        dealt = F.col("position") - F.col("first_rank")
+        sequence_id = (F.col("first_sequence") + dealt % F.col("sequences")).alias("sequence_id")
+        placed = ranked.where(dealt.between(0, F.col("pieces") - 1)).select(F.col("piece").alias(piece), sequence_id)
         return pieces.join(placed, piece).drop(piece)
 
 
@@ -95,7 +95,7 @@ def _slots(plan: Counter[Pattern]) -> pa.Table:
     rows, ranks, sequences = [], defaultdict(int), 0
     for pattern, uses in sorted(plan.items(), reverse=True):
         for width, count in Counter(pattern).items():
-            rows.append(dict(zip(SLOTS.names, (width, ranks[width], ranks[width] + uses * count, count, sequences))))
+            rows.append(dict(zip(SLOTS.names, (width, ranks[width], uses * count, sequences, uses))))
             ranks[width] += uses * count
         sequences += uses
     return pa.Table.from_pylist(rows, SLOTS)

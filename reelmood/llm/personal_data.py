@@ -61,10 +61,13 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     return found.select("doc_id", "rule_spans", F.coalesce("learned_spans", no_spans()).alias("learned_spans"))
 
 
-def redact_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame, seeds: DataFrame | None = None, settings: Bootstrap = Bootstrap()
+) -> DataFrame:
     """All rows and columns of ``docs``, with a tag such as ``[EMAIL]`` in place of each span in ``text``."""
     key, learned = unused_name(docs, "key"), unused_name(docs, "learned")
-    found = spread(docs).withColumn(key, document_key()).join(_learned_spans(docs, seeds, settings).toDF(key, learned), key, "left")
+    keyed = spread(docs).withColumn(key, document_key())
+    found = keyed.join(_learned_spans(docs, seeds, settings).toDF(key, learned), key, "left")
     spans = F.concat(rule_spans(F.col("text")), F.coalesce(learned, no_spans()))
     redacted = replace_spans(F.col("text"), spans, lambda kind, _: F.format_string("[%s]", F.upper(kind)))
     return found.withColumn("text", redacted).drop(key, learned)
@@ -132,7 +135,7 @@ def _bigram(first: Column, second: Column) -> Column:
 
 def _graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
     """The distinct pairs of ``pattern`` and ``value``, for the patterns that are frequent and selective enough."""
-    edges = cut_lineage(mentions.select(F.explode("patterns").alias("pattern"), "value").groupBy("pattern", "value").count())
+    edges = cut_lineage(mentions.withColumn("pattern", F.explode("patterns")).groupBy("pattern", "value").count())
     frequent = cut_lineage(
         edges.groupBy("pattern")
         .agg(F.count("*").alias("values"), F.sum("count").alias("framing"))
@@ -168,9 +171,8 @@ def _reliable_patterns(graph: DataFrame, seeds: DataFrame, settings: Bootstrap)
 def _scored_patterns(graph: DataFrame, identifiers: DataFrame, settings: Bootstrap) -> DataFrame:
     framed = lookup(graph, _most_confident(identifiers, "value"), "value", "left")
     # Summed as decimals, so that the order of the rows cannot tip a pattern over the threshold.
-    by_kind = framed.groupBy("pattern", "kind").agg(
-        F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double").alias("evidence"), F.count("*").alias("support")
-    )
+    evidence = F.sum(F.col("confidence").cast("decimal(10, 9)")).cast("double")
+    by_kind = framed.groupBy("pattern", "kind").agg(evidence.alias("evidence"), F.count("*").alias("support"))
     weight = F.when(F.col("kind").isNull(), settings.unknown_weight).otherwise(1.0)
     totals = by_kind.groupBy("pattern").agg(
         F.max(F.struct("evidence", "support", "kind")).alias("best"), F.sum(weight * F.col("support")).alias("framed")

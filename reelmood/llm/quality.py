@@ -161,7 +161,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.array_compact(F.transform(ordered, start_if_repeated)))
 
     def covered(starts: Column) -> Column:
-        return _total(F.zip_with(starts, from_index(starts, 1), lambda own, later: F.least(later - own, F.lit(REPEAT_WINDOW))))
+        gains = F.zip_with(starts, from_index(starts, 1), lambda own, later: F.least(later - own, F.lit(REPEAT_WINDOW)))
+        return _total(gains)
 
     windows = F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), window)
     return let(let(F.sort_array(windows), repeated_starts), covered)

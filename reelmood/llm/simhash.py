@@ -47,7 +47,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
     leaders = _leaders(_fingerprints(docs, shingle_words), max_distance).where(F.col("first") == F.col("leader"))
     others = F.to_json(F.struct(docs["*"]).withField("text", F.col("text").isNull()))
-    numbered = docs.withColumn(key, document_key()).withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+    number = F.row_number().over(Window.partitionBy(key).orderBy(others))
+    numbered = docs.withColumn(key, document_key()).withColumn(copy, number)
     kept = numbered.where(F.col(copy) == 1).join(leaders.select(F.col("leader.key").alias(key)), key, "left_semi")
     return kept.drop(key, copy)
 

@@ -138,16 +138,16 @@ def _placed(batch: pa.RecordBatch, words: _Words, starts: np.ndarray, **columns:
 def _stretches(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches):
         words = _Words(batch["text"])
-        anchors, places = np.zeros(words.total, np.uint64), np.zeros(words.total, np.int64)
+        anchors, places = np.zeros(words.total, np.int64), np.zeros(words.total, np.int64)
         for start in range(0, words.total - window + 1, WINDOWS_AT_ONCE):
             end = min(start + WINDOWS_AT_ONCE + window - 1, words.total)
             names, at = window_anchors(_names(words.buffer[words.offsets[start] : words.offsets[end]].split()), window)
-            anchors[start : start + len(at)], places[start : start + len(at)] = names, start + at
+            anchors[start : start + len(at)], places[start : start + len(at)] = names.view(np.int64), start + at
         windows = words.window_starts(window)
         opening = np.union1d(run_starts(places[windows]), run_starts(anchors[windows]))
         starts, counts = windows[opening], np.diff(opening, append=len(windows))
         names = _names(words.between(starts, starts + counts + window - 1)).view(np.int64)
-        yield _placed(batch, words, starts, count=counts.astype(np.int32), anchor=anchors[starts].view(np.int64), name=names)
+        yield _placed(batch, words, starts, count=counts.astype(np.int32), anchor=anchors[starts], name=names)
 
 
 def _doubtful_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

@@ -65,17 +65,19 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     labels, segments = F.col("address.labels"), F.col("address.segments")
     precedence = -F.array_position(F.lit(list(ACTIONS)), F.col("action"))
+    normalised = {"rule": _rule(labels, segments), "labels": F.size(labels), "segments": F.size(segments)}
     changes = (
         with_evaluated(dated, "address", _address(F.col("rule")))
         .where(F.size(labels) > 0)
-        .groupBy(
-            _rule(labels, segments).alias("rule"), F.size(labels).alias("labels"), F.size(segments).alias("segments"), "valid_from"
-        )
+        .withColumns(normalised)
+        .groupBy(*normalised, "valid_from")
         .agg(F.max(F.struct(precedence, "action", "expiry")).alias("entry"))
     )
     latest_first = [F.desc("valid_from")]
-    ended = with_running(sorted_slices(changes, ["rule", *latest_first]), "rule", latest_first, MIN, {"next": F.col("valid_from")})
-    intervals = ended.select("rule", "labels", "segments", "entry.action", "valid_from", F.least("next", "entry.expiry").alias("valid_to"))
+    sliced = sorted_slices(changes, ["rule", *latest_first])
+    ended = with_running(sliced, "rule", latest_first, MIN, {"next": F.col("valid_from")})
+    valid_to = F.least("next", "entry.expiry").alias("valid_to")
+    intervals = ended.select(*normalised, "entry.action", "valid_from", valid_to)
     return intervals.where((F.col("action") != "remove") & (F.col("valid_from") < F.col("valid_to")))
 
 
@@ -113,12 +115,13 @@ def _probes(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     most_labels, most_segments = intervals.agg(F.zeroifnull(F.max("labels")), F.zeroifnull(F.max("segments"))).first()
     labels, segments = F.col("address.labels"), F.col("address.segments")
     host_depth, path_depth = F.col("host_depth"), F.col("path_depth")
+    rule = _rule(F.slice(labels, -host_depth, host_depth), F.slice(segments, 1, path_depth))
     probes = (
         with_evaluated(captures, "address", _address(F.col("capture.url")))
         .where(F.size(labels) > 0)
         .withColumn("host_depth", F.explode(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(most_labels, 1))))))
         .withColumn("path_depth", F.explode(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(most_segments)))))
-        .select("capture", _rule(F.slice(labels, -host_depth, host_depth), F.slice(segments, 1, path_depth)).alias("rule"))
+        .select("capture", rule.alias("rule"))
     )
     return lookup(probes, intervals.select("rule").distinct(), "rule")
 

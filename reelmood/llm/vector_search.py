@@ -86,16 +86,21 @@ class PivotIndex:
                 partial(_probes, annuli=annuli, step=step),
                 "annulus long, block long, query_ids array<long>, floors array<long>, queries array<long>",
             )
-            hits = probes.join(self.blocks, ["annulus", "block"]).mapInArrow(partial(_hits, k=k, skip_own_id=skip_own_id), HITS)
-            best = store.advance(top_k_per_group(hits.union(best.drop("rank")), ["query_id"], [F.desc("score"), "vec_id"], k))
+            meetings = probes.join(self.blocks, ["annulus", "block"])
+            hits = meetings.mapInArrow(partial(_hits, k=k, skip_own_id=skip_own_id), HITS).union(best.drop("rank"))
+            best = store.advance(top_k_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k))
             step = range(step.stop, step.stop * EXPANSION)
         return best.select("query_id", "rank", "vec_id", "score")
 
 
 def build_index(
-    vectors: DataFrame, max_pivots: int = 1024, annuli_per_pivot: int = 4, sample_size: int = 16_384, block_rows: int = 4096
+    vectors: DataFrame,
+    max_pivots: int = 1024,
+    annuli_per_pivot: int = 4,
+    sample_size: int = 16_384,
+    block_rows: int = 4096,
 ) -> PivotIndex:
-    """Index all ``vectors``. Pivots and radii are fitted on at most ``sample_size`` of them, which affects only speed."""
+    """Index all ``vectors``. Pivots and radii, which affect only speed, are fitted on at most ``sample_size``."""
     vectors = cut_lineage(_usable(vectors))
     rows, dimensions = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     vectors = vectors.withColumn("vector", _filled(F.col("vector"), dimensions))
@@ -120,9 +125,10 @@ def build_index(
         keyed.join(F.broadcast(vectors.sparkSession.createDataFrame(listed.select(["annulus", "blocks"]))), "annulus")
         .groupBy("annulus", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("members"))
-        .select("annulus", "block", F.col("members.vec_id").alias("vec_ids"), F.flatten("members.vector").alias("vectors"))
+        .withColumns({"vec_ids": F.col("members.vec_id"), "vectors": F.flatten("members.vector")})
     )
-    return PivotIndex(Annuli(pivots, **{name: listed[name].to_numpy() for name in listed.column_names}), cut_lineage(blocks))
+    annuli = Annuli(pivots, **{name: listed[name].to_numpy() for name in listed.column_names})
+    return PivotIndex(annuli, cut_lineage(blocks.drop("members")))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -157,7 +163,7 @@ def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's nearest pivot, and its distance."""
-    parts = (_distances(vectors[at : at + QUERIES_PER_BLOCK], pivots) for at in range(0, len(vectors), QUERIES_PER_BLOCK))
+    parts = (_distances(part, pivots) for part in np.array_split(vectors, 1 + len(vectors) // QUERIES_PER_BLOCK))
     nearest, distance = zip(*((part.argmin(axis=1), part.min(axis=1)) for part in parts))
     return np.concatenate(nearest), np.concatenate(distance)
 

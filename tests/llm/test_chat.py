@@ -10,7 +10,8 @@ PLAIN = ChatTemplate(turn_start="", role_end=":", turn_end=";")
 
 
 def log_rows(logs: dict[int, list[str]]) -> list[tuple]:
-    return [(i, 10 * at + i, ("user", "assistant")[at % 2], text) for i, log in logs.items() for at, text in enumerate(log)]
+    roles = ("user", "assistant")
+    return [(i, 10 * at + i, roles[at % 2], text) for i, log in logs.items() for at, text in enumerate(log)]
 
 
 def test_only_maximal_conversations_stay(spark):
@@ -31,8 +32,8 @@ def test_spans_cover_the_assistant_turns(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, None, None), (1, 0, "user", "q"), (1, 0, "user", "q"), (1, 0, "system", "s"), (None, 0, "user", "x")]
-    rows += [(2, 0, "user", "s"), (3, 0, "user", "y" * 500_000)]
+    rows = [(1, None, None, None), (1, 0, "user", "q"), (1, 0, "user", "q"), (1, 0, "system", "s")]
+    rows += [(None, 0, "user", "x"), (2, 0, "user", "s"), (3, 0, "user", "y" * 500_000)]
     found = {row.conv_id: row.text for row in format_chats(table(spark, SCHEMA, rows), PLAIN).collect()}
     assert found == {1: "system:s;user:q;unknown:;", 2: "user:s;", 3: f"user:{'y' * 500_000};"}
 

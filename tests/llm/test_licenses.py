@@ -14,7 +14,8 @@ FULL_TEXT = {template.license: template.text for template in reversed(COMMON_LIC
 
 
 def test_pruning_loses_no_similar_passage(spark):
-    texts = [f"{prose(at, 9)}\n{' '.join(t.text.split()[at % 3 :])} {prose(at, at % 4)}" for at, t in enumerate(COMMON_LICENSES)]
+    wordings = enumerate(template.text.split() for template in COMMON_LICENSES)
+    texts = [f"{prose(at, 9)}\n{' '.join(words[at % 3 :])} {prose(at, at % 4)}" for at, words in wordings]
     texts += [prose(seed, 30) + " the license of software" for seed in range(20)]
 
     def terms(text: str) -> Counter:
@@ -23,14 +24,19 @@ def test_pruning_loses_no_similar_passage(spark):
     frequency = Counter(term for text in texts for term in terms(text))
 
     def unit(text: str) -> dict:
-        weights = {term: n * (math.log((1 + len(texts)) / (1 + frequency[term])) + 1) for term, n in terms(text).items()}
+        weights = {t: n * (math.log((1 + len(texts)) / (1 + frequency[t])) + 1) for t, n in terms(text).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     templates = [(template.license, unit(template.text)) for template in COMMON_LICENSES]
     passages = [(file, unit(passage)) for file, text in enumerate(texts) for passage in {text, *text.split("\n")}]
-    cosines = [(file, name, sum(w * t.get(term, 0) for term, w in p.items())) for file, p in passages for name, t in templates]
+    cosines = [
+        (file, name, sum(weight * template.get(term, 0) for term, weight in passage.items()))
+        for file, passage in passages
+        for name, template in templates
+    ]
     expected = sorted(row for row in cosines if row[2] >= 0.7)
-    found = sorted(match_templates(table(spark, "file long, text string", enumerate(texts)), COMMON_LICENSES, 0.7).collect())
+    files = table(spark, "file long, text string", enumerate(texts))
+    found = sorted(match_templates(files, COMMON_LICENSES, 0.7).collect())
     assert [row[:2] for row in found] == [row[:2] for row in expected]
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected])
 
@@ -43,7 +49,10 @@ def test_files_state_or_inherit_their_licence(spark):
         ((3, "repo//src/deep/b.c", None), ("MIT", "repo/LICENSE", "inherited")),
         ((3, "repo//src/deep/b.c", None), ("MIT", "repo/LICENSE", "inherited")),
         ((4, "repo/src/c.c", header), ("Apache-2.0", "repo/src/c.c", "header")),
-        ((5, "repo/lib/COPYING.txt", FULL_TEXT["BSD-3-Clause"] + "\nAll rights reserved."), ("BSD-3-Clause", "repo/lib/COPYING.txt", "license_file")),
+        (
+            (5, "repo/lib/COPYING.txt", FULL_TEXT["BSD-3-Clause"] + "\nAll rights reserved."),
+            ("BSD-3-Clause", "repo/lib/COPYING.txt", "license_file"),
+        ),
         ((None, "repo/lib/x/d.c", ""), ("BSD-3-Clause", "repo/lib/COPYING.txt", "inherited")),
         ((6, "repo/library/license.py", ""), ("MIT", "repo/LICENSE", "inherited")),
         ((7, "repo/odd/LICENCE.md", "Ask us first."), ("NOASSERTION", "repo/odd/LICENCE.md", "license_file")),

@@ -12,7 +12,7 @@ from reelmood.llm.queries import TOKENIZER, packed_pieces
 from reelmood.llm.tokenizing import tokenizer_file
 from tests.llm.support import documents, prose, table, with_clashing_columns
 
-ODD_TEXTS = [None, "", " \n", "It's İ ΟΔΟΣ é ́x y\x1cz 🙂 12.5 <|endoftext|>", "x" * 5000, prose(0, 20_000)]
+ODD_TEXTS = [None, "", " \n", "It's İ ΟΔΟΣ e\u0301 \u0301x\u00a0y\x1cz 🙂 12.5 <|endoftext|>", "x" * 5000, prose(0, 20_000)]
 
 
 def token_ids(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -59,7 +59,8 @@ def test_pieces_cover_their_documents_and_fill_their_sequences(spark, tmp_path):
 def test_sequences_unpack_to_the_documents(spark, monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 50)
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(9, "the same row")] * 200]
-    sequences = Packer(capacity=100, pad_id=7).pack(with_clashing_columns(documents(spark, rows)), tokenizer_file(name), 2)
+    docs = with_clashing_columns(documents(spark, rows))
+    sequences = Packer(capacity=100, pad_id=7).pack(docs, tokenizer_file(name), 2)
     found = defaultdict(Counter)
     for row in sequences.collect():
         ids = iter(row.input_ids)
@@ -74,7 +75,8 @@ def test_sequences_unpack_to_the_documents(spark, monkeypatch, name):
 
 def test_placing_carries_other_columns_and_refuses_long_pieces(spark):
     pieces = with_clashing_columns(table(spark, "doc_id long, start long, length long", [(1, 0, 5), (1, 0, 5)]))
-    assert sorted((row.sequence_id, row.offset, row.piece) for row in Packer(10).place(pieces).collect()) == [(0, 0, "piece"), (0, 5, "piece")]
+    placed = Packer(10).place(pieces).select("sequence_id", "offset", "piece")
+    assert sorted(placed.collect()) == [(0, 0, "piece"), (0, 5, "piece")]
     with pytest.raises(ValueError):
         Packer(4).place(pieces)
 

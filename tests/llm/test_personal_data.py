@@ -32,7 +32,8 @@ PLAIN_RULES = {
 
 def test_rules_match_their_plain_patterns(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["a", "b.c", "@", "@d.e", "_", ".", "1.2", "0255.", "256.", "4111 1111 1111 1111", "+1 (23) ", "45-678", " ", "🙂", "\n", "9"]
+    parts = ["a", "b.c", "@", "@d.e", "_", ".", " ", "🙂", "\n"]
+    parts += ["9", "1.2", "0255.", "256.", "4111 1111 1111 1111", "+1 (23) ", "45-678"]
     texts = [None, "", "a@b.c_d@e.f", *("".join(rng.choices(parts, k=25)) for _ in range(400))]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     result = personal_data_spans(spark, str(tmp_path))

@@ -13,7 +13,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     junk = [(200 + i, prose(200 + i, 200).replace(" ", " | "), "large") for i in range(8)] + [(210, None), (211, "")]
     copies = [clean[1], (300, clean[2][1].replace(" ", "\n"), "large")]
     odd = [(None, f"{prose(400, 100)} someone@mail.test", None), (401, prose(401, 20_000), "large")]
-    table(spark, LABELS, [(i, 1, None) for i in range(50)] + [(200, 0, 0), (None, None, None)]).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = [(i, 1, None) for i in range(50)] + [(200, 0, 0), (None, None, None)]
+    table(spark, LABELS, labels).write.parquet(f"{tmp_path}/labels.parquet")
     tables = [with_clashing_columns(documents(spark, clean + junk + copies + odd))]
     for _, stage in corpus_pipeline.STAGES:
         tables.append(cut_lineage(stage(spark, tables[-1], str(tmp_path))))
@@ -25,7 +26,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     private = tables[3].where("doc_id IS NULL").first()
     assert private.text.endswith(" [EMAIL]") and private.n_chars == len(private.text)
     assert mixed[0] == mixed[None] == 3 and mixed[1] <= 1
-    assert Counter(i for row in tables[-1].collect() for i, start in zip(row.doc_ids, row.starts) if start == 0) == mixed
+    pieces = [piece for row in tables[-1].collect() for piece in zip(row.doc_ids, row.starts)]
+    assert Counter(doc_id for doc_id, start in pieces if start == 0) == mixed
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):

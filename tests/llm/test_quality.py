@@ -22,7 +22,8 @@ def plain_verdict(text: str | None) -> tuple:
 
 def test_measures_match_brute_force(spark):
     rng = random.Random(0)
-    texts = [None, "", " \n \n", "a " * 8, "a " * 9, "é🙂 <b>| #\n\né🙂 <b>| #\nx\r\nx\n", prose(0, 19), prose(0, 20)]
+    texts = [None, "", " \n \n", "a " * 8, "a " * 9, prose(0, 19), prose(0, 20)]
+    texts.append("é🙂 <b>| #\n\né🙂 <b>| #\nx\r\nx\n")
     texts += [f"{prose(1, 15)} {prose(2, size)} {prose(1, 15)}" for size in (69, 70, 100_000)]
     texts += ["".join(rng.choices(["a ", "b\n", "a\t"], k=rng.randrange(70))) for _ in range(80)]
     rows = [*enumerate(texts), (None, texts[7]), (7, texts[7])]
@@ -51,13 +52,15 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 2 == 1
     model = fit_quality_model(docs, labels.where(~held_out & (F.col("quality") == 1)))
-    outcomes = bag(judge_quality(docs, model).join(labels, "doc_id").where(held_out & ~F.col("base_failed")).select("quality", "kept"))
+    judged = judge_quality(docs, model).join(labels, "doc_id").where(held_out & ~F.col("base_failed"))
+    outcomes = bag(judged.select("quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
 def test_without_trusted_documents_only_the_base_rules_filter(spark):
-    docs = with_clashing_columns(documents(spark, [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40)), (2, None)]))
+    rows = [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40)), (2, None)]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = keep_good_documents(docs, fit_quality_model(docs, docs.limit(0)))
     assert bag(kept) == bag(docs.where(F.col("text").isNotNull()))
 

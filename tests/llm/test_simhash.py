@@ -35,7 +35,8 @@ def test_groups_match_brute_force(spark, tmp_path):
     texts += [f"{prose(seed % 3, 600)} {prose(seed, seed // 8)}" for seed in range(150)]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     prints = dict(enumerate(map(plain_fingerprint, texts)))
-    roots = smallest_reachable(prints, (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= 2))
+    links = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2)
+    roots = smallest_reachable(prints, links)
     assert len(set(roots.values())) < len(set(prints.values()))
     assert bag(simhash_groups(spark, str(tmp_path))) == Counter((i, f"{prints[i]:016x}", roots[i]) for i in prints)
 
@@ -49,7 +50,8 @@ def test_the_grid_loses_no_link_even_in_crowded_cells(spark, radius, segment_bit
     # These all have one set bit in each of the same pairs of bits, and so the same point.
     values += [sum(rng.choice([1, 2]) << 2 * pair for pair in range(10)) for _ in range(150)]
     signed = np.unique(np.array(values, np.uint64).view(np.int64)).tolist()
-    links = close_links(table(spark, "fingerprint long", zip(signed)), PopcountGrid(radius, segment_bits), block_size=32)
+    fingerprints = table(spark, "fingerprint long", zip(signed))
+    links = close_links(fingerprints, PopcountGrid(radius, segment_bits), block_size=32)
     pairs = (pair for pair in combinations(signed, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= radius)
     assert smallest_reachable(signed, links.collect()) == smallest_reachable(signed, pairs)
 
@@ -62,7 +64,8 @@ def test_a_long_chain_is_one_component(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "a b c"), (5, "a b c"), (6, "A b c"), (None, "a b  c"), (None, "d e f"), (5, "g h i"), (8, None), (9, "")]
+    rows = [(5, "a b c"), (5, "a b c"), (6, "A b c"), (None, "a b  c")]
+    rows += [(None, "d e f"), (5, "g h i"), (8, None), (9, "")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -30,7 +30,10 @@ def removed(spark, rows: list[tuple], window: int) -> Counter:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=40), st.integers(1, 9)), min_size=1), st.integers(1, 40))
+@given(
+    blocks=st.lists(st.tuples(st.lists(st.integers(0, 3), min_size=1, max_size=40), st.integers(1, 9)), min_size=1),
+    window=st.integers(1, 40),
+)
 def test_equal_windows_have_equal_anchors(blocks, window):
     body = [word for block, times in blocks for word in block * times] + list(range(window))
     text = body + [4] + body + body[1:]
@@ -53,15 +56,17 @@ def test_matches_brute_force(spark, window):
     rows = [(i, " ".join(rng.choices("ab", k=60))) for i in range(20)]
     for i in range(20, 120):
         start, length = rng.randrange(200), rng.choice([5, 34, 35, 36, 70])
-        rows.append((i, f"{prose(i, rng.randrange(50))}\t{' '.join(shared[start : start + length])}\r\n{prose(-i - 500, rng.randrange(50))}"))
+        before, after = prose(i, rng.randrange(50)), prose(i + 500, rng.randrange(50))
+        rows.append((i, f"{before}\t{' '.join(shared[start : start + length])}\r\n{after}"))
     for length in (34, 35, 36):
-        rows += [(1000 + length, f"x {prose(1000 + length, length)} y"), (2000 + length, f"p {prose(1000 + length, length)} q")]
+        passage = prose(1000 + length, length)
+        rows += [(1000 + length, f"x {passage} y"), (2000 + length, f"p {passage} q")]
     assert removed(spark, rows, window) == brute_force(rows, window)
 
 
 def test_odd_rows(spark):
     long = prose(1, 150_000)
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "a " * 35), (5, "b " * 36), (6, "c d e " * 40), (7, long)]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "a " * 35), (5, "b " * 36), (6, "c\u00a0d e " * 40), (7, long)]
     rows += [(8, " ".join(long.split()[65_500:65_600])), (9, prose(2, 50)), (9, prose(2, 50)), (9, prose(3, 50))]
     rows += [(None, prose(4, 80)), (None, prose(4, 40)), (None, prose(5, 80)), (10, "too short"), (11, "too short")]
     assert removed(spark, rows, 35) == brute_force(rows, 35)

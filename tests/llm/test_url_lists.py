@@ -15,27 +15,31 @@ def test_matches_a_replay_of_the_lists(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = random.Random(0)
     # From the most specific to the least.
-    covering = {"w.a.test/x/1": ["w.a.test/x", "w.a.test", "a.test/x/1", "a.test"], "a.test/xy": ["a.test"], "wa.test/": []}
+    rules = ["w.a.test/x", "w.a.test", "a.test/x/1", "a.test"]
+    covering = {"w.a.test/x/1": rules, "a.test/xy": ["a.test"], "wa.test/": []}
     entries = [
-        (rng.choice(covering["w.a.test/x/1"]), rng.choice(ACTIONS), at(hour), at(hour + rng.choice([0, 2, 999])))
+        (rng.choice(rules), rng.choice(ACTIONS), at(hour), at(hour + rng.choice([0, 2, 999])))
         for hour in rng.choices(range(5, 60), k=70)
     ]
     captures = [(page, f"http://{rng.choice(list(covering))}", at(rng.randrange(70))) for page in range(600)]
 
     def verdict(url: str, time) -> tuple:
         for rule in covering[url.removeprefix("http://")]:
-            history = [(since, -ACTIONS.index(act), until, act) for r, act, since, until in entries if r == rule and since <= time]
+            own = (entry[1:] for entry in entries if entry[0] == rule)
+            history = [(since, -ACTIONS.index(action), until, action) for action, since, until in own if since <= time]
             if history and max(history)[2] > time and max(history)[3] != "remove":
                 return max(history)[3] == "block", rule
         return False, None
 
     judged = judge_captures(table(spark, CAPTURES, captures), table(spark, ENTRIES, entries))
-    assert bag(judged.select("page_id", "blocked", "rule")) == Counter((page, *verdict(url, time)) for page, url, time in captures)
+    expected = Counter((page, *verdict(url, time)) for page, url, time in captures)
+    assert bag(judged.select("page_id", "blocked", "rule")) == expected
 
 
 def test_odd_urls_times_and_rows(spark):
     entries = [("*.Bad.test", "block"), ("https://ok.test/ads/", "block"), ("0.0.1", "block"), ("[::1]", "block")]
-    entries += [("late.test", "block", at(9)), ("brief.test", "block", None, at(9)), (None, "block"), ("ok.test", None), ("", "block")]
+    entries += [("late.test", "block", at(9)), ("brief.test", "block", None, at(9))]
+    entries += [(None, "block"), ("ok.test", None), ("", "block")]
     cases = [
         ("HTTPS://user:pw@WWW.bad.test.:8080/?q=1", at(1), True),
         ("http://bad.test@ok.test/?u=http://bad.test", at(1), False),
@@ -50,10 +54,12 @@ def test_odd_urls_times_and_rows(spark):
         ("", at(1), False),
         (None, None, False),
     ]
-    captures = with_clashing_columns(table(spark, CAPTURES, [(None, url, time) for url, time, _ in cases])).withColumn("rule", F.lit(1))
+    captures = table(spark, CAPTURES, [(None, url, time) for url, time, _ in cases])
+    captures = with_clashing_columns(captures).withColumn("rule", F.lit(1))
     judged = judge_captures(captures, with_clashing_columns(table(spark, ENTRIES, entries * 2)))
     assert judged.columns == [*captures.columns, "blocked", "listed_at"]
-    assert bag(judged.select("url", "blocked", "verdict")) == Counter((url, blocked, "verdict") for url, _, blocked in cases)
+    expected = Counter((url, blocked, "verdict") for url, _, blocked in cases)
+    assert bag(judged.select("url", "blocked", "verdict")) == expected
 
 
 def test_empty_tables(spark):

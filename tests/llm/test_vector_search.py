@@ -28,7 +28,8 @@ def test_clusters_and_a_crowd_of_copies_are_searched_exactly(spark):
 
 
 def test_odd_vectors(spark):
-    usable = {1: [1, 2], 2: [2_000_000_001, 2_000_000_003], 3: [2_000_000_001, 2_000_000_002], 4: [], 5: [3], 6: [-1, 0, 7]}
+    large = 2_000_000_001
+    usable = {1: [1, 2], 2: [large, large + 2], 3: [large, large + 1], 4: [], 5: [3], 6: [-1, 0, 7]}
     others = [(None, [9, 9]), (7, None), (8, [1, None]), (9, [2**40, 0]), (1, [1, 2]), (1, [0, 5])]
     rows = with_clashing_columns(table(spark, SCHEMA, [*usable.items(), *others]))
     assert sorted(map(tuple, build_index(rows).search(rows, 9).collect())) == brute_force(usable, usable, 9)
