@@ -4,10 +4,14 @@ Each stage takes all that the one before has kept. All but the last return the c
 ones included, whatever their names. Any column may be null, a null text is empty, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.llm import mixing, personal_data, quality, queries, simhash, tokenizing
+from reelmood.llm.columns import unused_name
+from reelmood.session import build_session
 from reelmood.workspace import IterationStore
 
 
@@ -22,8 +26,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with tags in place of personal data and the length of the resulting text in ``n_chars``."""
-    return personal_data.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every row, with tags in place of personal data. Where a text changes, so does its ``n_chars``."""
+    before, length = unused_name(docs, "before"), F.length("text").cast("long")
+    redacted = personal_data.redact_personal_data(docs.withColumn(before, length))
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(before)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, in Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
