@@ -28,7 +28,7 @@ def sentiment_by_aspect(movies: DataFrame, model: Model, aspects: Sequence[str]
     sentences = F.transform(F.split(F.array_join("reviews.content", "\n"), SENTENCE_END), described)
     relevant = with_evaluated(spread(movies), "sentences", F.filter(sentences, lambda own: F.size(own["aspects"]) > 0))
     relevant = relevant.where(F.size("sentences") > 0).select("movie_id", "sentences")
-    verdicts = F.arrays_zip(F.col("sentences.aspects").alias("aspects"), predicted_sentiments("scores").alias("verdict"))
+    verdicts = F.arrays_zip("sentences.aspects", predicted_sentiments("scores").alias("verdict"))
     return (
         with_scores(relevant, "sentences.text", {"scores": model})
         .select("movie_id", F.inline(verdicts))

@@ -10,8 +10,6 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
-from hashlib import md5
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -151,7 +149,7 @@ class FolderBroker(Broker):
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
         messages = reader.parquet(path, recursiveFileLookup=True)
         # A filter on the file's name skips the file without opening it.
-        return messages if start == EARLIEST else messages.where(f"md5(_metadata.file_name) NOT IN ({start})")
+        return messages if start == EARLIEST else messages.where(~F.col("_metadata.file_name").isin(json.loads(start)))
 
 
 class KafkaBroker(Broker):
@@ -222,9 +220,8 @@ def _offset(spark: SparkSession, checkpoint: str, batch: int) -> str:
 
 
 def _position_past(files: Iterable[str]) -> str:
-    """A position in a folder topic lists the files before it, by digests of their names, which are unique."""
-    names = {unquote(file.rpartition("/")[2]) for file in files}
-    return ",".join(sorted(f"'{md5(name.encode()).hexdigest()}'" for name in names)) or EARLIEST
+    """A position in a folder topic lists the files before it by their names, which are unique."""
+    return json.dumps(sorted(file.rpartition("/")[2] for file in files))
 
 
 def _stamped(messages: DataFrame) -> DataFrame:

@@ -64,6 +64,6 @@ class Shortlist:
         current = changes.unionByName(known).groupBy(*keys, "cutoff").agg(*newest)
         earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         ranked = top_k_per_group(current, groups, order, SHORTLIST_SIZE)
-        certain = ranked.withColumn("behind", F.bool_or("cutoff").over(earlier)).where(~F.col("behind").eqNullSafe(True))
+        certain = ranked.withColumn("cutoffs", F.count_if("cutoff").over(earlier)).where(F.col("cutoffs") == 0)
         self._table.replace(certain.withColumn("cutoff", F.col("cutoff") | (F.col("rank") == SHORTLIST_SIZE)))
         return self._table.read()

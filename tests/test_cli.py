@@ -45,7 +45,8 @@ def test_from_texts_and_dumps_to_charts(spark, run, broker, tmp_path, awkward_di
     assert broker.read("edited").count() == 2
     run("aggregate --broker @topics --classified-topic edited --start latest --state @state/late --drain")
     run("compact-archive --archive @archive --output @typed")
-    run("recover --broker @topics --archive @archive --archive-state @state/archive --output @typed --state @new --drain")
+    archived = "--archive @archive --archive-state @state/archive --output @typed"
+    run(f"recover --broker @topics {archived} --state @state/recovered --drain")
     assert tuples_of(broker.read("genre"), "msg_value") == [('{"Drama":8}',)] * 2
 
     stored = f"{awkward_dir}/movies.parquet"

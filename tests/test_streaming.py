@@ -123,7 +123,7 @@ def test_huge_ratings_that_cancel_are_summed_exactly(broker, checkpoint):
 def test_the_whole_state_is_read_only_when_the_shortlist_runs_out(broker, checkpoint, monkeypatch):
     scans, read_state = [], shortlist.read_state
     monkeypatch.setattr(shortlist, "SHORTLIST_SIZE", 13)
-    monkeypatch.setattr(shortlist, "read_state", lambda *arguments: scans.append(arguments[-1]) or read_state(*arguments))
+    monkeypatch.setattr(shortlist, "read_state", lambda *given: scans.append(given[-1]) or read_state(*given))
     job = running_results.publish_five_results(broker, checkpoint)
     for sentiment, actors in ((1, "abcdefghijklmnopqrst"), (0, "ab"), (0, "cz")):
         send(broker, "save", movie([sentiment], actors=list(actors)))
@@ -157,7 +157,8 @@ def test_recovery_needs_no_archived_message_from_the_topic(spark, broker, checkp
 
 
 def test_annotation_changes_nothing_but_the_sentiments(spark):
-    known = json.dumps(movie([0], director=None), indent=1).replace('"sentiment": 0', '"sentiment": [], "by": {"a": null}')
+    known = json.dumps(movie([0], director=None), indent=1)
+    known = known.replace('"sentiment": 0', '"sentiment": [], "by": {"a": null}')
     source = '{"reviews": 1, "exact": [0.12345678901234567890123, 1e400], "\\u00e9": "a\u2028b",' + known[1:]
     log = spark.createDataFrame(arrow_table("raw_messages", messages(f"[7, {source}]", movie([]), "{")))
     ((published,),) = tuples_of(annotation.annotated_messages(log, constant_model(spark, 1)), "msg_value")
