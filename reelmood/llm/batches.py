@@ -10,18 +10,16 @@ from pyspark.sql import Column
 
 from reelmood.llm.columns import or_empty
 
-PORTION_BYTES = 2**20
-
 
 def text_bytes() -> Column:
     """The column ``text`` in UTF-8. ``bytes.split`` cuts at ASCII white space only, and so finds exactly its words."""
     return or_empty("text").cast("binary").alias("text")
 
 
-def portions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``PORTION_BYTES`` of ``text``, which bounds a task's working memory."""
+def portions(batches: Iterable[pa.RecordBatch], size: int = 2**20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``, which bounds a task's working memory."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // PORTION_BYTES
+        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
         for start, end in pairwise([*run_starts(filled), batch.num_rows]):
             yield batch.slice(start, end - start)
 

@@ -1,27 +1,30 @@
 """Turns documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, filterfalse, islice
+from itertools import chain, islice, pairwise
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from reelmood.llm.batches import portions, ranges, text_bytes
 from reelmood.operators.costly import spread
 from reelmood.workers import PerWorker
 
 ID_BYTES = 4
-REMEMBERED_WORDS = 600_000
+# The distinct words of this much text are looked up together.
+PORTION_BYTES = 4 * 2**20
+WORDS_AT_ONCE = 256
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED_WORD = 32
 # A text that comes out differently word by word if a tokenizer keeps white space or merges across it.
-PROBE = " It's a  Test,\tof the\r\nwhite\x0b\x0cspace ́in 12 3 ways . . New York \n".encode()
+PROBE = " It's a  Test,\tof the\r\nwhite\x0b\x0cspace \u0301in 12 3 ways . . New York \n".encode()
 
 
 def tokenizer_file(name: str) -> str:
@@ -46,50 +49,70 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
 
 
 class _Encoder:
-    """A tokenizer. If it treats each word by itself, the ids of words are remembered, which is several times faster."""
+    """A tokenizer. If it treats each word by itself, it sees only the words that this worker does not remember."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = self._encode([PROBE]) == [b"".join(self._encode(PROBE.split()))]
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.binary()}).empty_table()
+        self._word_by_word = np.array_equal(self._ids([PROBE]), self._ids(PROBE.split()))
+        if self._word_by_word:
+            # No word has a line feed, so as a token it tells apart many words that are encoded in one go.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
-    def __call__(self, texts: Sequence[bytes]) -> list[bytes]:
+    def __call__(self, texts: pa.BinaryArray) -> list[bytes]:
         if not self._word_by_word:
-            return self._encode(texts)
-        known, words = self._known, [text.split() for text in texts]
-        room = REMEMBERED_WORDS - len(known)
-        new = set(filterfalse(known.__contains__, chain.from_iterable(words)))
-        known.update(zip(new, self._encode(new)))
-        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
-        for word in new.difference(islice((word for word in new if len(word) <= LONGEST_REMEMBERED_WORD), room)):
-            del known[word]
-        return encoded
-
-    def _encode(self, texts: Iterable[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-
-def _pieces(batches: Iterable[pa.RecordBatch], encoder: PerWorker, end_id: int, max_length: int) -> Iterator[pa.RecordBatch]:
+            return [self._ids([text]).tobytes() for text in texts.to_pylist()]
+        lists = pc.ascii_split_whitespace(texts.view(pa.string()))
+        words = lists.values.view(pa.binary()).dictionary_encode()
+        ids = self._ids_of_words(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids), b"").to_pylist()
+
+    def _ids_of_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        remembered = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, remembered["word"])))
+        encoded = pa.table({"word": new, "ids": self._encode_words(new)})
+        if room := REMEMBERED_WORDS - self._known.num_rows:
+            is_short = pc.binary_length(new).to_numpy() <= LONGEST_REMEMBERED_WORD
+            self._known = pa.concat_tables([self._known, encoded.filter(is_short).slice(0, room)]).combine_chunks()
+        found = pa.concat_tables([remembered, encoded])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        groups = (words.slice(start, WORDS_AT_ONCE).to_pylist() for start in range(0, len(words), WORDS_AT_ONCE))
+        ids = self._ids(b"\n".join([*group, b""]) for group in groups)
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
+        return _cut(np.delete(ids, ends).tobytes(), np.diff(ends, prepend=-1) - 1)
+
+    def _ids(self, texts: Iterable[bytes]) -> np.ndarray:
+        """The ids of all the texts, one after the other."""
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return np.fromiter(chain.from_iterable(encode([text.decode(errors="replace")])[0].ids for text in texts), "<u4")
+
+
+def _pieces(
+    batches: Iterable[pa.RecordBatch], encoder: PerWorker, end_id: int, max_length: int
+) -> Iterator[pa.RecordBatch]:
     # Spark runs one task per core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    for batch in portions(batches):
-        encoded = encoder.get()(batch["text"].to_pylist())
+    for batch in portions(batches, PORTION_BYTES):
+        encoded = encoder.get()(batch["text"])
         tokens = np.array([len(ids) // ID_BYTES + 1 for ids in encoded])
         counts = -(-tokens // max_length)
         rows, start = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts) * max_length
         length = np.minimum(tokens[rows] - start, max_length)
-        offsets = (np.append(0, np.cumsum(length)) * ID_BYTES).astype(np.int32)
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(pack("<I", end_id).join([*encoded, b""]))]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "start": start,
                 "length": length,
                 "doc_tokens": tokens[rows],
-                "ids": pa.Array.from_buffers(pa.binary(), len(rows), buffers),
+                "ids": _cut(end_id.to_bytes(ID_BYTES, "little").join([*encoded, b""]), length),
             }
         )
+
+
+def _cut(ids: bytes, lengths: np.ndarray) -> pa.BinaryArray:
+    offsets = (np.append(0, np.cumsum(lengths)) * ID_BYTES).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
