@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelmood.sources.tables import SnapshotTable
+from reelmood.workspace import default_settings
 
 DEFAULT_INTERVAL = "2 seconds"
 # For state that grows with the data, and so must not live on the executors' heaps.
@@ -37,19 +38,12 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query. Its ``settings`` apply to it alone, and only where the session has none of its own."""
-        context, session_settings = self.spark.sparkContext, self.spark.conf
-        wanted = dict(self.settings)
+        context, wanted = self.spark.sparkContext, dict(self.settings)
         if context.master.startswith("local"):
             # Every batch visits every state partition, and Spark's default of 200 is meant for a cluster.
             wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        added = [name for name in wanted if session_settings.get(name, None) is None]
-        for name in added:
-            session_settings.set(name, wanted[name])
-        try:
+        with default_settings(self.spark, wanted):
             return self.writer.trigger(**trigger).start()
-        finally:
-            for name in added:
-                session_settings.unset(name)
 
 
 def each_batch(

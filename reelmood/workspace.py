@@ -2,7 +2,7 @@
 
 import tempfile
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmood.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+WHILE_STORING = {
+    # Batches of texts are held several times over on their way to Python, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
@@ -83,6 +87,20 @@ class IterationStore:
         return stored
 
 
+@contextmanager
+def default_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings during a block, except those that the session has a value of its own for."""
+    added = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in added:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    with default_settings(rows.sparkSession, WHILE_STORING):
+        rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
