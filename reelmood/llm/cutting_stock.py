@@ -11,9 +11,9 @@ import numpy as np
 
 Pattern = tuple[int, ...]
 
-EPSILON = 1e-9
-# Patterns that the simplex method may choose from after each knapsack.
-COLUMNS_PER_PRICING = 64
+COLUMNS_PER_PRICING = 256
+# Each interior-point step aims at this share of the duality gap, and goes this share of the way to the boundary.
+CENTRING, STEP_SHARE = 0.15, 0.99
 
 
 def cutting_plan(demand: np.ndarray, gap: float = 1e-3) -> Counter[Pattern]:
@@ -26,7 +26,8 @@ def cutting_plan(demand: np.ndarray, gap: float = 1e-3) -> Counter[Pattern]:
     if not left.any():
         return plan
     widths = np.flatnonzero(left)
-    patterns, uses = _relaxation(widths, left[widths], len(demand) - 1, gap)
+    first = np.column_stack([np.bincount(pattern, minlength=len(left))[widths] for pattern in _fullest_first(left)])
+    patterns, uses = _relaxation(first, widths, left[widths], len(demand) - 1, gap)
     # Round down, and then up where the items are still there, largest fractions first.
     rounded_up = [(column, 1) for column in np.argsort(-(uses % 1), stable=True) if uses[column] % 1 > 0.25]
     for column, wanted in [*enumerate(uses.astype(np.int64)), *rounded_up]:
@@ -37,28 +38,48 @@ def cutting_plan(demand: np.ndarray, gap: float = 1e-3) -> Counter[Pattern]:
     return plan + _fullest_first(left)
 
 
-def _relaxation(widths: np.ndarray, demand: np.ndarray, capacity: int, gap: float) -> tuple[np.ndarray, np.ndarray]:
-    """The patterns of a basis, as columns of item counts, and how often each is used."""
-    # Distinct, tiny surpluses break ties between pivots, which keeps the simplex method from cycling.
-    wanted = demand / demand.sum() * (1 + 1e-7 * np.random.default_rng(0).random(len(widths)))
-    basis = np.diag(capacity // widths)
-    inverse = np.diag(1.0 / (capacity // widths))
-    uses = inverse @ wanted
+def _relaxation(
+    patterns: np.ndarray, widths: np.ndarray, demand: np.ndarray, capacity: int, gap: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The given patterns and those generated, as columns of item counts, and how often each is used."""
+    wanted = demand / demand.mean()
     lower_bound = wanted @ widths / capacity
-    while uses.sum() > lower_bound * (1 + gap):
-        prices = inverse.sum(axis=0)
-        columns = _best_patterns(widths, prices, capacity)
-        lower_bound = max(lower_bound, uses.sum() / (prices @ columns).max())
-        while (worth := prices @ columns).max() > 1 + gap / 2:
-            entering = columns[:, worth.argmax()]
-            direction = inverse[:, entering > 0] @ entering[entering > 0]
-            leaving = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > EPSILON).argmin()
-            row, amount = inverse[leaving] / direction[leaving], uses[leaving] / direction[leaving]
-            inverse -= np.outer(direction, row)
-            uses = np.maximum(uses - amount * direction, 0)
-            inverse[leaving], uses[leaving], basis[:, leaving] = row, amount, entering
-            prices = prices + (1 - worth.max()) * row
-    return basis, uses * demand.sum()
+    while True:
+        uses, prices = _restricted_optimum(patterns, wanted, gap / 10)
+        found = _best_patterns(widths, prices, capacity)
+        worth = prices @ found
+        # Scaled so that no pattern is worth more than a bin, the prices bound the minimum (Farley, 1990).
+        lower_bound = max(lower_bound, prices @ wanted / worth.max())
+        if uses.sum() <= lower_bound * (1 + gap):
+            return patterns, uses * demand.mean()
+        patterns = np.hstack([patterns, np.unique(found[:, worth > 1], axis=1)])
+
+
+def _restricted_optimum(patterns: np.ndarray, wanted: np.ndarray, accuracy: float) -> tuple[np.ndarray, np.ndarray]:
+    """The uses and prices that are best for these patterns, by a primal-dual interior-point method.
+
+    The program is highly degenerate, which stalls the simplex method. Central prices also need far fewer rounds of
+    pricing (Gondzio, González-Brevis and Munari, 2013).
+    """
+    # The further columns take up surplus items, at no cost.
+    matrix = np.hstack([patterns, -np.eye(len(wanted))])
+    cost = np.append(np.ones(patterns.shape[1]), np.zeros(len(wanted)))
+    uses, slack, prices = np.ones(len(cost)), np.ones(len(cost)), np.zeros(len(wanted))
+    while True:
+        unmet, mispriced = wanted - matrix @ uses, cost - prices @ matrix - slack
+        if max(uses @ slack, np.abs(unmet).sum()) <= accuracy * cost @ uses and np.abs(mispriced).max() <= accuracy:
+            return uses[: patterns.shape[1]], np.maximum(prices, 0)
+        towards_centre = (CENTRING * np.mean(uses * slack) - uses * slack) / slack
+        scaled = matrix * np.sqrt(uses / slack)
+        price_step = np.linalg.solve(scaled @ scaled.T, unmet + matrix @ (uses / slack * mispriced - towards_centre))
+        slack_step = mispriced - price_step @ matrix
+        use_step = towards_centre - uses / slack * slack_step
+        primal, dual = _step_length(uses, use_step), _step_length(slack, slack_step)
+        uses, slack, prices = uses + primal * use_step, slack + dual * slack_step, prices + dual * price_step
+
+
+def _step_length(positive: np.ndarray, step: np.ndarray) -> float:
+    return STEP_SHARE / max(STEP_SHARE, (-step / positive).max())
 
 
 def _best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -80,7 +101,10 @@ def _best_patterns(widths: np.ndarray, prices: np.ndarray, capacity: int) -> np.
 
 
 def _fullest_first(left: np.ndarray) -> Counter[Pattern]:
-    """Place what rounding left over: the widest item, with the others that fill its bin best, again and again."""
+    """The widest item with the others that fill its bin best, again and again.
+
+    This is the knapsack at prices equal to the widths. It gives the first columns, and places what rounding leaves.
+    """
     plan: Counter[Pattern] = Counter()
     capacity = len(left) - 1
     while left.any():

@@ -37,6 +37,12 @@ def test_the_program_beats_first_fit():
     assert cutting_plan(demand) == {(51, 26, 23): 6000, (27, 27, 23, 23): 3000}
 
 
+@pytest.mark.parametrize(("widths", "bins"), [(range(1, 513), 256_500), (range(129, 256), 49_500)])
+def test_flat_histograms_are_solved_too(widths, bins):
+    # The first is as degenerate as can be. For the second, filling one bin after the other needs 53,000.
+    assert cutting_plan(np.bincount(widths, minlength=513) * 1000).total() <= bins
+
+
 def test_pieces_cover_their_documents_and_fill_their_sequences(spark, tmp_path):
     texts = [*ODD_TEXTS, *(prose(seed, 7 * seed) for seed in range(150))]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
