@@ -4,7 +4,8 @@ Documents are summed by membership pattern, and a minimum-cost flow decides how
 quota of each of its sources. Then the documents of a pattern are laid end to end in a seeded order, once for each
 allowed repeat, and its sources take consecutive stretches of that tape. A copy of a document goes to the stretch
 that holds its middle. So documents stay whole, a pattern's words are met to within half a document, and no document
-is repeated before all others of its pattern are taken. Positions come from range slices, whatever a source's share.
+is repeated before all others of its pattern are taken. Where half a document is much for a pattern, that document
+changes places with shorter ones. Positions come from range slices, whatever a source's share.
 
 A null source is a source of its own, which is also that of a null or empty list. A null size is 0, and documents of
 size 0 are not taken. Repeated rows all count, and are taken equally often.
@@ -27,6 +28,10 @@ from reelmood.operators.joins import lookup
 from reelmood.operators.ordering import with_position
 from reelmood.workspace import cut_lineage
 
+# A document across the end of a tape is in the way if it makes the pattern miss its words by more than this share.
+MAX_MISS = 0.01
+REORDERINGS = 4
+
 STRETCH = pa.struct({"source": pa.string(), "start": pa.int64(), "end": pa.int64()})
 TAPES = pa.schema({"pattern": pa.string(), "pattern_size": pa.int64(), "stretches": pa.list_(STRETCH)})
 QUOTAS = pa.schema({"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "routed": pa.int64()})
@@ -72,12 +77,16 @@ def plan_mix(items: DataFrame, recipe: Recipe) -> Mix:
     size = F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size")
     pattern = _pattern(F.col("sources")).alias("pattern")
     units = cut_lineage(items.groupBy("key", size, pattern).agg(F.count("*").alias("rows")))
-    words = F.col("size") * F.col("rows")
+    words = _words()
     # One row for each combination of sources that occurs.
     totals = dict(sorted(units.groupBy("pattern").agg(F.sum(words)).collect()))
     tapes, quotas = _route(items.sparkSession, totals, recipe)
-    shuffled = units.withColumn("lot", F.xxhash64(F.lit(recipe.seed), "key"))
-    placed = lookup(with_position(shuffled, ["pattern"], ["lot", "key", "size"], words), tapes, "pattern")
+    units = units.withColumns({"tier": F.lit(0), "lot": F.xxhash64(F.lit(recipe.seed), "key")})
+    placed = _laid_out(units, tapes)
+    for _ in range(REORDERINGS):
+        if (obstacles := _obstacles(placed)).isEmpty():
+            break
+        placed = _laid_out(_reordered(placed, obstacles).select(units.columns), tapes)
 
     def payer(repeat: Column) -> Column:
         middle = repeat * F.col("pattern_size") + F.col("position") + F.shiftright(words, 1)
@@ -111,6 +120,40 @@ def _pattern(sources: Column) -> Column:
     return F.when(F.size(members) > 0, F.to_json(members)).otherwise("[null]")
 
 
+def _words() -> Column:
+    return F.col("size") * F.col("rows")
+
+
+def _laid_out(units: DataFrame, tapes: DataFrame) -> DataFrame:
+    placed = with_position(units, ["pattern"], ["tier", "lot", "key", "size"], _words())
+    return cut_lineage(lookup(placed, tapes, "pattern"))
+
+
+def _obstacles(placed: DataFrame) -> DataFrame:
+    """The ``obstacle`` of each pattern that has one. This happens only where a source is a few documents long."""
+    used = F.array_max("stretches.end")
+    room = F.try_mod(used, F.col("pattern_size")) - F.col("position")
+    # A document that has not been at the front yet may do better there than any filling that falls short.
+    to_beat = F.when(F.col("tier") == 0, used * MAX_MISS).otherwise(_words() - room)
+    obstacle = F.struct("position", room.alias("room"), to_beat.alias("to_beat")).alias("obstacle")
+    in_the_way = (F.col("tier") <= 0) & (F.least(room, _words() - room) > used * MAX_MISS)
+    return placed.where(in_the_way).select("pattern", obstacle)
+
+
+def _reordered(placed: DataFrame, obstacles: DataFrame) -> DataFrame:
+    """Move what does not fit to the back if shorter documents can fill the room, and else the obstacle to the front."""
+    room, offset = F.col("obstacle.room"), F.col("position") - F.col("obstacle.position")
+    filling = F.zeroifnull(F.sum(F.when((offset > 0) & (_words() <= room), _words())))
+    can_fill = (room - filling < F.col("obstacle.to_beat")).alias("can_fill")
+    choices = lookup(placed, obstacles, "pattern").groupBy("pattern", "obstacle").agg(can_fill)
+    tier = (
+        F.when(F.col("can_fill") & (offset >= 0) & (_words() > room), 1)
+        .when(offset == 0, -1)
+        .otherwise(F.col("tier"))
+    )
+    return lookup(placed, choices, "pattern", "left").withColumn("tier", tier)
+
+
 def _route(spark: SparkSession, totals: Mapping[str, int], recipe: Recipe) -> tuple[DataFrame, DataFrame]:
     """The tape of each pattern, and the quotas of ``Mix``."""
     members: dict[str, Pattern] = {pattern: tuple(json.loads(pattern)) for pattern in totals}

@@ -59,6 +59,13 @@ def test_sources_get_their_targets_whatever_the_partitioning(spark, configure):
     assert sorted(plan_mix(items.repartition(7), recipe).draws.collect()) == draws
 
 
+def test_a_long_document_does_not_throw_a_small_source_off_its_target(spark):
+    rows = [(100 * source + n, 20 if n else 700, [str(source)]) for source in range(12) for n in range(51)]
+    mix = plan_mix(table(spark, ITEMS, rows), Recipe((7, 8, 9, 10), share=1.5))
+    taken = mix.draws.groupBy(F.col("sources")[0]).agg(F.sum(F.col("size") * F.size("charged_to")))
+    assert dict(taken.collect()) == pytest.approx({row.source: row.target for row in mix.quotas.collect()}, rel=0.01)
+
+
 def test_documents_are_repeated_with_all_their_columns(spark):
     rows = [(1, "w " * 50_000, "a"), (1, "w " * 50_000, "a"), (None, "v " * 100_000, None), (2, "u " * 200_000, "b")]
     docs = with_clashing_columns(documents(spark, [*rows, (3, None, "a"), (4, "", "c")]))
