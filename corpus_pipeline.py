@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmood.llm import mixing, personal_data, quality, queries, simhash, tokenizing
 from reelmood.llm.columns import unused_name
 from reelmood.session import build_session
-from reelmood.workspace import IterationStore
+from reelmood.workspace import scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder. Each result is written as Parquet and read again."""
-    store = IterationStore()
-    docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store.advance(stage(spark, docs, sf_dir))
+    work, docs = scratch_folder(spark), queries.read(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(f"{work}/{name}")
+        docs = spark.read.parquet(f"{work}/{name}")
     return docs
 
 
