@@ -13,6 +13,8 @@ from reelmood.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 WHILE_STORING = {
+    # Once rows are stored, their shuffles are of no more use. Spark would keep them until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Batches of texts are held several times over on their way to Python, outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
