@@ -9,7 +9,7 @@ Bad input never raises. It is marked with the first ``reason`` that applies, and
 ``bad_sentiment``  a review of a classified movie has a sentiment other than 0 or 1
 """
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,12 +125,17 @@ def hourly_funnel(judged: DataFrame) -> DataFrame:
 
 def _verdicts(text: Column, schema: StructType, split: bool = False) -> Column:
     """The ``reason``, ``movie`` and ``doc_pos`` of each document of a text whose variant is the column ``parsed``."""
+    verdicts_type = f"array<struct<reason:string,movie:{schema.simpleString()},doc_pos:int>>"
+    second = second_reading(text, F.col("parsed"), partial(_judge_text, schema=schema, split=split), verdicts_type)
+    return F.coalesce(second, _judge_variant(schema, split))
+
+
+@cache
+def _judge_variant(schema: StructType, split: bool) -> Column:
+    """Kept, as building this expression takes thousands of calls to the JVM."""
     parsed = F.col("parsed")
     documents = F.coalesce(parsed.try_cast("array<variant>"), F.array(parsed)) if split else F.array(parsed)
-    first = F.transform(documents, lambda document, at: _verdict_list(document, schema)[0].withField("doc_pos", at))
-    verdicts_type = f"array<struct<reason:string,movie:{schema.simpleString()},doc_pos:int>>"
-    second = second_reading(text, parsed, partial(_judge_text, schema=schema, split=split), verdicts_type)
-    return F.coalesce(second, first)
+    return F.transform(documents, lambda document, at: _verdict_list(document, schema)[0].withField("doc_pos", at))
 
 
 def _judge_text(text: str, schema: StructType, split: bool) -> list[tuple] | None:

@@ -51,17 +51,25 @@ class Shortlist:
 
     def after(self, batch: Batch) -> DataFrame:
         """Rows that include the whole board of every group. Replaying the batch gives the same."""
-        with cached(batch.rows.withColumn("cutoff", F.lit(False))) as changes:
-            listed = self._merge(self._table.read().drop("rank"), changes)
-            if batch.number and not listed.where(F.col("cutoff") & (F.col("rank") <= BOARD_SIZE)).isEmpty():
-                everyone = read_state(self._table.spark, self._checkpoint, self._columns, batch.number - 1)
-                listed = self._merge(everyone.withColumn("cutoff", F.lit(False)), changes)
-        return listed.where(F.col("rank") <= BOARD_SIZE).select(*self._columns)
-
-    def _merge(self, known: DataFrame, changes: DataFrame) -> DataFrame:
-        keys, groups, order = self._ranking.keys, self._ranking.groups, [*self._ranking.order, F.desc("cutoff")]
-        newest = (F.max_by(name, "movies").alias(name) for name in self._columns if name not in keys)
-        current = changes.unionByName(known).groupBy(*keys, "cutoff").agg(*newest)
+        changes = batch.rows.withColumn("cutoff", F.lit(False))
+        listed = self._update(changes, batch.number) if batch.number else self._store(changes)
+        return listed.where(F.col("rank") <= BOARD_SIZE).select(*self._columns).coalesce(1)
+
+    def _update(self, changes: DataFrame, batch: int) -> DataFrame:
+        with cached(changes):
+            listed = self._store(self._newest(changes, self._table.read().drop("rank")))
+            if listed.where(F.col("cutoff") & (F.col("rank") <= BOARD_SIZE)).coalesce(1).isEmpty():
+                return listed
+            everyone = read_state(self._table.spark, self._checkpoint, self._columns, batch - 1)
+            return self._store(self._newest(changes, everyone.withColumn("cutoff", F.lit(False))))
+
+    def _newest(self, changes: DataFrame, known: DataFrame) -> DataFrame:
+        sums = (F.max_by(name, "movies").alias(name) for name in self._columns if name not in self._ranking.keys)
+        return changes.unionByName(known).groupBy(*self._ranking.keys, "cutoff").agg(*sums)
+
+    def _store(self, current: DataFrame) -> DataFrame:
+        """Keep the rows up to the first cutoff. If they are too many, the last one kept becomes the cutoff."""
+        groups, order = self._ranking.groups, [*self._ranking.order, F.desc("cutoff")]
         earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         ranked = top_k_per_group(current, groups, order, SHORTLIST_SIZE)
         certain = ranked.withColumn("cutoffs", F.count_if("cutoff").over(earlier)).where(F.col("cutoffs") == 0)
