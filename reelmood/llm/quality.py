@@ -5,8 +5,9 @@ Two multinomials over hashed unigrams and bigrams are counted, one on trusted do
 over its n-grams, of the log of their ratio. The model has a fixed size, so scoring happens in the document's row and
 no text is shuffled. Everything is done with DataFrame functions.
 
-A null text is empty and fails the base rules. Repeated rows count again in the model and get the same verdict. A
-document with a null id is never trusted, and is judged like any other.
+A null text is empty and fails the base rules. Repeated rows get the same verdict. Copies and near copies share one
+document's weight in the counts, or a good text would fail just for being common. A document with a null id is never
+trusted, and is judged like any other.
 """
 
 from dataclasses import dataclass
@@ -28,6 +29,12 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
 WEIGHT_UNIT = 1e-4
 # Text like the trusted documents scores about 0 or more; the margin keeps short ones from failing by chance.
 MIN_SCORE = -0.15
+# Copies are recognised by their marks: the few stretches of a sentence that have the smallest hashes.
+STRETCH = r"[^.\n]{40}"
+MARKS = 3
+# Copies that make up less than this share of the corpus cannot sway the counts.
+HARMLESS_SHARE = 1e-5
+FULL_WEIGHT = 2**16
 
 
 @dataclass(frozen=True)
@@ -64,15 +71,18 @@ def fit_quality_model(
     sample = trusted.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
     tokens = F.col("tokens")
     counts = cut_lineage(
-        spread(docs.select("doc_id", "text"))
+        _weighted(spread(docs.select("doc_id", "text")), max(1.0, docs.count() * HARMLESS_SHARE))
         .join(F.broadcast(sample.withColumn("trusted", F.lit(1))), "doc_id", "left")
-        .select("trusted", matches("text", TOKEN).alias("tokens"))
-        .select("trusted", F.inline(F.arrays_zip(tokens, from_index(tokens, 1))).alias("token", "following"))
-        .select("trusted", F.explode(F.array(*_buckets(F.col("token"), F.col("following"), buckets))).alias("bucket"))
+        .select("trusted", "weight", matches("text", TOKEN).alias("tokens"))
+        .select("trusted", "weight", F.inline(F.arrays_zip(tokens, from_index(tokens, 1))).alias("token", "following"))
+        .withColumn("bucket", F.explode(F.array(*_buckets(F.col("token"), F.col("following"), buckets))))
         .groupBy("bucket")
-        .agg(F.count("trusted").alias("in_trusted"), F.count("*").alias("in_corpus"))
+        .agg(
+            (F.sum(F.zeroifnull("trusted") * F.col("weight")) / FULL_WEIGHT).alias("in_trusted"),
+            (F.sum("weight") / FULL_WEIGHT).alias("in_corpus"),
+        )
     )
-    trusted_share = counts.agg(F.sum("in_trusted") / F.sum("in_corpus")).first()[0] or 0.0
+    trusted_share = counts.agg(F.round(F.sum("in_trusted") / F.sum("in_corpus"), 12)).first()[0] or 0.0
     ratio = (F.col("in_trusted") + pseudo_count) / (F.col("in_corpus") * trusted_share + pseudo_count)
     weights = dict(counts.select("bucket", F.round(F.log(ratio) / WEIGHT_UNIT).cast("long")).collect())
     return QualityModel(tuple(weights.get(bucket, 0) for bucket in range(buckets)))
@@ -118,6 +128,20 @@ def text_measures(text: Column | str) -> Column:
     return let(matches(text, WORD), measures)
 
 
+def _weighted(docs: DataFrame, harmless: float) -> DataFrame:
+    """Add a ``weight`` that makes all documents with a common mark count like ``harmless`` documents together."""
+    text = or_empty("text")
+    hashes = F.transform(F.array_append(matches(text, STRETCH), text), lambda stretch: F.xxhash64(stretch))
+    marked = with_evaluated(docs, "marks", F.slice(F.sort_array(F.array_distinct(hashes)), 1, MARKS))
+    # There are at most MARKS / HARMLESS_SHARE of these.
+    common = marked.select(F.explode("marks").alias("mark")).groupBy("mark").count().where(F.col("count") > harmless)
+    common, weighted = F.broadcast(cut_lineage(common)), marked.withColumn("copies", F.lit(harmless))
+    for at in range(MARKS):
+        weighted = weighted.withColumn("mark", F.get("marks", at)).join(common, "mark", "left")
+        weighted = weighted.withColumn("copies", F.greatest("copies", "count")).drop("count")
+    return weighted.withColumn("weight", F.ceil(FULL_WEIGHT * harmless / F.col("copies")))
+
+
 def _buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
     """The buckets of a token's unigram and bigram. All bigrams that say a token twice share one."""
     bigram = F.when(token == following, 0).otherwise(F.xxhash64(token, F.lit(0), following))

@@ -58,6 +58,15 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
+def test_a_good_text_does_not_fail_for_having_many_copies(spark):
+    sentences = [prose(500 + at, 15) for at in range(20)]
+    near_copies = [". ".join([*sentences[: at % 20], prose(at, 3), *sentences[at % 20 :]]) for at in range(150)]
+    originals = [prose(at, 300) + "." for at in range(150)]
+    docs = documents(spark, enumerate(originals + near_copies + [prose(999, 99)] * 150))
+    model = fit_quality_model(docs, docs.where("doc_id < 75"))
+    assert keep_good_documents(docs, model).count() == 450
+
+
 def test_without_trusted_documents_only_the_base_rules_filter(spark):
     rows = [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40)), (2, None)]
     docs = with_clashing_columns(documents(spark, rows))
