@@ -12,7 +12,8 @@ from reelmood.llm.queries import TOKENIZER, packed_pieces
 from reelmood.llm.tokenizing import tokenizer_file
 from tests.llm.support import documents, prose, table, with_clashing_columns
 
-ODD_TEXTS = [None, "", " \n", "It's İ ΟΔΟΣ e\u0301 \u0301x\u00a0y\x1cz 🙂 12.5 <|endoftext|>", "x" * 5000, prose(0, 20_000)]
+ODD_CHARACTERS = "It's İ ΟΔΟΣ e\u0301 \u0301x\u00a0y\x1cz 🙂 12.5 <|endoftext|>"
+ODD_TEXTS = [None, "", " \n", ODD_CHARACTERS, "x" * 5000, prose(0, 20_000)]
 
 
 def token_ids(name: str, texts: list[str | None]) -> list[list[int]]:
@@ -79,6 +80,17 @@ def test_sequences_unpack_to_the_documents(spark, monkeypatch, name):
     assert found == expected
 
 
+@pytest.mark.parametrize("length", [0, 12])
+def test_remembering_words_changes_no_id(spark, monkeypatch, length):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 200)
+    monkeypatch.setattr(tokenizing, "PORTION_BYTES", 500)
+    rng = np.random.default_rng(0)
+    alphabet = [*" \t\n\x0b\x0c\r\x00\x1f\x85\xa0\u2028\u0301\u1100\u1161aesAΣİ'1.漢🙂", "<|endoftext|>"]
+    texts = ["".join(alphabet[at] for at in rng.integers(len(alphabet), size=length)) for _ in range(600)]
+    pieces = tokenizing.token_pieces(documents(spark, enumerate(texts)), tokenizer_file(TOKENIZER), 2, 4096)
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in sorted(pieces.collect())] == token_ids(TOKENIZER, texts)
+
+
 def test_placing_carries_other_columns_and_refuses_long_pieces(spark):
     pieces = with_clashing_columns(table(spark, "doc_id long, start long, length long", [(1, 0, 5), (1, 0, 5)]))
     placed = Packer(10).place(pieces).select("sequence_id", "offset", "piece")

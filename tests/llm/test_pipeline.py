@@ -1,10 +1,22 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from reelmood.workspace import cut_lineage
 from tests.llm.support import documents, prose, table, with_clashing_columns
 
 LABELS = "doc_id long, quality int, toxic int"
+LONG_TEXT = prose(0, 60_000)
+ODD_ROWS = [
+    (1, None, None),
+    (2, "", "a"),
+    (3, LONG_TEXT, "a"),
+    (4, prose(4, 50), "a"),
+    (4, prose(4, 50), "a"),
+    (5, prose(4, 50), "a"),
+    (None, prose(6, 50), "a"),
+]
 
 
 def test_every_stage_takes_effect(spark, tmp_path):
@@ -30,6 +42,30 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(doc_id for doc_id, start in pieces if start == 0) == mixed
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        (corpus_pipeline.filter_quality, [3, 4, 4, 5, None]),
+        (corpus_pipeline.drop_near_duplicates, [1, 3, 4, None]),
+        (corpus_pipeline.redact_personal_data, [1, 2, 3, 4, 4, 5, None]),
+        (corpus_pipeline.mix_sources, [3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept_ids):
+    table(spark, LABELS, [(3, 1, 0)]).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    result = stage(spark, docs, str(tmp_path)).collect()
+    assert Counter(row.doc_id for row in result) == Counter(kept_ids)
+    assert set(result) <= set(docs.collect())
+
+
+def test_packing_takes_odd_rows_by_itself(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, ODD_ROWS))
+    sequences = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)).collect()
+    opened = [doc_id for row in sequences for doc_id, start in zip(row.doc_ids, row.starts) if start == 0]
+    assert Counter(opened) == Counter(row[0] for row in ODD_ROWS)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
