@@ -4,6 +4,7 @@ Summed as floats, 6.7, 9.4 and 7.9 can average just under 8, and truncation woul
 far too large for a decimal, so a rating is cut into parts of 18 digits, and each place is summed by itself.
 """
 
+import sys
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -18,7 +19,12 @@ PART_TYPE = "decimal(24,6)"
 
 
 def rating_parts(rating: Column) -> Column:
-    """The rating's parts, lowest place first. An ordinary rating has just one."""
+    """The rating's parts, lowest place first. An ordinary rating has just one.
+
+    JSON has numbers beyond the largest double, which count as that. A rating that is no number counts as unknown, 0.
+    """
+    largest = F.lit(sys.float_info.max)
+    rating = F.least(F.greatest(F.nanvl(F.zeroifnull(rating), F.lit(0.0)), -largest), largest)
     digits = F.format_string(f"%0{DIGITS * PLACES}.0f", F.abs(rating))
     signed = F.regexp_replace(digits, F.lit(f"[0-9]{{{DIGITS}}}"), F.when(rating < 0, "-$0 ").otherwise("$0 "))
     all_places = F.reverse(F.split(F.rtrim(signed), " ")).cast(f"array<{PART_TYPE}>")

@@ -108,7 +108,8 @@ def test_the_five_results_batch_by_batch(broker, checkpoint):
 
 
 def test_an_absurd_rating_does_not_stop_the_results(broker, checkpoint):
-    send(broker, "save", movie(score=1e300), movie(score=9e17), movie(score=9e17))
+    beyond_doubles = json.dumps(movie()).replace("7.5", "1e400")
+    send(broker, "save", movie(score=1e300), movie(score=9e17), movie(score=9e17), beyond_doubles)
     drain(running_results.publish_five_results(broker, checkpoint))
     assert snapshots_on(broker, "score") == [{"sentiment": 10}]
 
