@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+KEY_FIELDS = "doc_id long, text_hash long"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -21,7 +22,7 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or used twice. Rows that repeat id and text share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
+    return F.struct("doc_id", F.xxhash64(or_empty("text"))).cast(f"struct<{KEY_FIELDS}>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.llm.batches import portions, text_bytes
-from reelmood.llm.columns import document_key, unused_name
+from reelmood.llm.columns import KEY_FIELDS, document_key, unused_name
 from reelmood.llm.components import connected_components
 from reelmood.llm.popcount_grid import PopcountGrid, close_links
 from reelmood.operators.costly import spread
@@ -49,13 +49,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     others = F.to_json(F.struct(docs["*"]).withField("text", F.col("text").isNull()))
     number = F.row_number().over(Window.partitionBy(key).orderBy(others))
     numbered = docs.withColumn(key, document_key()).withColumn(copy, number)
-    kept = numbered.where(F.col(copy) == 1).join(leaders.select(F.col("leader.key").alias(key)), key, "left_semi")
+    # A semi join would be pushed below the window, which would then shuffle the texts a second time.
+    kept = numbered.where(F.col(copy) == 1).join(leaders.select(F.col("leader.key").alias(key)), key)
     return kept.drop(key, copy)
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     texts = spread(docs.select("doc_id", "text")).select(document_key().alias("key"), text_bytes())
-    schema = "key struct<doc_id long, text_hash long>, fingerprint long"
+    schema = f"key struct<{KEY_FIELDS}>, fingerprint long"
     return cut_lineage(texts.mapInArrow(partial(_fingerprint_batches, shingle_words=shingle_words), schema))
 
 

@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.llm.batches import portions, ranges, run_starts, text_bytes
-from reelmood.llm.columns import document_key
+from reelmood.llm.columns import KEY_FIELDS, document_key
 from reelmood.llm.recompression import window_anchors
 from reelmood.operators.costly import spread
 from reelmood.operators.joins import lookup
 from reelmood.workspace import cut_lineage
 
 KEY = ["doc_id", "text_hash"]
-KEY_SCHEMA = "doc_id long, text_hash long"
 RESULT_SCHEMA = "doc_id long, n_words long, n_removed long, removed array<struct<start long, end long>>, text string"
 # Recompression works on this many windows at a time, however long a text is.
 WINDOWS_AT_ONCE = 2**16
@@ -50,11 +49,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("A window has at least one word")
     texts = spread(docs.select("doc_id", "text")).select(document_key().alias("key"), text_bytes())
     stretches = texts.select("key.*", "text").mapInArrow(
-        partial(_stretches, window=window), f"{KEY_SCHEMA}, first int, count int, anchor long, name long"
+        partial(_stretches, window=window), f"{KEY_FIELDS}, first int, count int, anchor long, name long"
     )
     marked = texts.join(cut_lineage(_open_stretches(stretches)), "key", "left")
     windows = marked.select("key.*", "text", "doubtful").mapInArrow(
-        partial(_doubtful_windows, window=window), f"{KEY_SCHEMA}, first int, copied boolean, high long, low long"
+        partial(_doubtful_windows, window=window), f"{KEY_FIELDS}, first int, copied boolean, high long, low long"
     )
     judged = marked.join(_single_windows(windows), "key", "left").select("key.doc_id", "text", "single", "cleared")
     return judged.mapInArrow(partial(_without_repeats, window=window), RESULT_SCHEMA)
