@@ -8,19 +8,21 @@ in a seeded order, on range slices, and a rank tells a piece its sequence by ari
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmood.llm.batches import ranges
 from reelmood.llm.columns import unused_name
 from reelmood.llm.cutting_stock import Pattern, cutting_plan
-from reelmood.llm.tokenizing import ID_BYTES, token_pieces
+from reelmood.llm.tokenizing import narrowest_id_bytes, token_pieces
 from reelmood.operators.ordering import with_position
 from reelmood.workspace import cut_lineage
 
+SEQUENCES_AT_ONCE = 256
 SLOTS = pa.schema(dict.fromkeys(["width", "first_rank", "pieces", "first_sequence", "sequences"], pa.int64()))
 
 
@@ -35,7 +37,8 @@ class Packer:
 
     def pack(self, docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         """The sequences of ``assemble`` for all tokens of ``docs``. See ``token_pieces`` for odd rows."""
-        return self.assemble(self._with_sequence(token_pieces(docs, tokenizer_path, end_id, self.capacity)))
+        pieces = token_pieces(docs, tokenizer_path, end_id, self.capacity, narrowest_id_bytes(tokenizer_path, end_id))
+        return self.assemble(self._with_sequence(pieces))
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Add ``sequence_id``, numbered from 0, and ``offset``, the tokens before the piece in its sequence.
@@ -57,15 +60,14 @@ class Packer:
             F.sum("length").alias("n_tokens"),
             F.sort_array(F.collect_list(F.struct("doc_id", "start", "length", "ids"))).alias("pieces"),
         )
-        padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(self.capacity).cast("int")
-        ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
         sequences = gathered.select(
             "sequence_id",
             "n_tokens",
             *(F.col(f"pieces.{name}").alias(f"{name}s") for name in ("doc_id", "start", "length")),
-            F.rpad(ids, padded_length * ID_BYTES, F.lit(self.pad_id.to_bytes(ID_BYTES, "little"))).alias("input_ids"),
+            "pieces.ids",
         )
-        return sequences.mapInArrow(_unpack_ids, f"{sequences.drop('input_ids').schema.toDDL()}, input_ids array<int>")
+        pad = partial(_padded, capacity=self.capacity, pad_id=self.pad_id)
+        return sequences.mapInArrow(pad, f"{sequences.drop('ids').schema.toDDL()}, input_ids array<int>")
 
     def _with_sequence(self, pieces: DataFrame) -> DataFrame:
         piece = unused_name(pieces, "piece")
@@ -81,7 +83,7 @@ class Packer:
         if not histogram.keys() <= set(range(1, widths + 1)):
             raise ValueError(f"Every piece needs a length from 1 to {self.capacity}")
         plan = cutting_plan(np.array([histogram.get(width, 0) for width in range(widths + 1)]))
-        # A few rows per pattern, and the number of patterns is bounded by that of the widths.
+        # A few rows per pattern, and the number of patterns depends on that of the widths, not on the corpus.
         slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))
         ranked = with_position(sized, ["width"], ["lot", "piece"]).join(slots, "width")
         dealt = F.col("position") - F.col("first_rank")
@@ -101,9 +103,12 @@ def _slots(plan: Counter[Pattern]) -> pa.Table:
     return pa.Table.from_pylist(rows, SLOTS)
 
 
-def _unpack_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        packed = batch["input_ids"]
-        offsets = np.append(0, np.cumsum(pc.binary_length(packed).to_numpy())) // ID_BYTES
-        ids = np.frombuffer(packed.buffers()[2], "<i4", count=offsets[-1])
-        yield batch.drop_columns("input_ids").append_column("input_ids", pa.ListArray.from_arrays(offsets, ids))
+def _padded(batches: Iterable[pa.RecordBatch], capacity: int, pad_id: int) -> Iterator[pa.RecordBatch]:
+    """Replace the packed ``ids`` of each sequence's pieces by its padded list of ``input_ids``."""
+    for whole in batches:
+        for batch in pa.table(whole).to_batches(SEQUENCES_AT_ONCE):
+            tokens, packed = batch["n_tokens"].to_numpy(), b"".join(batch["ids"].flatten().to_pylist())
+            offsets = np.append(0, np.cumsum(np.where(np.bitwise_count(tokens) == 1, tokens, capacity)))
+            ids = np.full(offsets[-1], pad_id, np.int32)
+            ids[ranges(offsets[:-1], tokens)] = np.frombuffer(packed, f"<u{len(packed) // tokens.sum()}")
+            yield batch.drop_columns("ids").append_column("input_ids", pa.ListArray.from_arrays(offsets, ids))

@@ -17,7 +17,7 @@ from reelmood.llm.batches import portions, ranges, text_bytes
 from reelmood.operators.costly import spread
 from reelmood.workers import PerWorker
 
-ID_BYTES = 4
+ID_TYPE = np.dtype(np.uint32)
 # The distinct words of this much text are looked up together.
 PORTION_BYTES = 4 * 2**20
 WORDS_AT_ONCE = 256
@@ -32,19 +32,24 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
+def narrowest_id_bytes(tokenizer_path: str, end_id: int) -> int:
+    """2 if all ids fit into that many bytes, and else 4."""
+    return 2 if max(end_id, *Tokenizer.from_file(tokenizer_path).get_vocab().values()) < 2**16 else 4
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int, id_bytes: int = 4) -> DataFrame:
     """Each text's ids and then ``end_id``, cut after every ``max_length``.
 
     Returns ``doc_id``, ``start`` (the document's ids before the piece), ``length``, ``doc_tokens`` and ``ids``, as
-    little-endian unsigned 32-bit numbers. ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, and is
-    read where the job is submitted.
+    little-endian unsigned numbers of ``id_bytes``. ``tokenizer_path`` is a JSON file of the ``tokenizers`` library,
+    and is read where the job is submitted.
 
     A null or empty text is just ``end_id``. Every row gives its own pieces, even if it is repeated or its id is
     null. Other columns are ignored.
     """
     encoder = PerWorker(docs.sparkSession, Path(tokenizer_path).read_text(encoding="utf-8"), _Encoder)
     texts = spread(docs.select("doc_id", "text")).select(F.col("doc_id").cast("long"), text_bytes())
-    cut = partial(_pieces, encoder=encoder, end_id=end_id, max_length=max_length)
+    cut = partial(_pieces, encoder=encoder, end_id=end_id, max_length=max_length, id_type=f"<u{id_bytes}")
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
@@ -83,36 +88,38 @@ class _Encoder:
         groups = (words.slice(start, WORDS_AT_ONCE).to_pylist() for start in range(0, len(words), WORDS_AT_ONCE))
         ids = self._ids(b"\n".join([*group, b""]) for group in groups)
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n"))
-        return _cut(np.delete(ids, ends).tobytes(), np.diff(ends, prepend=-1) - 1)
+        return _cut(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
 
     def _ids(self, texts: Iterable[bytes]) -> np.ndarray:
         """The ids of all the texts, one after the other."""
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(encode([text.decode(errors="replace")])[0].ids for text in texts), "<u4")
+        lists = (encode([text.decode(errors="replace")])[0].ids for text in texts)
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE)
 
 
 def _pieces(
-    batches: Iterable[pa.RecordBatch], encoder: PerWorker, end_id: int, max_length: int
+    batches: Iterable[pa.RecordBatch], encoder: PerWorker, end_id: int, max_length: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
     # Spark runs one task per core already.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     for batch in portions(batches, PORTION_BYTES):
         encoded = encoder.get()(batch["text"])
-        tokens = np.array([len(ids) // ID_BYTES + 1 for ids in encoded])
+        tokens = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in encoded])
         counts = -(-tokens // max_length)
         rows, start = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts) * max_length
         length = np.minimum(tokens[rows] - start, max_length)
+        ids = np.frombuffer(ID_TYPE.type(end_id).tobytes().join([*encoded, b""]), ID_TYPE)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "start": start,
                 "length": length,
                 "doc_tokens": tokens[rows],
-                "ids": _cut(end_id.to_bytes(ID_BYTES, "little").join([*encoded, b""]), length),
+                "ids": _cut(ids.astype(id_type), length),
             }
         )
 
 
-def _cut(ids: bytes, lengths: np.ndarray) -> pa.BinaryArray:
-    offsets = (np.append(0, np.cumsum(lengths)) * ID_BYTES).astype(np.int32)
+def _cut(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    offsets = (np.append(0, np.cumsum(lengths)) * ids.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
