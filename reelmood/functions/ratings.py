@@ -38,6 +38,6 @@ def mean_rating(sums: Column, count: Column) -> Column:
         return F.try_add(F.try_multiply(total, F.lit(Decimal(10**DIGITS))), F.zeroifnull(part))
 
     def mean(total: Column) -> Column:
-        return F.when(F.abs(total.cast("double")) / count < 2**32, truncated_mean(total, count))
+        return F.when(F.abs(total.cast("double")) < count * 2.0**32, truncated_mean(total, count))
 
     return F.aggregate(F.reverse(sums), F.lit(0).cast("decimal(38,6)"), carry, mean)
