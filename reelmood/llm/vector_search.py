@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators.ranking import top_k_per_group
 from reelmood.sources.tables import no_rows
+from reelmood.workers import PerWorker
 from reelmood.workspace import IterationStore, cut_lineage
 
 MAX_SQUARED_NORM = 9.2e18
@@ -77,13 +78,13 @@ class PivotIndex:
         spark = queries.sparkSession
         vector = _filled(F.col("vector"), self.annuli.pivots.shape[1])
         queries = cut_lineage(_usable(queries).select(F.col("vec_id").alias("query_id"), vector.alias("vector")))
-        annuli = spark.sparkContext.broadcast(self.annuli)
+        annuli = PerWorker(spark, vars(self.annuli), lambda fields: Annuli(**fields))
         store, best = IterationStore(), no_rows(spark, f"{HITS}, rank int")
         step = range(1)
         while step.start < len(self.annuli.annulus):
             floors = best.where(F.col("rank") == k).select("query_id", F.col("score").alias("floor"))
             probes = queries.join(floors, "query_id", "left").mapInArrow(
-                partial(_probes, annuli=annuli, step=step),
+                partial(_probes, shared=annuli, step=step),
                 "annulus long, block long, query_ids array<long>, floors array<long>, queries array<long>",
             )
             meetings = probes.join(self.blocks, ["annulus", "block"])
@@ -196,9 +197,9 @@ def _keys(batches: Iterable[pa.RecordBatch], pivots: np.ndarray, radii: np.ndarr
         yield pa.record_batch({"vec_id": batch["vec_id"], "vector": batch["vector"]} | keys)
 
 
-def _probes(batches: Iterable[pa.RecordBatch], annuli, step: range) -> Iterator[pa.RecordBatch]:
+def _probes(batches: Iterable[pa.RecordBatch], shared: PerWorker, step: range) -> Iterator[pa.RecordBatch]:
     """For each block, the queries that have its annulus at a place in ``step`` and could still gain from it."""
-    annuli: Annuli = annuli.value
+    annuli: Annuli = shared.get()
     for whole in batches:
         for start in range(0, whole.num_rows, QUERIES_PER_BLOCK):
             batch = whole.slice(start, QUERIES_PER_BLOCK)
