@@ -4,8 +4,8 @@ A header need not stand at the top, so a file's passages are all its lines, all
 its whole text. Document frequencies are counted over all files and stay in a table. The templates are few, and are
 the only thing that is broadcast.
 
-A passage's cosine is at most the length of the part of the template's unit vector that lies on terms which the
-passage has. That bound is checked in the file's row, so only passages that can match are ever shuffled.
+The templates' own terms are enough to bound a passage's cosine from above. That bound is checked in the file's row,
+so only passages that can match are ever shuffled.
 """
 
 import json
@@ -41,14 +41,14 @@ def match_templates(files: DataFrame, templates: Sequence[Template], min_similar
     idf = F.log((1 + files.count()) / (1 + F.zeroifnull("files"))) + 1
     frequencies = texts.select(F.explode(F.array_distinct(_terms("text"))).alias("term")).groupBy("term")
     frequencies = cut_lineage(frequencies.agg(F.count("*").alias("files")))
-    vectors = _template_vectors(frequencies, idf, templates)
+    vectors, template_idf = _template_vectors(frequencies, idf, templates)
     entries = [
         {"template": at, "license": templates[at].license, "term": term, "unit": weight}
         for at, vector in vectors.items()
         for term, weight in vector.items()
     ]
 
-    passages = _promising_passages(texts, list(vectors.values()), min_similarity)
+    passages = _promising_passages(texts, list(vectors.values()), template_idf, min_similarity)
     counts = passages.withColumn("term", F.explode("terms")).groupBy("file", "passage", "term").count()
     weight = (F.col("count") * idf).alias("weight")
     weights = cut_lineage(lookup(counts, frequencies, "term", "left").select("file", "passage", "term", weight))
@@ -67,40 +67,46 @@ def _terms(text: Column | str) -> Column:
     return matches(F.lower(text), TERM)
 
 
-def _template_vectors(frequencies: DataFrame, idf: Column, templates: Sequence[Template]) -> dict[int, Vector]:
-    """The unit vector of each template, by its index."""
+def _template_vectors(
+    frequencies: DataFrame, idf: Column, templates: Sequence[Template]
+) -> tuple[dict[int, Vector], Vector]:
+    """The unit vector of each template, by its index, and the idf of all their terms."""
     listed = pa.table({"template": range(len(templates)), "text": [template.text for template in templates]})
     terms = frequencies.sparkSession.createDataFrame(listed).select("template", F.explode(_terms("text")).alias("term"))
     known = frequencies.join(F.broadcast(terms), "term", "left_semi")
     vectors = defaultdict(lambda: defaultdict(float))
-    weighted = terms.join(F.broadcast(known), "term", "left").select("template", "term", idf)
-    for template, term, weight in weighted.collect():
+    weighted = terms.join(F.broadcast(known), "term", "left").select("template", "term", idf).collect()
+    for template, term, weight in weighted:
         vectors[template][term] += weight
     lengths = {template: hypot(*vector.values()) for template, vector in vectors.items()}
-    return {at: {term: weight / lengths[at] for term, weight in vector.items()} for at, vector in vectors.items()}
+    units = {at: {term: weight / lengths[at] for term, weight in vector.items()} for at, vector in vectors.items()}
+    return units, {term: weight for _, term, weight in weighted}
 
 
-def _promising_passages(texts: DataFrame, vectors: Sequence[Vector], min_similarity: float) -> DataFrame:
-    """``file``, ``passage`` and ``terms`` of the passages that have enough of some template's terms."""
+def _promising_passages(texts: DataFrame, vectors: Sequence[Vector], idf: Vector, min_similarity: float) -> DataFrame:
+    """``file``, ``passage`` and ``terms`` of the passages that the bound does not rule out."""
     needed = min_similarity**2 - ROUNDING
     key_terms = sorted({term for vector in vectors for term in _indispensable(vector, needed)})
-    mass = defaultdict(float)
-    for vector in vectors:
-        for term, weight in vector.items():
-            mass[term] = max(mass[term], weight**2)
-    mass_of = F.from_json(F.lit(json.dumps(mass)), "map<string, double>")
+    # The most that one use of a term adds to the product with any template.
+    gain = {term: idf[term] * max(vector.get(term, 0.0) for vector in vectors) for term in idf}
+    gain_of, idf_of = (F.from_json(F.lit(json.dumps(values)), "map<string, double>") for values in (gain, idf))
 
-    def has_key_term(terms: Column) -> Column:
-        return F.exists(terms, lambda term: term.isin(key_terms))
+    def has_key_term(text: str) -> Column:
+        return F.exists(_terms(text), lambda term: term.isin(key_terms))
 
-    def greatest_mass(terms: Column) -> Column:
-        shared = F.array_distinct(F.filter(terms, lambda term: term.isin(*mass)))
-        return F.aggregate(shared, F.lit(0.0), lambda total, term: total + mass_of[term])
+    def sum_over_shared(weight_of: Column, power: int) -> Column:
+        def add(total: Column, term: Column) -> Column:
+            return total + ((F.size("shared") - F.size(F.array_remove("shared", term))) * weight_of[term]) ** power
+
+        return F.aggregate(F.array_distinct("shared"), F.lit(0.0), add)
 
     pieces = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", BLANK_LINE), F.array("text")))
-    passages = texts.where(has_key_term(_terms("text"))).select("file", F.posexplode(pieces).alias("passage", "text"))
-    promising = has_key_term(F.col("terms")) & (greatest_mass(F.col("terms")) >= needed)
-    return with_evaluated(passages, "terms", _terms("text")).where(promising)
+    passages = texts.where(has_key_term("text")).select("file", F.posexplode(pieces).alias("passage", "piece"))
+    passages = with_evaluated(passages.where(has_key_term("piece")), "terms", _terms("piece"))
+    passages = with_evaluated(passages, "shared", F.filter("terms", lambda term: term.isin(*idf)))
+    # Every use of another term adds at least 1 to the squared length, as no idf is smaller.
+    least_squared_length = sum_over_shared(idf_of, 2) + F.size("terms") - F.size("shared")
+    return passages.where(sum_over_shared(gain_of, 1) ** 2 >= needed * least_squared_length)
 
 
 def _indispensable(vector: Vector, needed: float) -> list[str]:
