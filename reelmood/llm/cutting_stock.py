@@ -19,7 +19,7 @@ CENTRING, STEP_SHARE = 0.15, 0.99
 def cutting_plan(demand: np.ndarray, gap: float = 1e-3) -> Counter[Pattern]:
     """How many bins to fill with each pattern so that all items are placed. A bin is as wide as the last index.
 
-    The linear program is solved until it is proven to be within ``gap`` of its minimum.
+    The linear program is solved until it is proven to be within the share ``gap``, or one bin, of its minimum.
     """
     left = demand.astype(np.int64)
     plan: Counter[Pattern] = Counter()
@@ -50,7 +50,7 @@ def _relaxation(
         worth = prices @ found
         # Scaled so that no pattern is worth more than a bin, the prices bound the minimum (Farley, 1990).
         lower_bound = max(lower_bound, prices @ wanted / worth.max())
-        if uses.sum() <= lower_bound * (1 + gap):
+        if uses.sum() - lower_bound <= max(gap * lower_bound, 1 / demand.mean()):
             return patterns, uses * demand.mean()
         patterns = np.hstack([patterns, np.unique(found[:, worth > 1], axis=1)])
 
