@@ -28,6 +28,8 @@ from reelmood.workspace import cut_lineage
 TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 BLANK_LINE = r"\n[ \t\r]*+\n"
 ROUNDING = 1e-9
+# Rarer terms all weigh the same. Otherwise one that no file has would outweigh the rest as the corpus grows.
+RAREST_SHARE = 0.01
 
 Vector = dict[str, float]
 
@@ -35,10 +37,11 @@ Vector = dict[str, float]
 def match_templates(files: DataFrame, templates: Sequence[Template], min_similarity: float) -> DataFrame:
     """A row with ``file``, ``license`` and ``similarity`` for each passage and template that are similar enough.
 
-    ``files`` has a ``file`` key and a ``text``. A weight is the term's count times ``ln((1 + n) / (1 + df)) + 1``.
+    ``files`` has a ``file`` key and a ``text``. A weight is the term's count times ``1 - ln(share)``, where the
+    share of files with the term is ``(1 + df) / (1 + n)``, but at least ``RAREST_SHARE``.
     """
     spark, texts = files.sparkSession, spread(files)
-    idf = F.log((1 + files.count()) / (1 + F.zeroifnull("files"))) + 1
+    idf = 1 - F.log(F.greatest((1 + F.zeroifnull("files")) / (1 + files.count()), F.lit(RAREST_SHARE)))
     frequencies = texts.select(F.explode(F.array_distinct(_terms("text"))).alias("term")).groupBy("term")
     frequencies = cut_lineage(frequencies.agg(F.count("*").alias("files")))
     vectors, template_idf = _template_vectors(frequencies, idf, templates)

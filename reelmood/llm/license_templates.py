@@ -90,4 +90,5 @@ COMMON_LICENSES = (
     *_creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     *_creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     Template(ALL_RIGHTS_RESERVED, "Copyright. All rights reserved."),
+    Template(ALL_RIGHTS_RESERVED, "All rights reserved."),
 )

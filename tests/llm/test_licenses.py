@@ -1,16 +1,25 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmood.llm.license_matching import match_templates
-from reelmood.llm.license_templates import COMMON_LICENSES
+from reelmood.llm.license_templates import ALL_RIGHTS_RESERVED, COMMON_LICENSES, Template
 from reelmood.llm.licenses import scan_licenses
 from tests.llm.support import bag, prose, table, with_clashing_columns
 
 SCHEMA = "doc_id long, path string, text string"
 FULL_TEXT = {template.license: template.text for template in reversed(COMMON_LICENSES)}
+NOTICES = {
+    "All rights reserved.": ALL_RIGHTS_RESERVED,
+    "Released under the MIT License.": "MIT",
+    "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+    "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+}
 
 
 def test_pruning_loses_no_similar_passage(spark):
@@ -41,6 +50,30 @@ def test_pruning_loses_no_similar_passage(spark):
     assert [row[2] for row in found] == pytest.approx([row[2] for row in expected])
 
 
+def test_every_notice_in_the_large_sample_is_found(spark, sample_dir):
+    docs = spark.read.parquet(str(Path(sample_dir).with_name("sf0.1") / "documents.parquet"))
+    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").isin(*NOTICES))
+    expected = {doc_id: NOTICES[line] for doc_id, line in lines.collect()}
+    scanned = scan_licenses(docs.withColumn("path", F.lit("text.txt"))).where("origin = 'header'")
+    found = dict(scanned.select("doc_id", "license").collect())
+    assert len(found) == len(expected)
+    assert found == expected and set(found.values()) == set(NOTICES.values())
+
+
+def test_similarity_does_not_fall_as_the_corpus_grows(spark):
+    templates = [*COMMON_LICENSES, Template("with an unseen term", "Copyright. All rights reserved.")]
+
+    def similarities(size: int) -> dict:
+        others = spark.range(size).select(F.col("id").cast("string"), F.lit("this is the work"))
+        files = table(spark, "file string, text string", zip(NOTICES, NOTICES)).union(others)
+        best = match_templates(files, templates, 0.75).groupBy("file", "license").max("similarity")
+        return {(file, name): similarity for file, name, similarity in best.collect()}
+
+    small, large = similarities(1000), similarities(1_000_000)
+    assert large.keys() >= {*NOTICES.items(), ("All rights reserved.", "with an unseen term")}
+    assert large == pytest.approx(small, abs=1e-3)
+
+
 def test_files_state_or_inherit_their_licence(spark):
     header = "/*\n * " + FULL_TEXT["Apache-2.0"].replace("\n", "\n * ") + "\n */\n\n" + prose(1, 200)
     cases = [
