@@ -1,8 +1,9 @@
 """Compares the passages of files with licence templates, by the cosine of their sparse TF-IDF vectors.
 
-A header need not stand at the top, so a file's passages are all its lines, all its blocks between blank lines, and
-its whole text. Document frequencies are counted over all files and stay in a table. The templates are few, and are
-the only thing that is broadcast.
+A notice may stand anywhere, so a file's passages are its sentences, lines, blocks between blank lines and whole text,
+and any stretch that quotes a template term for term. Runs of neighbouring sentences, across lines and blocks, are
+compared with the templates that are at least half as long. Document frequencies are counted over all files and stay
+in a table. The templates are few, and are the only thing that is broadcast.
 
 The templates' own terms are enough to bound a passage's cosine from above. That bound is checked in the file's row,
 so only passages that can match are ever shuffled.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.columns import matches
+from reelmood.llm.columns import let, matches, running
 from reelmood.llm.license_templates import Template
 from reelmood.operators.costly import spread, with_evaluated
 from reelmood.operators.joins import lookup
@@ -27,6 +28,9 @@ from reelmood.workspace import cut_lineage
 # Words, and numbers such as versions.
 TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 BLANK_LINE = r"\n[ \t\r]*+\n"
+SENTENCE_END = r"""\n|[.!?]["')\]]*+\s"""
+# A run may be this many times as long as a template, which leaves room for names, years and numbering.
+RUN_LENGTH = 2
 ROUNDING = 1e-9
 # Rarer terms all weigh the same. Otherwise one that no file has would outweigh the rest as the corpus grows.
 RAREST_SHARE = 0.01
@@ -38,26 +42,31 @@ def match_templates(files: DataFrame, templates: Sequence[Template], min_similar
     """A row with ``file``, ``license`` and ``similarity`` for each passage and template that are similar enough.
 
     ``files`` has a ``file`` key and a ``text``. A weight is the term's count times ``1 - ln(share)``, where the
-    share of files with the term is ``(1 + df) / (1 + n)``, but at least ``RAREST_SHARE``.
+    share of files with the term is ``(1 + df) / (1 + n)``, but at least ``RAREST_SHARE``. Passages of a file that
+    have the same terms in the same order count once.
     """
     spark, texts = files.sparkSession, spread(files)
     idf = 1 - F.log(F.greatest((1 + F.zeroifnull("files")) / (1 + files.count()), F.lit(RAREST_SHARE)))
     frequencies = texts.select(F.explode(F.array_distinct(_terms("text"))).alias("term")).groupBy("term")
     frequencies = cut_lineage(frequencies.agg(F.count("*").alias("files")))
-    vectors, template_idf = _template_vectors(frequencies, idf, templates)
+    vectors, wordings, template_idf = _template_vectors(frequencies, idf, templates)
     entries = [
-        {"template": at, "license": templates[at].license, "term": term, "unit": weight}
+        {"template": at, "license": templates[at].license, "size": len(wordings[at]), "term": term, "unit": weight}
         for at, vector in vectors.items()
         for term, weight in vector.items()
     ]
 
-    passages = _promising_passages(texts, list(vectors.values()), template_idf, min_similarity)
-    counts = passages.withColumn("term", F.explode("terms")).groupBy("file", "passage", "term").count()
+    needed = min_similarity**2 - ROUNDING
+    passages = _passages(texts, vectors, wordings, template_idf, needed)
+    passages = _promising(passages, list(vectors.values()), template_idf, needed)
+    counts = passages.withColumn("term", F.explode("terms")).groupBy("file", "passage", "term")
+    counts = counts.agg(F.count("*").alias("count"), F.min("run").alias("run"))
     weight = (F.col("count") * idf).alias("weight")
-    weights = cut_lineage(lookup(counts, frequencies, "term", "left").select("file", "passage", "term", weight))
+    weights = cut_lineage(lookup(counts, frequencies, "term", "left").select("file", "passage", "run", "term", weight))
     lengths = weights.groupBy("file", "passage").agg(F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
     products = (
         weights.join(F.broadcast(spark.createDataFrame(pa.Table.from_pylist(entries))), "term")
+        .where(F.col("run") <= RUN_LENGTH * F.col("size"))
         .groupBy("file", "passage", "template", "license")
         .agg(F.sum(F.col("weight") * F.col("unit")).alias("product"))
     )
@@ -72,48 +81,99 @@ def _terms(text: Column | str) -> Column:
 
 def _template_vectors(
     frequencies: DataFrame, idf: Column, templates: Sequence[Template]
-) -> tuple[dict[int, Vector], Vector]:
-    """The unit vector of each template, by its index, and the idf of all their terms."""
+) -> tuple[dict[int, Vector], dict[int, list[str]], Vector]:
+    """The unit vector and the terms of each template, by its index, and the idf of all their terms."""
     listed = pa.table({"template": range(len(templates)), "text": [template.text for template in templates]})
-    terms = frequencies.sparkSession.createDataFrame(listed).select("template", F.explode(_terms("text")).alias("term"))
+    terms = frequencies.sparkSession.createDataFrame(listed)
+    terms = terms.select("template", F.posexplode(_terms("text")).alias("at", "term"))
     known = frequencies.join(F.broadcast(terms), "term", "left_semi")
-    vectors = defaultdict(lambda: defaultdict(float))
-    weighted = terms.join(F.broadcast(known), "term", "left").select("template", "term", idf).collect()
-    for template, term, weight in weighted:
+    vectors, wordings = defaultdict(lambda: defaultdict(float)), defaultdict(list)
+    weighted = terms.join(F.broadcast(known), "term", "left").select("template", "at", "term", idf).collect()
+    for template, _, term, weight in sorted(weighted):
         vectors[template][term] += weight
+        wordings[template].append(term)
     lengths = {template: hypot(*vector.values()) for template, vector in vectors.items()}
     units = {at: {term: weight / lengths[at] for term, weight in vector.items()} for at, vector in vectors.items()}
-    return units, {term: weight for _, term, weight in weighted}
+    return units, wordings, {term: weight for *_, term, weight in weighted}
 
 
-def _promising_passages(texts: DataFrame, vectors: Sequence[Vector], idf: Vector, min_similarity: float) -> DataFrame:
-    """``file``, ``passage`` and ``terms`` of the passages that the bound does not rule out."""
-    needed = min_similarity**2 - ROUNDING
-    key_terms = sorted({term for vector in vectors for term in _indispensable(vector, needed)})
+def _passages(
+    texts: DataFrame, vectors: dict[int, Vector], wordings: dict[int, list[str]], idf: Vector, needed: float
+) -> DataFrame:
+    """``file``, ``passage`` and ``terms`` of the passages that have enough of some template's terms to match it.
+
+    ``run`` is the number of terms in a run of sentences, and 0 for any other passage.
+    """
+    key_terms = sorted({term for vector in vectors.values() for term in _indispensable(vector, idf, needed)})
+    vocabulary = sorted({term for vector in vectors.values() for term in vector})
+    described = [
+        {"wording": wordings[at], "masses": [{"term": term, "mass": unit**2} for term, unit in vector.items()]}
+        for at, vector in vectors.items()
+    ]
+    schema = "array<struct<wording: array<string>, masses: array<struct<term: string, mass: double>>>>"
+    templates, sentences, ends = F.from_json(F.lit(json.dumps(described)), schema), F.col("sentences"), F.col("ends")
+
+    def covers(terms: Column, template: Column) -> Column:
+        """A squared cosine is at most the part of the template's squared length that lies in shared terms."""
+        found = F.filter(template["masses"], lambda entry: F.array_contains(terms, entry["term"]))
+        return F.aggregate(found, F.lit(0.0), lambda total, entry: total + entry["mass"]) >= needed
+
+    def may_match(terms: Column) -> Column:
+        return F.exists("candidates", lambda template: covers(terms, template))
+
+    def spelled(terms: Column) -> Column:
+        return F.concat(F.lit(" "), F.concat_ws(" ", terms), F.lit(" "))
+
+    def alone(terms: Column) -> Column:
+        return F.array(terms)
+
+    def longest_run(first: Column, at: Column) -> Column:
+        last_end = ends[at] - F.size(first) + F.col("reach")
+        count = F.size(F.filter(F.slice(ends, at + 1, F.col("reach")), lambda end: end <= last_end))
+        return let(F.slice(sentences, at + 1, count), lambda run: F.when(let(F.flatten(run), may_match), run))
+
+    files = texts.where(F.exists(_terms("text"), lambda term: term.isin(key_terms)))
+    files = with_evaluated(files, "terms", _terms("text"))
+    shared = F.array_distinct(F.filter("terms", lambda term: term.isin(vocabulary)))
+    candidates = let(shared, lambda terms: F.filter(templates, lambda template: covers(terms, template)))
+    files = with_evaluated(files, "candidates", candidates).where(F.size("candidates") > 0)
+    cut = F.transform(F.split("text", SENTENCE_END), _terms)
+    files = with_evaluated(files, "sentences", F.filter(cut, lambda terms: F.size(terms) > 0))
+    files = with_evaluated(files, "ends", running(F.transform(sentences, F.size)))
+    files = with_evaluated(files, "reach", RUN_LENGTH * F.array_max(F.transform("candidates.wording", F.size)))
+
+    pieces = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", BLANK_LINE), F.array("text")))
+    quoted = F.filter("candidates.wording", lambda wording: spelled(F.col("terms")).contains(spelled(wording)))
+    whole = F.transform(F.filter(F.concat(F.transform(pieces, _terms), sentences, quoted), may_match), alone)
+    parts = F.concat(whole, F.array_compact(F.transform(sentences, longest_run)))
+    # Every run is the beginning of a longest one.
+    runs = files.select("file", "candidates", F.explode(parts).alias("parts"))
+    runs = runs.select("*", F.posexplode("parts").alias("last", "part"))
+    runs = with_evaluated(runs, "terms", F.flatten(F.slice("parts", 1, F.col("last") + 1)))
+    run = F.when(F.col("last") > 0, F.size("terms")).otherwise(0).alias("run")
+    return runs.where(may_match(F.col("terms"))).select("file", F.xxhash64("terms").alias("passage"), run, "terms")
+
+
+def _promising(passages: DataFrame, vectors: Sequence[Vector], idf: Vector, needed: float) -> DataFrame:
+    """The passages that the bound does not rule out."""
     # The most that one use of a term adds to the product with any template.
     gain = {term: idf[term] * max(vector.get(term, 0.0) for vector in vectors) for term in idf}
     gain_of, idf_of = (F.from_json(F.lit(json.dumps(values)), "map<string, double>") for values in (gain, idf))
 
-    def has_key_term(text: str) -> Column:
-        return F.exists(_terms(text), lambda term: term.isin(key_terms))
-
     def sum_over_shared(weight_of: Column, power: int) -> Column:
         def add(total: Column, term: Column) -> Column:
             return total + ((F.size("shared") - F.size(F.array_remove("shared", term))) * weight_of[term]) ** power
 
         return F.aggregate(F.array_distinct("shared"), F.lit(0.0), add)
 
-    pieces = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", BLANK_LINE), F.array("text")))
-    passages = texts.where(has_key_term("text")).select("file", F.posexplode(pieces).alias("passage", "piece"))
-    passages = with_evaluated(passages.where(has_key_term("piece")), "terms", _terms("piece"))
     passages = with_evaluated(passages, "shared", F.filter("terms", lambda term: term.isin(*idf)))
     # Every use of another term adds at least 1 to the squared length, as no idf is smaller.
     least_squared_length = sum_over_shared(idf_of, 2) + F.size("terms") - F.size("shared")
     return passages.where(sum_over_shared(gain_of, 1) ** 2 >= needed * least_squared_length)
 
 
-def _indispensable(vector: Vector, needed: float) -> list[str]:
-    """The heaviest terms. All others together fall short of ``needed``, so a match has at least one of these."""
-    lightest_first = sorted(vector, key=vector.get)
-    masses = accumulate(vector[term] ** 2 for term in lightest_first)
-    return [term for term, mass in zip(lightest_first, masses) if mass >= needed]
+def _indispensable(vector: Vector, idf: Vector, needed: float) -> list[str]:
+    """The rarest terms. All others together fall short of ``needed``, so a match has at least one of these."""
+    commonest_first = sorted(vector, key=lambda term: (idf[term], len(term)))
+    masses = accumulate(vector[term] ** 2 for term in commonest_first)
+    return [term for term, mass in zip(commonest_first, masses) if mass >= needed]

@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -27,21 +28,31 @@ def test_pruning_loses_no_similar_passage(spark):
     texts = [f"{prose(at, 9)}\n{' '.join(words[at % 3 :])} {prose(at, at % 4)}" for at, words in wordings]
     texts += [prose(seed, 30) + " the license of software" for seed in range(20)]
 
-    def terms(text: str) -> Counter:
-        return Counter(re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*", text.lower()))
+    def terms(text: str) -> tuple:
+        return tuple(re.findall(r"[^\W\d_]+|[0-9]+(?:\.[0-9]+)*", text.lower()))
 
-    frequency = Counter(term for text in texts for term in terms(text))
+    frequency = Counter(term for text in texts for term in set(terms(text)))
 
-    def unit(text: str) -> dict:
-        weights = {t: n * (math.log((1 + len(texts)) / (1 + frequency[t])) + 1) for t, n in terms(text).items()}
+    def unit(own: tuple) -> dict:
+        weights = {t: n * (math.log((1 + len(texts)) / (1 + frequency[t])) + 1) for t, n in Counter(own).items()}
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    templates = [(template.license, unit(template.text)) for template in COMMON_LICENSES]
-    passages = [(file, unit(passage)) for file, text in enumerate(texts) for passage in {text, *text.split("\n")}]
+    wordings = [terms(template.text) for template in COMMON_LICENSES]
+
+    def run_lengths(text: str) -> dict:
+        sentences = [own for own in map(terms, re.split(r"""\n|[.!?]["')\]]*\s""", text)) if own]
+        runs = [sum(sentences[start:end], ()) for start, end in combinations(range(len(sentences) + 1), 2)]
+        quoted = [own for own in wordings if f" {' '.join(own)} " in f" {' '.join(terms(text))} "]
+        whole = [*map(terms, [text, *text.split("\n")]), *sentences, *quoted]
+        return {run: len(run) for run in runs} | dict.fromkeys(whole, 0)
+
+    templates = [(template.license, unit(own), len(own)) for template, own in zip(COMMON_LICENSES, wordings)]
+    passages = [(file, unit(own), run) for file, text in enumerate(texts) for own, run in run_lengths(text).items()]
     cosines = [
         (file, name, sum(weight * template.get(term, 0) for term, weight in passage.items()))
-        for file, passage in passages
-        for name, template in templates
+        for file, passage, run in passages
+        for name, template, size in templates
+        if run <= 2 * size
     ]
     expected = sorted(row for row in cosines if row[2] >= 0.7)
     files = table(spark, "file long, text string", enumerate(texts))
@@ -74,6 +85,19 @@ def test_similarity_does_not_fall_as_the_corpus_grows(spark):
     assert large == pytest.approx(small, abs=1e-3)
 
 
+def test_a_notice_need_not_fill_a_line_or_a_block(spark):
+    paragraphs = FULL_TEXT["BSD-3-Clause"].replace(" Neither", "\n\n3. Neither").replace(". THIS", ".\n\nTHIS")
+    cases = [
+        (f"{prose(1, 5)}. It is released under the MIT License. {prose(2, 30)}", "MIT"),
+        (f"{prose(3, 30)} Released under the MIT License {prose(4, 30)}", "MIT"),
+        (f"{prose(5, 30)}\n# Licensed under Apache\n# License, Version 2.0\n{prose(6, 30)}", "Apache-2.0"),
+        (f"{paragraphs}\n\n{prose(7, 1000)}", "BSD-3-Clause"),
+        (f"{prose(8, 30)} all rights of {prose(9, 30)}", None),
+    ]
+    files = table(spark, SCHEMA, [(at, None, text) for at, (text, _) in enumerate(cases)])
+    assert [row.license for row in scan_licenses(files).orderBy("doc_id").collect()] == [name for _, name in cases]
+
+
 def test_files_state_or_inherit_their_licence(spark):
     header = "/*\n * " + FULL_TEXT["Apache-2.0"].replace("\n", "\n * ") + "\n */\n\n" + prose(1, 200)
     cases = [
