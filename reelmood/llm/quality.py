@@ -11,6 +11,7 @@ trusted, and is judged like any other.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,10 @@ TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
 WEIGHT_UNIT = 1e-4
 # Text like the trusted documents scores about 0 or more; the margin keeps short ones from failing by chance.
 MIN_SCORE = -0.15
-# Copies are recognised by their marks: the few stretches of a sentence that have the smallest hashes.
-STRETCH = r"[^.\n]{40}"
+# Copies agree in all their marks. A text's stretches are cut into this many consecutive parts, and the smallest hash
+# of each is a mark, so a passage that is shared with other texts gives all of them only if it reaches into every part.
 MARKS = 3
+STRETCH = r"[^.\n]{40}"
 # Copies that make up less than this share of the corpus cannot sway the counts.
 HARMLESS_SHARE = 1e-5
 FULL_WEIGHT = 2**16
@@ -129,17 +131,20 @@ def text_measures(text: Column | str) -> Column:
 
 
 def _weighted(docs: DataFrame, harmless: float) -> DataFrame:
-    """Add a ``weight`` that makes all documents with a common mark count like ``harmless`` documents together."""
+    """Add a ``weight`` that makes documents whose marks all agree count like ``harmless`` documents together."""
     text = or_empty("text")
-    hashes = F.transform(F.array_append(matches(text, STRETCH), text), lambda stretch: F.xxhash64(stretch))
-    marked = with_evaluated(docs, "marks", F.slice(F.sort_array(F.array_distinct(hashes)), 1, MARKS))
-    # There are at most MARKS / HARMLESS_SHARE of these.
-    common = marked.select(F.explode("marks").alias("mark")).groupBy("mark").count().where(F.col("count") > harmless)
-    common, weighted = F.broadcast(cut_lineage(common)), marked.withColumn("copies", F.lit(harmless))
-    for at in range(MARKS):
-        weighted = weighted.withColumn("mark", F.get("marks", at)).join(common, "mark", "left")
-        weighted = weighted.withColumn("copies", F.greatest("copies", "count")).drop("count")
-    return weighted.withColumn("weight", F.ceil(FULL_WEIGHT * harmless / F.col("copies")))
+
+    def signature(hashes: Column) -> Column:
+        cuts = [(F.size(hashes) * part / MARKS).cast("int") for part in range(MARKS + 1)]
+        marks = [F.array_min(F.slice(hashes, start + 1, end - start)) for start, end in pairwise(cuts)]
+        return F.when(F.size(hashes) >= MARKS, F.xxhash64(*marks)).otherwise(F.xxhash64(text))
+
+    hashes = F.transform(matches(text, STRETCH), lambda stretch: F.xxhash64(stretch))
+    marked = with_evaluated(docs, "signature", let(hashes, signature))
+    # There are at most 1 / HARMLESS_SHARE of these.
+    common = marked.groupBy("signature").count().where(F.col("count") > harmless)
+    weighted = marked.join(F.broadcast(cut_lineage(common)), "signature", "left")
+    return weighted.withColumn("weight", F.ceil(FULL_WEIGHT * harmless / F.greatest(F.lit(harmless), "count")))
 
 
 def _buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:

@@ -67,6 +67,15 @@ def test_a_good_text_does_not_fail_for_having_many_copies(spark):
     assert keep_good_documents(docs, model).count() == 450
 
 
+def test_documents_that_share_only_a_passage_keep_their_weight(spark, monkeypatch):
+    texts = [f"{prose(at, 60)}.\n{prose(999, 30)}.\n{prose(500 + at, 60)}." for at in range(60)]
+    docs = documents(spark, enumerate(texts))
+    model = fit_quality_model(docs, docs.where("doc_id < 30"))
+    monkeypatch.setattr("reelmood.llm.quality.HARMLESS_SHARE", 1.0)
+    unweighted = fit_quality_model(docs, docs.where("doc_id < 30"))
+    assert sum(a != b for a, b in zip(model.weights, unweighted.weights)) == 0
+
+
 def test_without_trusted_documents_only_the_base_rules_filter(spark):
     rows = [(1, prose(1, 40)), (1, prose(1, 40)), (None, prose(2, 40)), (2, None)]
     docs = with_clashing_columns(documents(spark, rows))
