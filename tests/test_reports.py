@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 
 from reelmood.jobs import film_history
+from reelmood.learning import linear, table_vectors
 from reelmood.learning.term_table import BROADCAST_LIMIT_SETTING
 from reelmood.plans import reports, results, results_sql
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.effort import measured
 from tests.support.tables import arrow_table, at, load, movie, run_sql, write_tables
 
 
@@ -92,6 +94,20 @@ def test_adjusted_scores_near_zero_are_relatively_exact(spark, tmp_path):
     assert tuples_of(reports.adjusted_people_sentiment(spark, data_dir)) == expected_adjusted_scores(data_dir)
 
 
+def test_sharded_effects_are_fitted_without_moving_their_history(spark, tmp_path, configure, monkeypatch):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.execution.arrow.maxRecordsPerBatch": "300"})
+    monkeypatch.setattr(linear, "MIN_USES_PER_TASK", 4000)
+    monkeypatch.setattr(table_vectors, "PASSES_PER_COPY", 4, raising=False)
+    draw = np.random.default_rng(2)
+    crews = [list(map(str, draw.choice(1000, 4, replace=False))) for _ in range(2000)]
+    movies = [movie([int(draw.random() < 0.5)], director=crew[0], actors=["Hub", *crew[1:]]) for crew in crews]
+    data_dir = write_tables(tmp_path, movies=movies)
+    with measured(spark) as effort:
+        found = tuples_of(reports.adjusted_people_sentiment(spark, data_dir))
+    assert found == expected_adjusted_scores(data_dir)
+    assert effort.moved_bytes < 2500 * len(found)
+
+
 def expected_centrality(data_dir: str) -> list[tuple]:
     co_stars = defaultdict(set)
     for row in load(data_dir, "movies"):
