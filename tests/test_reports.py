@@ -148,6 +148,17 @@ def test_centrality_of_two_huge_casts_that_differ_by_one_name(spark, tmp_path):
     assert tuples_of(found.groupBy(*found.columns).count()) == [(100_000, True, 100_001)]
 
 
+def test_a_sharded_network_moves_few_bytes_per_actor(spark, tmp_path, configure):
+    configure({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    draw = np.random.default_rng(4)
+    casts = [list(map(str, draw.choice(1500, 12, replace=False))) for _ in range(800)]
+    data_dir = write_tables(tmp_path, movies=[movie(actors=cast) for cast in casts])
+    with measured(spark) as effort:
+        found = tuples_of(reports.actor_centrality(spark, data_dir))
+    assert found == expected_centrality(data_dir)
+    assert effort.moved_bytes < 3000 * len(found)
+
+
 def test_people_too_many_to_broadcast_get_the_same_scores(spark, tmp_path, configure):
     configure({BROADCAST_LIMIT_SETTING: "0"})
     casts = [["Ann", "Bob", "Cy"], ["Ann", "Bob"], ["Cy", "Dan"]]
