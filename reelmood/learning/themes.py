@@ -1,5 +1,9 @@
 """Groups reviews into themes by spherical k-means on their TF-IDF vectors."""
 
+import math
+from functools import reduce
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
@@ -15,6 +19,8 @@ from reelmood.workspace import cut_lineage
 DIMENSIONS_PER_TERM = 8
 # MLlib wants a number of iterations. This one is never reached, as every iteration lowers the cost.
 UNTIL_SETTLED = 2**31 - 1
+# A task of k-means keeps 12 bytes for each term of its reviews, and reads them in every iteration.
+MAX_TERMS_PER_TASK = 8_000_000
 SEED = 7
 NO_THEME = 0
 
@@ -29,9 +35,9 @@ def assign_themes(reviews: DataFrame, stop_words: StopWords, themes: int = 8, to
     wordless = tokenized.where(F.size("terms") == 0).withColumn("theme", F.lit(NO_THEME))
     if worded.isEmpty():
         return wordless
-    vectors = _with_features(worded)
+    tfidf = _fitted_tfidf(worded)
     clustering = KMeans(k=themes, distanceMeasure="cosine", maxIter=UNTIL_SETTLED, tol=tolerance, seed=SEED)
-    assigned = clustering.fit(vectors).transform(vectors)
+    assigned = clustering.fit(tfidf.transform(_in_bounded_tasks(worded))).transform(tfidf.transform(worded))
     themed = assigned.select(*tokenized.columns, (F.col("prediction") + 1).alias("theme"))
     return cut_lineage(themed.unionByName(wordless))
 
@@ -57,9 +63,21 @@ def describe_themes(themed: DataFrame, words: int = 10) -> DataFrame:
     )
 
 
-def _with_features(reviews: DataFrame) -> DataFrame:
+def _in_bounded_tasks(reviews: DataFrame) -> DataFrame:
+    """All stored reviews, with the rows of each file dealt out to several tasks if one would get too many terms.
+
+    Spark cuts files by their compressed size, and vectors take about eight times as much as stored terms.
+    Reading a file once for each share is much cheaper than a shuffle, and gives every run the same order.
+    """
+    loads = reviews.groupBy(F.spark_partition_id()).agg(F.sum(F.size("terms")).alias("load"))
+    shares = math.ceil(loads.agg(F.max("load")).first()[0] / MAX_TERMS_PER_TASK)
+    share = reviews.metadataColumn("_metadata")["row_index"] % shares
+    return reduce(DataFrame.union, (reviews.where(share == number) for number in range(shares)))
+
+
+def _fitted_tfidf(reviews: DataFrame) -> PipelineModel:
     width = DIMENSIONS_PER_TERM * reviews.select(F.explode("terms")).distinct().count()
-    counts = HashingTF(numFeatures=width, inputCol="terms", outputCol="counts").transform(reviews)
+    counts = HashingTF(numFeatures=width, inputCol="terms", outputCol="counts")
     # Adding 1 gives the classifier's idf, under which no review with terms has a zero vector.
-    idf = Vectors.dense(IDF(inputCol="counts").fit(counts).idf.toArray() + 1)
-    return ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features").transform(counts)
+    idf = Vectors.dense(IDF(inputCol="counts").fit(counts.transform(reviews)).idf.toArray() + 1)
+    return PipelineModel([counts, ElementwiseProduct(scalingVec=idf, inputCol="counts", outputCol="features")])

@@ -12,6 +12,7 @@ from reelmood.sources.corpus import labelled_texts
 from reelmood.sources.tables import read_table
 from tests.support import awkward, plain_learning
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
+from tests.support.effort import measured
 from tests.support.tables import at, load, model, movie, run_sql, write_tables
 
 
@@ -91,6 +92,17 @@ def test_themes_account_for_every_review(spark, data_dir):
     assert not plain_learning.stop_words(data_dir) & {word for theme in found for word in theme["words"]}
 
 
+def test_reviews_that_compress_well_are_not_clustered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(themes, "MAX_TERMS_PER_TASK", 50_000, raising=False)
+    words = "transform(sequence(1, 100), word -> concat('w', id % 2, '_', word))"
+    texts = spark.range(4000, numPartitions=1).selectExpr("id % 2 AS subject", f"array_join({words}, ' ') AS content")
+    with measured(spark) as effort:
+        themed = themes.assign_themes(texts, [], themes=2)
+    found = tuples_of(themed.groupBy("subject", "theme").count())
+    assert found in ([(0, 1, 2000), (1, 2, 2000)], [(0, 2, 2000), (1, 1, 2000)])
+    assert effort.read_bytes_per_task < 2_000_000
+
+
 def test_planted_themes_are_recovered(spark):
     subjects = [["music", "songs", "violin"], ["chase", "crash", "stunts"], ["jokes", "laughs", "puns"]]
     rows = [
