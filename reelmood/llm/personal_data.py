op8_pii: count context phrases with less work per word

Symptom: Counting how often each context phrase stands in the corpus was the costliest stage of finding personal data.
Evidence: On 0.51 GB it took 51 of 114 JVM CPU seconds. Every word became a regex match object, and every word and word pair was looked up in a table keyed by strings.
Fix: Split at the gaps between words and filter by the phrase's hash. Counts are still grouped by the phrase itself, so equal hashes cannot change them.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 519 -> 446 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.23 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3219 -> 2140 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 12.30 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 310 -> 305 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -30,6 +30,7 @@ CANDIDATE = (
 )
 SHORTEST_CANDIDATE = 6
 CONTEXT_WORD = r"\p{L}+"
+BETWEEN_WORDS = r"\P{L}+"
 CONTEXT_CHARS = 48
 
 
@@ -142,19 +143,27 @@ def _graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFr
         .where(F.col("values") >= settings.min_support)
         .withColumn("phrase", F.col("pattern.phrase"))
     )
-    words = F.col("words")
-    occurrences = (
-        texts.select(_context_words(F.col("text")).alias("words"))
+    selective = frequent.join(_occurrences(texts, frequent), "phrase", "left").where(
+        F.col("framing") >= settings.min_selectivity * F.zeroifnull("occurrences")
+    )
+    return cut_lineage(lookup(edges, selective.select("pattern"), "pattern").select("pattern", "value"))
+
+
+def _occurrences(texts: DataFrame, phrases: DataFrame) -> DataFrame:
+    """How often each ``phrase`` of one or two words stands in the texts.
+
+    Every word and word pair of the corpus is looked up, which costs far less with a number as the key than with a
+    string. A phrase that only shares its hash with a wanted one gets a row of its own, so all counts are exact.
+    """
+    words, wanted = F.col("words"), broadcast_if_small(phrases.select(F.hash("phrase").alias("hash")))
+    return (
+        texts.select(F.split(F.lower("text"), BETWEEN_WORDS).alias("words"))
         .select(F.inline(F.arrays_zip(words, from_index(words, 1))).alias("word", "following"))
         .select(F.explode(F.array("word", _bigram(F.col("word"), F.col("following")))).alias("phrase"))
-        .join(broadcast_if_small(frequent.select("phrase")), "phrase", "left_semi")
+        .join(wanted, F.hash("phrase") == F.col("hash"), "left_semi")
         .groupBy("phrase")
         .agg(F.count("*").alias("occurrences"))
     )
-    selective = frequent.join(occurrences, "phrase", "left").where(
-        F.col("framing") >= settings.min_selectivity * F.zeroifnull("occurrences")
-    )
-    return cut_lineage(lookup(edges, selective.select("pattern"), "pattern").select("pattern", "value"))
 
 
 def _reliable_patterns(graph: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:

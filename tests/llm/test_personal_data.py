@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from reelmood.llm.identifier_rules import rule_spans
-from reelmood.llm.personal_data import find_personal_data, redact_personal_data
+from reelmood.llm.personal_data import _occurrences, find_personal_data, redact_personal_data
 from reelmood.llm.queries import personal_data_spans
 from tests.llm.support import bag, documents, prose, runs_python, table, with_clashing_columns
 
@@ -70,6 +70,23 @@ def test_patterns_discover_identifiers_that_support_further_patterns(spark):
     ]
 
 
+def test_phrases_are_counted_exactly_by_a_join_on_numbers(spark):
+    texts = [None, "", " ", "Call me, call ME!", "Call me, call ME!", "...me 7call\nme", "recall mé", "𐐀x🙂É", "call"]
+    counts = {"call": 6, "me": 6, "call me": 5, "me call": 3, "𐐨x": 1, "𐐨x é": 1}
+    phrases = table(spark, "phrase string", zip([*counts, "call me", "x", "me me"]))
+    counted = _occurrences(documents(spark, [(None, text) for text in texts]), phrases)
+    assert bag(counted) == Counter(counts.items())
+    assert re.search(r"BroadcastHashJoin \[hash\(phrase", counted._jdf.queryExecution().executedPlan().toString())
+
+
+def test_words_with_the_same_hash_are_counted_apart(spark):
+    word = F.translate(F.md5(F.col("id").cast("string")), "0123456789", "ghijklmnop")
+    alike = spark.range(200_000).groupBy(F.hash(word)).agg(F.collect_list(word).alias("words"))
+    wanted, other = alike.where(F.size("words") == 2).first().words
+    docs = documents(spark, [(1, f"{other} {wanted} {other}")])
+    assert dict(_occurrences(docs, table(spark, "phrase string", [(wanted,)])).collect())[wanted] == 1
+
+
 def test_redaction_keeps_rows_columns_and_clean_text(spark):
     cases = [
         (1, "🙂 a@b.test, 10.0.0.1 or +1 202 555 0100.", "🙂 [EMAIL], [IP] or [PHONE]."),
