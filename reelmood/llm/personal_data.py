op8_pii: apply the identifier rules to each text once

Symptom: find_personal_data ran the rules to get its seeds, then read all texts again and ran the same rules for its result.
Evidence: On 0.51 GB that last pass took 34 of 106 JVM CPU seconds and found only spans that the first pass already had.
Fix: The first pass keeps each row's id and spans, without the text, and the result is read from those rows.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 519 -> 446 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.23 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3219 -> 2140 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 12.30 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 310 -> 305 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -56,9 +56,9 @@ def find_personal_data(docs: DataFrame, seeds: DataFrame | None = None, settings
     A span has ``start``, ``end``, ``kind`` and ``value``. Learned spans are sorted by start and overlap no others.
     ``seeds`` may list more known identifiers, of any kinds, by ``kind`` and ``value``.
     """
-    texts = spread(docs.select("doc_id", "text")).withColumn("key", document_key())
-    found = texts.join(_learned_spans(docs, seeds, settings), "key", "left")
-    found = with_evaluated(found, "rule_spans", rule_spans(F.col("text")))
+    texts = _keyed_texts(docs)
+    searched = cut_lineage(_searched(texts))
+    found = searched.join(_learned_spans(texts, searched, seeds, settings), "key", "left")
     return found.select("doc_id", "rule_spans", F.coalesce("learned_spans", no_spans()).alias("learned_spans"))
 
 
@@ -67,17 +67,20 @@ def redact_personal_data(
 ) -> DataFrame:
     """All rows and columns of ``docs``, with a tag such as ``[EMAIL]`` in place of each span in ``text``."""
     key, learned = unused_name(docs, "key"), unused_name(docs, "learned")
-    keyed = spread(docs).withColumn(key, document_key())
-    found = keyed.join(_learned_spans(docs, seeds, settings).toDF(key, learned), key, "left")
+    keyed, texts = spread(docs).withColumn(key, document_key()), _keyed_texts(docs)
+    found = keyed.join(_learned_spans(texts, _searched(texts), seeds, settings).toDF(key, learned), key, "left")
     spans = F.concat(rule_spans(F.col("text")), F.coalesce(learned, no_spans()))
     redacted = replace_spans(F.col("text"), spans, lambda kind, _: F.format_string("[%s]", F.upper(kind)))
     return found.withColumn("text", redacted).drop(key, learned)
 
 
-def _learned_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return spread(docs.select("doc_id", "text")).withColumns({"key": document_key(), "text": or_empty("text")})
+
+
+def _learned_spans(texts: DataFrame, searched: DataFrame, seeds: DataFrame | None, settings: Bootstrap) -> DataFrame:
     """For each document ``key``, the candidates that are given seeds or stand in a reliable pattern."""
-    texts = spread(docs.select("doc_id", "text")).select(document_key().alias("key"), or_empty("text").alias("text"))
-    mentions = cut_lineage(_mentions(texts, seeds))
+    mentions = cut_lineage(_mentions(searched, seeds))
     known = mentions.where(F.col("kind").isNotNull()).select("value", F.lit(1.0).alias("confidence"), "kind")
     patterns = _reliable_patterns(_graph(texts, mentions, settings), known, settings)
     candidates = mentions.where(~F.col("by_rule"))
@@ -88,20 +91,27 @@ def _learned_spans(docs: DataFrame, seeds: DataFrame | None, settings: Bootstrap
     return broadcast_if_small(cut_lineage(accepted.groupBy("key").agg(spans.alias("learned_spans"))))
 
 
-def _mentions(texts: DataFrame, seeds: DataFrame | None) -> DataFrame:
-    """Every span of a rule and every candidate, with the ``patterns`` that it stands in. Only seeds have a ``kind``."""
-    found = with_evaluated(texts.where(F.col("text").rlike(CANDIDATE_SIGN)), "spans", rule_spans(F.col("text")))
-    blanked = replace_spans(F.col("text"), F.col("spans"), lambda _, length: F.repeat(F.lit("\n"), length))
+def _searched(texts: DataFrame) -> DataFrame:
+    """Every row with its ``rule_spans`` and ``mentions`` in place of its text."""
+    # Whatever a rule matches has a digit or @ too, so a text without a sign needs no further look.
+    promising = texts.withColumn("text", F.when(F.col("text").rlike(CANDIDATE_SIGN), F.col("text")))
+    found = with_evaluated(promising, "rule_spans", rule_spans(F.col("text")))
+    blanked = replace_spans(F.col("text"), F.col("rule_spans"), lambda _, length: F.repeat(F.lit("\n"), length))
 
     def mentioned(text: Column) -> Column:
         candidates = F.when(text.rlike(CANDIDATE_SIGN), find_spans(text, CANDIDATE, None)).otherwise(no_spans())
-        spans = F.concat("spans", F.filter(candidates, lambda span: F.length(span["value"]) >= SHORTEST_CANDIDATE))
+        spans = F.concat("rule_spans", F.filter(candidates, lambda span: F.length(span["value"]) >= SHORTEST_CANDIDATE))
         return let(
             characters(text),
             lambda chars: F.transform(spans, lambda span: span.withField("patterns", _patterns(chars, span))),
         )
 
-    mentions = found.select("key", F.inline(let(blanked, mentioned))).withColumn("by_rule", F.col("kind").isNotNull())
+    return with_evaluated(found, "mentions", let(blanked, mentioned)).drop("text")
+
+
+def _mentions(searched: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    """Every span of a rule and every candidate, with the ``patterns`` that it stands in. Only seeds have a ``kind``."""
+    mentions = searched.select("key", F.inline("mentions")).withColumn("by_rule", F.col("kind").isNotNull())
     if seeds is None:
         return mentions
     given = seeds.groupBy("value").agg(F.min("kind").alias("given"))

@@ -70,8 +70,21 @@ def test_patterns_discover_identifiers_that_support_further_patterns(spark):
     ]
 
 
+def test_rule_spans_are_returned_for_every_row_without_searching_the_texts_again(spark, tmp_path):
+    email, ip = (3, 11, "email", "a@b.test"), (0, 8, "ip", "10.0.0.1")
+    cases = [(1, "to a@b.test", (email,))] * 2 + [(1, "10.0.0.1", (ip,)), (None, "10.0.0.1", (ip,))]
+    cases += [(None, None, ()), (2, None, ()), (2, "", ()), (3, "no sign", ()), (4, "user_42", ())]
+    table(spark, "doc_id int, text string", [case[:2] for case in cases]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    found = find_personal_data(docs)
+    assert not set(found.inputFiles()) & set(docs.inputFiles())
+    assert found.dtypes[0] == ("doc_id", "int")
+    returned = Counter((row.doc_id, tuple(row.rule_spans), tuple(row.learned_spans)) for row in found.collect())
+    assert returned == Counter((doc_id, spans, ()) for doc_id, _, spans in cases)
+
+
 def test_phrases_are_counted_exactly_by_a_join_on_numbers(spark):
-    texts = [None, "", " ", "Call me, call ME!", "Call me, call ME!", "...me 7call\nme", "recall mé", "𐐀x🙂É", "call"]
+    texts = [None, "", " ", *["Call me, call ME!"] * 2, "...me 7call\nme", "recall mé", "𐐀x🙂É", "call"]
     counts = {"call": 6, "me": 6, "call me": 5, "me call": 3, "𐐨x": 1, "𐐨x é": 1}
     phrases = table(spark, "phrase string", zip([*counts, "call me", "x", "me me"]))
     counted = _occurrences(documents(spark, [(None, text) for text in texts]), phrases)
