@@ -1,5 +1,7 @@
 """Jobs over the text archives: tidying them up, and recovering from them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from reelmood.jobs.messaging import publish_results
 from reelmood.operators.messages import check_classified, valid_movies
 from reelmood.schemas import MOVIE_COLUMNS
 from reelmood.sources.archive import check_old_lines, last_archived_batch, read_archive
-from reelmood.sources.tables import PartitionedTable, SnapshotTable
+from reelmood.sources.tables import GrowingTable, PartitionedTable
 from reelmood.sources.topics import CLASSIFIED_TOPIC, EARLIEST, Broker
 from reelmood.streaming.runner import StreamJob
 from reelmood.streaming.running_results import publish_five_results
@@ -41,22 +43,37 @@ class CompactedArchive:
 
     def __init__(self, spark: SparkSession, folder: str, path: str):
         self.spark, self.folder = spark, folder
-        self.movies = SnapshotTable(spark, f"{path}/movies", MOVIE_COLUMNS)
-        self.rejects = SnapshotTable(spark, f"{path}/rejects", "msg_value string, reason string")
+        self.movies = GrowingTable(spark, f"{path}/movies", MOVIE_COLUMNS)
+        self.rejects = GrowingTable(spark, f"{path}/rejects", "msg_value string, reason string")
+        self._stored_files: set[str] = set()
 
     def compact(self) -> int | None:
-        """Replace both tables, in few files, by all finished lines. Returns the last batch among them."""
+        """Make both tables hold all finished lines, in few files. Returns the last batch among them.
+
+        The first call replaces the tables. A finished file never changes, so later calls read only the new files and
+        add their rows, as long as both tables can be extended.
+        """
         while True:
             batch, lines = last_archived_batch(self.spark, self.folder), read_archive(self.spark, self.folder)
             # The archive may be growing, and the batch must be that of exactly these lines.
             if batch == last_archived_batch(self.spark, self.folder):
                 break
+        files = {file.rpartition("/")[2] for file in lines.inputFiles()}
+        # Nothing counts as stored until both tables are written, so the call after a failed one replaces them.
+        stored, self._stored_files = self._stored_files, set()
+        if not (stored and stored <= files and self.movies.can_extend() and self.rejects.can_extend()):
+            self._store(lines, GrowingTable.replace)
+        elif new := sorted(files - stored):
+            self._store(lines.where(F.col("_metadata.file_name").isin(new)), GrowingTable.extend)
+        self._stored_files = files
+        return batch
+
+    def _store(self, lines: DataFrame, write: Callable[[GrowingTable, DataFrame], None]) -> None:
         rejected = F.col("movie").isNull()
         checked = check_classified(lines).withColumn("msg_value", F.when(rejected, F.col("msg_value")))
         with cached(checked):
-            self.movies.replace(valid_movies(checked).hint("rebalance"))
-            self.rejects.replace(checked.where(rejected).select("msg_value", "reason").hint("rebalance"))
-        return batch
+            write(self.movies, valid_movies(checked).hint("rebalance"))
+            write(self.rejects, checked.where(rejected).select("msg_value", "reason").hint("rebalance"))
 
 
 def recover_results(

@@ -183,7 +183,7 @@ def recover_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     broker.publish(CLASSIFIED_TOPIC, after_loss)
     drain(archive.recover_results(compacted, f"{work}/archiver", broker, f"{work}/results"), archiver)
     compacted.compact()
-    counts = {"stored_movies": compacted.movies.read().count(), "rejected_lines": compacted.rejects.read().count()}
+    counts = {"stored_movies": compacted.movies.rows_written(), "rejected_lines": compacted.rejects.rows_written()}
     return _published_results(broker).withColumns({name: F.lit(rows).cast("bigint") for name, rows in counts.items()})
 
 

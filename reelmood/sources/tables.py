@@ -8,7 +8,8 @@ time. Readers pass the schema, so a table that nothing was written to yet is sim
 from collections.abc import Iterable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmood.schemas import INPUT_TABLES
@@ -19,6 +20,8 @@ Schema = StructType | str
 VERSION_PREFIX = "version="
 # How many of its own versions a long-running writer leaves for readers that are still busy with them.
 VERSIONS_KEPT = 10
+# Every write brings files of its own, so a version that is to have few files takes only so many.
+WRITES_PER_VERSION = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,6 +100,42 @@ class SnapshotTable(_VersionedTable):
         return self.spark.read.load((self.folder / versions[-1]).path, self.file_format, self.schema)
 
 
+class GrowingTable(SnapshotTable):
+    """A Parquet table whose writer can add rows to its own last version instead of writing all of them again."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        super().__init__(spark, path, schema)
+        self._writes: list[Observation] = []
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table, as a new version."""
+        write = Observation()
+        super().replace(rows.observe(write, F.count("*").alias("rows")))
+        self._writes = [write]
+
+    def can_extend(self) -> bool:
+        """Whether the newest version is this writer's own, and has room for another write."""
+        newest = [(self.folder / version).path for version in self.versions()[-1:]]
+        return 0 < len(self._writes) < WRITES_PER_VERSION and self._written[-1].path in newest
+
+    def extend(self, rows: DataFrame) -> None:
+        """Add ``rows`` to the version of this writer's last ``replace``. Readers see all of them or none."""
+        write = Observation()
+        self._written[-1].add(uuid4().hex, rows.observe(write, F.count("*").alias("rows")).write.format("parquet"))
+        self._writes.append(write)
+
+    def rows_written(self) -> int:
+        """The number of rows in this writer's last version, as counted while they were written."""
+        return sum(write.get["rows"] for write in self._writes)
+
+    def read(self) -> DataFrame:
+        """The rows of the last ``replace``, and those added since."""
+        versions = self.versions()
+        if not versions:
+            return no_rows(self.spark, self.schema)
+        return AppendTable(self.spark, (self.folder / versions[-1]).path, self.schema).read()
+
+
 class PublishedTable(SnapshotTable):
     """A table for readers that know nothing of versions. Earlier ones are hidden, so its folder reads as the table."""
 

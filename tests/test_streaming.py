@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -16,6 +17,7 @@ from reelmood.operators import results
 from reelmood.operators.messages import QUARANTINE_SCHEMA, each_reject
 from reelmood.operators.snapshots import current_results
 from reelmood.plans import charts_sql, inputs, messages_sql, streams, streams_sql
+from reelmood.sources import tables
 from reelmood.sources.archive import read_archive
 from reelmood.sources.models import ModelStore
 from reelmood.sources.tables import AppendTable, no_rows, read_table
@@ -157,6 +159,54 @@ def test_recovery_needs_no_archived_message_from_the_topic(spark, broker, checkp
     assert (archive.movies.read().count(), tuples_of(archive.rejects.read())) == (2, [("", "invalid_json")])
 
 
+def archive_more(broker, folder: Path, *values) -> None:
+    send(broker, "save", *values)
+    drain(archiving.archive_topic(broker, folder / "archive", folder / "archiver"))
+
+
+def compacted_rows(spark, folder: Path) -> tuple[str, list[str]]:
+    """The titles and the rejected lines that a new reader finds."""
+    reader = CompactedArchive(spark, folder / "archive", folder / "compacted")
+    titles = "".join(title for (title,) in tuples_of(reader.movies.read(), "title"))
+    return titles, [line for (line,) in tuples_of(reader.rejects.read(), "msg_value")]
+
+
+def test_compacting_again_reads_only_the_new_files(spark, broker, tmp_path):
+    archive = CompactedArchive(spark, tmp_path / "archive", tmp_path / "compacted")
+    assert (archive.compact(), archive.movies.rows_written(), archive.rejects.rows_written()) == (None, 0, 0)
+    # The broken messages and the spoiled files are made up for the test.
+    loads = [[movie(title="a"), "{", None], [movie(title="a"), movie([], title="b")], ["{", ""], [None]]
+    for number, values in enumerate(loads):
+        archive_more(broker, tmp_path, *values)
+        assert archive.compact() == number
+        for file in (tmp_path / "archive").glob("*.txt"):
+            file.write_bytes(b"x" * file.stat().st_size)
+    files = set((tmp_path / "compacted").rglob("*"))
+    archive.compact()
+    assert set((tmp_path / "compacted").rglob("*")) == files
+    assert compacted_rows(spark, tmp_path) == ("aab", ["", "{", "{"])
+    assert (archive.movies.rows_written(), archive.rejects.rows_written()) == (3, 3)
+
+
+@pytest.mark.parametrize("cause", ["failure", "other writer", "many writes"])
+def test_compaction_starts_afresh_when_it_cannot_add(spark, broker, tmp_path, monkeypatch, cause):
+    archive = CompactedArchive(spark, tmp_path / "archive", tmp_path / "compacted")
+    archive_more(broker, tmp_path, movie(title="a"))
+    archive.compact()
+    archive_more(broker, tmp_path, movie(title="b"), "")
+    if cause == "failure":
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(archive.rejects._written[-1], "add", Mock(side_effect=OSError))
+            archive.compact()
+    elif cause == "other writer":
+        CompactedArchive(spark, tmp_path / "archive", tmp_path / "compacted").compact()
+    else:
+        monkeypatch.setattr(tables, "WRITES_PER_VERSION", 1)
+    archive.compact()
+    assert compacted_rows(spark, tmp_path) == ("ab", [""])
+    assert (archive.movies.rows_written(), len(archive.movies.read().inputFiles())) == (2, 1)
+
+
 def test_annotation_changes_nothing_but_the_sentiments(spark):
     known = json.dumps(movie([0], director=None), indent=1)
     known = known.replace('"sentiment": 0', '"sentiment": [], "by": {"a": null}')
