process_movie_stream: rank the shortlist in one shuffle

Symptom: Every batch of the running results shuffled and sorted its shortlist twice by the same key.
Evidence: Ranking and finding the cutoff were separate windows over a computed group key, which Spark planned as two exchanges with 12 tasks each.
Fix: top_k_per_group can add running aggregates in its own window, and the shortlist finds its cutoff that way. Each task still cuts its rows down before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 686 -> 683 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.22 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1618 -> 1696 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 7.32 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 624 -> 625 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.22 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -20,12 +20,15 @@ def top_k(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
 
 
 def top_k_per_group(
-    rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], k: int
+    rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], k: int, **running: Column
 ) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank`` from 1.
 
     Spark plans this as a window group limit, which sends at most ``k`` rows per group and task through the
     shuffle, for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000).
+
+    Each of ``running`` adds a column in the same pass: that aggregate over the row and those ranked before it.
     """
-    rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+    so_far = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {name: value.over(so_far) for name, value in {"rank": F.row_number(), **running}.items()}
+    return rows.withColumns(added).where(F.col("rank") <= k)

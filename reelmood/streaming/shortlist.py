@@ -9,7 +9,7 @@ only when so many leaders have fallen behind the cutoff that it reaches the boar
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -70,8 +70,9 @@ class Shortlist:
     def _store(self, current: DataFrame) -> DataFrame:
         """Keep the rows up to the first cutoff. If they are too many, the last one kept becomes the cutoff."""
         groups, order = self._ranking.groups, [*self._ranking.order, F.desc("cutoff")]
-        earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = top_k_per_group(current, groups, order, SHORTLIST_SIZE)
-        certain = ranked.withColumn("cutoffs", F.count_if("cutoff").over(earlier)).where(F.col("cutoffs") == 0)
+        own_cutoff = F.col("cutoff").cast("int")
+        # Not count_if: where no row is a cutoff, Spark folds that into a constant and plans no group limit.
+        ranked = top_k_per_group(current, groups, order, SHORTLIST_SIZE, cutoffs=F.sum(own_cutoff))
+        certain = ranked.where(F.col("cutoffs") == own_cutoff)
         self._table.replace(certain.withColumn("cutoff", F.col("cutoff") | (F.col("rank") == SHORTLIST_SIZE)))
         return self._table.read()

@@ -3,6 +3,7 @@
 import random
 import re
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from reelmood.operators import costly, ordering, people
 from reelmood.operators.joins import lookup
 from reelmood.operators.messages import judge_raw_messages, raw_documents, valid_movies
+from reelmood.operators.results import board_groups, board_order
 from reelmood.operators.reviews import with_reviews
 from reelmood.plans import crawl, reports, results, reviews
-from reelmood.sources.tables import read_table
+from reelmood.sources.tables import SnapshotTable, read_table
+from reelmood.streaming.shortlist import Ranking, Shortlist
 from tests.support.compare import tuples_of
 
 # Makes a few thousand rows behave like a large join: nothing is broadcast, and small partitions count as hot.
@@ -72,6 +75,22 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, query):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(query(spark, awkward_dir)))
 
 
+def test_a_shortlist_is_ranked_and_cut_off_in_one_shuffle(spark, tmp_path, monkeypatch):
+    kept = [("actors", "a", 1, 9, False), ("actors", None, 1, 8, False), ("actors", "b", 1, 7, True)]
+    kept += [("genre", "", 1, 0, False)] * 2
+    behind = [("actors", "b", 1, 7, False), ("actors", "c", 1, 6, True), ("actors", "d", 1, 5, False)]
+    schema = "topic string, name string, movies long, score_sum long, cutoff boolean"
+    totals, stored = spark.createDataFrame(kept + behind, schema), []
+    monkeypatch.setattr(SnapshotTable, "replace", lambda _, rows: stored.append(rows))
+    leaders = Shortlist(totals.drop("cutoff"), Ranking(["topic", "name"], board_groups(), board_order()), tmp_path)
+    leaders._store(totals)
+    leaders._store(totals.withColumn("cutoff", F.lit(False)))
+    assert Counter(map(tuple, stored[0].select(*totals.columns).collect())) == Counter(kept)
+    for plan in map(plan_of, stored):
+        assert plan.count("Exchange") == 1
+        assert re.search(r"WindowGroupLimit .* Partial", plan)
+
+
 @pytest.mark.parametrize("query", [reviews.predict_sentiment, reviews.explain_movie_sentiment])
 def test_a_small_model_needs_no_shuffle(spark, awkward_dir, query):
     assert "Exchange" not in plan_of(query(spark, awkward_dir))
